@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.features.vocabulary import Vocabulary, collect_vocabulary, indicator_vector
+from tillroll.features.vocabulary import Vocabulary, collect_vocabulary
 from tillroll.functions.categories import OTHER, fold_unlisted, position_in
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.shares import value_counts
@@ -51,14 +51,30 @@ def fold_articles(articles: DataFrame, vocabulary: Vocabulary | None = None) ->
     return articles.select("article_id", *features)
 
 
+def code_articles(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``fold_articles`` with a code for each text: its place in the vocabulary from 1, or 0 if it has none.
+
+    Purchases are joined to these codes, which are far cheaper to broadcast, shuffle and compare than text.
+    """
+    codes = {feature: position_in(feature, values).cast("int") for feature, values in vocabulary.items()}
+    return fold_articles(articles, vocabulary).withColumns(codes)
+
+
+def indicator_vector(vocabulary: Vocabulary) -> Column:
+    """``article_features`` of a coded article: one 0/1 per vocabulary entry."""
+    indicators = ", ".join(
+        f"int({feature} <=> {code})" for feature, values in vocabulary.items() for code in range(1, len(values) + 1)
+    )
+    return F.expr(f"array({indicators})").cast("array<int>").alias("article_features")
+
+
 def encode_articles(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each article's indicator vector, and how many of its features have an entry and how many lack one."""
-    positions = F.array([position_in(feature, values) for feature, values in vocabulary.items()])
-    return fold_articles(articles, vocabulary).select(
+    return code_articles(articles, vocabulary).select(
         "article_id",
-        indicator_vector(vocabulary).alias("article_features"),
-        F.size(F.filter(positions, lambda position: position > 0)).alias("n_set"),
-        F.size(F.filter(positions, lambda position: position == 0)).alias("n_unknown"),
+        indicator_vector(vocabulary),
+        sum((F.zeroifnull(feature) > 0).cast("int") for feature in vocabulary).alias("n_set"),
+        sum(F.col(feature).eqNullSafe(0).cast("int") for feature in vocabulary).alias("n_unknown"),
     )
 
 

@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.features.articles import indicator_vector
 from tillroll.features.layout import TOTALS, FeatureLayout
 from tillroll.features.negatives import draw_unbought
 from tillroll.features.pivots import WEEKLY, Periods
 from tillroll.features.profiles import vectors_at_pivot
-from tillroll.features.vocabulary import indicator_vector
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.operators.sampling import VALIDATION_FRACTION, with_split
 from tillroll.operators.skew import fits_broadcast, join_dimension, repeat_rows
 from tillroll.session import concurrently, materialize
 
-# A customer who buys an article twice gives two examples, told apart by `copy`.
-EXAMPLE_KEY = ["customer_id", "article_id", "copy"]
+# Buying an article twice gives two examples that are equal in these columns; `copy` tells them apart.
+EXAMPLE = ["customer_id", "pivot_date", "article_id", "label"]
 
 
 def positive_examples(pivoted: DataFrame, periods: Periods = WEEKLY) -> DataFrame:
@@ -25,16 +25,20 @@ def positive_examples(pivoted: DataFrame, periods: Periods = WEEKLY) -> DataFram
 
 
 def negative_examples(
-    pivoted: DataFrame, articles: DataFrame, seed: int = DEFAULT_SEED, periods: Periods = WEEKLY
+    pivoted: DataFrame,
+    purchases: DataFrame,
+    articles: DataFrame,
+    seed: int = DEFAULT_SEED,
+    periods: Periods = WEEKLY,
 ) -> DataFrame:
-    """For each customer, as many never-bought articles, with label 0, as they have positive examples."""
-    drawn = draw_unbought(materialize(_quotas(pivoted, periods)), pivoted, articles, seed)
-    return drawn.select("customer_id", "slot", "pivot_date", "n_positive", "article_id", F.lit(0).alias("label"))
+    """With label 0, as many articles absent from a customer's ``purchases`` as they have positive examples."""
+    drawn = draw_unbought(materialize(_quotas(pivoted, periods)), purchases, articles, seed)
+    return drawn.select("customer_id", "slot", "pivot_date", "n_positive", "article_id", "label")
 
 
 def training_set(
     pivoted: DataFrame,
-    folded_articles: DataFrame,
+    coded_articles: DataFrame,
     filled_customers: DataFrame,
     layout: FeatureLayout,
     seed: int = DEFAULT_SEED,
@@ -50,38 +54,37 @@ def training_set(
     """
     quotas = materialize(_quotas(pivoted, periods).join(filled_customers, "customer_id", "left_semi"))
     returning = quotas.select("customer_id")
+    theirs = pivoted
     if fits_broadcast(returning):
         # Beyond that size, passing over the other customers would cost a shuffle, more than it saves.
-        pivoted = pivoted.join(F.broadcast(returning), "customer_id", "left_semi")
+        theirs = pivoted.join(F.broadcast(returning), "customer_id", "left_semi")
 
     def split_examples() -> DataFrame:
-        examples = _labelled(pivoted, quotas, folded_articles, seed, periods)
+        follow_ups = join_dimension(positive_examples(pivoted, periods), returning, "customer_id", "left_semi")
+        positives = repeat_rows(follow_ups.groupBy(EXAMPLE).count(), "count", "copy").drop("count")
+        negatives = draw_unbought(quotas, theirs, coded_articles, seed).select(*EXAMPLE, F.lit(1).alias("copy"))
+        examples = positives.unionByName(negatives)
         if not split_by_customer:
-            return with_split(examples, EXAMPLE_KEY, validation_fraction, seed)
+            return with_split(examples, ["customer_id", "article_id", "copy"], validation_fraction, seed)
         sides = with_split(returning, ["customer_id"], validation_fraction, seed)
         return join_dimension(materialize(examples), sides, "customer_id")
 
     def customer_vectors() -> DataFrame:
         customers = filled_customers.join(returning, "customer_id", "left_semi")
-        return materialize(vectors_at_pivot(pivoted, customers, layout, periods))
+        return materialize(vectors_at_pivot(theirs, customers, layout, periods))
 
     examples, vectors = concurrently(pivoted.sparkSession, split_examples, customer_vectors)
     # The wide customer vectors are joined last, so that no example is shuffled with one attached.
-    described = join_dimension(examples, folded_articles, "article_id")
-    return join_dimension(described, vectors, "customer_id", probe=examples).select(
-        *examples.columns, *TOTALS, "customer_features", indicator_vector(layout.targets).alias("article_features")
-    )
+    described = join_dimension(examples, coded_articles, "article_id")
+    complete = join_dimension(described, vectors, "customer_id", probe=examples)
+    return complete.select(*examples.columns, *TOTALS, "customer_features", indicator_vector(layout.targets))
 
 
 def _quotas(pivoted: DataFrame, periods: Periods) -> DataFrame:
     """The customers with follow-up purchases, with the number of those and of all their purchases."""
-    counts = [F.count_if(periods.is_follow_up).alias("n_positive"), F.count("*").alias("n_bought")]
-    return pivoted.groupBy("customer_id").agg(F.min("pivot_date").alias("pivot_date"), *counts).where("n_positive > 0")
-
-
-def _labelled(pivoted: DataFrame, quotas: DataFrame, articles: DataFrame, seed: int, periods: Periods) -> DataFrame:
-    columns = ["customer_id", "pivot_date", "article_id", "label"]
-    follow_ups = join_dimension(positive_examples(pivoted, periods), quotas.select("customer_id"), "customer_id", "left_semi")
-    positives = repeat_rows(follow_ups.groupBy(columns).count(), "count", "copy")
-    negatives = draw_unbought(quotas, pivoted, articles, seed).withColumns({"label": F.lit(0), "copy": F.lit(1)})
-    return positives.select(*columns, "copy").union(negatives.select(*columns, "copy"))
+    counted = pivoted.groupBy("customer_id").agg(
+        F.min("pivot_date").alias("pivot_date"),
+        F.count_if(periods.is_follow_up).alias("n_positive"),
+        F.count("*").alias("n_bought"),
+    )
+    return counted.where("n_positive > 0")

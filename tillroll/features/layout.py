@@ -6,18 +6,16 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.features.articles import ARTICLE_FEATURES, fit_article_vocabulary, fold_articles
-from tillroll.features.customers import fit_statuses
-from tillroll.features.pivots import CUTOFF, PURCHASE_FEATURES, catalogue_purchases
+from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary
+from tillroll.features.pivots import CUTOFF, PURCHASE_FEATURES, common_pivot, pivoted_purchases
 from tillroll.features.vocabulary import Vocabulary, entries, fit_vocabulary, from_entries
-from tillroll.operators.skew import join_dimension
 from tillroll.session import concurrently, materialize, small_table
 
 
@@ -75,6 +73,14 @@ class FeatureLayout:
             "article_features": [column.column_name for column in self.columns if column.block == "target"],
         }
 
+    @property
+    def share_codes(self) -> list[tuple[str, int]]:
+        """The feature and the code that each share counts. A channel is its own code."""
+        return [
+            (feature, self.targets[feature].index(value) + 1 if feature in self.targets else int(value))
+            for feature, value in entries(self.shares)
+        ]
+
     def widen(self, examples: DataFrame) -> DataFrame:
         """Replace the two vectors by one column per feature."""
         cells = [
@@ -111,17 +117,33 @@ class FeatureLayout:
         )
 
 
+def fit_share_vocabulary(coded_purchases: DataFrame, targets: Vocabulary) -> Vocabulary:
+    """The channels and article values that occur among purchases with coded articles."""
+    found = fit_vocabulary(coded_purchases, PURCHASE_FEATURES)
+    decoded = {feature: sorted(targets[feature][int(code) - 1] for code in found[feature]) for feature in targets}
+    return {**found, **decoded}
+
+
 def fit_layout(
-    purchases: DataFrame, articles: DataFrame, filled_customers: DataFrame | None = None, cutoff: dt.date = CUTOFF
+    purchases: DataFrame, articles: DataFrame, statuses: Sequence[str] = (), cutoff: dt.date = CUTOFF
 ) -> FeatureLayout:
-    """The layout that a training run on these sources would have, found without drawing any pivots."""
-    sold, targets, statuses = concurrently(
+    """The layout that a training run on these sources would have, found without drawing any pivots.
+
+    Shares cover the purchases of customers who get a pivot, and a catalogue purchase before the cutoff earns
+    its buyer one. So buyers need looking up only if some value first occurs after the cutoff.
+    """
+    targets = fit_article_vocabulary(articles)
+    coded = code_articles(articles, targets)
+    sold = purchases.select("article_id", "sales_channel_id", (F.col("t_dat") < cutoff).alias("is_early"))
+    described = materialize(sold.distinct().join(coded, "article_id").drop("article_id").distinct())
+    shares, early_shares = concurrently(
         purchases.sparkSession,
-        lambda: materialize(_sold_to_pivot_holders(purchases, articles, cutoff)),
-        lambda: fit_article_vocabulary(articles),
-        lambda: [] if filled_customers is None else fit_statuses(filled_customers),
+        lambda: fit_share_vocabulary(described, targets),
+        lambda: fit_share_vocabulary(described.where("is_early"), targets),
     )
-    shares = fit_vocabulary(sold.join(fold_articles(articles, targets), "article_id"), PURCHASE_FEATURES)
+    if shares != early_shares:
+        any_pivot = partial(common_pivot, day=cutoff - dt.timedelta(days=1))
+        shares = fit_share_vocabulary(pivoted_purchases(purchases, coded, any_pivot), targets)
     return FeatureLayout(shares, targets, statuses)
 
 
@@ -141,18 +163,6 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return result
 
 
-def _sold_to_pivot_holders(purchases: DataFrame, articles: DataFrame, cutoff: dt.date) -> DataFrame:
-    """The distinct pairs of article and channel bought by customers who get a pivot.
-
-    A catalogue purchase before the cutoff earns its buyer a pivot, so only the few later ones need checking.
-    """
-    pair, is_early = ["article_id", "sales_channel_id"], F.col("t_dat") < cutoff
-    holders = catalogue_purchases(purchases.where(is_early), articles).select("customer_id").distinct()
-    late = purchases.where(~is_early).select("customer_id", *pair)
-    kept_late = join_dimension(late, materialize(holders), "customer_id", "left_semi")
-    return purchases.where(is_early).select(pair).union(kept_late.select(pair)).distinct()
-
-
 def _categorical(vocabulary: Vocabulary, suffix: str) -> list[tuple[str, str | None, str]]:
     return [(feature, value, f"{feature}_{value}{suffix}") for feature, value in entries(vocabulary)]
 

@@ -30,7 +30,7 @@ def draw_unbought(
     """For each row of ``quotas``, ``n_positive`` distinct unbought articles, or all if there are fewer.
 
     ``quotas`` has one row per customer, with their number of rows in ``purchases`` as ``n_bought``. The
-    result has the columns of ``quotas``, the ``article_id``, and a ``slot`` that counts from 1.
+    result has the columns of ``quotas``, the ``article_id``, a ``slot`` that counts from 1, and ``label`` 0.
     """
     catalogue = with_row_number(articles.select("article_id"), ["article_id"], "number")
     size = max(catalogue.count(), 1)
@@ -51,7 +51,7 @@ def draw_unbought(
         everything = candidates(short.withColumn("n_draws", F.lit(size)))
         found = found.join(short, "customer_id", "left_anti").unionByName(everything)
     ranked = with_drawn_rank(found, "customer_id", uniform_draw(seed, "slot", *_PAIR), "n_draws", "slot")
-    return ranked.where("slot <= n_positive").drop("n_draws")
+    return ranked.where("slot <= n_positive").drop("n_draws").withColumn("label", F.lit(0))
 
 
 def _draws_needed(catalogue_size: int) -> Column:

@@ -54,11 +54,10 @@ def catalogue_purchases(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     return join_dimension(purchases, articles.select("article_id"), "article_id", "left_semi")
 
 
-def with_article_features(purchases: DataFrame, folded_articles: DataFrame) -> DataFrame:
-    """The purchases of catalogue articles with the articles' columns, and the channel as a text category."""
-    columns = [*purchases.columns, *folded_articles.drop("article_id").columns]
-    joined = join_dimension(purchases, folded_articles, "article_id").select(columns)
-    return joined.withColumn("sales_channel_id", F.col("sales_channel_id").cast("string"))
+def with_article_columns(purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """The purchases of the given articles, followed by those articles' other columns."""
+    columns = [*purchases.columns, *articles.drop("article_id").columns]
+    return join_dimension(purchases, articles, "article_id").select(columns)
 
 
 def random_pivots(purchases: DataFrame, cutoff: dt.date = CUTOFF, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -78,12 +77,16 @@ def common_pivot(purchases: DataFrame, day: dt.date) -> DataFrame:
 
 
 def pivoted_purchases(
-    purchases: DataFrame, folded_articles: DataFrame, choose_pivots: Callable[[DataFrame], DataFrame]
+    purchases: DataFrame, articles: DataFrame, choose_pivots: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """``with_article_features`` plus the customer's ``pivot_date``. Customers without a pivot drop out."""
-    pivots = materialize(choose_pivots(catalogue_purchases(purchases, folded_articles)))
-    described = with_article_features(purchases, folded_articles)
-    return join_dimension(described, pivots, "customer_id", probe=purchases).select(*described.columns, "pivot_date")
+    """``with_article_columns`` plus a ``pivot_date``, chosen among the customer's catalogue purchases.
+
+    Customers without a pivot drop out.
+    """
+    pivots = materialize(choose_pivots(catalogue_purchases(purchases, articles)))
+    described = with_article_columns(purchases, articles)
+    pivoted = join_dimension(described, pivots, "customer_id", probe=purchases)
+    return pivoted.select(*described.columns, "pivot_date")
 
 
 def _pivots_at(purchases: DataFrame, cutoff: dt.date, position_among: Callable[[Column], Column]) -> DataFrame:

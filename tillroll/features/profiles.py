@@ -1,33 +1,45 @@
-"""Customer profiles: what each customer bought up to their pivot date. Later purchases never enter."""
+"""Customer profiles: what each customer bought up to their pivot date. Later purchases never enter.
+
+Shares are counted on purchases that carry the columns of ``code_articles``.
+"""
 
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.features.layout import TOTALS, FeatureLayout
-from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, with_article_features
-from tillroll.features.vocabulary import Vocabulary, entries
-from tillroll.functions.categories import position_in, text_array
+from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, with_article_columns
+from tillroll.features.vocabulary import entries
+from tillroll.functions.categories import one_hot, text_array
 from tillroll.functions.numbers import finite, ratio_or_zero
 from tillroll.operators.skew import cluster_by
 
 
-def profile(purchases: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """Per customer: ``num_purchase``, ``avg_price``, and in ``shares`` the fraction of rows with each entry."""
-    return _summarise(_coded(purchases, vocabulary), vocabulary, by)
+def profile(purchases: DataFrame, layout: FeatureLayout, by: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """Per customer: ``num_purchase``, ``avg_price``, and in ``shares`` the fraction of rows with each value.
 
+    One conditional count per value is several times faster than exploding each purchase into its values.
+    """
+    shares = [f"count(if({feature} = {code}, 1, null)) / count(*)" for feature, code in layout.share_codes]
+    return purchases.groupBy(*by).agg(
+        F.count("*").alias("num_purchase"),
+        F.zeroifnull(F.avg(finite("price"))).alias("avg_price"),
+        F.expr(f"array({', '.join(shares)})").cast("array<double>").alias("shares"),
+    )
 
-def profile_rows(purchases: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def profile_rows(pivoted: DataFrame, layout: FeatureLayout) -> DataFrame:
     """``profile`` in long form: one row per customer and feature value that occurs in their purchases."""
-    features, values = ([entry[part] for entry in entries(vocabulary)] for part in (0, 1))
-    profiles = profile(purchases, vocabulary, by=["customer_id", "pivot_date"])
-    shares = profiles.select("*", F.posexplode("shares").alias("entry", "share")).where("share > 0")
+    features = text_array([feature for feature, _ in entries(layout.shares)])
+    values = text_array([value for _, value in entries(layout.shares)])
+    profiles = profile(pivoted, layout, by=["customer_id", "pivot_date"])
+    shares = profiles.select("*", F.posexplode_outer("shares").alias("entry", "share")).where("share > 0")
     return shares.select(
         "customer_id",
-        text_array(features)[F.col("entry")].alias("feature"),
-        text_array(values)[F.col("entry")].alias("value"),
+        features[F.col("entry")].alias("feature"),
+        values[F.col("entry")].alias("value"),
         "pivot_date",
         "share",
         "num_purchase",
@@ -39,12 +51,24 @@ def vectors_at_pivot(
     pivoted: DataFrame, filled_customers: DataFrame, layout: FeatureLayout, periods: Periods = WEEKLY
 ) -> DataFrame:
     """``customer_features`` and its totals for every given customer, as of their own pivot date."""
-    return _vectors(_coded(pivoted, layout.shares), filled_customers, layout, periods)
+    # Two aggregations rather than one keep each below the width at which Spark stops generating code.
+    history = profile(pivoted.where(periods.in_history), layout)
+    recent = profile(pivoted.where(periods.is_recent), layout)
+    recent = recent.toDF("customer_id", "num_purchase_7d", "avg_price_7d", "shares_7d")
+    profiles = filled_customers.join(history, "customer_id", "left").join(recent, "customer_id", "left")
+    no_shares = F.array_repeat(F.lit(0.0), len(layout.share_codes))
+    vector = F.concat(
+        F.coalesce("shares", no_shares),
+        F.array("num_purchase", "avg_price") if layout.with_avg_price else F.array("num_purchase"),
+        F.coalesce("shares_7d", no_shares),
+        F.array("num_purchase_7d", "avg_price_7d", "active", "age", *one_hot("status", layout.statuses)),
+    )
+    return profiles.fillna(0).select("customer_id", *TOTALS, vector.alias("customer_features"))
 
 
 def vectors_as_of(
     purchases: DataFrame,
-    folded_articles: DataFrame,
+    coded_articles: DataFrame,
     filled_customers: DataFrame,
     layout: FeatureLayout,
     day: dt.date | None = None,
@@ -52,9 +76,9 @@ def vectors_as_of(
 ) -> DataFrame:
     """``vectors_at_pivot`` with one pivot, ``as_of``, for all: ``day``, or else the last day of data."""
     as_of = F.lit(day or purchases.agg(F.max("t_dat")).first()[0]).cast("date")
-    coded = _coded(with_article_features(purchases, folded_articles), layout.shares)
-    pivoted = cluster_by(coded, "customer_id", probe=purchases).withColumn("pivot_date", as_of)
-    return _vectors(pivoted, filled_customers, layout, periods).withColumn("as_of", as_of)
+    clustered = cluster_by(with_article_columns(purchases, coded_articles), "customer_id", probe=purchases)
+    vectors = vectors_at_pivot(clustered.withColumn("pivot_date", as_of), filled_customers, layout, periods)
+    return vectors.withColumn("as_of", as_of)
 
 
 def daily_totals(purchases: DataFrame) -> DataFrame:
@@ -75,7 +99,7 @@ def totals_at_every_pivot(purchases: DataFrame, cutoff: dt.date = CUTOFF, period
     recent = timeline.rangeBetween(1 - periods.recent_days, 0)
     follow_up = timeline.rangeBetween(1, periods.follow_up_days)
 
-    def mean_price(period: Window) -> Column:
+    def mean_price(period: WindowSpec) -> Column:
         return ratio_or_zero(F.sum("price_sum").over(period), F.sum("n_prices").over(period))
 
     days = daily_totals(purchases).withColumn("day_number", F.unix_date("t_dat"))
@@ -89,40 +113,3 @@ def totals_at_every_pivot(purchases: DataFrame, cutoff: dt.date = CUTOFF, period
         mean_price(recent).alias("avg_price_7d"),
         F.zeroifnull(F.sum("units").over(follow_up)).alias("n_future"),
     ).where(F.col("pivot_date") < cutoff)
-
-
-def _coded(purchases: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each feature's text by its position in the vocabulary, which is cheaper to move and compare."""
-    positions = {feature: position_in(feature, values).cast("int") for feature, values in vocabulary.items()}
-    return purchases.withColumns(positions)
-
-
-def _summarise(coded: DataFrame, vocabulary: Vocabulary, by: Sequence[str] = ("customer_id",)) -> DataFrame:
-    """One conditional count per entry: several times faster than exploding each purchase into its values."""
-    shares = ", ".join(
-        f"count(if({feature} = {position}, 1, null)) / count(*)"
-        for feature, values in vocabulary.items()
-        for position in range(1, len(values) + 1)
-    )
-    return coded.groupBy(*by).agg(
-        F.count("*").alias("num_purchase"),
-        F.zeroifnull(F.avg(finite("price"))).alias("avg_price"),
-        F.expr(f"array({shares})").cast("array<double>").alias("shares"),
-    )
-
-
-def _vectors(coded: DataFrame, filled_customers: DataFrame, layout: FeatureLayout, periods: Periods) -> DataFrame:
-    # Two aggregations rather than one keep each below the width at which Spark stops generating code.
-    history = _summarise(coded.where(periods.in_history), layout.shares)
-    recent = _summarise(coded.where(periods.is_recent), layout.shares)
-    recent = recent.toDF("customer_id", "num_purchase_7d", "avg_price_7d", "shares_7d")
-    profiles = filled_customers.join(history, "customer_id", "left").join(recent, "customer_id", "left")
-    no_shares = F.array_repeat(F.lit(0.0), len(entries(layout.shares)))
-    vector = F.concat(
-        F.coalesce("shares", no_shares),
-        F.array("num_purchase", "avg_price") if layout.with_avg_price else F.array("num_purchase"),
-        F.coalesce("shares_7d", no_shares),
-        F.array("num_purchase_7d", "avg_price_7d", "active", "age"),
-        F.array([(F.col("status") == status).cast("double") for status in layout.statuses]),
-    )
-    return profiles.fillna(0).select("customer_id", *TOTALS, vector.alias("customer_features"))

@@ -1,25 +1,22 @@
 """Vocabularies: the values of categorical features, in the order that fixes their vector entries."""
 
-from __future__ import annotations
-
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.categories import one_hot
 from tillroll.operators.shares import attribute_values
+from tillroll.session import small_table
 
 # Feature name -> its non-null values, in code point order.
 Vocabulary = Mapping[str, Sequence[str]]
 
-# Each value becomes a column, so far more than this means that an id was taken for a category.
+# Each value becomes a column, so more than this means that an id was taken for a category.
 MAX_VALUES = 10_000
 
 
 def fit_vocabulary(df: DataFrame, features: Sequence[str]) -> Vocabulary:
     """The values that each feature takes in ``df``, as text."""
-    return collect_vocabulary(attribute_values(df, features), features)
+    return collect_vocabulary(attribute_values(df.select(*features).distinct(), features), features)
 
 
 def collect_vocabulary(pairs: DataFrame, features: Sequence[str]) -> Vocabulary:
@@ -30,6 +27,11 @@ def collect_vocabulary(pairs: DataFrame, features: Sequence[str]) -> Vocabulary:
     return from_entries(found, features)
 
 
+def vocabulary_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """The vocabulary as rows that ``from_entries`` turns back into it."""
+    return small_table(spark, entries(vocabulary), "feature string, value string").coalesce(1)
+
+
 def from_entries(found: Iterable[tuple[str, str]], features: Sequence[str]) -> Vocabulary:
     vocabulary = {feature: [] for feature in features}
     for feature, value in sorted(found):
@@ -40,8 +42,3 @@ def from_entries(found: Iterable[tuple[str, str]], features: Sequence[str]) -> V
 def entries(vocabulary: Vocabulary) -> list[tuple[str, str]]:
     """The ``(feature, value)`` behind each vector entry."""
     return [(feature, value) for feature, values in vocabulary.items() for value in values]
-
-
-def indicator_vector(vocabulary: Vocabulary) -> Column:
-    """One 0/1 per entry. A null or unlisted value gives zeros for all entries of its feature."""
-    return F.concat(*[one_hot(feature, values) for feature, values in vocabulary.items()])

@@ -58,10 +58,9 @@ def position_in(column: ColumnOrName, values: Sequence[str]) -> Column:
     return F.array_position(text_array(values), as_column(column))
 
 
-def one_hot(column: ColumnOrName, values: Sequence[str]) -> Column:
-    """An array with one 0/1 entry per listed value; all zeros for null and unlisted text."""
-    text = as_column(column)
-    return F.transform(text_array(values), lambda value: value.eqNullSafe(text).cast("int"))
+def one_hot(column: ColumnOrName, values: Sequence[str]) -> list[Column]:
+    """One 0/1 indicator per listed value; all are 0 for null and unlisted text."""
+    return [as_column(column).eqNullSafe(value).cast("int") for value in values]
 
 
 def text_array(values: Sequence[str]) -> Column:

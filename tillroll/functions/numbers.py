@@ -39,11 +39,18 @@ def round_half_away(column: ColumnOrName) -> Column:
     return F.when(F.abs(number - nearest) == 0.5, number + F.signum(number) * 0.5).otherwise(nearest)
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Whole-number division, which unlike ``/`` never goes through a double."""
+    return F.call_function("div", dividend, divisor)
+
+
 def scale_half_up(value: ColumnOrName, numerator: Column | int, denominator: Column | int) -> Column:
-    """``value * numerator / denominator`` of non-negative integers, exactly, rounded half up."""
-    doubled = as_column(value).cast("decimal(19, 0)") * numerator * 2 + denominator
-    divisor = F.lit(denominator).cast("decimal(19, 0)") * 2
-    return F.call_function("div", doubled, F.nullifzero(divisor))
+    """``value * numerator / denominator`` of non-negative integers, exactly, rounded half up.
+
+    Only the remainder is scaled before dividing, so a large value does not overflow. Null for a denominator of 0.
+    """
+    value, divisor = as_column(value), F.nullifzero(F.lit(denominator))
+    return quotient(value, divisor) * numerator + quotient(value % divisor * numerator * 2 + divisor, divisor * 2)
 
 
 def exact_spread(std: Column, count: ColumnOrName, lowest: ColumnOrName, highest: ColumnOrName) -> Column:

@@ -122,7 +122,7 @@ def embedding(tower: Tower, vector: ColumnOrName) -> Column:
     def embed(inputs: pa.Array) -> pa.Array:
         return to_lists(tower.embed(to_matrix(inputs)))
 
-    return embed(vector)
+    return embed(vector).alias("embedding")
 
 
 def logits_of(models: Sequence[TwoTowerModel]) -> Column:

@@ -7,7 +7,7 @@ small: d distinct counts need at least 1 + 2 + ... + d purchases, so n purchases
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percent, scale_half_up
+from tillroll.functions.numbers import percent, quotient, scale_half_up
 from tillroll.operators.ranking import with_row_number
 from tillroll.session import materialize
 
@@ -47,7 +47,7 @@ def concentration(buyers: DataFrame, share_pct: int = 80) -> DataFrame:
     count = F.col("n_purchases")
     # In hundredths of a purchase, so that the boundary is decided in whole numbers.
     surplus = 100 * F.col("purchases_so_far") - share_pct * F.col("all_purchases")
-    not_needed = F.least(F.call_function("div", surplus, 100 * count), F.col("n_customers"))
+    not_needed = F.least(quotient(surplus, 100 * count), F.col("n_customers"))
     enough = (
         _rank_ranges(buyers)
         .where(surplus >= 0)

@@ -23,8 +23,9 @@ def price_points(purchases: DataFrame) -> DataFrame:
 def discount_ladder(purchases: DataFrame, step: int = DISCOUNT_STEP) -> DataFrame:
     """Each article's price at every markdown step short of 100%, and the units sold at exactly that price."""
     steps = F.sequence(F.lit(step), F.lit(99), F.lit(step))
-    ladder = F.transform(steps, lambda discount_pct: marked_down("list_cents", discount_pct))
-    on_ladder = F.when(F.array_contains(ladder, F.col("price_cents")), F.struct("price_cents", "n_purchases"))
+    # A price that lies on any step lies on its nearest one, so at most one price per step is collected.
+    nearest_step = marked_down("list_cents", discount_band("price_cents", "list_cents", step))
+    on_ladder = F.when(F.col("price_cents") == nearest_step, F.struct("price_cents", "n_purchases"))
     articles = (
         _with_list_price(purchases)
         .groupBy("article_id", "list_cents")

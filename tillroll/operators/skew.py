@@ -69,9 +69,15 @@ def repeat_rows(df: DataFrame, times: str, counter: str) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the rows, measured exactly, are within the limit and the session allows broadcasts at all."""
-    if df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Whether Spark would broadcast the rows on its own, or else they measure within the limit here.
+
+    A session that has turned automatic broadcasts off gets none from this module either.
+    """
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if threshold < 0:
         return False
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+        return True
     row_bytes = " + ".join(["16L", *[_field_bytes(field) for field in df.schema]])
     return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
 

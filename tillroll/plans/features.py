@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.features import articles as article_features
 from tillroll.features import examples, profiles
-from tillroll.features.articles import commonest_values, fit_article_vocabulary, fold_articles
+from tillroll.features.articles import ARTICLE_FEATURES, code_articles, commonest_values, fit_article_vocabulary, fold_articles
 from tillroll.features.customers import fill_customers, fit_statuses
 from tillroll.features.layout import FeatureLayout, fit_layout, safe_name, unique_names
 from tillroll.features.pivots import WEEKLY, catalogue_purchases, middle_pivots, pivoted_purchases, random_pivots
-from tillroll.features.vocabulary import fit_vocabulary
+from tillroll.features.vocabulary import fit_vocabulary, from_entries, vocabulary_table
+from tillroll.functions.categories import one_hot
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.session import concurrently, job_dir
 from tillroll.sources.deliveries import newest_records
@@ -36,7 +37,7 @@ def prepare_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     filled = fill_customers(read_customers(spark, data_dir))
     statuses = fit_statuses(filled)
     names = unique_names([safe_name(f"status_{status}") for status in statuses])
-    indicators = {name: (F.col("status") == status).cast("int") for name, status in zip(names, statuses, strict=True)}
+    indicators = dict(zip(names, one_hot("status", statuses), strict=True))
     stored = Table(spark, f"{job_dir(spark, output_dir)}/prepared_customers").replace(filled.withColumns(indicators))
     return stored.select(*filled.columns, F.array(names).cast("array<int>").alias("status_indicators"))
 
@@ -47,7 +48,8 @@ def prepare_purchases(
     """Store the purchases with the model attributes and one randomly drawn pivot date per customer."""
     folded = fold_articles(read_articles(spark, data_dir))
     pivoted = pivoted_purchases(read_purchases(spark, data_dir), folded, partial(random_pivots, seed=seed))
-    return Table(spark, f"{job_dir(spark, output_dir)}/prepared_purchases").replace(pivoted)
+    prepared = pivoted.withColumn("sales_channel_id", F.col("sales_channel_id").cast("string"))
+    return Table(spark, f"{job_dir(spark, output_dir)}/prepared_purchases").replace(prepared)
 
 
 def feature_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,9 +73,8 @@ def encode_delivered_articles(spark: SparkSession, data_dir: str, output_dir: st
     articles = read_articles(spark, data_dir)
     saved = Table(spark, f"{job_dir(spark, output_dir)}/article_vocabulary")
     if not saved.exists():
-        layout = FeatureLayout(shares={}, targets=fit_article_vocabulary(articles))
-        saved.replace(layout.to_table(spark).where("block = 'target'"))
-    vocabulary = FeatureLayout.from_table(saved.read()).targets
+        saved.replace(vocabulary_table(spark, fit_article_vocabulary(articles)))
+    vocabulary = from_entries(saved.read().collect(), ARTICLE_FEATURES)
 
     accepted = accepted_rows(read_parquet(spark, data_dir, "article_csv"), ARTICLE_RECORD)
     encoded = article_features.encode_articles(newest_records(accepted, "article_id"), vocabulary)
@@ -104,8 +105,8 @@ def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's model input as of the last day of data, ready for scoring."""
     purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
     customers = fill_customers(read_customers(spark, data_dir))
-    layout = fit_layout(purchases, articles, customers)
-    vectors = profiles.vectors_as_of(purchases, fold_articles(articles, layout.targets), customers, layout)
+    layout = fit_layout(purchases, articles, fit_statuses(customers))
+    vectors = profiles.vectors_as_of(purchases, code_articles(articles, layout.targets), customers, layout)
     return vectors.select("customer_id", "as_of", "num_purchase", "num_purchase_7d", "customer_features")
 
 
@@ -117,9 +118,9 @@ def positive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each customer, as many never-bought articles as they have rows in ``positive_examples``."""
-    catalogue = read_articles(spark, data_dir).select("article_id")
-    pivoted = pivoted_purchases(read_purchases(spark, data_dir), catalogue, middle_pivots)
-    return examples.negative_examples(pivoted, catalogue, seed)
+    purchases, catalogue = read_purchases(spark, data_dir), read_articles(spark, data_dir).select("article_id")
+    pivoted = pivoted_purchases(purchases, catalogue, middle_pivots)
+    return examples.negative_examples(pivoted, purchases, catalogue, seed)
 
 
 def _profile_rows(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
@@ -127,5 +128,5 @@ def _profile_rows(spark: SparkSession, data_dir: str, period: Column) -> DataFra
     channels, attributes = concurrently(
         spark, lambda: fit_vocabulary(purchases, ["sales_channel_id"]), lambda: fit_article_vocabulary(articles)
     )
-    pivoted = pivoted_purchases(purchases, fold_articles(articles, attributes), middle_pivots)
-    return profiles.profile_rows(pivoted.where(period), {**channels, **attributes})
+    pivoted = pivoted_purchases(purchases, code_articles(articles, attributes), middle_pivots)
+    return profiles.profile_rows(pivoted.where(period), FeatureLayout({**channels, **attributes}, attributes))

@@ -11,12 +11,12 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.features.articles import ARTICLE_FEATURES, fold_articles
+from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary
 from tillroll.features.customers import fill_customers, fit_statuses
 from tillroll.features.examples import training_set
-from tillroll.features.layout import FeatureLayout
-from tillroll.features.pivots import CUTOFF, PURCHASE_FEATURES, WEEKLY, Periods, pivoted_purchases, random_pivots
-from tillroll.features.vocabulary import fit_vocabulary
+from tillroll.features.layout import FeatureLayout, fit_share_vocabulary
+from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, pivoted_purchases, random_pivots
+from tillroll.features.vocabulary import Vocabulary, from_entries, vocabulary_table
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.models.store import Learner, Model, has_model, load_model, save_model
 from tillroll.operators.sampling import TRAIN, VALIDATION_FRACTION, sample_rows
@@ -66,9 +66,16 @@ class TrainingRun:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
+    @cached_property
+    def targets(self) -> Vocabulary:
+        def fit() -> DataFrame:
+            return vocabulary_table(self.spark, fit_article_vocabulary(self.source_articles))
+
+        return from_entries(self._stage("article_vocabulary", fit).collect(), ARTICLE_FEATURES)
+
     @cached_property
     def articles(self) -> DataFrame:
-        return self._stage("folded_articles", lambda: fold_articles(self.source_articles))
+        return self._stage("coded_articles", lambda: code_articles(self.source_articles, self.targets))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -92,14 +99,13 @@ class TrainingRun:
     @cached_property
     def layout(self) -> FeatureLayout:
         def fit() -> DataFrame:
-            articles = self.articles
-            shares, targets, statuses = concurrently(
+            shares, statuses = concurrently(
                 self.spark,
-                lambda: fit_vocabulary(self.pivoted, PURCHASE_FEATURES),
-                lambda: fit_vocabulary(articles, ARTICLE_FEATURES),
+                lambda: fit_share_vocabulary(self.pivoted, self.targets),
                 lambda: fit_statuses(self.customers),
             )
-            return FeatureLayout(shares, targets, statuses, self.settings.with_avg_price).to_table(self.spark)
+            layout = FeatureLayout(shares, self.targets, statuses, self.settings.with_avg_price)
+            return layout.to_table(self.spark)
 
         return FeatureLayout.from_table(self._stage("feature_layout", fit))
 

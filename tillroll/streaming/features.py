@@ -20,7 +20,7 @@ _PROFILES = """
 """
 _UNITS = "customer_id string, t_dat date, article_id bigint, n_units bigint"
 _LABELS = "customer_id string, pivot_date date, article_id bigint, n_units bigint"
-_PIVOT = ["customer_id", "pivot_date"]
+_LABEL_KEY = ["customer_id", "pivot_date", "article_id"]
 
 
 def stream_customer_profiles(
@@ -57,24 +57,21 @@ def stream_follow_up_labels(
     """
     folder = f"{job_dir(spark, output_dir)}/follow_up_labels"
     units = Table(spark, f"{folder}/units", _UNITS)
-    labels = Table(spark, f"{folder}/labels", _LABELS, keys=[*_PIVOT, "article_id"])
+    labels = Table(spark, f"{folder}/labels", _LABELS, keys=_LABEL_KEY)
     articles = read_articles(spark, data_dir)
 
     def update_labels(purchases: DataFrame, batch_id: int) -> None:
         counted = catalogue_purchases(purchases, articles).groupBy("customer_id", "t_dat", "article_id")
         arrived = units.append(counted.agg(F.count("*").alias("n_units")).sortWithinPartitions("t_dat"), batch_id)
-        if batch_id == 0:
-            labels.upsert(_sum_units(_follow_ups(arrived, _purchase_days(arrived)), labels.keys), batch_id)
-            return
         first, last = arrived.agg(F.min("t_dat"), F.max("t_dat")).first()
         reach = WEEKLY.follow_up_days
         nearby = F.col("t_dat").between(F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach))
-        earlier = units.read(before=batch_id).where(nearby)
-        new_pivots = _purchase_days(arrived).join(_purchase_days(earlier), _PIVOT, "left_anti")
-        added = _follow_ups(arrived, _purchase_days(arrived.union(earlier))).union(_follow_ups(earlier, new_pivots))
-        added = materialize(_sum_units(added, labels.keys))
-        affected = labels.read(before=batch_id).join(added, labels.keys, "left_semi")
-        labels.upsert(_sum_units(added.unionByName(affected), labels.keys), batch_id)
+        changed = _added_labels(arrived, units.read(before=batch_id).where(nearby))
+        if labels.exists():
+            changed = materialize(changed)
+            affected = labels.read(before=batch_id).join(changed, _LABEL_KEY, "left_semi")
+            changed = _sum_units(changed.unionByName(affected))
+        labels.upsert(changed, batch_id)
 
     purchases = read_stream(spark, data_dir, "purchases", pace.files_per_batch)
     run_stream(purchases, update_labels, f"{folder}/checkpoint", pace)
@@ -96,23 +93,29 @@ def _profiles(days: DataFrame) -> DataFrame:
     )
 
 
-def _purchase_days(units: DataFrame) -> DataFrame:
-    return units.select("customer_id", F.col("t_dat").alias("pivot_date")).distinct()
+def _added_labels(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The units that ``arrived`` adds to each label, given the ``earlier`` units around it.
 
-
-def _follow_ups(units: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Each row of ``units`` once under each of the at most six ``pivots`` that it follows.
-
-    Pivots are listed under the days that they reach, which turns the range condition into a join on equal
-    keys that holds each key once.
+    A window over each customer's days lists the at most six pivots that a day follows. That turns the range
+    condition into a join on customer and day that holds each key once.
     """
-    reached = F.sequence(F.date_add("pivot_date", 1), F.date_add("pivot_date", WEEKLY.follow_up_days))
     day = ["customer_id", "t_dat"]
-    reaching = pivots.withColumn("t_dat", F.explode(reached)).join(units.select(day).distinct(), day, "left_semi")
-    pivots_of_day = materialize(reaching.groupBy(day).agg(F.collect_list("pivot_date").alias("pivots")))
-    matched = join_dimension(units, pivots_of_day, day)
-    return matched.select("customer_id", F.explode("pivots").alias("pivot_date"), "article_id", "n_units")
+    units = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+    timeline = Window.partitionBy("customer_id").orderBy(F.unix_date("t_dat"))
+    days_before = timeline.rangeBetween(-WEEKLY.follow_up_days, -1)
+    pivots_of_day = (
+        units.groupBy(day)
+        .agg(F.every("is_new").alias("is_new"))
+        .select(
+            *day,
+            F.collect_list("t_dat").over(days_before).alias("pivots"),
+            F.collect_list(F.when(F.col("is_new"), F.col("t_dat"))).over(days_before).alias("new_pivots"),
+        )
+    )
+    matched = join_dimension(units, materialize(pivots_of_day.where(F.size("pivots") > 0)), day)
+    uncounted = F.when(F.col("is_new"), F.col("pivots")).otherwise(F.col("new_pivots"))
+    return _sum_units(matched.withColumn("pivot_date", F.explode(uncounted)))
 
 
-def _sum_units(labels: DataFrame, keys: list[str]) -> DataFrame:
-    return labels.groupBy(keys).agg(F.sum("n_units").alias("n_units"))
+def _sum_units(labels: DataFrame) -> DataFrame:
+    return labels.groupBy(_LABEL_KEY).agg(F.sum("n_units").alias("n_units"))
