@@ -63,6 +63,16 @@ def write(folder: Path, shop: Shop) -> str:
     return str(folder)
 
 
+def write_csv(folder: Path, shop: Shop, line_end: str = "\n") -> str:
+    """Write the three main sources as header CSV files."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in ("purchases", "customers", "articles"):
+        header = [{"fn": "FN", "active": "Active"}.get(column, column) for column in SCHEMAS[name].names]
+        text = "".join(csv_record(row) + line_end for row in [header, *shop.get(name, [])])
+        (folder / f"{name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def planted_shop() -> Shop:
     """Customers who make nine in ten purchases in their favourite of five index groups."""
     rng = random.Random(1)
