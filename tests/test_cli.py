@@ -20,7 +20,8 @@ def test_flags_become_job_parameters():
     parser = cli.build_parser()
     options = parser.parse_args("train_and_evaluate --input in --model bagging --sample --seed 3 --format csv".split())
     assert (options.model, options.sample, options.seed, options.source_format) == ("bagging", True, 3, "csv")
-    assert parser.parse_args(["stream_daily_counts", "--input", "in", "--every", "1 hour"]).pace == Pace(interval="1 hour")
+    options = parser.parse_args(["stream_daily_counts", "--input", "in", "--every", "1 hour"])
+    assert options.pace == Pace(interval="1 hour")
     assert "80% of all purchases" in " ".join(parser.format_help().split())
 
 

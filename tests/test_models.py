@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.features.articles import code_articles, encode_articles, fit_article_vocabulary
+from tillroll.features.articles import article_vectors, code_articles, fit_article_vocabulary
 from tillroll.features.layout import FeatureLayout
 from tillroll.models import network, retrieval, two_tower
 from tillroll.models.bagging import Bagging
 from tillroll.models.boosting import Boosting
-from tillroll.models.metrics import evaluate
+from tillroll.models.metrics import evaluate, evaluate_lists
 from tillroll.models.network import Tower
 from tillroll.models.shards import Shards
 from tillroll.models.store import load_model, save_model
@@ -70,7 +70,8 @@ def test_network_gradient_matches_finite_differences():
 
     def loss(flat):
         arrays = network.unflatten(flat, shapes)
-        customers, articles = Tower(arrays[:4], False).embed(features[:, :3]), Tower(arrays[4:], False).embed(features[:, 3:])
+        customers = Tower(arrays[:4], squashes_inputs=False).embed(features[:, :3])
+        articles = Tower(arrays[4:], squashes_inputs=False).embed(features[:, 3:])
         logits = (customers * articles).sum(axis=1)
         return np.mean(np.logaddexp(0, logits) - logits * labels)
 
@@ -117,6 +118,14 @@ def test_boosting_resumes_from_its_finished_stages(examples, tmp_path):
     assert [tree.thresholds for tree in resumed.trees[:4]] == [tree.thresholds for tree in begun.trees]
 
 
+def test_list_metrics_of_a_hand_worked_case(spark):
+    offers = [("a", 1, 10), ("a", 2, 20), ("a", 3, 30), ("b", 1, 10)]
+    lists = small_table(spark, offers, "customer_id string, rank int, article_id int")
+    bought = small_table(spark, [("a", 10), ("a", 30), ("b", 20), ("c", 10)], "customer_id string, article_id int")
+    shoppers = small_table(spark, [("a", 2), ("b", 1), ("c", 1)], "customer_id string, n_bought int")
+    assert evaluate_lists(lists, bought, shoppers, 3).first() == pytest.approx((3, 2, 1 / 3, (1 + 2 / 3) / 2 / 3))
+
+
 @pytest.mark.parametrize(("looks_per_block", "n_articles"), [(100_000, 500), (60, 500), (100_000, 4)])
 def test_top_articles_match_brute_force(spark, odd_dir, monkeypatch, looks_per_block, n_articles):
     monkeypatch.setattr(retrieval, "LOOKS_PER_BLOCK", looks_per_block)
@@ -127,11 +136,12 @@ def test_top_articles_match_brute_force(spark, odd_dir, monkeypatch, looks_per_b
     targets = fit_article_vocabulary(articles)
     model = sine_network(FeatureLayout({}, targets))
     vectors = np.random.default_rng(7).normal(size=(40, 5)) * 5
-    customers = small_table(spark, [(str(n), v) for n, v in enumerate(vectors)], "customer_id string, customer_features array<double>")
+    rows = [(str(number), vector) for number, vector in enumerate(vectors)]
+    customers = small_table(spark, rows, "customer_id string, customer_features array<double>")
 
     lists = retrieval.top_articles(model, customers, code_articles(articles, targets), targets).collect()
 
-    ids, encoded = zip(*encode_articles(articles, targets).select("article_id", "article_features").collect(), strict=True)
+    ids, encoded = zip(*[row[:2] for row in article_vectors(articles, targets).collect()], strict=True)
     embedded = model.article_tower.embed(np.array(encoded, dtype=float))
     for number, customer in enumerate(model.customer_tower.embed(vectors)):
         best = sorted(zip(-(embedded * customer).sum(axis=1), ids, strict=True))[:10]

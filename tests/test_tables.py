@@ -35,6 +35,15 @@ def test_replacing_keeps_earlier_versions_and_foreign_files(spark, tmp_path, row
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_only_versions_older_than_the_previous_one_are_superseded(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path))
+    for write in (table.replace, table.append, table.replace):
+        write(rows((1, "row")))
+        assert table.superseded_paths() == []
+    table.append(rows((2, "row")))
+    assert [path.rpartition("/")[2][:9] for path in table.superseded_paths()] == ["v00000001", "v00000002"]
+
+
 def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.replace(rows((1, "kept")))

@@ -11,6 +11,7 @@ from tests.interruptions import stopped_at
 from tillroll.features.pivots import CUTOFF
 from tillroll.models.store import load_model
 from tillroll.plans import serving, training
+from tillroll.plans.training_run import RunSettings, TrainingRun
 from tillroll.sources.tables import Table
 
 
@@ -78,6 +79,24 @@ def test_recommendations_follow_the_embeddings_and_the_taste(run):
     assert np.mean([lists[shops.customer_id(number)][0] % 5 == number % 5 for number in range(490)]) > 0.9
 
 
+def test_saved_network_serves_later_data_with_new_categories(run, tmp_path):
+    spark, _, folder = run
+    training.train_and_evaluate(*run)
+    shop = shops.planted_shop()
+    shop["articles"].append(shops.article(999, index_group_name="a new range"))
+    shop["customers"].append(("newcomer", None, None, "a new status", None, None, None))
+    shop["purchases"].append((shops.LAST_DAY, "newcomer", 999, 0.02, 3))
+    lists = serving.next_week_recommendations(spark, shops.write(tmp_path, shop), model_dir=f"{folder}/models/nn")
+    assert lists.count() == 10 * len(shop["customers"])
+
+
+def test_network_lists_beat_best_sellers_where_taste_decides(spark, planted_dir):
+    best_sellers, network = sorted(serving.recommendation_backtest(spark, planted_dir).collect())
+    shoppers = {row[1] for row in shops.planted_shop()["purchases"] if row[0] > CUTOFF}
+    assert best_sellers.n_customers == network.n_customers == len(shoppers)
+    assert network.hit_rate > 2 * best_sellers.hit_rate > 0
+
+
 def test_stopped_training_resumes_without_redoing_anything(run, tmp_path):
     spark, data_dir, _ = run
     with stopped_at("epoch_3"):
@@ -101,12 +120,21 @@ def test_folder_refuses_other_settings_and_unknown_models(run):
         training.train_and_evaluate(*run, model="svm")
 
 
+def test_folder_refuses_sources_that_have_grown(spark, tmp_path):
+    data_dir, output_dir = shops.write(tmp_path, {}), str(tmp_path / "out")
+    TrainingRun(spark, data_dir, output_dir, RunSettings())
+    shops.write(tmp_path, {"articles": [shops.article(1)]})
+    with pytest.raises(ValueError, match="use another folder"):
+        TrainingRun(spark, data_dir, output_dir, RunSettings())
+
+
 def test_backtest_is_blind_to_the_test_week(spark, planted_dir, tmp_path):
     shop = shops.planted_shop()
     rows = sorted(training.last_week_backtest(spark, planted_dir, f"{tmp_path}/seen").collect())
     test_week = [row[1:3] for row in shop["purchases"] if 1 <= (row[0] - CUTOFF).days <= 6]
     assert Counter((row.customer_id, row.article_id) for row in rows if row.label) == Counter(test_week)
-    assert not {(row.customer_id, row.article_id) for row in rows if not row.label} & {row[1:3] for row in shop["purchases"]}
+    ever_bought = {row[1:3] for row in shop["purchases"]}
+    assert ever_bought.isdisjoint((row.customer_id, row.article_id) for row in rows if not row.label)
     groups = defaultdict(list)
     for row in rows:
         groups[row[:2]].append((row.slot, row.article_id))
@@ -130,8 +158,9 @@ def test_trial_run_fits_on_its_sample(spark, tmp_path):
 
 def test_csv_sources_give_the_same_examples(run, tmp_path):
     spark, csv_dir = run[0], shops.write_csv(tmp_path, shops.planted_shop())
-    from_csv = training.train_and_evaluate(spark, csv_dir, source_format="csv")
-    assert sorted(row[:4] for row in from_csv.collect()) == sorted(row[:4] for row in training.train_and_evaluate(*run).collect())
+    from_csv = training.train_and_evaluate(spark, csv_dir, source_format="csv").collect()
+    from_parquet = training.train_and_evaluate(*run).collect()
+    assert sorted(row[:4] for row in from_csv) == sorted(row[:4] for row in from_parquet)
 
 
 def test_jobs_succeed_without_training_rows(spark, empty_dir, tmp_path):

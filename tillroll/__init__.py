@@ -4,5 +4,3 @@
 ``models`` fits and applies classifiers, and ``sources`` reads and stores tables. The runnable jobs that
 tie these together are in ``plans`` (batch) and ``streaming``.
 """
-
-__version__ = "0.1.0"

@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # The flag of each job parameter that can be set from the command line.
 _OPTIONS = {
     "model": ("--model", {"choices": list(LEARNERS), "help": "kind of classifier (default: nn)"}),
+    "model_dir": ("--model-dir", {"help": "use this saved network instead of training one"}),
     "sample": ("--sample", {"action": "store_true", "help": "use a thousandth of the purchases"}),
     "seed": ("--seed", {"type": int, "help": "fixes every random draw (default: 42)"}),
     "source_format": ("--format", {"choices": list(READERS), "help": "of the sources (default: parquet)"}),

@@ -68,7 +68,7 @@ def indicator_vector(vocabulary: Vocabulary) -> Column:
     return F.expr(f"array({indicators})").cast("array<int>").alias("article_features")
 
 
-def encode_articles(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def article_vectors(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each article's indicator vector, and how many of its features have an entry and how many lack one."""
     return code_articles(articles, vocabulary).select(
         "article_id",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.features.vocabulary import fit_vocabulary
@@ -20,10 +20,14 @@ def fill_customers(customers: DataFrame) -> DataFrame:
         "customer_id",
         F.coalesce(finite("active"), F.lit(0.0)).alias("active"),
         F.coalesce(finite("age"), F.lit(mean_age)).alias("age"),
-        canonical("club_member_status", NO_STATUS).alias("status"),
+        _status(),
     )
 
 
-def fit_statuses(filled_customers: DataFrame) -> Sequence[str]:
+def fit_statuses(customers: DataFrame) -> Sequence[str]:
     """The club statuses that get an indicator: all that occur."""
-    return fit_vocabulary(filled_customers, ["status"])["status"]
+    return fit_vocabulary(customers.select(_status()), ["status"])["status"]
+
+
+def _status() -> Column:
+    return canonical("club_member_status", NO_STATUS).alias("status")

@@ -51,19 +51,7 @@ def vectors_at_pivot(
     pivoted: DataFrame, filled_customers: DataFrame, layout: FeatureLayout, periods: Periods = WEEKLY
 ) -> DataFrame:
     """``customer_features`` and its totals for every given customer, as of their own pivot date."""
-    # Two aggregations rather than one keep each below the width at which Spark stops generating code.
-    history = profile(pivoted.where(periods.in_history), layout)
-    recent = profile(pivoted.where(periods.is_recent), layout)
-    recent = recent.toDF("customer_id", "num_purchase_7d", "avg_price_7d", "shares_7d")
-    profiles = filled_customers.join(history, "customer_id", "left").join(recent, "customer_id", "left")
-    no_shares = F.array_repeat(F.lit(0.0), len(layout.share_codes))
-    vector = F.concat(
-        F.coalesce("shares", no_shares),
-        F.array("num_purchase", "avg_price") if layout.with_avg_price else F.array("num_purchase"),
-        F.coalesce("shares_7d", no_shares),
-        F.array("num_purchase_7d", "avg_price_7d", "active", "age", *one_hot("status", layout.statuses)),
-    )
-    return profiles.fillna(0).select("customer_id", *TOTALS, vector.alias("customer_features"))
+    return _vectors(pivoted.where(periods.in_history), pivoted.where(periods.is_recent), filled_customers, layout)
 
 
 def vectors_as_of(
@@ -76,8 +64,12 @@ def vectors_as_of(
 ) -> DataFrame:
     """``vectors_at_pivot`` with one pivot, ``as_of``, for all: ``day``, or else the last day of data."""
     as_of = F.lit(day or purchases.agg(F.max("t_dat")).first()[0]).cast("date")
-    clustered = cluster_by(with_article_columns(purchases, coded_articles), "customer_id", probe=purchases)
-    vectors = vectors_at_pivot(clustered.withColumn("pivot_date", as_of), filled_customers, layout, periods)
+
+    def rows_in(period: Column) -> DataFrame:
+        rows = purchases.withColumn("pivot_date", as_of).where(period)
+        return cluster_by(with_article_columns(rows, coded_articles), "customer_id", probe=rows)
+
+    vectors = _vectors(rows_in(periods.in_history), rows_in(periods.is_recent), filled_customers, layout)
     return vectors.withColumn("as_of", as_of)
 
 
@@ -113,3 +105,18 @@ def totals_at_every_pivot(purchases: DataFrame, cutoff: dt.date = CUTOFF, period
         mean_price(recent).alias("avg_price_7d"),
         F.zeroifnull(F.sum("units").over(follow_up)).alias("n_future"),
     ).where(F.col("pivot_date") < cutoff)
+
+
+def _vectors(history: DataFrame, recent: DataFrame, filled_customers: DataFrame, layout: FeatureLayout) -> DataFrame:
+    # Two aggregations rather than one keep each below the width at which Spark stops generating code.
+    lifetime = profile(history, layout)
+    last_week = profile(recent, layout).toDF("customer_id", "num_purchase_7d", "avg_price_7d", "shares_7d")
+    profiles = filled_customers.join(lifetime, "customer_id", "left").join(last_week, "customer_id", "left")
+    no_shares = F.array_repeat(F.lit(0.0), len(layout.share_codes))
+    vector = F.concat(
+        F.coalesce("shares", no_shares),
+        F.array("num_purchase", "avg_price") if layout.with_avg_price else F.array("num_purchase"),
+        F.coalesce("shares_7d", no_shares),
+        F.array("num_purchase_7d", "avg_price_7d", "active", "age", *one_hot("status", layout.statuses)),
+    )
+    return profiles.fillna(0).select("customer_id", *TOTALS, vector.alias("customer_features"))

@@ -29,7 +29,8 @@ def score_taste_baseline(
 
     follow_ups = join_dimension(pivoted.where(periods.is_follow_up), catalogue, "article_id")
     returning = materialize(follow_ups.groupBy("customer_id").agg(F.collect_set(GROUP).alias("bought_next")))
-    theirs = join_dimension(pivoted.where(periods.in_history), returning.select("customer_id"), "customer_id", "left_semi")
+    history = pivoted.where(periods.in_history)
+    theirs = join_dimension(history, returning.select("customer_id"), "customer_id", "left_semi")
     counts = join_dimension(theirs, catalogue, "article_id", probe=purchases).groupBy("customer_id", GROUP).count()
     entry = F.when(F.isnotnull(GROUP), F.struct(GROUP, "count"))
     tastes = counts.groupBy("customer_id").agg(

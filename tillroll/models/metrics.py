@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
@@ -28,6 +28,31 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by).agg(*measures)
 
 
+def evaluate_lists(lists: DataFrame, bought: DataFrame, shoppers: DataFrame, length: int) -> DataFrame:
+    """One row on ranked lists: the share of ``shoppers`` with a hit, and their mean average precision.
+
+    ``bought`` has the distinct pairs of customer and article to be foreseen, and ``shoppers`` their number per
+    customer as ``n_bought``.
+    """
+    hits = lists.join(bought, ["customer_id", "article_id"], "left_semi")
+    precision = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank")) / F.col("rank")
+    per_customer = (
+        hits.withColumn("precision", precision)
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("n_hits"), F.sum("precision").alias("precisions"))
+    )
+    return (
+        shoppers.join(per_customer, "customer_id", "left")
+        .fillna(0)
+        .agg(
+            F.count("*").alias("n_customers"),
+            F.zeroifnull(F.sum("n_hits")).alias("n_hits"),
+            F.avg((F.col("n_hits") > 0).cast("int")).alias("hit_rate"),
+            F.avg(F.col("precisions") / F.least("n_bought", F.lit(length))).alias("mean_average_precision"),
+        )
+    )
+
+
 def with_prediction(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     """Add ``prediction``: 1 where the score is strictly above the threshold, else 0."""
     return scored.withColumn("prediction", (F.col(score) > threshold).cast("int"))

@@ -20,6 +20,8 @@ VECTORS = ["customer_features", "article_features"]
 
 # With more shards than this, a task works through several of them in turn.
 _MAX_TASKS = 50_000
+# However wide the vectors are, a shard stays near 64 MB.
+_MAX_NUMBERS = 16_000_000
 
 
 class Shard(NamedTuple):
@@ -52,15 +54,18 @@ class Shards:
     packed: DataFrame
     count: int
     n_rows: int
+    widths: tuple[int, int]
 
     @classmethod
     def of(cls, examples: DataFrame, min_rows: int, max_rows: int, seed: int) -> Shards:
         n_rows = examples.count()
         if n_rows == 0:
             raise ValueError("There are no examples")
-        count = shard_count(examples.sparkSession, n_rows, min_rows, max_rows)
+        widths = tuple(examples.select([F.size(vector) for vector in VECTORS]).first())
+        count = shard_count(examples.sparkSession, n_rows, min_rows, min(max_rows, _MAX_NUMBERS // sum(widths)))
         groups = deal(examples, count, seed).groupBy("shard")
-        return cls(materialize(groups.applyInArrow(_pack, "shard int, features binary, labels binary")), count, n_rows)
+        packed = materialize(groups.applyInArrow(_pack, "shard int, features binary, labels binary"))
+        return cls(packed, count, n_rows, widths)
 
     def map(self, compute: Callable[[Shard], pa.RecordBatch], schema: str, only: list[int]) -> DataFrame:
         """The rows that ``compute`` makes of each of the shards numbered in ``only``."""

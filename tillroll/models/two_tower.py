@@ -26,10 +26,10 @@ from tillroll.session import small_table
 from tillroll.sources.tables import Table
 
 # Averaging pays only if each shard takes a fair number of steps per epoch.
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 4_000, 100_000
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 4_000, 50_000
 # Inputs are standardised, but by no less than this spread, so that rare categories are not blown up.
 _MIN_SPREAD = 0.25
-_PARAMETER_SCHEMA = "position int, shape array<int>, numbers array<double>, squashes_inputs boolean"
+_PARAMETER_SCHEMA = "tower string, position int, shape array<int>, numbers array<double>, squashes_inputs boolean"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class TwoTower:
         """
         spark = train.sparkSession
         shards = Shards.of(train, _MIN_SHARD_ROWS, _MAX_SHARD_ROWS, seed)
-        shapes = shapes_of(*train.select([F.size(vector) for vector in VECTORS]).first(), self.units)
+        shapes = shapes_of(*shards.widths, self.units)
         centre, spread = _input_scaling(shards)
         state = _starting_state(shapes, seed)
         for epoch in range(1, self.epochs + 1):
@@ -104,15 +104,22 @@ class TwoTowerModel:
         return with_prediction(examples.withColumn("logit", logits_of([self])[0]), "logit", 0)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        arrays = [(array, tower) for tower in (self.customer_tower, self.article_tower) for array in tower.arrays]
-        rows = [(index, array.shape, array.ravel(), tower.squashes_inputs) for index, (array, tower) in enumerate(arrays)]
+        rows = [
+            (side, position, array.shape, array.ravel(), tower.squashes_inputs)
+            for side, tower in (("customer", self.customer_tower), ("article", self.article_tower))
+            for position, array in enumerate(tower.arrays)
+        ]
         small_table(spark, rows, _PARAMETER_SCHEMA).coalesce(1).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TwoTowerModel:
         rows = sorted(spark.read.schema(_PARAMETER_SCHEMA).parquet(path).collect())
-        arrays = [np.reshape(row.numbers, row.shape) for row in rows]
-        return cls(Tower(arrays[:4], rows[0].squashes_inputs), Tower(arrays[4:], rows[4].squashes_inputs))
+
+        def tower(side: str) -> Tower:
+            own = [row for row in rows if row.tower == side]
+            return Tower([np.reshape(row.numbers, row.shape) for row in own], own[0].squashes_inputs)
+
+        return cls(tower("customer"), tower("article"))
 
 
 def embedding(tower: Tower, vector: ColumnOrName) -> Column:
@@ -132,7 +139,8 @@ def logits_of(models: Sequence[TwoTowerModel]) -> Column:
     @F.arrow_udf("array<double>")
     def logits(customer_vectors: pa.Array, article_vectors: pa.Array) -> pa.Array:
         customers, articles = to_matrix(customer_vectors), to_matrix(article_vectors)
-        return to_lists(np.column_stack([(left.embed(customers) * right.embed(articles)).sum(axis=1) for left, right in towers]))
+        products = [(left.embed(customers) * right.embed(articles)).sum(axis=1) for left, right in towers]
+        return to_lists(np.column_stack(products))
 
     return logits(*VECTORS)
 

@@ -10,6 +10,8 @@ from tillroll.functions import ColumnOrName, as_column
 from tillroll.session import materialize
 
 ROWS_PER_SLICE = 50_000
+# `monotonically_increasing_id` counts a partition's rows in this many low bits, below the partition's number.
+_ROW_BITS = 33
 
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], n: int) -> DataFrame:
@@ -28,24 +30,28 @@ def top_per_group(df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrN
 
 
 def with_row_number(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Sort all rows and number them from 1 without gaps.
+    """Sort all rows and number them from 1 without gaps."""
+    return close_gaps(materialize(with_sort_key(df, order_by)), name)
 
-    Each range of the sorted table numbers its own rows; only one row count per range is collected.
-    """
+
+def with_sort_key(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort all rows and add ``sort_key``, which grows along the order but jumps from one range to the next."""
     # Sorting last by input partition lets a long run of tied rows span several ranges.
     ordered = df.withColumn("_input", F.spark_partition_id()).orderBy(*order_by, "_input")
-    ranged = materialize(
-        ordered.select(
-            *df.columns, F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")
-        )
-    )
-    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
-    shifts = np.zeros(ranges[-1]["_range"] + 1 if ranges else 1, dtype=np.int64)
-    next_number = 1
-    for index, n_rows, first_id in ranges:
-        shifts[index] = next_number - first_id
-        next_number += n_rows
-    return ranged.select((F.col("_id") + F.lit(shifts)[F.col("_range")]).alias(name), *df.columns)
+    return ordered.select(*df.columns, F.monotonically_increasing_id().alias("sort_key"))
+
+
+def close_gaps(stored: DataFrame, name: str) -> DataFrame:
+    """Turn the ``sort_key`` of stored rows into a number from 1. Only one count per range is collected.
+
+    The rows must be stored because Spark samples the bounds of the ranges anew whenever it sorts.
+    """
+    sort_range = F.shiftright("sort_key", _ROW_BITS).cast("int")
+    counts = dict(stored.groupBy(sort_range).count().collect())
+    sizes = np.array([counts.get(index, 0) for index in range(max(counts, default=0) + 1)])
+    rows_before = F.lit(np.cumsum(sizes) - sizes)[sort_range]
+    number = rows_before + F.col("sort_key") % 2**_ROW_BITS + 1
+    return stored.select(number.alias(name), *stored.drop("sort_key").columns)
 
 
 def with_running_totals(

@@ -95,7 +95,8 @@ def unbought_best_sellers(
 
     The pool is a constant array, so no pairs of customer and candidate are formed beyond the result.
     """
-    candidates = sorted(best_seller_details(purchases, articles, pool).select("rank", "article_id", "sold_qty").collect())
+    listed = best_seller_details(purchases, articles, pool)
+    candidates = sorted(listed.select("rank", "article_id", "sold_qty").collect())
     ids = [row.article_id for row in candidates]
     id_array = F.lit(ids).cast("array<bigint>")
     units = F.map_from_arrays(id_array, F.lit([row.sold_qty for row in candidates]).cast("array<bigint>"))

@@ -1,26 +1,28 @@
-"""Estimates from fixed-size sketches: one pass over the purchases, and a shuffle of the sketches only."""
+"""Estimates from fixed-size sketches: one pass over the purchases, and a shuffle of the sketches only.
+
+Every input partition yields a sketch. They are merged in two steps, so that no task has to take them all.
+"""
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.functions.numbers import is_finite
 from tillroll.operators.distributions import QUARTILES
 
-# Partial frequent-item sketches are merged in this many tasks before one task merges the rest.
-_MERGE_TASKS = 256
+_FIRST_STEP_MERGERS = 256
 
 
 def distinct_counts(purchases: DataFrame, precision_bits: int = 14) -> DataFrame:
-    """Estimated distinct buyers and articles per month and overall; 14 bits give a 0.8% standard error."""
-    months = purchases.groupBy(month_start("t_dat").alias("month")).agg(
+    """Distinct buyers and articles per month and overall. 14 bits of HyperLogLog give a 0.8% standard error."""
+    sketched = _by_merger(purchases, _month()).agg(
         F.count("*").alias("n_purchases"),
         F.hll_sketch_agg(F.xxhash64("customer_id"), precision_bits).alias("customers"),
         F.hll_sketch_agg("article_id", precision_bits).alias("articles"),
     )
-    periods = months.rollup("month").agg(
+    periods = sketched.rollup("month").agg(
         F.sum("n_purchases").alias("n_purchases"),
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         F.hll_sketch_estimate(F.hll_union_agg("articles")).alias("approx_articles"),
@@ -28,14 +30,16 @@ def distinct_counts(purchases: DataFrame, precision_bits: int = 14) -> DataFrame
     return periods.select(_period(), "n_purchases", "approx_customers", "approx_articles")
 
 
-def price_quartiles(purchases: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Quartiles of price per month and overall, off by at most ``rank_error`` of the rows."""
-    estimates = F.percentile_approx("price", list(QUARTILES.values()), math.ceil(1 / rank_error))
-    prices = purchases.where(is_finite("price")).select(month_start("t_dat").alias("month"), "price")
-    periods = prices.rollup("month").agg(F.count("*").alias("n_prices"), estimates.alias("quartiles"))
-    return periods.select(
-        _period(), "n_prices", *[F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES)]
+def price_quartiles(purchases: DataFrame, sketch_size: int = 2048) -> DataFrame:
+    """Quartiles of price per month and overall. A KLL sketch of size 2048 is off by about 0.1% of the rows."""
+    sketched = _by_merger(purchases.where(is_finite("price")), _month()).agg(
+        F.count("*").alias("n_prices"), F.kll_sketch_agg_double("price", sketch_size).alias("sketch")
+    )
+    periods = sketched.rollup("month").agg(
+        F.sum("n_prices").alias("n_prices"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")
     )
+    quartiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(at)).alias(name) for name, at in QUARTILES.items()]
+    return periods.select(_period(), "n_prices", *quartiles)
 
 
 def frequent_articles(purchases: DataFrame, min_share: float = 0.001) -> DataFrame:
@@ -45,13 +49,11 @@ def frequent_articles(purchases: DataFrame, min_share: float = 0.001) -> DataFra
     ``min_share``, so cutting the estimates at three quarters of it satisfies both sides.
     """
     tracked = math.ceil(12 / min_share)
-    partial = (
-        purchases.select("article_id", (F.spark_partition_id() % _MERGE_TASKS).alias("merger"))
-        .groupBy("merger")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(article_id, {tracked})").alias("sketch"))
+    sketched = _by_merger(purchases).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(article_id, {tracked})").alias("sketch")
     )
     # Grouping by a constant gives no row, rather than an empty sketch, when there are no purchases.
-    merged = partial.groupBy(F.lit(True)).agg(
+    merged = sketched.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_purchases"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     items = F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})")).alias("article_id", "approx_units")
@@ -59,6 +61,14 @@ def frequent_articles(purchases: DataFrame, min_share: float = 0.001) -> DataFra
     return estimates.where(F.col("approx_units") >= 0.75 * min_share * F.col("n_purchases"))
 
 
+def _by_merger(purchases: DataFrame, *keys: Column) -> GroupedData:
+    return purchases.withColumn("merger", F.spark_partition_id() % _FIRST_STEP_MERGERS).groupBy("merger", *keys)
+
+
+def _month() -> Column:
+    return month_start("t_dat").alias("month")
+
+
 def _period() -> Column:
     """The month as YYYY-MM, or ``all`` in the grand total row of a rollup."""
     return F.coalesce(month_label("month"), F.lit("all")).alias("period")

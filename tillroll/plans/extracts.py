@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.operators import compaction, sampling
 from tillroll.operators.buyers import purchases_per_customer
-from tillroll.operators.ranking import with_row_number
+from tillroll.operators.ranking import close_gaps, with_sort_key
 from tillroll.session import job_dir
 from tillroll.sources.readers import read_purchases
 from tillroll.sources.tables import Table, write_tables
@@ -14,12 +14,14 @@ PREVIEW_ROWS = 5
 
 
 def sort_purchases_by_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export all purchases, numbered and sorted so that each history lies together, and show the first."""
+    """Export all purchases sorted so that each history lies together, show the first, and number them."""
     order = ["customer_id", "t_dat", "article_id", "price", "sales_channel_id"]
-    numbered = with_row_number(read_purchases(spark, data_dir), order, "row_no")
-    stored = Table(spark, f"{job_dir(spark, output_dir)}/sorted_purchases").replace(numbered)
-    stored.where(stored.row_no <= PREVIEW_ROWS).orderBy("row_no").show(truncate=False)
-    return stored
+    ordered = with_sort_key(read_purchases(spark, data_dir), order)
+    stored = Table(spark, f"{job_dir(spark, output_dir)}/sorted_purchases").replace(ordered)
+    # Finding the first keys from their column alone spares the preview a scan of the whole export.
+    first_keys = [row.sort_key for row in stored.select("sort_key").orderBy("sort_key").take(PREVIEW_ROWS)]
+    stored.where(stored.sort_key.isin(first_keys)).orderBy("sort_key").drop("sort_key").show(truncate=False)
+    return close_gaps(stored, "row_no")
 
 
 def compact_purchase_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,15 +5,22 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.features import articles as article_features
 from tillroll.features import examples, profiles
-from tillroll.features.articles import ARTICLE_FEATURES, code_articles, commonest_values, fit_article_vocabulary, fold_articles
+from tillroll.features.articles import (
+    ARTICLE_FEATURES,
+    article_vectors,
+    code_articles,
+    commonest_values,
+    fit_article_vocabulary,
+    fold_articles,
+)
 from tillroll.features.customers import fill_customers, fit_statuses
 from tillroll.features.layout import FeatureLayout, fit_layout, safe_name, unique_names
 from tillroll.features.pivots import WEEKLY, catalogue_purchases, middle_pivots, pivoted_purchases, random_pivots
 from tillroll.features.vocabulary import fit_vocabulary, from_entries, vocabulary_table
 from tillroll.functions.categories import one_hot
 from tillroll.functions.draws import DEFAULT_SEED
+from tillroll.operators.shares import value_shares
 from tillroll.session import concurrently, job_dir
 from tillroll.sources.deliveries import newest_records
 from tillroll.sources.readers import read_articles, read_customers, read_parquet, read_purchases
@@ -26,6 +33,11 @@ def top_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return commonest_values(read_articles(spark, data_dir))
 
 
+def folded_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per value of each model attribute after folding, which shows how much ``other`` swallows."""
+    return value_shares(fold_articles(read_articles(spark, data_dir)), ARTICLE_FEATURES, "n_articles")
+
+
 def prepare_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the catalogue reduced to the seven model attributes, with rare categories folded."""
     folded = fold_articles(read_articles(spark, data_dir))
@@ -34,8 +46,8 @@ def prepare_articles(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def prepare_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the customers with their gaps filled and one indicator column per club status."""
-    filled = fill_customers(read_customers(spark, data_dir))
-    statuses = fit_statuses(filled)
+    customers = read_customers(spark, data_dir)
+    filled, statuses = fill_customers(customers), fit_statuses(customers)
     names = unique_names([safe_name(f"status_{status}") for status in statuses])
     indicators = dict(zip(names, one_hot("status", statuses), strict=True))
     stored = Table(spark, f"{job_dir(spark, output_dir)}/prepared_customers").replace(filled.withColumns(indicators))
@@ -62,7 +74,7 @@ def feature_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | Non
 def encode_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue article as the indicator vector that the models take as candidate."""
     articles = read_articles(spark, data_dir)
-    return article_features.encode_articles(articles, fit_article_vocabulary(articles)).drop("n_unknown")
+    return article_vectors(articles, fit_article_vocabulary(articles)).drop("n_unknown")
 
 
 def encode_delivered_articles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +89,7 @@ def encode_delivered_articles(spark: SparkSession, data_dir: str, output_dir: st
     vocabulary = from_entries(saved.read().collect(), ARTICLE_FEATURES)
 
     accepted = accepted_rows(read_parquet(spark, data_dir, "article_csv"), ARTICLE_RECORD)
-    encoded = article_features.encode_articles(newest_records(accepted, "article_id"), vocabulary)
+    encoded = article_vectors(newest_records(accepted, "article_id"), vocabulary)
     listed = articles.select("article_id", F.lit(True).alias("listed"))
     return encoded.join(listed, "article_id", "left").select(
         "article_id", F.isnull("listed").alias("is_new"), "article_features", "n_unknown"
@@ -104,9 +116,10 @@ def recent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's model input as of the last day of data, ready for scoring."""
     purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
-    customers = fill_customers(read_customers(spark, data_dir))
+    customers = read_customers(spark, data_dir)
     layout = fit_layout(purchases, articles, fit_statuses(customers))
-    vectors = profiles.vectors_as_of(purchases, code_articles(articles, layout.targets), customers, layout)
+    coded = code_articles(articles, layout.targets)
+    vectors = profiles.vectors_as_of(purchases, coded, fill_customers(customers), layout)
     return vectors.select("customer_id", "as_of", "num_purchase", "num_purchase_7d", "customer_features")
 
 

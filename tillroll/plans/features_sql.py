@@ -53,6 +53,11 @@ TOP_CATEGORY_VALUES = union_all(
 
 PREPARE_ARTICLES = _folded("articles")
 
+FOLDED_CATEGORY_SHARES = f"""
+SELECT feature AS attribute, value, count(*) AS n_articles,
+       100 * count(*) / sum(count(*)) OVER (PARTITION BY feature) AS pct
+FROM ({_cells(f"({PREPARE_ARTICLES})", _ATTRIBUTES)}) WHERE value IS NOT NULL GROUP BY feature, value"""
+
 PREPARE_CUSTOMERS = """
 WITH filled AS (
     SELECT customer_id, if(isfinite(active), active, 0) AS active,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label, month_start
 from tillroll.operators.prices import merge_moments, price_moments, with_std
 from tillroll.session import concurrently, job_dir
-from tillroll.sources.deliveries import Deliveries, newest_records
+from tillroll.sources.deliveries import Deliveries, in_export_order, newest_records
 from tillroll.sources.readers import read_csv, read_customers, read_parquet, read_purchases, without_nan
 from tillroll.sources.records import ARTICLE_RECORD, CUSTOMER_RECORD, PURCHASE_RECORD, RECORD_AGE
 from tillroll.sources.schemas import CUSTOMERS, DELIVERED_RECORDS, SCHEMAS
@@ -65,10 +65,11 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     The result says for each customer how they now compare with the original table.
     """
     folder = job_dir(spark, output_dir)
+    original = without_nan(read_customers(spark, data_dir))
     table = Table(spark, f"{folder}/current_customers", keys=["customer_id"])
     if not table.exists():
         no_origin = {name: F.lit(None).cast(DELIVERED_RECORDS[name].dataType) for name in RECORD_AGE}
-        table.replace(without_nan(read_customers(spark, data_dir)).withColumns(no_origin), version=0)
+        table.replace(original.withColumns(no_origin), version=0)
     deliveries = Deliveries(spark, f"{folder}/delivered_customers", CUSTOMER_RECORD)
     deliveries.load(read_parquet(spark, data_dir, "customer_csv"))
 
@@ -79,7 +80,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     is_newer = F.isnull("stored_age") | (F.struct(RECORD_AGE) > F.col("stored_age"))
     changes = delivered.join(ages, "customer_id", "left").where(is_newer).select(stored.columns)
     table.upsert(changes, version=deliveries.accepted.version())
-    return _with_outcome(table.read(), original=table.read(before=1))
+    return _with_outcome(table.read(), original)
 
 
 def merge_monthly_price_stats(
@@ -97,9 +98,8 @@ def merge_monthly_price_stats(
         table.replace(with_std(history.withColumn("n_delivered", F.lit(0).cast("bigint"))), version=0)
 
     deliveries = Deliveries(spark, f"{folder}/delivered_purchases", PURCHASE_RECORD)
-    records = read_parquet(spark, data_dir, "purchase_csv")
-    for batch in range(n_batches):
-        deliveries.load(records.where(F.pmod(F.xxhash64("file_name"), n_batches) == batch))
+    for batch in in_export_order(read_parquet(spark, data_dir, "purchase_csv"), n_batches):
+        deliveries.load(batch)
         # The table's version is that of the last load merged into it, so every load is merged exactly once.
         arrived = price_moments(deliveries.accepted.appended_after(table.version()), by_month)
         both = table.read().drop("std_price").unionByName(arrived.withColumn("n_delivered", F.col("n_purchases")))

@@ -89,7 +89,8 @@ def combined_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _purchase_sections(days: DataFrame, per_buyer: DataFrame, channels: DataFrame) -> DataFrame:
     def section(rows: DataFrame, name: ColumnOrName, item: ColumnOrName, *more: str) -> DataFrame:
-        return rows.select(F.lit(name).alias("section"), as_column(item).cast("string").alias("item"), "n_purchases", *more)
+        labels = [F.lit(name).alias("section"), as_column(item).cast("string").alias("item")]
+        return rows.select(*labels, "n_purchases", *more)
 
     total = days.agg(F.sum("n_purchases").alias("n_purchases"))
     biggest = top_rows(per_buyer, [F.desc("n_purchases"), "customer_id"], BIGGEST_BUYERS)

@@ -21,6 +21,7 @@ from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.models.store import Learner, Model, has_model, load_model, save_model
 from tillroll.operators.sampling import TRAIN, VALIDATION_FRACTION, sample_rows
 from tillroll.session import concurrently, job_dir, small_table
+from tillroll.sources.files import total_bytes
 from tillroll.sources.readers import READERS
 from tillroll.sources.tables import Table
 
@@ -45,11 +46,17 @@ class RunSettings:
         if self.source_format not in READERS:
             raise ValueError(f"Unknown source format {self.source_format!r}; choose one of {', '.join(READERS)}")
 
+    @classmethod
+    def until(cls, last_day: dt.date, seed: int = DEFAULT_SEED) -> RunSettings:
+        """Settings for a backtest: train on all examples that the purchases up to ``last_day`` yield."""
+        return cls(seed=seed, last_day=last_day, cutoff=last_day - dt.timedelta(weeks=1), validation_fraction=0)
+
 
 class TrainingRun:
     """The stages of one run under ``output_dir``. Each is built when first asked for, unless it is stored.
 
-    A folder belongs to the sources and settings that it was started with, and refuses any others.
+    A folder belongs to the sources and settings that it was started with. It refuses others, and sources that
+    have changed in size since, rather than serve stale stages.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: RunSettings):
@@ -61,7 +68,8 @@ class TrainingRun:
         self.source_articles = read("articles")
         self.folder = job_dir(spark, output_dir)
         self._models: dict[Learner, Model] = {}
-        self._claim("settings", f"{data_dir} {settings}")
+        sources = f"{data_dir.rstrip('/')}/{{purchases,customers,articles}}.{settings.source_format}"
+        self._claim("settings", f"{sources} ({total_bytes(spark, sources)} bytes) with {settings}")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
@@ -99,10 +107,11 @@ class TrainingRun:
     @cached_property
     def layout(self) -> FeatureLayout:
         def fit() -> DataFrame:
-            shares, statuses = concurrently(
+            shares, statuses, _ = concurrently(
                 self.spark,
                 lambda: fit_share_vocabulary(self.pivoted, self.targets),
-                lambda: fit_statuses(self.customers),
+                lambda: fit_statuses(self.source_customers),
+                lambda: self.customers,
             )
             layout = FeatureLayout(shares, self.targets, statuses, self.settings.with_avg_price)
             return layout.to_table(self.spark)

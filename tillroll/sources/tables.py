@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.session import concurrently, small_table
+from tillroll.sources.files import matching_paths
 
 # Upserts are folded into a new full version after this many, which bounds the work of reading them.
 MAX_PENDING_UPSERTS = 16
@@ -83,6 +84,11 @@ class Table:
         else:
             self.append(changes, version)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that neither the current nor the previous version needs, for a retention job to remove."""
+        needed = self._live_folders(before=self.version())
+        return [folder.path for folder in self._folders() if needed and folder.version < needed[0].version]
+
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(stored.join(changes.select(self.keys), self.keys, "left_anti"))
 
@@ -112,11 +118,9 @@ class Table:
 
     def _folders(self) -> list[_Folder]:
         """One finished folder per version, oldest first."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/v[0-9]*-*-*/_SUCCESS")
-        file_system = pattern.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        markers = file_system.globStatus(pattern) or []
         finished = {}
-        for path in sorted(marker.getPath().getParent().toString() for marker in markers):
+        for marker in matching_paths(self.spark, f"{self.path}/v[0-9]*-*-*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
             version, extent, _ = path.rpartition("/v")[2].split("-")
             finished[int(version)] = _Folder(int(version), extent == "full", path)
         return sorted(finished.values())
