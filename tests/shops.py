@@ -20,9 +20,9 @@ EXPORTED = dt.datetime(2020, 10, 1, tzinfo=dt.UTC)
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0]
 # Texts that differ only in case, spacing, punctuation or Unicode form, or that resemble placeholders.
-ODD_TEXTS = [None, "", "NA", "N/A", "other", "Other", "Tee-shirt", "Tee shirt", "tee shirt ", "é", "é"]
+ODD_TEXTS = [None, "", "NA", "N/A", "other", "Other", "Tee-shirt", "Tee shirt", "tee shirt ", "\u00e9", "e\u0301"]
 # The first sorts before the second by code point, but after it in UTF-16.
-ODD_TEXTS += ["Ａ", "\U0001f455", "it's `x`.y"]
+ODD_TEXTS += ["\uff21", "\U0001f455", "it's `x`.y"]
 
 
 def day(text: str) -> dt.date:
@@ -107,7 +107,7 @@ def odd_shop() -> Shop:
     articles += [article(3, index_group_name="only after the cutoff")]
 
     ids = [customer_id(index) for index in range(40)]
-    ids += ["0" * 48 + ids[1][-16:], ids[2].upper(), "f" * 64, "8" + "0" * 15, "short", "", "g" * 64, "é" * 20]
+    ids += ["0" * 48 + ids[1][-16:], ids[2].upper(), "f" * 64, "8" + "0" * 15, "short", "", "g" * 64, "\u00e9" * 20]
     ages = (16.0, 16.5, 20.0, 21.0, 30.0, 45.0, 70.0, 71.0, 3.0)
     customers = [
         (key, number(1.0, 2.0), number(1.0), text("MEMBER", "member"), text("NONE", "None", "none"), number(*ages), "p")
@@ -140,7 +140,7 @@ def _deliveries(rng: random.Random, rows: list[tuple], odd_fields: list[str]) ->
     def record(row: tuple) -> str | None:
         values = list(row)
         if rng.random() < 0.5:
-            values[rng.randrange(len(values))] = rng.choice([*odd_fields, "", " 1", "١", "1\n", "x,y"])
+            values[rng.randrange(len(values))] = rng.choice([*odd_fields, "", " 1", "\u0661", "1\n", "x,y"])
         whole = csv_record(values)
         all_quoted = ",".join('"' + ("" if value is None else str(value)).replace('"', '""') + '"' for value in values)
         damaged = [None, "", whole[:30], whole + ",", whole.replace(",", ";"), '"' + whole, whole + '"x"']

@@ -36,7 +36,7 @@ def test_compact_key_reads_twos_complement(apply):
 
 
 def test_compact_key_is_null_for_unreadable_ids(apply):
-    ids = ["f" * 15, "f" * 16 + "\n", "-" + "1" * 15, "f" * 15 + "g", "١" * 16, None]
+    ids = ["f" * 15, "f" * 16 + "\n", "-" + "1" * 15, "f" * 15 + "g", "\u0661" * 16, None]
     assert apply(compact_key("x"), "string", ids) == [None] * len(ids)
 
 
@@ -103,7 +103,7 @@ def test_position_draws_are_even(spark):
 
 
 def test_safe_names_keep_only_ascii_word_characters():
-    assert safe_name("status_N/A é-1") == "status_NA1"
+    assert safe_name("status_N/A \u00e9-1") == "status_NA1"
 
 
 @settings(database=None, deadline=None)

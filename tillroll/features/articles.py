@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.features.vocabulary import Vocabulary, collect_vocabulary
+from tillroll.functions import constant_array
 from tillroll.functions.categories import OTHER, fold_unlisted, position_in
 from tillroll.operators.ranking import top_per_group
 from tillroll.operators.shares import value_counts
@@ -87,11 +88,9 @@ def commonest_values(articles: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _counted_values(articles: DataFrame) -> DataFrame:
+    """Articles per value of each source column, and whether the value is common enough to be ``kept``."""
     require_columns(articles, _COLUMNS, "articles")
-    is_common = F.col("n_articles") * LIMIT_BASE > _rare_limit() * articles.count()
+    limits = constant_array([attribute.rare_limit or 0 for attribute in ATTRIBUTES], "bigint")
+    rare_limit = F.map_from_arrays(constant_array(_COLUMNS), limits)[F.col("attribute")]
+    is_common = F.col("n_articles") * LIMIT_BASE > rare_limit * articles.count()
     return value_counts(articles, _COLUMNS, "n_articles").withColumn("kept", is_common)
-
-
-def _rare_limit() -> Column:
-    limits = F.lit([attribute.rare_limit or 0 for attribute in ATTRIBUTES]).cast("array<bigint>")
-    return F.map_from_arrays(F.lit(list(_COLUMNS)), limits)[F.col("attribute")]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.features.articles import indicator_vector
 from tillroll.features.layout import TOTALS, FeatureLayout
-from tillroll.features.negatives import draw_unbought
+from tillroll.features.negatives import draw_unbought, number_catalogue
 from tillroll.features.pivots import WEEKLY, Periods
 from tillroll.features.profiles import vectors_at_pivot
 from tillroll.functions.draws import DEFAULT_SEED
@@ -32,7 +32,7 @@ def negative_examples(
     periods: Periods = WEEKLY,
 ) -> DataFrame:
     """With label 0, as many articles absent from a customer's ``purchases`` as they have positive examples."""
-    drawn = draw_unbought(materialize(_quotas(pivoted, periods)), purchases, articles, seed)
+    drawn = draw_unbought(materialize(_quotas(pivoted, periods)), purchases, number_catalogue(articles), seed)
     return drawn.select("customer_id", "slot", "pivot_date", "n_positive", "article_id", "label")
 
 
@@ -52,7 +52,11 @@ def training_set(
     ``split_by_customer`` holds out whole customers instead. ``pivoted`` is read several times, so it should
     be a stored table.
     """
-    quotas = materialize(_quotas(pivoted, periods).join(filled_customers, "customer_id", "left_semi"))
+    quotas, catalogue = concurrently(
+        pivoted.sparkSession,
+        lambda: materialize(_quotas(pivoted, periods).join(filled_customers, "customer_id", "left_semi")),
+        lambda: number_catalogue(coded_articles),
+    )
     returning = quotas.select("customer_id")
     theirs = pivoted
     if fits_broadcast(returning):
@@ -62,7 +66,7 @@ def training_set(
     def split_examples() -> DataFrame:
         follow_ups = join_dimension(positive_examples(pivoted, periods), returning, "customer_id", "left_semi")
         positives = repeat_rows(follow_ups.groupBy(EXAMPLE).count(), "count", "copy").drop("count")
-        negatives = draw_unbought(quotas, theirs, coded_articles, seed).select(*EXAMPLE, F.lit(1).alias("copy"))
+        negatives = draw_unbought(quotas, theirs, catalogue, seed).select(*EXAMPLE, F.lit(1).alias("copy"))
         examples = positives.unionByName(negatives)
         if not split_by_customer:
             return with_split(examples, ["customer_id", "article_id", "copy"], validation_fraction, seed)

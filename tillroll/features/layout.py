@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
@@ -117,33 +117,30 @@ class FeatureLayout:
         )
 
 
-def fit_share_vocabulary(coded_purchases: DataFrame, targets: Vocabulary) -> Vocabulary:
-    """The channels and article values that occur among purchases with coded articles."""
-    found = fit_vocabulary(coded_purchases, PURCHASE_FEATURES)
-    decoded = {feature: sorted(targets[feature][int(code) - 1] for code in found[feature]) for feature in targets}
-    return {**found, **decoded}
-
-
 def fit_layout(
-    purchases: DataFrame, articles: DataFrame, statuses: Sequence[str] = (), cutoff: dt.date = CUTOFF
+    purchases: DataFrame,
+    articles: DataFrame,
+    statuses: Sequence[str] = (),
+    targets: Vocabulary | None = None,
+    cutoff: dt.date = CUTOFF,
 ) -> FeatureLayout:
-    """The layout that a training run on these sources would have, found without drawing any pivots.
+    """The layout for these sources. ``targets`` is the catalogue's vocabulary, if that is fitted already.
 
     Shares cover the purchases of customers who get a pivot, and a catalogue purchase before the cutoff earns
     its buyer one. So buyers need looking up only if some value first occurs after the cutoff.
     """
-    targets = fit_article_vocabulary(articles)
+    targets = targets or fit_article_vocabulary(articles)
     coded = code_articles(articles, targets)
     sold = purchases.select("article_id", "sales_channel_id", (F.col("t_dat") < cutoff).alias("is_early"))
     described = materialize(sold.distinct().join(coded, "article_id").drop("article_id").distinct())
     shares, early_shares = concurrently(
         purchases.sparkSession,
-        lambda: fit_share_vocabulary(described, targets),
-        lambda: fit_share_vocabulary(described.where("is_early"), targets),
+        lambda: _share_vocabulary(described, targets),
+        lambda: _share_vocabulary(described.where("is_early"), targets),
     )
     if shares != early_shares:
-        any_pivot = partial(common_pivot, day=cutoff - dt.timedelta(days=1))
-        shares = fit_share_vocabulary(pivoted_purchases(purchases, coded, any_pivot), targets)
+        pivots = common_pivot(purchases, articles, cutoff - dt.timedelta(days=1))
+        shares = _share_vocabulary(pivoted_purchases(purchases, coded, pivots), targets)
     return FeatureLayout(shares, targets, statuses)
 
 
@@ -163,6 +160,13 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return result
 
 
+def _share_vocabulary(coded_purchases: DataFrame, targets: Vocabulary) -> Vocabulary:
+    """The channels and article values that occur among purchases with coded articles."""
+    found = fit_vocabulary(coded_purchases, PURCHASE_FEATURES)
+    decoded = {feature: sorted(targets[feature][int(code) - 1] for code in found[feature]) for feature in targets}
+    return {**found, **decoded}
+
+
 def _categorical(vocabulary: Vocabulary, suffix: str) -> list[tuple[str, str | None, str]]:
     return [(feature, value, f"{feature}_{value}{suffix}") for feature, value in entries(vocabulary)]
 

@@ -7,6 +7,7 @@ a constant times those purchases.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,36 +25,52 @@ SHORTFALL_RISK = 1e-12
 _PAIR = ["customer_id", "article_id"]
 
 
+class NumberedCatalogue(NamedTuple):
+    """The article ids, each with a ``number`` from 1 to ``size``."""
+
+    rows: DataFrame
+    size: int
+
+
+def number_catalogue(articles: DataFrame) -> NumberedCatalogue:
+    rows = with_row_number(articles.select("article_id"), ["article_id"], "number")
+    return NumberedCatalogue(rows, rows.count())
+
+
 def draw_unbought(
-    quotas: DataFrame, purchases: DataFrame, articles: DataFrame, seed: int = DEFAULT_SEED
+    quotas: DataFrame, purchases: DataFrame, catalogue: NumberedCatalogue, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """For each row of ``quotas``, ``n_positive`` distinct unbought articles, or all if there are fewer.
 
-    ``quotas`` has one row per customer, with their number of rows in ``purchases`` as ``n_bought``. The
-    result has the columns of ``quotas``, the ``article_id``, a ``slot`` that counts from 1, and ``label`` 0.
+    ``quotas`` has one row per customer, with their number of catalogue purchases as ``n_bought``. The result
+    has the columns of ``quotas``, the ``article_id``, a ``slot`` that counts from 1, and ``label`` 0.
     """
-    catalogue = with_row_number(articles.select("article_id"), ["article_id"], "number")
-    size = max(catalogue.count(), 1)
-    bought = purchases.select(_PAIR).distinct()
-
-    def candidates(planned: DataFrame) -> DataFrame:
-        drawn = position_draw(size, seed, "negative", "customer_id", "draw")
-        number = F.when(F.col("n_draws") == size, F.col("draw")).otherwise(drawn)
-        draws = repeat_rows(planned, "n_draws", "draw").withColumn("number", number).join(catalogue, "number")
-        distinct = draws.select(*planned.columns, "article_id").dropDuplicates(_PAIR)
-        return materialize(distinct.join(bought, _PAIR, "left_anti"))
-
-    planned = quotas.withColumn("n_draws", _draws_needed(size))
-    found = candidates(planned)
-    served = found.groupBy("customer_id", "n_positive").count().where("count >= n_positive")
-    short = planned.where(F.col("n_draws") < size).join(served, "customer_id", "left_anti")
+    planned = quotas.withColumn("n_draws", _draws_needed(catalogue.size))
+    found = _candidates(planned, purchases, catalogue, seed)
+    short = _fallen_short(planned.where(F.col("n_draws") < catalogue.size), found)
     if not short.isEmpty():
-        everything = candidates(short.withColumn("n_draws", F.lit(size)))
-        found = found.join(short, "customer_id", "left_anti").unionByName(everything)
+        exhaustive = quotas.join(short, "customer_id", "left_semi").withColumn("n_draws", F.lit(catalogue.size))
+        kept = found.join(short, "customer_id", "left_anti")
+        found = kept.unionByName(_candidates(exhaustive, purchases, catalogue, seed))
     ranked = with_drawn_rank(found, "customer_id", uniform_draw(seed, "slot", *_PAIR), "n_draws", "slot")
     return ranked.where("slot <= n_positive").drop("n_draws").withColumn("label", F.lit(0))
 
 
+def _candidates(planned: DataFrame, purchases: DataFrame, catalogue: NumberedCatalogue, seed: int) -> DataFrame:
+    """The distinct unbought articles among each customer's ``n_draws`` draws."""
+    drawn = position_draw(catalogue.size, seed, "negative", "customer_id", "draw")
+    number = F.when(F.col("n_draws") == catalogue.size, F.col("draw")).otherwise(drawn)
+    draws = repeat_rows(planned, "n_draws", "draw").withColumn("number", number).join(catalogue.rows, "number")
+    distinct = draws.select(*planned.columns, "article_id").dropDuplicates(_PAIR)
+    return materialize(distinct.join(purchases.select(_PAIR).distinct(), _PAIR, "left_anti"))
+
+
+def _fallen_short(planned: DataFrame, found: DataFrame) -> DataFrame:
+    """The customers of ``planned`` who have fewer candidates than they need."""
+    balance = planned.select("customer_id", "n_positive").union(found.select("customer_id", F.lit(-1)))
+    return balance.groupBy("customer_id").agg(F.sum("n_positive").alias("lacking")).where("lacking > 0")
+
+
 def _draws_needed(catalogue_size: int) -> Column:
     """Twice the quota, plus the length of a run of wasted draws that is as unlikely as a shortfall may be."""
     waste = (F.col("n_positive") + F.col("n_bought")) / catalogue_size

@@ -1,7 +1,6 @@
 """Pivot dates, the periods around them, and purchases prepared with both."""
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,43 +59,40 @@ def with_article_columns(purchases: DataFrame, articles: DataFrame) -> DataFrame
     return join_dimension(purchases, articles, "article_id").select(columns)
 
 
-def random_pivots(purchases: DataFrame, cutoff: dt.date = CUTOFF, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The date of one evenly drawn purchase per customer, so days with bigger baskets are likelier."""
-    return _pivots_at(purchases, cutoff, lambda n_rows: position_draw(n_rows, seed, "pivot", "customer_id"))
-
+def pivoted_purchases(purchases: DataFrame, articles: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``with_article_columns`` plus the customer's ``pivot_date``. Customers without a pivot drop out."""
+    described = with_article_columns(purchases, articles)
+    pivoted = join_dimension(described, pivots, "customer_id", probe=purchases)
+    return pivoted.select(*described.columns, "pivot_date")
 
-def middle_pivots(purchases: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """The date of each customer's middle purchase, or of the earlier of the middle two."""
-    return _pivots_at(purchases, cutoff, lambda n_rows: F.shiftright(n_rows + 1, 1))
 
+def random_pivots(
+    purchases: DataFrame, articles: DataFrame, cutoff: dt.date = CUTOFF, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The date of one evenly drawn catalogue purchase per customer, so days with bigger baskets are likelier."""
+    return _pivots_at(purchases, articles, cutoff, position_draw(F.col("n_rows"), seed, "pivot", "customer_id"))
 
-def common_pivot(purchases: DataFrame, day: dt.date) -> DataFrame:
-    """``day`` as the pivot of every customer who had bought by then."""
-    buyers = purchases.where(F.col("t_dat") <= day).select("customer_id").distinct()
-    return buyers.withColumn("pivot_date", F.lit(day))
 
+def middle_pivots(purchases: DataFrame, articles: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """The date of each customer's middle catalogue purchase, or of the earlier of the middle two."""
+    return _pivots_at(purchases, articles, cutoff, F.ceil(F.col("n_rows") / 2))
 
-def pivoted_purchases(
-    purchases: DataFrame, articles: DataFrame, choose_pivots: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``with_article_columns`` plus a ``pivot_date``, chosen among the customer's catalogue purchases.
 
-    Customers without a pivot drop out.
-    """
-    pivots = materialize(choose_pivots(catalogue_purchases(purchases, articles)))
-    described = with_article_columns(purchases, articles)
-    pivoted = join_dimension(described, pivots, "customer_id", probe=purchases)
-    return pivoted.select(*described.columns, "pivot_date")
+def common_pivot(purchases: DataFrame, articles: DataFrame, day: dt.date) -> DataFrame:
+    """``day`` as the pivot of every customer who had bought a catalogue article by then."""
+    buyers = catalogue_purchases(purchases.where(F.col("t_dat") <= day), articles).select("customer_id").distinct()
+    return materialize(buyers.withColumn("pivot_date", F.lit(day)))
 
 
-def _pivots_at(purchases: DataFrame, cutoff: dt.date, position_among: Callable[[Column], Column]) -> DataFrame:
-    """The date of the purchase at a position, from 1, among a customer's purchases before the cutoff.
+def _pivots_at(purchases: DataFrame, articles: DataFrame, cutoff: dt.date, position: Column) -> DataFrame:
+    """The date at ``position``, from 1, among a customer's ``n_rows`` catalogue purchases before the cutoff.
 
     The window runs over one row per customer and day, so even a shared account stays small.
     """
-    days = purchases.where(F.col("t_dat") < cutoff).groupBy("customer_id", "t_dat").count()
+    eligible = catalogue_purchases(purchases.where(F.col("t_dat") < cutoff), articles)
+    days = eligible.groupBy("customer_id", "t_dat").count()
     so_far = Window.partitionBy("customer_id").orderBy("t_dat")
     lifetime = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counted = days.withColumns({"so_far": F.sum("count").over(so_far), "n_rows": F.sum("count").over(lifetime)})
-    on_this_day = position_among(F.col("n_rows")).between(F.col("so_far") - F.col("count") + 1, F.col("so_far"))
-    return counted.where(on_this_day).select("customer_id", F.col("t_dat").alias("pivot_date"))
+    on_this_day = position.between(F.col("so_far") - F.col("count") + 1, F.col("so_far"))
+    return materialize(counted.where(on_this_day).select("customer_id", F.col("t_dat").alias("pivot_date")))

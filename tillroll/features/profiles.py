@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillroll.features.layout import TOTALS, FeatureLayout
 from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, with_article_columns
 from tillroll.features.vocabulary import entries
-from tillroll.functions.categories import one_hot, text_array
+from tillroll.functions import constant_array
+from tillroll.functions.categories import one_hot
 from tillroll.functions.numbers import finite, ratio_or_zero
 from tillroll.operators.skew import cluster_by
 
@@ -32,8 +33,8 @@ def profile(purchases: DataFrame, layout: FeatureLayout, by: Sequence[str] = ("c
 
 def profile_rows(pivoted: DataFrame, layout: FeatureLayout) -> DataFrame:
     """``profile`` in long form: one row per customer and feature value that occurs in their purchases."""
-    features = text_array([feature for feature, _ in entries(layout.shares)])
-    values = text_array([value for _, value in entries(layout.shares)])
+    features = constant_array([feature for feature, _ in entries(layout.shares)])
+    values = constant_array([value for _, value in entries(layout.shares)])
     profiles = profile(pivoted, layout, by=["customer_id", "pivot_date"])
     shares = profiles.select("*", F.posexplode_outer("shares").alias("entry", "share")).where("share > 0")
     return shares.select(

@@ -1,5 +1,8 @@
 """Column expressions. All of them are built from Spark's own functions and run in the JVM."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +11,11 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def constant_array(values: Iterable[str | int], element_type: str = "string") -> Column:
+    """An array literal that keeps its type when empty.
+
+    ``lit`` calls the JVM once per element. JSON goes over in one call, and Spark folds it into a constant.
+    """
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName, as_column
+from tillroll.functions import ColumnOrName, as_column, constant_array
 from tillroll.functions.numbers import finite, nan_as_null
 
 # Age bands of the reports. Each includes its upper edge but not its lower one.
@@ -55,14 +55,9 @@ def fold_unlisted(column: ColumnOrName, kept: Sequence[str]) -> Column:
 
 def position_in(column: ColumnOrName, values: Sequence[str]) -> Column:
     """The place of the text among ``values``, from 1; 0 if it is not listed and null if it is null."""
-    return F.array_position(text_array(values), as_column(column))
+    return F.array_position(constant_array(values), as_column(column))
 
 
 def one_hot(column: ColumnOrName, values: Sequence[str]) -> list[Column]:
     """One 0/1 indicator per listed value; all are 0 for null and unlisted text."""
     return [as_column(column).eqNullSafe(value).cast("int") for value in values]
-
-
-def text_array(values: Sequence[str]) -> Column:
-    """A constant array of strings that keeps its type when it is empty."""
-    return F.lit(list(values)).cast("array<string>")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.features.pivots import CUTOFF, WEEKLY, Periods
 from tillroll.features.vocabulary import fit_vocabulary
-from tillroll.functions.categories import text_array
+from tillroll.functions import constant_array
 from tillroll.models.metrics import with_prediction
 from tillroll.operators.skew import join_dimension
 from tillroll.session import materialize
@@ -38,7 +38,7 @@ def score_taste_baseline(
     )
 
     in_group = F.zeroifnull(F.try_element_at("rows_in", GROUP))
-    examples = returning.join(tastes, "customer_id", "left").withColumn(GROUP, F.explode(text_array(groups)))
+    examples = returning.join(tastes, "customer_id", "left").withColumn(GROUP, F.explode(constant_array(groups)))
     scored = examples.select(
         "customer_id",
         GROUP,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillroll.functions.categories import text_array
+from tillroll.functions import constant_array
 from tillroll.functions.numbers import percent
 from tillroll.operators.buyers import purchases_per_customer
 from tillroll.operators.distributions import describe, tally
@@ -94,8 +94,8 @@ def _per_column(df: DataFrame, counts: DataFrame, *more: str) -> DataFrame:
     """Name the rows of ``counts`` after the column of ``df`` at their ``position``."""
     names, types = zip(*df.dtypes, strict=True)
     return counts.select(
-        text_array(names)[F.col("position")].alias("column_name"),
-        text_array(types)[F.col("position")].alias("data_type"),
+        constant_array(names)[F.col("position")].alias("column_name"),
+        constant_array(types)[F.col("position")].alias("data_type"),
         "n_rows",
         "n_missing",
         percent("n_missing", "n_rows").alias("missing_pct"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import constant_array
 from tillroll.functions.categories import AGE_GROUPS
 from tillroll.functions.numbers import percent
 from tillroll.operators.customers import age_groups
@@ -98,8 +99,8 @@ def unbought_best_sellers(
     listed = best_seller_details(purchases, articles, pool)
     candidates = sorted(listed.select("rank", "article_id", "sold_qty").collect())
     ids = [row.article_id for row in candidates]
-    id_array = F.lit(ids).cast("array<bigint>")
-    units = F.map_from_arrays(id_array, F.lit([row.sold_qty for row in candidates]).cast("array<bigint>"))
+    id_array = constant_array(ids, "bigint")
+    units = F.map_from_arrays(id_array, constant_array([row.sold_qty for row in candidates], "bigint"))
 
     from_pool = purchases.where(F.col("article_id").isin(ids))
     owned = from_pool.groupBy("customer_id").agg(F.collect_set("article_id").alias("owned"))

@@ -10,7 +10,7 @@ from tillroll.functions.numbers import percent
 
 def attribute_values(df: DataFrame, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One ``(attribute, value)`` row per input row and attribute, so that one pass serves all attributes."""
-    as_text = df.select(*keep, *[F.col(name).cast("string") for name in attributes])
+    as_text = df.selectExpr(*keep, *[f"string(`{name}`) AS `{name}`" for name in attributes])
     return as_text.unpivot(list(keep), list(attributes), "attribute", "value")
 
 

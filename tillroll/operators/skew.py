@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from tillroll.functions import constant_array
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Hot keys are looked for in this fraction of the rows, and must be seen this often to count.
@@ -108,7 +110,7 @@ def _pieces_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
     }
     if not hot:
         return None
-    pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    pieces_of = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "int"))
     return F.when(fingerprint.isin(list(hot)), pieces_of[fingerprint]).otherwise(1)
 
 

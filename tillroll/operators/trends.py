@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import constant_array
 from tillroll.functions.dates import epoch_seconds
 from tillroll.functions.numbers import is_finite
 from tillroll.functions.prices import real_price
@@ -17,7 +18,7 @@ BAND_Z = 1.96
 
 def price_history(purchases: DataFrame, article_ids: Sequence[int]) -> DataFrame:
     """Every dated real price of the chosen articles; ``rank`` is the article's place in ``article_ids``."""
-    place = F.array_position(F.lit(list(article_ids)).cast("array<bigint>"), F.col("article_id"))
+    place = F.array_position(constant_array(article_ids, "bigint"), F.col("article_id"))
     return purchases.where(F.col("article_id").isin(list(article_ids))).select(
         place.cast("int").alias("rank"),
         "article_id",

@@ -1,7 +1,5 @@
 """Jobs that prepare model inputs, one step each."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +56,11 @@ def prepare_purchases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Store the purchases with the model attributes and one randomly drawn pivot date per customer."""
-    folded = fold_articles(read_articles(spark, data_dir))
-    pivoted = pivoted_purchases(read_purchases(spark, data_dir), folded, partial(random_pivots, seed=seed))
+    purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
+    folded, pivots = concurrently(
+        spark, lambda: fold_articles(articles), lambda: random_pivots(purchases, articles, seed=seed)
+    )
+    pivoted = pivoted_purchases(purchases, folded, pivots)
     prepared = pivoted.withColumn("sales_channel_id", F.col("sales_channel_id").cast("string"))
     return Table(spark, f"{job_dir(spark, output_dir)}/prepared_purchases").replace(prepared)
 
@@ -125,21 +126,24 @@ def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that each customer bought in the six days after their middle purchase."""
-    catalogue = read_articles(spark, data_dir).select("article_id")
-    return examples.positive_examples(pivoted_purchases(read_purchases(spark, data_dir), catalogue, middle_pivots))
+    purchases, catalogue = read_purchases(spark, data_dir), read_articles(spark, data_dir).select("article_id")
+    return examples.positive_examples(pivoted_purchases(purchases, catalogue, middle_pivots(purchases, catalogue)))
 
 
 def negative_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """For each customer, as many never-bought articles as they have rows in ``positive_examples``."""
     purchases, catalogue = read_purchases(spark, data_dir), read_articles(spark, data_dir).select("article_id")
-    pivoted = pivoted_purchases(purchases, catalogue, middle_pivots)
+    pivoted = pivoted_purchases(purchases, catalogue, middle_pivots(purchases, catalogue))
     return examples.negative_examples(pivoted, purchases, catalogue, seed)
 
 
 def _profile_rows(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
     purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
-    channels, attributes = concurrently(
-        spark, lambda: fit_vocabulary(purchases, ["sales_channel_id"]), lambda: fit_article_vocabulary(articles)
+    channels, attributes, pivots = concurrently(
+        spark,
+        lambda: fit_vocabulary(purchases, ["sales_channel_id"]),
+        lambda: fit_article_vocabulary(articles),
+        lambda: middle_pivots(purchases, articles),
     )
-    pivoted = pivoted_purchases(purchases, code_articles(articles, attributes), middle_pivots)
+    pivoted = pivoted_purchases(purchases, code_articles(articles, attributes), pivots)
     return profiles.profile_rows(pivoted.where(period), FeatureLayout({**channels, **attributes}, attributes))

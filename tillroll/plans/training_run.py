@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary
 from tillroll.features.customers import fill_customers, fit_statuses
 from tillroll.features.examples import training_set
-from tillroll.features.layout import FeatureLayout, fit_share_vocabulary
+from tillroll.features.layout import FeatureLayout, fit_layout
 from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, pivoted_purchases, random_pivots
 from tillroll.features.vocabulary import Vocabulary, from_entries, vocabulary_table
 from tillroll.functions.draws import DEFAULT_SEED
@@ -68,6 +69,7 @@ class TrainingRun:
         self.source_articles = read("articles")
         self.folder = job_dir(spark, output_dir)
         self._models: dict[Learner, Model] = {}
+        self._locks: dict[str, threading.Lock] = {}
         sources = f"{data_dir.rstrip('/')}/{{purchases,customers,articles}}.{settings.source_format}"
         self._claim("settings", f"{sources} ({total_bytes(spark, sources)} bytes) with {settings}")
 
@@ -101,42 +103,48 @@ class TrainingRun:
 
     @cached_property
     def pivoted(self) -> DataFrame:
-        choose_pivots = partial(random_pivots, cutoff=self.settings.cutoff, seed=self.settings.seed)
-        return self._stage("pivoted_purchases", lambda: pivoted_purchases(self.purchases, self.articles, choose_pivots))
+        def build() -> DataFrame:
+            purchases, settings = self.purchases, self.settings
+            articles, pivots = concurrently(
+                self.spark,
+                lambda: self.articles,
+                lambda: random_pivots(purchases, self.source_articles, settings.cutoff, settings.seed),
+            )
+            return pivoted_purchases(purchases, articles, pivots)
+
+        return self._stage("pivoted_purchases", build)
 
     @cached_property
     def layout(self) -> FeatureLayout:
         def fit() -> DataFrame:
-            shares, statuses, _ = concurrently(
-                self.spark,
-                lambda: fit_share_vocabulary(self.pivoted, self.targets),
-                lambda: fit_statuses(self.source_customers),
-                lambda: self.customers,
-            )
-            layout = FeatureLayout(shares, self.targets, statuses, self.settings.with_avg_price)
-            return layout.to_table(self.spark)
+            statuses = fit_statuses(self.source_customers)
+            layout = fit_layout(self.purchases, self.source_articles, statuses, self.targets, self.settings.cutoff)
+            return replace(layout, with_avg_price=self.settings.with_avg_price).to_table(self.spark)
 
         return FeatureLayout.from_table(self._stage("feature_layout", fit))
 
     @cached_property
     def examples(self) -> DataFrame:
         """The training set with its split. It is stored with one column per feature, and read as vectors."""
-        layout, settings = self.layout, self.settings
 
         def build() -> DataFrame:
+            pivoted, customers, layout = concurrently(
+                self.spark, lambda: self.pivoted, lambda: self.customers, lambda: self.layout
+            )
             examples = training_set(
-                self.pivoted,
+                pivoted,
                 self.articles,
-                self.customers,
+                customers,
                 layout,
-                settings.seed,
-                settings.periods,
-                settings.validation_fraction,
-                settings.split_by_customer,
+                self.settings.seed,
+                self.settings.periods,
+                self.settings.validation_fraction,
+                self.settings.split_by_customer,
             )
             return layout.widen(examples)
 
-        return layout.assemble(self._stage("training_set", build))
+        wide = self._stage("training_set", build)
+        return self.layout.assemble(wide)
 
     @cached_property
     def train(self) -> DataFrame | None:
@@ -169,11 +177,12 @@ class TrainingRun:
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         table = self.table(name)
-        if table.exists():
-            logger.info("Reusing %s", table.path)
-            return table.read()
-        logger.info("Building %s", table.path)
-        return table.replace(build())
+        # Stages run side by side, and two of them may ask for the same earlier one.
+        with self._locks.setdefault(name, threading.Lock()):
+            if table.exists():
+                return table.read()
+            logger.info("Building %s", table.path)
+            return table.replace(build())
 
     def _claim(self, name: str, description: str) -> None:
         table = self.table(name)

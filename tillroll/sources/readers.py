@@ -10,6 +10,7 @@ from tillroll.sources.schemas import SCHEMAS, SourceError, conform
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -27,13 +28,16 @@ def read_csv(spark: SparkSession, data_dir: str, name: str, multi_line: bool | N
     is on only for the articles, whose descriptions are free text.
     """
     path, declared = f"{data_dir}/{name}.csv", SCHEMAS[name].names
-    header = spark.read.options(**CSV_DIALECT).csv(path).columns
-    if [column.lower() for column in header] != declared:
-        raise SourceError(f"{path} has the header {header}, but {declared} is expected")
+    (header,) = spark.read.text(path, lineSep="\n").first() or [""]
+    if header.rstrip("\r").replace('"', "").lower().split(",") != declared:
+        raise SourceError(f"{path} has the header {header!r}, but the columns {declared} are expected")
     text = spark.read.options(**CSV_DIALECT).csv(
         path,
         schema=", ".join(f"{column} string" for column in declared),
         multiLine=name == "articles" if multi_line is None else multi_line,
+        # Left to guess the line end, Spark also rewrites the line breaks inside quoted fields.
+        lineSep="\r\n" if header.endswith("\r") else "\n",
+        # Checks the header of every further file.
         enforceSchema=False,
         mode="FAILFAST",
     )

@@ -107,6 +107,8 @@ def conform(df: DataFrame, source: str) -> DataFrame:
     that names the source, the column and the value, rather than turning into null.
     """
     schema = SCHEMAS[source]
+    if df.schema == schema:
+        return df
     require_columns(df, schema.names, source)
     found = {field.name.lower(): field.dataType for field in df.schema}
     return df.select([_convert(field, found[field.name], source).alias(field.name) for field in schema])
