@@ -64,12 +64,12 @@ def test_version_written_twice_counts_once(spark, tmp_path, rows):
 
 def test_upserts_are_folded_into_a_full_version(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    table, expected = Table(spark, str(tmp_path), SCHEMA, keys=["key"]), {}
+    table, expected = Table(spark, str(tmp_path), SCHEMA), {}
     for step in range(5):
         changes = {step % 3: f"step {step}", 9: f"step {step}"}
-        table.upsert(rows(*changes.items()))
+        table.upsert(rows(*changes.items()), ["key"])
         expected |= changes
-        assert content(table.read()) == sorted(expected.items())
+        assert content(Table(spark, str(tmp_path)).read()) == sorted(expected.items())
     assert len(list(tmp_path.glob("*-full-*"))) == 1
 
 

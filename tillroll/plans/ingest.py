@@ -66,7 +66,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = job_dir(spark, output_dir)
     original = without_nan(read_customers(spark, data_dir))
-    table = Table(spark, f"{folder}/current_customers", keys=["customer_id"])
+    table = Table(spark, f"{folder}/current_customers")
     if not table.exists():
         no_origin = {name: F.lit(None).cast(DELIVERED_RECORDS[name].dataType) for name in RECORD_AGE}
         table.replace(original.withColumns(no_origin), version=0)
@@ -79,7 +79,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     ages = stored.where(F.isnotnull("exported_at")).select("customer_id", F.struct(RECORD_AGE).alias("stored_age"))
     is_newer = F.isnull("stored_age") | (F.struct(RECORD_AGE) > F.col("stored_age"))
     changes = delivered.join(ages, "customer_id", "left").where(is_newer).select(stored.columns)
-    table.upsert(changes, version=deliveries.accepted.version())
+    table.upsert(changes, ["customer_id"], version=deliveries.accepted.version())
     return _with_outcome(table.read(), original)
 
 

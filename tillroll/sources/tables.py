@@ -1,12 +1,10 @@
 """Parquet tables that stay readable when a job stops in the middle of a write.
 
-Every write goes to a new numbered folder under the table's path and counts only once Spark has marked
-it with ``_SUCCESS``. Nothing is overwritten or deleted. A folder holds either the ``full`` table or a
-``part`` to be added to what came before. One job at a time may write a table.
+Every write goes to a new folder, ``v<version>-<kind>-<token>``, and counts only once Spark has marked it with
+``_SUCCESS``. Nothing is overwritten or deleted. The kind is ``full`` for the whole table, ``part`` for added
+rows, and ``upsert.<key>`` for rows that replace those with the same keys. One job at a time may write a table.
 """
 
-from __future__ import annotations
-
 import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
@@ -25,27 +23,22 @@ MAX_PENDING_UPSERTS = 16
 
 class _Folder(NamedTuple):
     version: int
-    is_full: bool
+    kind: str
     path: str
 
 
 class Table:
-    """A table at ``path``.
-
-    With a ``schema``, a table that was never written reads as empty. With ``keys``, it takes upserts.
+    """A table at ``path``. With a ``schema``, one that was never written reads as empty.
 
-    Writes take an optional ``version``, such as the id of a streaming batch. If one version is written
-    twice, only one of the two folders is read. A batch that computes its rows from
-    ``read(before=version)`` can therefore be repeated after a stop and still count once.
+    Writes take an optional ``version``, such as the id of a streaming batch. If one version is written twice,
+    only one of the two folders is read. A batch that computes its rows from ``read(before=version)`` can
+    therefore be repeated after a stop and still count once.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, keys: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.keys = list(keys)
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -57,13 +50,14 @@ class Table:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the table had before the given version."""
         folders = self._live_folders(before)
-        if not self.keys or len(folders) < 2:
+        keys = folders[-1].kind.split(".")[1:] if len(folders) > 1 else []
+        if not keys:
             return self._load(folders)
         oldest, *upserts = folders
         versioned = [self._load([folder]).withColumn("_version", F.lit(folder.version)) for folder in upserts]
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        changes = reduce(DataFrame.unionByName, versioned).withColumn("_age", F.rank().over(newest_first))
-        return self._overlay(self._load([oldest]), changes.where("_age = 1").drop("_age", "_version"))
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
+        changes = reduce(DataFrame.unionByName, versioned).withColumn("_age", F.row_number().over(newest_first))
+        return _overlay(self._load([oldest]), changes.where("_age = 1").drop("_age", "_version"), keys)
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows of all writes after ``version``, for consumers that keep up incrementally."""
@@ -71,36 +65,31 @@ class Table:
 
     def replace(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``df`` the whole table, and return the stored rows."""
-        return self._write(df, version, is_full=True, partition_by=partition_by)
+        return self._write(df, "full", version, partition_by)
 
     def append(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Add the rows of ``df``, and return them as stored."""
-        return self._write(df, version, is_full=False)
+        """Add the rows of ``df``, and return them as stored. A table takes appends or upserts, not both."""
+        return self._write(df, "part", version)
 
-    def upsert(self, changes: DataFrame, version: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Insert or replace rows by key. ``changes`` must hold each key at most once."""
-        if len(self._live_folders(version)) > MAX_PENDING_UPSERTS:
-            self.replace(self._overlay(self.read(before=version), changes), version)
+        if len(self._live_folders(before=version)) > MAX_PENDING_UPSERTS:
+            self.replace(_overlay(self.read(before=version), changes, keys), version)
         else:
-            self.append(changes, version)
+            self._write(changes, ".".join(["upsert", *keys]), version)
 
     def superseded_paths(self) -> list[str]:
         """The folders that neither the current nor the previous version needs, for a retention job to remove."""
         needed = self._live_folders(before=self.version())
         return [folder.path for folder in self._folders() if needed and folder.version < needed[0].version]
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(stored.join(changes.select(self.keys), self.keys, "left_anti"))
-
-    def _write(
-        self, df: DataFrame, version: int | None, is_full: bool, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def _write(self, df: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()) -> DataFrame:
         version = self.version() + 1 if version is None else version
-        path = f"{self.path}/v{version:08d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self.schema = df.schema
-        return self._load([_Folder(version, is_full, path)])
+        return self._load([_Folder(version, kind, path)])
 
     def _load(self, folders: Sequence[_Folder]) -> DataFrame:
         if folders:
@@ -111,9 +100,9 @@ class Table:
         return small_table(self.spark, [], self.schema)
 
     def _live_folders(self, before: int | None) -> list[_Folder]:
-        """The last full version and the parts that follow it."""
+        """The last full version and those that follow it."""
         folders = [folder for folder in self._folders() if before is None or folder.version < before]
-        start = max((index for index, folder in enumerate(folders) if folder.is_full), default=0)
+        start = max((index for index, folder in enumerate(folders) if folder.kind == "full"), default=0)
         return folders[start:]
 
     def _folders(self) -> list[_Folder]:
@@ -121,8 +110,8 @@ class Table:
         finished = {}
         for marker in matching_paths(self.spark, f"{self.path}/v[0-9]*-*-*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
-            version, extent, _ = path.rpartition("/v")[2].split("-")
-            finished[int(version)] = _Folder(int(version), extent == "full", path)
+            version, kind, _ = path.rpartition("/v")[2].split("-")
+            finished[int(version)] = _Folder(int(version), kind, path)
         return sorted(finished.values())
 
 
@@ -131,3 +120,7 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(Table(spark, f"{folder}/{name}").replace, df) for name, df in tables.items()]
     return dict(zip(tables, concurrently(spark, *writes), strict=True))
+
+
+def _overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return changes.unionByName(stored.join(changes.select(*keys), list(keys), "left_anti"))

@@ -31,7 +31,7 @@ def stream_customer_profiles(
     A stored profile carries the totals of each of its recent days, and one undated total of all older ones.
     The last day only moves forward, so that is enough to place any late row.
     """
-    table = Table(spark, f"{job_dir(spark, output_dir)}/customer_profiles", _PROFILES, keys=["customer_id"])
+    table = Table(spark, f"{job_dir(spark, output_dir)}/customer_profiles", _PROFILES)
     articles = read_articles(spark, data_dir)
 
     def update_profiles(purchases: DataFrame, batch_id: int) -> None:
@@ -40,7 +40,7 @@ def stream_customer_profiles(
             days = materialize(days)
             affected = table.read(before=batch_id).join(days, "customer_id", "left_semi")
             days = days.unionByName(affected.select("customer_id", F.inline("days")))
-        table.upsert(_profiles(days), batch_id)
+        table.upsert(_profiles(days), ["customer_id"], batch_id)
 
     purchases = read_stream(spark, data_dir, "purchases", pace.files_per_batch)
     run_stream(purchases, update_profiles, f"{table.path}/checkpoint", pace)
@@ -57,7 +57,7 @@ def stream_follow_up_labels(
     """
     folder = f"{job_dir(spark, output_dir)}/follow_up_labels"
     units = Table(spark, f"{folder}/units", _UNITS)
-    labels = Table(spark, f"{folder}/labels", _LABELS, keys=_LABEL_KEY)
+    labels = Table(spark, f"{folder}/labels", _LABELS)
     articles = read_articles(spark, data_dir)
 
     def update_labels(purchases: DataFrame, batch_id: int) -> None:
@@ -71,7 +71,7 @@ def stream_follow_up_labels(
             changed = materialize(changed)
             affected = labels.read(before=batch_id).join(changed, _LABEL_KEY, "left_semi")
             changed = _sum_units(changed.unionByName(affected))
-        labels.upsert(changed, batch_id)
+        labels.upsert(changed, _LABEL_KEY, batch_id)
 
     purchases = read_stream(spark, data_dir, "purchases", pace.files_per_batch)
     run_stream(purchases, update_labels, f"{folder}/checkpoint", pace)
