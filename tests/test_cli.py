@@ -1,6 +1,10 @@
+import shlex
+
 import pytest
 
+from tests.shops import day
 from tillroll import cli
+from tillroll.plans.training_run import RunSettings
 from tillroll.sources.tables import Table
 from tillroll.streaming.runner import Pace
 
@@ -16,13 +20,23 @@ def test_job_with_tables_of_its_own_gets_the_output_folder(spark, odd_dir, tmp_p
     assert {path.name for path in (tmp_path / "article_report").iterdir()} == {"shares", "columns", "index_hierarchy"}
 
 
-def test_flags_become_job_parameters():
-    parser = cli.build_parser()
-    options = parser.parse_args("train_and_evaluate --input in --model bagging --sample --seed 3 --format csv".split())
-    assert (options.model, options.sample, options.seed, options.source_format) == ("bagging", True, 3, "csv")
-    options = parser.parse_args(["stream_daily_counts", "--input", "in", "--every", "1 hour"])
-    assert options.pace == Pace(interval="1 hour")
-    assert "80% of all purchases" in " ".join(parser.format_help().split())
+def arguments_of(command):
+    return cli.job_arguments(cli.build_parser().parse_args(shlex.split(command)))
+
+
+def test_flags_become_job_arguments():
+    assert arguments_of("train_and_evaluate --input in --model bagging --sample --seed 3 --cutoff 2024-05-01") == {
+        "data_dir": "in",
+        "output_dir": None,
+        "model": "bagging",
+        "settings": RunSettings(sample=True, seed=3, cutoff=day("2024-05-01")),
+    }
+    assert arguments_of("sample_purchases --input in --output out --seed 3") == {"data_dir": "in", "seed": 3}
+    assert arguments_of("stream_daily_counts --input in --every '1 hour'")["pace"] == Pace(interval="1 hour")
+
+
+def test_help_describes_the_jobs():
+    assert "80% of all purchases" in " ".join(cli.build_parser().format_help().split())
 
 
 @pytest.mark.parametrize("arguments", ["train_and_evaluate --model svm", "units_sold --seed 1", "no_such_job"])

@@ -115,7 +115,7 @@ def test_stopped_training_resumes_without_redoing_anything(run, tmp_path):
 def test_folder_refuses_other_settings_and_unknown_models(run):
     training.build_training_set(*run)
     with pytest.raises(ValueError, match="use another folder"):
-        training.build_training_set(*run, seed=7)
+        training.build_training_set(*run, RunSettings(seed=7))
     with pytest.raises(ValueError, match="Unknown model kind 'svm'"):
         training.train_and_evaluate(*run, model="svm")
 
@@ -158,7 +158,7 @@ def test_trial_run_fits_on_its_sample(spark, tmp_path):
 
 def test_csv_sources_give_the_same_examples(run, tmp_path):
     spark, csv_dir = run[0], shops.write_csv(tmp_path, shops.planted_shop())
-    from_csv = training.train_and_evaluate(spark, csv_dir, source_format="csv").collect()
+    from_csv = training.train_and_evaluate(spark, csv_dir, settings=RunSettings(source_format="csv")).collect()
     from_parquet = training.train_and_evaluate(*run).collect()
     assert sorted(row[:4] for row in from_csv) == sorted(row[:4] for row in from_parquet)
 

@@ -1,14 +1,19 @@
 """The command line: ``python -m tillroll JOB --input FOLDER [--output FOLDER] ...``."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame
 
+from tillroll.features.pivots import CUTOFF
+from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.models.store import LEARNERS
 from tillroll.plans import customers, extracts, features, ingest, prices, quality, reports, sales, serving, training
+from tillroll.plans.training_run import RunSettings
 from tillroll.session import build_session
 from tillroll.sources.readers import READERS
 from tillroll.sources.schemas import SourceError
@@ -32,19 +37,20 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }
 
-# The flag of each job parameter that can be set from the command line.
-_OPTIONS = {
+# The flag of each job parameter, and of each field of the bundles that some parameters are.
+_FLAGS = {
     "model": ("--model", {"choices": list(LEARNERS), "help": "kind of classifier (default: nn)"}),
     "model_dir": ("--model-dir", {"help": "use this saved network instead of training one"}),
     "sample": ("--sample", {"action": "store_true", "help": "use a thousandth of the purchases"}),
-    "seed": ("--seed", {"type": int, "help": "fixes every random draw (default: 42)"}),
+    "seed": ("--seed", {"type": int, "help": f"fixes every random draw (default: {DEFAULT_SEED})"}),
+    "cutoff": ("--cutoff", {"type": dt.date.fromisoformat, "help": f"pivots lie before it (default: {CUTOFF})"}),
+    "split_by_customer": ("--split-by-customer", {"action": "store_true", "help": "hold out whole customers"}),
     "source_format": ("--format", {"choices": list(READERS), "help": "of the sources (default: parquet)"}),
     "multi_line": ("--multi-line", {"action": "store_true", "help": "allow line breaks in every source"}),
-    "pace": (
-        "--every",
-        {"type": lambda text: Pace(interval=text), "help": "keep running, e.g. every '5 minutes'"},
-    ),
+    "interval": ("--every", {"help": "keep running, and look for new files this often, e.g. '5 minutes'"}),
+    "files_per_batch": ("--files-per-batch", {"type": int, "help": "most files to read in one micro-batch"}),
 }
+_BUNDLES = {"settings": RunSettings, "pace": Pace}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -53,33 +59,44 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
-        command.add_argument("--input", required=True, help="folder that holds the sources")
-        command.add_argument("--output", help="folder for the tables that the job writes")
-        for parameter, (flag, settings) in _OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
-                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
+        command.add_argument("--input", dest="data_dir", required=True, help="folder that holds the sources")
+        command.add_argument("--output", dest="output_dir", help="folder for the tables that the job writes")
+        for parameter in inspect.signature(job).parameters:
+            for option in filter(_FLAGS.get, _options_behind(parameter)):
+                flag, details = _FLAGS[option]
+                command.add_argument(flag, dest=option, default=argparse.SUPPRESS, **details)
     return parser
 
 
+def job_arguments(options: argparse.Namespace) -> dict[str, object]:
+    """The keyword arguments that the parsed command line gives to its job."""
+    arguments = {}
+    for parameter in inspect.signature(JOBS[options.job]).parameters:
+        given = {name: getattr(options, name) for name in _options_behind(parameter) if name in options}
+        arguments |= {parameter: _BUNDLES[parameter](**given)} if parameter in _BUNDLES else given
+    return arguments
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result.
 
     A job that stores no tables of its own has its result written to ``--output``, under the job's name.
     """
     parser = build_parser()
-    options = vars(parser.parse_args(argv))
-    name, data_dir, output_dir = options.pop("job"), options.pop("input"), options.pop("output")
+    options = parser.parse_args(argv)
+    arguments = job_arguments(options)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
 
-    spark, job = build_session(), JOBS[name]
+    spark = build_session()
     try:
-        if "output_dir" in inspect.signature(job).parameters:
-            result = job(spark, data_dir, output_dir=output_dir, **options)
-        else:
-            result = job(spark, data_dir, **options)
-            if output_dir:
-                result = Table(spark, f"{output_dir}/{name}").replace(result)
+        result = JOBS[options.job](spark, **arguments)
     except SourceError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    if options.output_dir and "output_dir" not in arguments:
+        result = Table(spark, f"{options.output_dir}/{options.job}").replace(result)
     result.show()
+
+
+def _options_behind(parameter: str) -> list[str]:
+    return [field.name for field in fields(_BUNDLES[parameter])] if parameter in _BUNDLES else [parameter]

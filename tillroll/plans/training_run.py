@@ -20,7 +20,7 @@ from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, pivoted_purchases,
 from tillroll.features.vocabulary import Vocabulary, from_entries, vocabulary_table
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.models.store import Learner, Model, has_model, load_model, save_model
-from tillroll.operators.sampling import TRAIN, VALIDATION_FRACTION, sample_rows
+from tillroll.operators.sampling import TRAIN, TRIAL_FRACTION, VALIDATION_FRACTION, sample_rows
 from tillroll.session import concurrently, job_dir, small_table
 from tillroll.sources.files import total_bytes
 from tillroll.sources.readers import READERS
@@ -33,9 +33,13 @@ logger = logging.getLogger(__name__)
 class RunSettings:
     """Everything besides the sources that decides which examples a run builds."""
 
+    # "parquet", or "csv" for header CSV files.
     source_format: str = "parquet"
     seed: int = DEFAULT_SEED
-    sample_fraction: float | None = None
+    # Whether to use only `sample_fraction` of the purchases, for a quick trial.
+    sample: bool = False
+    sample_fraction: float = TRIAL_FRACTION
+    # Pivots lie before `cutoff`; purchases after `last_day` are not seen at all.
     cutoff: dt.date = CUTOFF
     last_day: dt.date | None = None
     periods: Periods = WEEKLY
@@ -47,10 +51,12 @@ class RunSettings:
         if self.source_format not in READERS:
             raise ValueError(f"Unknown source format {self.source_format!r}; choose one of {', '.join(READERS)}")
 
-    @classmethod
-    def until(cls, last_day: dt.date, seed: int = DEFAULT_SEED) -> RunSettings:
-        """Settings for a backtest: train on all examples that the purchases up to ``last_day`` yield."""
-        return cls(seed=seed, last_day=last_day, cutoff=last_day - dt.timedelta(weeks=1), validation_fraction=0)
+    def for_backtest(self) -> RunSettings:
+        """The same run a week earlier: it sees nothing after the cutoff day, and trains on all its examples."""
+        return replace(self, last_day=self.cutoff, cutoff=self.cutoff - dt.timedelta(weeks=1), validation_fraction=0)
+
+
+DEFAULT_RUN = RunSettings()
 
 
 class TrainingRun:
@@ -97,7 +103,7 @@ class TrainingRun:
         settings, purchases = self.settings, self.source_purchases
         if settings.last_day:
             purchases = purchases.where(F.col("t_dat") <= settings.last_day)
-        if settings.sample_fraction is None:
+        if not settings.sample:
             return purchases
         return self._stage("sampled_purchases", lambda: sample_rows(purchases, settings.sample_fraction, settings.seed))
 
