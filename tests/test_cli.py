@@ -50,3 +50,9 @@ def test_misshapen_source_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["units_sold", "--input", str(tmp_path)])
     assert "purchases lacks the columns" in capsys.readouterr().err
+
+
+def test_missing_source_ends_with_a_plain_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["units_sold", "--input", str(tmp_path)])
+    assert "purchases.parquet does not exist" in capsys.readouterr().err

@@ -13,7 +13,7 @@ from tillroll.models.metrics import evaluate, evaluate_lists
 from tillroll.models.network import Tower
 from tillroll.models.shards import Shards
 from tillroll.models.store import load_model, save_model
-from tillroll.models.trees import LEAF_PENALTY
+from tillroll.models.trees import Step, fit_leaves, logits_of
 from tillroll.models.two_tower import TwoTower
 from tillroll.plans.serving import sine_network
 from tillroll.session import small_table
@@ -103,7 +103,7 @@ def test_boosting_in_single_stages_is_newton_boosting_over_all_rows(examples):
         chance, leaves = 1 / (1 + np.exp(-logits)), tree.leaves(columns)
         for leaf, value in enumerate(tree.values):
             residual, curvature = (LABELS - chance)[leaves == leaf].sum(), (chance * (1 - chance))[leaves == leaf].sum()
-            assert value == pytest.approx(0.09 * residual / (curvature + LEAF_PENALTY), abs=1e-9)
+            assert value == pytest.approx(0.09 * residual / (curvature + Boosting.leaf_penalty), abs=1e-9)
         logits += np.take(tree.values, leaves)
         held_out, labels = logits[::5], LABELS[::5]
         assert len(tree.values) <= 70 and measured.n_examples == len(labels)
@@ -111,6 +111,16 @@ def test_boosting_in_single_stages_is_newton_boosting_over_all_rows(examples):
         assert measured.log_loss == pytest.approx(np.mean(np.log1p(np.exp((1 - 2 * labels) * held_out))))
 
 
+def test_long_stages_reach_nearly_the_loss_of_tree_by_tree_fitting(examples):
+    noisy_labels = np.where(np.arange(N_ROWS) % 6 == 0, 1 - LABELS, LABELS)
+    trees = Boosting(rounds=112).fit(examples.withColumn("label", F.expr("if(id % 6 = 0, 1 - label, label)"))).trees
+    columns, tree_by_tree = np.hstack([CUSTOMERS, GROUPS]).astype(np.float32).T, np.zeros(N_ROWS)
+    for tree in trees:
+        fit_leaves(tree, columns, noisy_labels, tree_by_tree, Step(Boosting.learning_rate, Boosting.leaf_penalty))
+    staged, exact = (np.mean(np.logaddexp(0, z) - z * noisy_labels) for z in (logits_of(trees, columns), tree_by_tree))
+    assert staged == pytest.approx(exact, rel=0.02)
+
+
 def test_boosting_resumes_from_its_finished_stages(examples, tmp_path):
     begun = Boosting(rounds=4, stage_rounds=4).fit(examples, seed=1, state_dir=str(tmp_path))
     resumed = Boosting(rounds=7, stage_rounds=4).fit(examples, seed=2, state_dir=str(tmp_path))

@@ -1,12 +1,12 @@
 """Ranks and running totals that never send a whole table, or a whole large group, through one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import ColumnOrName, as_column
+from tillroll.functions import ColumnOrName, as_column, constant_array
 from tillroll.session import materialize
 
 ROWS_PER_SLICE = 50_000
@@ -48,8 +48,8 @@ def close_gaps(stored: DataFrame, name: str) -> DataFrame:
     """
     sort_range = F.shiftright("sort_key", _ROW_BITS).cast("int")
     counts = dict(stored.groupBy(sort_range).count().collect())
-    sizes = np.array([counts.get(index, 0) for index in range(max(counts, default=0) + 1)])
-    rows_before = F.lit(np.cumsum(sizes) - sizes)[sort_range]
+    sizes = [counts.get(index, 0) for index in range(max(counts, default=0))]
+    rows_before = constant_array(accumulate(sizes, initial=0), "bigint")[sort_range]
     number = rows_before + F.col("sort_key") % 2**_ROW_BITS + 1
     return stored.select(number.alias(name), *stored.drop("sort_key").columns)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from tillroll.functions.numbers import nan_as_null
+from tillroll.sources.files import matching_paths
 from tillroll.sources.schemas import SCHEMAS, SourceError, conform
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
@@ -18,7 +19,7 @@ CSV_DIALECT = {
 
 def read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A source stored as Parquet, held to its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    return conform(spark.read.parquet(_existing(spark, f"{data_dir}/{name}.parquet")), name)
 
 
 def read_csv(spark: SparkSession, data_dir: str, name: str, multi_line: bool | None = None) -> DataFrame:
@@ -27,7 +28,7 @@ def read_csv(spark: SparkSession, data_dir: str, name: str, multi_line: bool | N
     A file whose fields may hold line breaks cannot be split among tasks, so by default ``multi_line``
     is on only for the articles, whose descriptions are free text.
     """
-    path, declared = f"{data_dir}/{name}.csv", SCHEMAS[name].names
+    path, declared = _existing(spark, f"{data_dir}/{name}.csv"), SCHEMAS[name].names
     (header,) = spark.read.text(path, lineSep="\n").first() or [""]
     if header.rstrip("\r").replace('"', "").lower().split(",") != declared:
         raise SourceError(f"{path} has the header {header!r}, but the columns {declared} are expected")
@@ -71,3 +72,9 @@ def without_nan(df: DataFrame) -> DataFrame:
     """Turn NaN, which exporters write for a missing number, into null in every double column."""
     doubles = [field.name for field in df.schema if field.dataType == DoubleType()]
     return df.withColumns({name: nan_as_null(name) for name in doubles})
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    if not matching_paths(spark, path):
+        raise SourceError(f"{path} does not exist")
+    return path

@@ -20,7 +20,7 @@ from tillroll.functions.dates import parse_day
 
 
 class SourceError(ValueError):
-    """An input does not have the declared shape."""
+    """An input is missing or does not have the declared shape."""
 
 
 def _schema(**columns: DataType) -> StructType:
