@@ -2,7 +2,7 @@ import shlex
 
 import pytest
 
-from tests.shops import day
+from tests.shops import article, day, write_csv
 from tillroll import cli
 from tillroll.plans.training_run import RunSettings
 from tillroll.sources.tables import Table
@@ -56,3 +56,11 @@ def test_missing_source_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["units_sold", "--input", str(tmp_path)])
     assert "purchases.parquet does not exist" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["import_csv_sources", "train_and_evaluate --format csv"])
+def test_unreadable_date_ends_with_a_plain_message(spark, tmp_path, capsys, command):
+    csv_dir = write_csv(tmp_path, {"purchases": [("22/09/2020", "c", 1, 0.5, 1)], "articles": [article(1)]})
+    with pytest.raises(SystemExit):
+        cli.main([*command.split(), "--input", csv_dir])
+    assert "purchases has an unreadable t_dat: '22/09/2020'" in capsys.readouterr().err

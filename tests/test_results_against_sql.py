@@ -1,8 +1,11 @@
 """Every job with a fixed result, against its restatement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.conftest import AS_IF_LARGE
 from tillroll.cli import JOBS
 from tillroll.operators import skew
 from tillroll.plans import (
@@ -35,17 +38,26 @@ SQL_MODULES = [
 SQL = {job: vars(module)[job.upper()] for job in JOBS for module in SQL_MODULES if job.upper() in vars(module)}
 
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(JOBS[job](spark, sample_dir), SQL[job], sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected jobs' comparisons on one set of tables, run side by side because each leaves cores idle.
 
+    On the odd tables, every join is shuffled and every frequent key is salted.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
-@pytest.mark.parametrize("job", SQL)
-def test_on_odd_tables_with_salted_joins(spark, odd_dir, as_if_large, monkeypatch, job):
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    assert_matches_sql(JOBS[job](spark, odd_dir), SQL[job], odd_dir)
+    def compare(job):
+        assert_matches_sql(JOBS[job](session, data_dir), SQL[job], data_dir)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_dir":
+            patch.setattr(skew, "PROBE_FRACTION", 1.0)
+            for key, value in AS_IF_LARGE.items():
+                session.conf.set(key, value)
+        yield {case["job"]: pool.submit(compare, case["job"]) for case in cases if case["comparisons"] == request.param}
 
 
 @pytest.mark.parametrize("job", SQL)
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(JOBS[job](spark, empty_dir), SQL[job], empty_dir)
+def test_result_matches_sql(comparisons, job):
+    comparisons[job].result()

@@ -1,6 +1,8 @@
 """Streams give the batch result however rows are ordered and batched, and wherever they are stopped."""
 
+import os
 import random
+import time
 
 import pytest
 
@@ -52,7 +54,11 @@ def feed(spark, tmp_path):
     def deliver_and_run(job, *sales):
         folder = tmp_path / "purchases.parquet"
         rows = [(shops.day(sold_on), customer, article_id, 0.5, 1) for customer, sold_on, article_id in sales]
-        shops.write_table(folder / f"{len(list(folder.glob('*')))}.parquet", "purchases", rows)
+        number = len(list(folder.glob("*")))
+        shops.write_table(folder / f"{number}.parquet", "purchases", rows)
+        # Each file looks a month older than the one before, as a copy that keeps its timestamps might.
+        modified = time.time() - number * 30 * 86_400
+        os.utime(folder / f"{number}.parquet", (modified, modified))
         return sorted(map(tuple, job(spark, str(tmp_path), str(tmp_path / "out")).collect()))
 
     return deliver_and_run

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from tillroll.features.pivots import CUTOFF
@@ -91,11 +92,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     try:
         result = JOBS[options.job](spark, **arguments)
-    except SourceError as error:
+        if options.output_dir and "output_dir" not in arguments:
+            result = Table(spark, f"{options.output_dir}/{options.job}").replace(result)
+        result.show()
+    except (SourceError, SparkRuntimeException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if options.output_dir and "output_dir" not in arguments:
-        result = Table(spark, f"{options.output_dir}/{options.job}").replace(result)
-    result.show()
 
 
 def _options_behind(parameter: str) -> list[str]:

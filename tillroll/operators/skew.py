@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField
 from tillroll.functions import constant_array
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Spark estimates sizes from compressed files, so only an estimate far below the limit spares the measuring.
+_TRUSTED_ESTIMATE_BYTES = 2 * 1024 * 1024
 
 # Hot keys are looked for in this fraction of the rows, and must be seen this often to count.
 PROBE_FRACTION = 0.01
@@ -71,17 +73,17 @@ def repeat_rows(df: DataFrame, times: str, counter: str) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark would broadcast the rows on its own, or else they measure within the limit here.
+    """Whether the rows measure at most ``MAX_BROADCAST_BYTES`` in memory.
 
-    A session that has turned automatic broadcasts off gets none from this module either.
+    ``spark.sql.autoBroadcastJoinThreshold`` raises that limit if it is higher, and forbids broadcasts if it is -1.
     """
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold:
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= min(threshold, _TRUSTED_ESTIMATE_BYTES):
         return True
     row_bytes = " + ".join(["16L", *[_field_bytes(field) for field in df.schema]])
-    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (df.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= max(threshold, MAX_BROADCAST_BYTES)
 
 
 def _field_bytes(field: StructField) -> str:

@@ -64,8 +64,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A Parquet source as a stream of its files, including those that are added later."""
     # A plain path would have to be a folder; a pattern matches a single file too.
     pattern = f"{data_dir}/{name}[.]parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default Spark ignores a file whose modification time is a week behind that of the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def without_nan(df: DataFrame) -> DataFrame:

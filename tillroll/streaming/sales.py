@@ -25,13 +25,17 @@ def stream_daily_counts(
 ) -> DataFrame:
     """Keep purchases per day and channel, and the day's mean price. The state is one row per day."""
     table = Table(spark, f"{job_dir(spark, output_dir)}/daily_counts", _DAILY)
+
+    def store_days(all_days: DataFrame, batch_id: int) -> None:
+        table.replace(all_days.repartition(1), batch_id)
+
     purchases = read_stream(spark, data_dir, "purchases", pace.files_per_batch)
     days = purchases.groupBy("t_dat").agg(
         F.count("*").alias("n_purchases"),
         *[F.count_if(F.col("sales_channel_id") == channel).alias(f"n_channel_{channel}") for channel in (1, 2)],
         F.avg(finite("price")).alias("mean_price"),
     )
-    run_stream(days, table.replace, f"{table.path}/checkpoint", pace, "complete")
+    run_stream(days, store_days, f"{table.path}/checkpoint", pace, "complete")
     return table.read()
 
 
