@@ -58,9 +58,10 @@ def test_a_single_training_row_is_enough(examples, learner):
 
 def test_shards_are_bounded_and_hold_every_row_once(examples):
     shards = Shards.of(examples, min_rows=1, max_rows=300, seed=1)
-    sizes = shards.total(lambda shard: np.eye(10)[shard.number] * len(shard.labels))
+    sizes = shards.total(lambda shard: np.eye(10)[shard.number] * len(shard.labels), (10,))
     assert shards.count == 10 and sizes.sum() == N_ROWS and sizes.max() < 400
-    assert shards.total(lambda shard: shard.features[:, 3:].T @ shard.labels).tolist() == (GROUPS.T @ LABELS).tolist()
+    positives_per_group = shards.total(lambda shard: shard.features[:, 3:].T @ shard.labels, (2,))
+    assert positives_per_group.tolist() == (GROUPS.T @ LABELS).tolist()
 
 
 def test_network_gradient_matches_finite_differences():

@@ -70,7 +70,9 @@ def adam_pass(
     rate: float,
 ) -> np.ndarray:
     """One pass over the rows in batches. ``state`` stacks the weights and Adam's two moment estimates."""
-    weights, momentum, energy = state = state.astype(np.float32)
+    state = state.astype(np.float32)
+    # All of these are views of `state`, which the steps update in place.
+    weights, momentum, energy = state
     network = unflatten(weights, shapes)
     for step, start in enumerate(range(0, len(labels), batch_size), steps_before + 1):
         slope = gradient(network, features[start : start + batch_size], labels[start : start + batch_size])

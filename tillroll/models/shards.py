@@ -22,6 +22,7 @@ VECTORS = ["customer_features", "article_features"]
 _MAX_TASKS = 50_000
 # However wide the vectors are, a shard stays near 64 MB.
 _MAX_NUMBERS = 16_000_000
+_LINE_WIDTH = 32
 
 
 class Shard(NamedTuple):
@@ -67,21 +68,29 @@ class Shards:
         packed = materialize(groups.applyInArrow(_pack, "shard int, features binary, labels binary"))
         return cls(packed, count, n_rows, widths)
 
-    def map(self, compute: Callable[[Shard], pa.RecordBatch], schema: str, only: list[int]) -> DataFrame:
-        """The rows that ``compute`` makes of each of the shards numbered in ``only``."""
-        chosen = self.packed.where(F.col("shard").isin(only))
+    def map(self, compute: Callable[[Shard], pa.RecordBatch], schema: str, only: list[int] | None = None) -> DataFrame:
+        """The rows that ``compute`` makes of each shard, or of ``only`` those with the given numbers."""
+        chosen = self.packed if only is None else self.packed.where(F.col("shard").isin(only))
         return chosen.mapInArrow(lambda batches: map(compute, _unpack(batches)), schema)
 
-    def total(self, compute: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """The flat element-wise sum of ``compute`` over all shards, added up by a Spark aggregation."""
+    def total(self, compute: Callable[[Shard], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The element-wise sum over all shards of the arrays of that ``shape`` which ``compute`` returns.
 
-        def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            values = np.ravel(sum(compute(shard).astype(np.float64) for shard in _unpack(batches)))
-            yield pa.record_batch({"position": np.arange(len(values)), "value": values.astype(np.float64)})
+        Each array is cut into numbered lines, so that an ordinary aggregation spreads the adding over tasks.
+        """
+        size = math.prod(shape)
+        n_lines, names = math.ceil(size / _LINE_WIDTH), [f"c{index}" for index in range(_LINE_WIDTH)]
 
-        subtotals = self.packed.mapInArrow(subtotal, "position bigint, value double")
-        totals = subtotals.groupBy("position").agg(F.sum("value").alias("value"))
-        return totals.toArrow().sort_by("position")["value"].to_numpy()
+        def in_lines(shard: Shard) -> pa.RecordBatch:
+            lines = np.zeros((n_lines, _LINE_WIDTH))
+            lines.flat[:size] = compute(shard).reshape(size)
+            return pa.record_batch([np.arange(n_lines), *lines.T], ["line", *names])
+
+        schema = ", ".join(["line bigint", *[f"{name} double" for name in names]])
+        # With a few tasks per core, most of the adding is done before the shuffle.
+        n_tasks = 4 * self.packed.sparkSession.sparkContext.defaultParallelism
+        totals = self.map(in_lines, schema).coalesce(n_tasks).groupBy("line").sum(*names).collect()
+        return np.array(sorted(totals))[:, 1:].ravel()[:size].reshape(shape)
 
 
 def _pack(rows: pa.Table) -> pa.Table:

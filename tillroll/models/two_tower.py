@@ -89,7 +89,7 @@ class TwoTower:
             steps_before = (epoch - 1) * math.ceil(n_rows / batch_size)
             return n_rows * adam_pass(state, shapes, inputs, shard.labels[order], steps_before, batch_size, rate)
 
-        return shards.total(weighted_state).reshape(state.shape) / shards.n_rows
+        return shards.total(weighted_state, state.shape) / shards.n_rows
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class TwoTowerModel:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``logit`` and ``prediction``."""
-        return with_prediction(examples.withColumn("logit", logits_of([self])[0]), "logit", 0)
+        return with_prediction(examples.withColumn("logit", logit_per_model([self])[0]), "logit", 0)
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [
@@ -132,7 +132,7 @@ def embedding(tower: Tower, vector: ColumnOrName) -> Column:
     return embed(vector).alias("embedding")
 
 
-def logits_of(models: Sequence[TwoTowerModel]) -> Column:
+def logit_per_model(models: Sequence[TwoTowerModel]) -> Column:
     """An array with each model's logit for an example, so that several models share one pass over the rows."""
     towers = [(model.customer_tower, model.article_tower) for model in models]
 
@@ -150,7 +150,7 @@ def _input_scaling(shards: Shards) -> tuple[np.ndarray, np.ndarray]:
         inputs = squash(shard.features)
         return np.array([inputs.sum(axis=0, dtype=np.float64), (inputs * inputs).sum(axis=0, dtype=np.float64)])
 
-    mean, mean_square = shards.total(moments).reshape(2, -1) / shards.n_rows
+    mean, mean_square = shards.total(moments, (2, sum(shards.widths))) / shards.n_rows
     spread = np.sqrt(np.maximum(mean_square - mean * mean, _MIN_SPREAD**2))
     return mean.astype(np.float32), spread.astype(np.float32)
 

@@ -64,7 +64,7 @@ def describe(tallied: DataFrame, by: Sequence[str]) -> DataFrame:
 def quartiles(tallied: DataFrame) -> dict[str, Column]:
     """The exact quartiles of an ungrouped tally as constant columns, which are null if it is empty."""
     found = describe(tallied.withColumn("scope", F.lit("all")), ["scope"]).select(*QUARTILES).first()
-    return {name: F.lit(found and found[name]).cast("double") for name in QUARTILES}
+    return {name: F.lit(found[name] if found else None).cast("double") for name in QUARTILES}
 
 
 def fences(q1: ColumnOrName, q3: ColumnOrName) -> tuple[Column, Column]:
@@ -102,9 +102,10 @@ def histogram(tallied: DataFrame, bins: int, by: Sequence[str] = (), whole: int
     single distinct value gives a single bin. All groups share the edges and the base of the percentages,
     ``whole``, which defaults to all tallied rows.
     """
-    low, high, total = tallied.agg(F.min("value"), F.max("value"), F.sum("n")).first()
+    span = tallied.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("total"))
+    low, high, total = span.fillna(0).first()
     if low == high:
-        bins, low, high = 1, low or 0.0, high or 0.0
+        bins = 1
     width = (high - low) / bins
     position = F.floor((F.col("value") - low) / (width or 1.0) + EDGE_TOLERANCE)
     filled = tallied.select(*by, F.least(position, F.lit(bins - 1)).cast("int").alias("bin"), "n")
@@ -118,7 +119,7 @@ def histogram(tallied: DataFrame, bins: int, by: Sequence[str] = (), whole: int
         (low + index * width).alias("bin_low"),
         F.when(index == bins - 1, high).otherwise(low + (index + 1) * width).alias("bin_high"),
         "n",
-        percent("n", F.lit(whole or total or 0)).alias("pct"),
+        percent("n", F.lit(whole or total)).alias("pct"),
     )
 
 

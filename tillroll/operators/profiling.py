@@ -1,5 +1,6 @@
 """What a table holds: sizes, gaps, distinct values and numeric summaries."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ _FIXED_WIDTHS = {"date": 4, "int": 4, "bigint": 8, "double": 8}
 
 
 def column_overview(df: DataFrame) -> DataFrame:
-    """Type, row count and missing values (null or NaN) of each column, from one pass without a shuffle."""
+    """Type, row count and missing values (null or NaN) of each column, from one pass that shuffles no rows."""
     missing = F.array([F.count_if(F.isnull(name)) for name in df.columns])
     counts = without_nan(df).agg(F.count("*").alias("n_rows"), missing.alias("missing"))
     return _per_column(df, counts.select("n_rows", F.posexplode("missing").alias("position", "n_missing")))
@@ -30,15 +31,10 @@ def column_profile(df: DataFrame) -> DataFrame:
     Cells are unpivoted into one narrow column per data type and counted in a single aggregation. Several
     ``count_distinct`` calls would instead copy each row, at its full width, once per column.
     """
-    types = sorted({data_type for _, data_type in df.dtypes})
-    slots = [f"slot_{index}" for index in range(len(types))]
-    cells = ", ".join(
-        f"{position}, " + ", ".join(f"`{name}`" if own == slot else f"cast(null AS {slot})" for slot in types)
-        for position, (name, own) in enumerate(df.dtypes)
-    )
-    stacked = without_nan(df).select(F.expr(f"stack({len(df.columns)}, {cells})").alias("position", *slots))
-    is_present = reduce(Column.__or__, [F.isnotnull(slot) for slot in slots])
-    values = stacked.groupBy("position", *slots).count().select("position", "count", is_present.alias("present"))
+    cells = _cells(without_nan(df))
+    is_present = reduce(operator.or_, [F.isnotnull(slot) for slot in cells.drop("position").columns])
+    values = cells.groupBy(cells.columns).count().select("position", "count", is_present.alias("present"))
+    # One weightless row per column, so that an empty table is profiled too.
     placeholders = df.sparkSession.range(0, len(df.columns), numPartitions=1).selectExpr("int(id)", "0", "false")
     counts = (
         values.union(placeholders)
@@ -85,6 +81,17 @@ def column_footprint(purchases: DataFrame) -> DataFrame:
     return purchases.agg(F.array(sizes).alias("sizes")).select(F.inline("sizes")).withColumn("saved_pct", saved)
 
 
+def _cells(df: DataFrame) -> DataFrame:
+    """One row per cell: its column's ``position``, its value in the slot of its type, and null in the others."""
+    slot_types = sorted({data_type for _, data_type in df.dtypes})
+    arguments = [str(len(df.columns))]
+    for position, (name, data_type) in enumerate(df.dtypes):
+        arguments.append(str(position))
+        arguments += [f"`{name}`" if slot == data_type else f"cast(null AS {slot})" for slot in slot_types]
+    slots = [f"slot_{index}" for index in range(len(slot_types))]
+    return df.select(F.expr(f"stack({', '.join(arguments)})").alias("position", *slots))
+
+
 def _payload_bytes(field: StructField) -> Column:
     width = _FIXED_WIDTHS.get(field.dataType.simpleString())
     return F.count(field.name) * width if width else F.zeroifnull(F.sum(F.octet_length(field.name)))

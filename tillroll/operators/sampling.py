@@ -20,7 +20,7 @@ VALIDATION_FRACTION = 0.2
 
 TRAIN, VALIDATION = "train", "validation"
 
-_SEARCH_BINS = 4096
+_SEARCH_BINS = 1024
 
 
 def sample_rows(df: DataFrame, fraction: float = TRIAL_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -82,13 +82,14 @@ def _nth_lowest_draw(drawn: DataFrame, n: int) -> float:
         return -math.inf
     draw, low, high = F.col("_draw"), 0.0, 1.0
     while True:
-        bin_index = F.floor((draw - low) / (high - low) * _SEARCH_BINS)
-        bins = drawn.where(draw.between(low, high)).groupBy(bin_index)
-        for _, count, low, high in sorted(bins.agg(F.count("*"), F.min(draw), F.max(draw)).collect()):
-            if n <= count:
+        binned = drawn.where(draw.between(low, high)).groupBy(F.floor((draw - low) / (high - low) * _SEARCH_BINS))
+        histogram = binned.agg(F.count("*").alias("size"), F.min(draw).alias("low"), F.max(draw).alias("high"))
+        for holder in sorted(histogram.collect()):
+            if n <= holder.size:
                 break
-            n -= count
-        if n == count or low == high:
+            n -= holder.size
+        low, high = holder.low, holder.high
+        if n == holder.size or low == high:
             return high
 
 
