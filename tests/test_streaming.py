@@ -67,6 +67,7 @@ def feed(spark, tmp_path):
 def test_late_row_opens_a_pivot_for_purchases_that_came_first(feed):
     assert feed(stream_follow_up_labels, ("a", "2020-01-07", 2), ("a", "2020-01-07", 2), ("a", "2020-01-14", 1)) == []
     assert feed(stream_follow_up_labels, ("a", "2020-01-06", 404)) == []
+    assert feed(stream_follow_up_labels, ("a", "0001-01-01", 1), ("a", "9999-12-31", 1)) == []
     assert feed(stream_follow_up_labels, ("a", "2020-01-01", 1)) == [("a", shops.day("2020-01-01"), 2, 2)]
 
 

@@ -63,10 +63,7 @@ def stream_follow_up_labels(
     def update_labels(purchases: DataFrame, batch_id: int) -> None:
         counted = catalogue_purchases(purchases, articles).groupBy("customer_id", "t_dat", "article_id")
         arrived = units.append(counted.agg(F.count("*").alias("n_units")).sortWithinPartitions("t_dat"), batch_id)
-        first, last = arrived.agg(F.min("t_dat"), F.max("t_dat")).first()
-        reach = WEEKLY.follow_up_days
-        nearby = F.col("t_dat").between(F.date_sub(F.lit(first), reach), F.date_add(F.lit(last), reach))
-        changed = _added_labels(arrived, units.read(before=batch_id).where(nearby))
+        changed = _added_labels(arrived, units.read(before=batch_id).where(_within_reach_of(arrived)))
         if labels.exists():
             changed = materialize(changed)
             affected = labels.read(before=batch_id).join(changed, _LABEL_KEY, "left_semi")
@@ -93,6 +90,13 @@ def _profiles(days: DataFrame) -> DataFrame:
     )
 
 
+def _within_reach_of(arrived: DataFrame) -> Column:
+    """The days near enough to ``arrived`` to share a label with it, as a range that a scan can apply."""
+    day, reach = F.unix_date("t_dat"), WEEKLY.follow_up_days
+    bounds = arrived.agg(F.min(day) - reach, F.max(day) + reach).first()
+    return F.col("t_dat").between(*[F.date_from_unix_date(F.lit(bound)) for bound in bounds])
+
+
 def _added_labels(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The units that ``arrived`` adds to each label, given the ``earlier`` units around it.
 
