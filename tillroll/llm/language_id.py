@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.gru import PADDING, Network, train
-from tillroll.llm.runs import offsets_of, ranges
+from tillroll.llm.runs import offsets_of, places_in_runs
 from tillroll.llm.texts import in_batches, whole_text
 from tillroll.operators.ranking import top_per_group
 
@@ -93,7 +93,7 @@ class LanguageIdentifier:
         symbols, offsets = _symbols(texts)
         n_windows = -(-np.diff(offsets) // _WINDOW_BYTES)
         owners = np.repeat(np.arange(len(texts)), n_windows)
-        starts = offsets[owners] + _WINDOW_BYTES * ranges(np.zeros_like(n_windows), n_windows)
+        starts = offsets[owners] + _WINDOW_BYTES * places_in_runs(n_windows)
         sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(starts), _WINDOWS_PER_PASS):
             part = slice(first, first + _WINDOWS_PER_PASS)

@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.edits import masking_edits
 from tillroll.llm.exact_dedup import find_copies
+from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.llm.language_id import LanguageLearner
+from tillroll.llm.ngram_model import TrigramLearner
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.personal_data import SEED_SHAPES, with_personal_data
-from tillroll.llm.secret_scan import SHAPES, with_secrets
+from tillroll.llm.pieces import PieceTokenizer
+from tillroll.llm.secret_scan import PLACEHOLDER, SHAPES, with_secrets
+from tillroll.llm.token_counts import TokenCounter
+from tillroll.llm.vector_search import DualTreeSearch, quantise
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +37,45 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(with_personal_data(read_documents(spark, data_dir)), "personal_data", list(SEED_SHAPES))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 85% of their four-word shingles."""
+    return JaccardJoin(n=4, threshold_pct=85).components(read_documents(spark, data_dir)).drop("row_hash")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 words that mix sources and part copies."""
     return pack_documents(read_documents(spark, data_dir))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product, in units of 1/64."""
+    vectors = quantise(spark.read.parquet(f"{data_dir}/embeddings.parquet"), scale=64)
+    return DualTreeSearch(k=20).top_k(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def token_counts(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """The tokens of each document, and how many it has once its secrets are masked."""
+    counter = TokenCounter(spark, ranks_path)
+    docs = with_secrets(read_documents(spark, data_dir)).withColumn("edits", masking_edits("secrets", PLACEHOLDER))
+    counted = counter.with_counts(docs).withColumn("n_before", F.col("n_tokens"))
+    return counter.apply_edits(counted).select(
+        "doc_id",
+        F.col("n_before").alias("n_tokens"),
+        F.size("edits").alias("n_edits"),
+        F.col("n_tokens").alias("n_tokens_masked"),
+        "n_reencoded",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model of nine tenths of them."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
+    model = TrigramLearner().fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = model.score(docs).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a network that never saw the quarter of them that is held out."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
@@ -43,6 +83,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier.with_language(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, and whether they decode to its text."""
+    encoded = PieceTokenizer(spark, model_path).with_piece_ids(read_documents(spark, data_dir))
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "round_trip")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Null for a document without an id, which is therefore scored but not learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -1,5 +1,8 @@
 """Storing intermediate rows, and carrying decisions made on narrow rows back to the documents."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,3 +54,15 @@ def settle(df: DataFrame) -> DataFrame:
     stored = materialize(df)
     df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return stored
+
+
+@contextmanager
+def scratch(df: DataFrame) -> Iterator[DataFrame]:
+    """``settle`` for the length of a block, after which the checkpoint that was made here is removed."""
+    stored = settle(df)
+    try:
+        yield stored
+    finally:
+        cleaner = df.sparkSession.sparkContext._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(stored._jdf.queryExecution().logical().rdd().id())

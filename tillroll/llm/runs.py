@@ -26,3 +26,13 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     sums = np.zeros((len(lengths), *values.shape[1:]), values.dtype)
     sums[lengths > 0] = np.add.reduceat(values, offsets_of(lengths)[:-1][lengths > 0])
     return sums
+
+
+def run_lengths(starts: np.ndarray) -> np.ndarray:
+    """The lengths of the runs that ``run_starts`` marks."""
+    return np.diff(np.flatnonzero(starts), append=len(starts))
+
+
+def places_in_runs(lengths: np.ndarray) -> np.ndarray:
+    """For each row, how many rows of its run come before it."""
+    return ranges(np.zeros_like(lengths), lengths)

@@ -1,18 +1,18 @@
-"""Handing texts to Python tasks in bounded batches, and cutting them into words there."""
+"""Handing texts to Python tasks, and keeping the memory of those tasks bounded."""
 
-from typing import NamedTuple
+import os
+from collections.abc import Callable, Sized
+from pathlib import Path
+from typing import Any
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A task needs some tens of bytes for each byte of its batch.
 _BATCH_BYTES = 4 * 1024 * 1024
 _SMALLEST_SPLIT_BYTES, _SMALLEST_TASK_BYTES = 4 * 1024 * 1024, 512 * 1024
+_LONGEST_MEMO_KEY = 64
 
 
 def whole_text() -> Column:
@@ -35,23 +35,36 @@ def in_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-class Words(NamedTuple):
-    """The words of a batch of texts, one text after another. Word ``i`` has the hash ``hashes[codes[i]]``."""
+def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], source: bytes) -> Callable[[], Any]:
+    """A function for tasks that returns ``build(source)``, which a Python worker keeps from one task to the next."""
+    shared = spark.sparkContext.broadcast({"source": source})
 
-    per_text: np.ndarray
-    codes: np.ndarray
-    hashes: np.ndarray
+    def built() -> Any:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
 
+    return built
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-case A to Z, and cut at spaces and at the control characters from tab to carriage return."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.flatten()
-    is_word = pc.not_equal(words, "")
-    encoded = words.filter(is_word).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return Words(
-        np.bincount(pc.list_parent_indices(lists).filter(is_word).to_numpy(), minlength=len(texts)),
-        encoded.indices.to_numpy(),
-        np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)),
-    )
+
+def tokenizer_file(spark: SparkSession, path: str | None, default_name: str) -> bytes:
+    """The content of a vocabulary file, by default that of this name in the folder that ``TOKENIZER_DIR`` names."""
+    if path is None:
+        return Path(os.environ["TOKENIZER_DIR"], default_name).read_bytes()
+    return bytes(spark.read.format("binaryFile").load(path).first().content)
+
+
+class Memo(dict):
+    """The results of a function by argument. It starts afresh whenever it has ``capacity`` of them."""
+
+    def __init__(self, compute: Callable, capacity: int):
+        super().__init__()
+        self._compute, self._capacity = compute, capacity
+
+    def __missing__(self, key: Sized) -> Any:
+        if len(self) >= self._capacity:
+            self.clear()
+        value = self._compute(key)
+        if len(key) <= _LONGEST_MEMO_KEY:
+            self[key] = value
+        return value
