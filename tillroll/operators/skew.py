@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from tillroll.functions import constant_array
+from tillroll.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Spark estimates sizes from compressed files, so only an estimate far below the limit spares the measuring.
@@ -40,6 +41,13 @@ def join_dimension(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    return salted_join(facts, dimension, keys, how, probe)
+
+
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner", probe: DataFrame | None = None
+) -> DataFrame:
+    """``join_dimension`` for a dimension that is not worth measuring, because it is about as large as the facts."""
     pieces = _pieces_per_key(facts if probe is None else probe, keys)
     if pieces is None:
         return facts.join(dimension, keys, how)
@@ -62,12 +70,12 @@ def cluster_by(df: DataFrame, key: str, probe: DataFrame | None = None) -> DataF
 def repeat_rows(df: DataFrame, times: str, counter: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 1 in ``counter``.
 
-    Long runs are cut into stretches that are dealt out to all cores before they are expanded.
+    Long runs are cut into stretches that are dealt out to all shuffle partitions before they are expanded.
     """
     count = F.col(times).cast("bigint")
     starts = F.sequence(F.lit(1).cast("bigint"), count, F.lit(ROWS_PER_EXPANSION).cast("bigint"))
     stretches = df.where(count > 0).withColumn("_start", F.explode(starts))
-    dealt = stretches.repartition(df.sparkSession.sparkContext.defaultParallelism, *stretches.columns)
+    dealt = stretches.repartition(shuffle_partitions(df), *stretches.columns)
     end = F.least(F.col("_start") + (ROWS_PER_EXPANSION - 1), count)
     return dealt.withColumn(counter, F.explode(F.sequence("_start", end))).drop("_start")
 
@@ -100,7 +108,7 @@ def _pieces_per_key(df: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The sample only steers the partitioning; no result depends on it.
     """
-    all_pieces = PIECES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pieces = PIECES_PER_PARTITION * shuffle_partitions(df)
     fingerprint = F.xxhash64(*[F.col(key).cast(df.schema[key].dataType) for key in keys])
     sample = df.select(*keys).sample(PROBE_FRACTION, seed=0).select(fingerprint.alias("fingerprint"))
     hits = dict(sample.rollup("fingerprint").count().orderBy(F.desc("count")).take(all_pieces + 2))

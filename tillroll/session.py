@@ -68,6 +68,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session deems right for its data, however many executors are up just now."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow spares the start of Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
