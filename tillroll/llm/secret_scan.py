@@ -1,8 +1,8 @@
 """Secret scanning: three fixed shapes, and strings in a sensitive context that zstandard cannot compress.
 
 A key is random, so nothing predicts it, whereas a variable name or a placeholder repeats words from the code
-around it or from code in general. The *novelty* of a candidate is the number of bytes per character that it
-adds to its compressed surroundings, with the compressor primed by a dictionary of identifiers.
+around it or from code in general. The compressor is primed with a dictionary of identifiers and with the
+candidate's surroundings. The candidate's *novelty* is then the number of bytes per character that it costs.
 """
 
 import re
@@ -20,8 +20,8 @@ from tillroll.llm.edits import masks, splice
 from tillroll.llm.texts import in_batches, whole_text
 
 PLACEHOLDER = "[SECRET]"
-# Random hex costs about 0.8 bytes per character and base64 about 1; names made of words cost under 0.6.
-MIN_NOVELTY = 0.7
+# A random string costs a byte per character, and a name made of known words about half of that.
+MIN_NOVELTY = 0.9
 
 # The fixed shapes: a pattern, the group that must be long enough, and its least length.
 SHAPES = {
@@ -47,6 +47,10 @@ _UNLIKE_A_WORD = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
 # A sensitive word earlier in the line, or the user name of a URL.
 _ANNOUNCEMENT = re.compile(rf"(?ai)(?:(?:{_SENSITIVE_WORDS}).*|://[^\s/:]+:)\Z")
 _ANNOUNCEMENT_CHARS, _CONTEXT_CHARS = 48, 512
+# A stretch this short is not entropy coded, so a small alphabet such as hex does not pass for repetition.
+_STRETCH_CHARS = 32
+# A frame that does not shrink is stored as it is, which would hide what a short candidate saves. This always shrinks.
+_FILLER = b"\0\1" * 32
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()}))
 
 
@@ -107,9 +111,8 @@ class Scanner:
     """Finds the secrets of one text at a time."""
 
     def __init__(self, dictionary: bytes, min_novelty: float):
-        primer = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False)
-        self._min_novelty = min_novelty
+        self._dictionary, self._min_novelty = dictionary, min_novelty
+        self._parameters = zstandard.ZstdCompressionParameters.from_level(7, source_size=len(dictionary), min_match=4)
 
     def scan(self, text: str) -> list[Secret]:
         found = [
@@ -132,8 +135,11 @@ class Scanner:
         return splice(text, masks([(secret.start, secret.end) for secret in self.scan(text)], PLACEHOLDER))
 
     def novelty(self, candidate: str, surroundings: str) -> float:
-        without, together = (self._compressor.compress(f"{surroundings} {end}".encode()) for end in ("", candidate))
-        return (len(together) - len(without)) / len(candidate)
+        primer = zstandard.ZstdCompressionDict(self._dictionary + surroundings.encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        compress = zstandard.ZstdCompressor(dict_data=primer, compression_params=self._parameters).compress
+        overhead = len(compress(_FILLER + b"\2" + _FILLER)) - 1
+        stretches = re.findall(b".{1,%d}" % _STRETCH_CHARS, candidate.encode())
+        return sum(len(compress(_FILLER + stretch + _FILLER)) - overhead for stretch in stretches) / len(candidate)
 
 
 def _suspects(texts: pa.Array) -> list[str]:
