@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.rows import row_hash
 from tillroll.llm.runs import offsets_of, run_lengths, run_starts
 from tillroll.llm.texts import in_batches, whole_text
+from tillroll.session import shuffle_partitions
 
 HASH_BITS = 62
 BLOCKS = "block long, documents binary, n_words long, payload binary"
@@ -88,7 +89,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def bucket_count(blocks: DataFrame, bucket_words: int) -> int:
     """Enough buckets for each to get about ``bucket_words`` words at most, and for every shuffle task to get one."""
     n_words = blocks.select(F.sum("n_words")).first()[0] or 0
-    return max(math.ceil(n_words / bucket_words), _shuffle_partitions(blocks))
+    return max(math.ceil(n_words / bucket_words), shuffle_partitions(blocks))
 
 
 def send(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, Columns]]) -> DataFrame:
@@ -118,7 +119,7 @@ def per_bucket(
         yield from reduce(key[0].as_py(), arrived)
 
     numbered = parcels.withColumn("bucket", F.col("bucket").cast("int"))
-    return numbered.repartitionById(_shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
+    return numbered.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
 def answer(parcels: DataFrame, reply: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]) -> DataFrame:
@@ -160,10 +161,6 @@ def _by_bucket(buckets: np.ndarray) -> np.ndarray:
     return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 

@@ -19,7 +19,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm import blocks
 from tillroll.llm.blocks import Block, Columns, Parcel, in_asked_order, scramble, stacked, to_parcels

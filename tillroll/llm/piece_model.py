@@ -28,8 +28,10 @@ class PieceModel(NamedTuple):
         """Read a unigram or BPE model with byte fallback. One that needs more than that is refused."""
         model = _fields(content)
         trainer, normaliser = (_last_values(b"".join(model[number])) for number in (2, 3))
-        described = map(_last_values, model[1])
-        pieces = [Piece(own[1].decode(), *struct.unpack("<f", own.get(2, bytes(4))), own.get(3, 1)) for own in described]
+        pieces = [
+            Piece(own[1].decode(), *struct.unpack("<f", own.get(2, bytes(4))), own.get(3, NORMAL))
+            for own in map(_last_values, model[1])
+        ]
         unsupported = {
             "a word or character model": trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE),
             "no byte fallback": sum(piece.kind == BYTE for piece in pieces) != 256,

@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.blocks import Block, Columns, Parcel, answer, bucket_count, receive, scramble, send, stacked, word_blocks
+from tillroll.llm import blocks
+from tillroll.llm.blocks import Block, Columns, Parcel, scramble, stacked
 from tillroll.llm.rows import scratch, settle
 from tillroll.llm.runs import offsets_of, ranges, run_lengths, run_starts, run_sums
 
@@ -30,11 +31,11 @@ def shingle_sets(docs: DataFrame, n: int, min_shared_pct: int, bucket_words: int
     ``shared`` holds the ascending keys of the shingles that other documents hold too. It is left empty if they
     are less than ``min_shared_pct`` of the set, as no other set can then be that similar.
     """
-    with scratch(word_blocks(docs)) as blocks:
-        n_buckets = bucket_count(blocks, bucket_words)
+    with scratch(blocks.word_blocks(docs)) as words:
+        n_buckets = blocks.bucket_count(words, bucket_words)
         shingler = _Shingler(n, min_shared_pct, n_buckets, (n_buckets * bucket_words).bit_length() + _SPARE_BITS)
-        frequencies = answer(send(blocks, shingler.count), _frequency_classes)
-        sets = receive(blocks, frequencies, shingler.order, _SETS)
+        frequencies = blocks.answer(blocks.send(words, shingler.count), _frequency_classes)
+        sets = blocks.receive(words, frequencies, shingler.order, _SETS)
         return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
 

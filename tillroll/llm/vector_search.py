@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.cover_tree import HIGHEST, LOWEST, CoverTree, Search
 from tillroll.llm.runs import places_in_runs
 from tillroll.operators.ranking import top_per_group
-from tillroll.session import materialize
+from tillroll.session import materialize, shuffle_partitions
 
 _HITS = "query_tree long, query_place long, query_id long, vec_id long, score long"
 
@@ -58,7 +58,7 @@ class DualTreeSearch:
         asking = query_trees.withColumnRenamed("part", "group").withColumn("lane", _each_of(n_lanes))
         asked = data_trees.withColumnRenamed("part", "lane").withColumn("group", _each_of(n_groups))
         # Trees are small for the work that they cause, so Spark is kept from merging their partitions.
-        n_tasks = min(n_groups * n_lanes, int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_tasks = min(n_groups * n_lanes, shuffle_partitions(data))
         left, right = (side.repartition(n_tasks, "group", "lane").groupBy("group", "lane") for side in (asking, asked))
         hits = left.cogroup(right).applyInArrow(_searcher(self.k, self.exclude_own_id), _HITS)
         best = top_per_group(hits, ["query_tree", "query_place"], [F.desc("score"), "vec_id"], self.k)
