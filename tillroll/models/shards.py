@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.draws import seeded_hash
@@ -18,25 +18,22 @@ from tillroll.session import materialize
 
 VECTORS = ["customer_features", "article_features"]
 
-# With more shards than this, a task works through several of them in turn.
-_MAX_TASKS = 50_000
+# Beyond this many tasks, each works through up to this many shards, and adds up their results before it sends any.
+_PLENTY_OF_TASKS, _SHARDS_PER_TASK = 256, 32
 # However wide the vectors are, a shard stays near 64 MB.
 _MAX_NUMBERS = 16_000_000
 _LINE_WIDTH = 32
+_PACKED = "shard long, features binary, labels binary, logits binary"
 
 
 class Shard(NamedTuple):
     number: int
     features: np.ndarray
     labels: np.ndarray
+    logits: np.ndarray
 
 
-def shard_count(spark: SparkSession, n_rows: int, min_rows: int, max_rows: int) -> int:
-    """One shard per core where the rows suffice for that, and always enough to stay near ``max_rows``."""
-    return max(min(n_rows // min_rows, spark.sparkContext.defaultParallelism), math.ceil(n_rows / max_rows), 1)
-
-
-def deal(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
+def deal(examples: DataFrame, n_shards: int, n_tasks: int, seed: int) -> DataFrame:
     """Partition the examples by a random ``shard``, and give each a random ``place`` in it.
 
     Both are hashes of the example's identifying columns, which must tell all rows apart. A customer with
@@ -45,12 +42,12 @@ def deal(examples: DataFrame, n_shards: int, seed: int) -> DataFrame:
     identity = [name for name, data_type in examples.dtypes if name not in VECTORS and data_type != "double"]
     placed = examples.select(*VECTORS, "label", seeded_hash(seed, "shard", *identity).alias("place"))
     sharded = placed.withColumn("shard", (F.col("place") % n_shards).cast("int"))
-    return sharded.repartitionById(min(n_shards, _MAX_TASKS), "shard")
+    return sharded.repartitionById(n_tasks, "shard")
 
 
 @dataclass(frozen=True)
 class Shards:
-    """Each shard packed into one row of raw float32 bytes, so a pass needs no shuffle and no conversion."""
+    """Each shard packed into one row of raw bytes, so a pass needs no shuffle and no conversion."""
 
     packed: DataFrame
     count: int
@@ -58,50 +55,60 @@ class Shards:
     widths: tuple[int, int]
 
     @classmethod
-    def of(cls, examples: DataFrame, min_rows: int, max_rows: int, seed: int) -> Shards:
+    def of(cls, examples: DataFrame, shard_rows: int, seed: int) -> Shards:
+        """The number of shards follows from the examples and ``shard_rows``, and never from the cluster."""
         n_rows = examples.count()
         if n_rows == 0:
             raise ValueError("There are no examples")
         widths = tuple(examples.select([F.size(vector) for vector in VECTORS]).first())
-        count = shard_count(examples.sparkSession, n_rows, min_rows, min(max_rows, _MAX_NUMBERS // sum(widths)))
-        groups = deal(examples, count, seed).groupBy("shard")
-        packed = materialize(groups.applyInArrow(_pack, "shard int, features binary, labels binary"))
-        return cls(packed, count, n_rows, widths)
+        count = math.ceil(n_rows / min(shard_rows, _MAX_NUMBERS // sum(widths)))
+        n_tasks = max(min(count, _PLENTY_OF_TASKS), math.ceil(count / _SHARDS_PER_TASK))
+        groups = deal(examples, count, n_tasks, seed).groupBy("shard")
+        return cls(materialize(groups.applyInArrow(_gather, _PACKED)), count, n_rows, widths)
+
+    def map(self, compute: Callable[[Shard], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``compute`` makes of each shard."""
+        return self.packed.mapInArrow(lambda batches: map(compute, _unpack(batches)), schema)
 
-    def map(self, compute: Callable[[Shard], pa.RecordBatch], schema: str, only: list[int] | None = None) -> DataFrame:
-        """The rows that ``compute`` makes of each shard, or of ``only`` those with the given numbers."""
-        chosen = self.packed if only is None else self.packed.where(F.col("shard").isin(only))
-        return chosen.mapInArrow(lambda batches: map(compute, _unpack(batches)), schema)
+    def advanced(self, steps_of: Callable[[Shard], np.ndarray]) -> Shards:
+        """The shards stored anew, with each row's step added to its running logit."""
+        moved = self.map(lambda shard: _pack(shard._replace(logits=shard.logits + steps_of(shard))), _PACKED)
+        return replace(self, packed=materialize(moved))
 
     def total(self, compute: Callable[[Shard], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
         """The element-wise sum over all shards of the arrays of that ``shape`` which ``compute`` returns.
 
-        Each array is cut into numbered lines, so that an ordinary aggregation spreads the adding over tasks.
+        Each task's sum is cut into numbered lines, so that an ordinary aggregation spreads the rest of the adding.
         """
         size = math.prod(shape)
         n_lines, names = math.ceil(size / _LINE_WIDTH), [f"c{index}" for index in range(_LINE_WIDTH)]
 
-        def in_lines(shard: Shard) -> pa.RecordBatch:
-            lines = np.zeros((n_lines, _LINE_WIDTH))
-            lines.flat[:size] = compute(shard).reshape(size)
-            return pa.record_batch([np.arange(n_lines), *lines.T], ["line", *names])
+        def in_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            subtotal = np.zeros(n_lines * _LINE_WIDTH)
+            for shard in _unpack(batches):
+                subtotal[:size] += compute(shard).reshape(size)
+            yield pa.record_batch([np.arange(n_lines), *subtotal.reshape(_LINE_WIDTH, n_lines)], ["line", *names])
 
         schema = ", ".join(["line bigint", *[f"{name} double" for name in names]])
-        # With a few tasks per core, most of the adding is done before the shuffle.
-        n_tasks = 4 * self.packed.sparkSession.sparkContext.defaultParallelism
-        totals = self.map(in_lines, schema).coalesce(n_tasks).groupBy("line").sum(*names).collect()
-        return np.array(sorted(totals))[:, 1:].ravel()[:size].reshape(shape)
+        totals = self.packed.mapInArrow(in_lines, schema).groupBy("line").sum(*names).toArrow().sort_by("line")
+        return np.concatenate([column.to_numpy() for column in totals.columns[1:]])[:size].reshape(shape)
 
 
-def _pack(rows: pa.Table) -> pa.Table:
+def _gather(rows: pa.Table) -> pa.Table:
     order = np.argsort(rows["place"].to_numpy())
     features = to_matrix(*rows.select(VECTORS).columns, dtype=np.float32)[order]
     labels = rows["label"].to_numpy().astype(np.float32)[order]
-    return pa.table({"shard": rows["shard"][:1], "features": [features.tobytes()], "labels": [labels.tobytes()]})
+    return pa.table(_pack(Shard(rows["shard"][0].as_py(), features, labels, np.zeros(len(labels)))))
+
+
+def _pack(shard: Shard) -> pa.RecordBatch:
+    """Features are laid out one after another, which is how trees read them."""
+    arrays = {"features": shard.features.T, "labels": shard.labels, "logits": shard.logits}
+    return pa.record_batch({"shard": [shard.number]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
-        for number, *buffers in zip(batch["shard"], batch["features"], batch["labels"], strict=True):
-            features, labels = (np.frombuffer(buffer.as_buffer(), np.float32) for buffer in buffers)
-            yield Shard(number.as_py(), features.reshape(len(labels), -1), labels)
+        for number, *singles, logits in zip(*batch.columns, strict=True):
+            features, labels = (np.frombuffer(buffer.as_buffer(), np.float32) for buffer in singles)
+            yield Shard(number.as_py(), features.reshape(-1, len(labels)).T, labels, np.frombuffer(logits.as_buffer()))

@@ -25,8 +25,6 @@ from tillroll.models.shards import VECTORS, Shard, Shards
 from tillroll.session import small_table
 from tillroll.sources.tables import Table
 
-# Averaging pays only if each shard takes a fair number of steps per epoch.
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 4_000, 50_000
 # Inputs are standardised, but by no less than this spread, so that rare categories are not blown up.
 _MIN_SPREAD = 0.25
 _PARAMETER_SCHEMA = "tower string, position int, shape array<int>, numbers array<double>, squashes_inputs boolean"
@@ -34,7 +32,10 @@ _PARAMETER_SCHEMA = "tower string, position int, shape array<int>, numbers array
 
 @dataclass(frozen=True)
 class TwoTower:
-    """Each tower is linear, ReLU, linear. Adam minimises binary cross-entropy over shuffled batches."""
+    """Each tower is linear, ReLU, linear. Adam minimises binary cross-entropy over shuffled batches.
+
+    Results are averaged over shards of up to ``shard_rows`` rows, which therefore sets the steps per epoch.
+    """
 
     kind: ClassVar[str] = "nn"
     score_column: ClassVar[str] = "logit"
@@ -43,6 +44,7 @@ class TwoTower:
     epochs: int = 4
     batch_size: int = 32
     learning_rate: float = 0.001
+    shard_rows: int = 10_000
 
     def fit(self, train: DataFrame, seed: int = DEFAULT_SEED, state_dir: str | None = None) -> TwoTowerModel:
         return list(self.fit_epochs(train, seed, state_dir))[-1]
@@ -56,7 +58,7 @@ class TwoTower:
         found there are not trained again.
         """
         spark = train.sparkSession
-        shards = Shards.of(train, _MIN_SHARD_ROWS, _MAX_SHARD_ROWS, seed)
+        shards = Shards.of(train, self.shard_rows, seed)
         shapes = shapes_of(*shards.widths, self.units)
         centre, spread = _input_scaling(shards)
         state = _starting_state(shapes, seed)
