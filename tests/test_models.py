@@ -2,13 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from tests.interruptions import stopped_at
 from tillroll.features.articles import article_vectors, code_articles, fit_article_vocabulary
 from tillroll.features.layout import FeatureLayout
-from tillroll.models import network, retrieval, two_tower
+from tillroll.functions.draws import DEFAULT_SEED, seeded_hash
+from tillroll.models import boosting, network, retrieval, shards
 from tillroll.models.bagging import Bagging
 from tillroll.models.boosting import Boosting
+from tillroll.models.clusters import Clusters, stretch_for
 from tillroll.models.metrics import evaluate, evaluate_lists
 from tillroll.models.network import Tower
 from tillroll.models.shards import Shards
@@ -57,13 +61,37 @@ def test_a_single_training_row_is_enough(examples, learner):
 
 
 def test_shards_are_bounded_and_hold_every_row_once(examples):
-    shards = Shards.of(examples, min_rows=1, max_rows=300, seed=1)
-    sizes = shards.total(lambda shard: np.eye(10)[shard.number] * len(shard.labels), (10,))
-    assert shards.count == 10 and sizes.sum() == N_ROWS and sizes.max() < 400
-    positives_per_group = shards.total(lambda shard: shard.features[:, 3:].T @ shard.labels, (2,))
+    dealt = Shards.of(examples, shard_rows=300, seed=1)
+    sizes = dealt.total(lambda shard: np.eye(10)[shard.number] * len(shard.labels), (10,))
+    assert dealt.count == 10 and sizes.sum() == N_ROWS and sizes.max() < 400
+    positives_per_group = dealt.total(lambda shard: shard.features[:, 3:].T @ shard.labels, (2,))
     assert positives_per_group.tolist() == (GROUPS.T @ LABELS).tolist()
 
 
+@pytest.mark.parametrize(
+    "learner",
+    [TwoTower(epochs=2, shard_rows=500), Boosting(rounds=6, max_leaves=4, shard_rows=500), Bagging(max_depth=3)],
+    ids=lambda learner: learner.kind,
+)
+def test_the_size_of_the_cluster_changes_no_score(examples, configure, monkeypatch, learner):
+    def scores_with(parallelism):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", parallelism)
+        monkeypatch.setattr(shards, "_PLENTY_OF_TASKS", parallelism)
+        configure("spark.sql.shuffle.partitions", str(parallelism))
+        scored = learner.fit(examples.repartition(parallelism)).transform(examples)
+        return [row[learner.score_column] for row in sorted(scored.collect())]
+
+    assert scores_with(2) == pytest.approx(scores_with(64), abs=1e-5)
+
+
+def test_bagged_trees_keep_sibling_leaves_of_the_same_class(spark):
+    label = "int(id DIV 2 % 10 < if(id % 2 = 0, 6, 9)) AS label"
+    vectors = ["array(double(id % 2)) AS customer_features", "array(1) AS article_features"]
+    groups = spark.range(4000).selectExpr("id", label, *vectors)
+    scored = Bagging().fit(groups).transform(groups.where("id < 2")).orderBy("id")
+    assert [row.probability for row in scored.collect()] == pytest.approx([0.6, 0.9], abs=0.02)
+
+
 def test_network_gradient_matches_finite_differences():
     rng, shapes = np.random.default_rng(5), network.shapes_of(3, 2, 4)
     weights = rng.normal(size=sum(np.prod(shape) for shape in shapes))
@@ -89,9 +117,9 @@ def test_first_adam_step_moves_each_weight_by_the_learning_rate():
     assert state[0] == pytest.approx(weights - 0.001 * np.sign(slope), abs=1e-5)
 
 
-def test_averaged_network_learns_and_ignores_row_order(examples, monkeypatch):
-    monkeypatch.setattr(two_tower, "_MIN_SHARD_ROWS", 500)
-    first, second = (TwoTower().fit(rows) for rows in (examples, examples.orderBy(F.desc("id")).repartition(3)))
+def test_averaged_network_learns_and_ignores_row_order(examples):
+    learner = TwoTower(shard_rows=750)
+    first, second = (learner.fit(rows) for rows in (examples, examples.orderBy(F.desc("id")).repartition(3)))
     assert evaluate(first.transform(examples)).first().accuracy > 0.9
     assert first.customer_tower.arrays[0] == pytest.approx(second.customer_tower.arrays[0], abs=1e-6)
 
@@ -114,7 +142,8 @@ def test_boosting_in_single_stages_is_newton_boosting_over_all_rows(examples):
 
 def test_long_stages_reach_nearly_the_loss_of_tree_by_tree_fitting(examples):
     noisy_labels = np.where(np.arange(N_ROWS) % 6 == 0, 1 - LABELS, LABELS)
-    trees = Boosting(rounds=112).fit(examples.withColumn("label", F.expr("if(id % 6 = 0, 1 - label, label)"))).trees
+    noisy = examples.withColumn("label", F.expr("if(id % 6 = 0, 1 - label, label)"))
+    trees = Boosting(rounds=112, shard_rows=750).fit(noisy).trees
     columns, tree_by_tree = np.hstack([CUSTOMERS, GROUPS]).astype(np.float32).T, np.zeros(N_ROWS)
     for tree in trees:
         fit_leaves(tree, columns, noisy_labels, tree_by_tree, Step(Boosting.learning_rate, Boosting.leaf_penalty))
@@ -122,11 +151,28 @@ def test_long_stages_reach_nearly_the_loss_of_tree_by_tree_fitting(examples):
     assert staged == pytest.approx(exact, rel=0.02)
 
 
-def test_boosting_resumes_from_its_finished_stages(examples, tmp_path):
-    begun = Boosting(rounds=4, stage_rounds=4).fit(examples, seed=1, state_dir=str(tmp_path))
-    resumed = Boosting(rounds=7, stage_rounds=4).fit(examples, seed=2, state_dir=str(tmp_path))
-    assert len(resumed.trees) == 7
-    assert [tree.thresholds for tree in resumed.trees[:4]] == [tree.thresholds for tree in begun.trees]
+def test_the_last_of_many_shards_decides_a_split(spark):
+    vectors = ["array(0D) AS customer_features", "array(1) AS article_features"]
+    rows = spark.range(4000).selectExpr("id", "int(id % 2) AS label", *vectors)
+    in_last_shard = seeded_hash(DEFAULT_SEED, "shard", "id", "label") % 20 == 19
+    # The second feature gives the label away, but only in the last shard. The first tells nothing.
+    telling = F.array(F.expr("double(id DIV 2 % 2)"), (in_last_shard & (F.col("label") == 1)).cast("double"))
+    rows = rows.withColumn("customer_features", telling)
+    marks = Shards.of(rows, 200, DEFAULT_SEED).total(lambda s: np.eye(20)[s.number] * s.features[:, 1].sum(), (20,))
+    (tree,) = Boosting(rounds=1, max_leaves=2, feature_share=1, shard_rows=200).fit(rows).trees
+    assert np.flatnonzero(marks).tolist() == [19] and (tree.features, tree.thresholds) == ([1], [0])
+
+
+def test_stopped_boosting_resumes_to_the_same_trees(examples, tmp_path, monkeypatch):
+    learner = Boosting(rounds=7, max_leaves=4, stage_rounds=2)
+    unbroken = learner.fit(examples).trees
+    monkeypatch.setattr(boosting, "_STAGES_PER_CHECKPOINT", 1)
+    with stopped_at("trees", after_writing=True):
+        learner.fit(examples, state_dir=str(tmp_path))
+    resumed = learner.fit(examples, state_dir=str(tmp_path)).trees
+    assert [tree[:2] for tree in resumed] == [tree[:2] for tree in unbroken]
+    assert np.allclose([tree.values for tree in resumed], [tree.values for tree in unbroken])
+    assert len(list(tmp_path.glob("trees/v*"))) == 3
 
 
 def test_list_metrics_of_a_hand_worked_case(spark):
@@ -140,6 +186,7 @@ def test_list_metrics_of_a_hand_worked_case(spark):
 @pytest.mark.parametrize(("looks_per_block", "n_articles"), [(100_000, 500), (60, 500), (100_000, 4)])
 def test_top_articles_match_brute_force(spark, odd_dir, monkeypatch, looks_per_block, n_articles):
     monkeypatch.setattr(retrieval, "LOOKS_PER_BLOCK", looks_per_block)
+    monkeypatch.setattr(retrieval, "LOOKS_PER_CLUSTER", 6)
     originals = read_articles(spark, odd_dir)
     # Every article has a twin with an equal vector, so lists are full of ties.
     articles = originals.union(originals.withColumn("article_id", -originals.article_id))
@@ -159,3 +206,16 @@ def test_top_articles_match_brute_force(spark, odd_dir, monkeypatch, looks_per_b
         found = sorted(row for row in lists if row.customer_id == str(number))
         assert [(row.rank, row.article_id) for row in found] == [(rank, key) for rank, (_, key) in enumerate(best, 1)]
         assert [row.score for row in found] == pytest.approx([-score for score, _ in best])
+
+
+def test_ever_fewer_of_the_pairs_are_scored_as_the_catalogue_grows():
+    rng, shares = np.random.default_rng(8), []
+    queries = rng.normal(size=(200, 20)) * 0.5 ** np.arange(20)
+    for n_looks in (2000, 40_000):
+        looks = rng.normal(size=(n_looks, 20))
+        clusters = Clusters.of(looks, stretch_for(queries.T @ queries), max_size=32)
+        rows, found, n_scored = clusters.shortlist(queries, np.full((200, 10), -np.inf))
+        best = {(row, look) for row, scores in enumerate(queries @ looks.T) for look in scores.argsort()[-10:]}
+        assert best <= set(zip(rows, found, strict=True))
+        shares.append(n_scored / (200 * n_looks))
+    assert shares[1] < shares[0] / 2
