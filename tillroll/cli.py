@@ -10,13 +10,11 @@ from dataclasses import fields
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
-from tillroll.features.pivots import CUTOFF
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.models.store import LEARNERS
 from tillroll.plans import customers, extracts, features, ingest, prices, quality, reports, sales, serving, training
 from tillroll.plans.training_run import RunSettings
 from tillroll.session import build_session
-from tillroll.sources.readers import READERS
 from tillroll.sources.schemas import SourceError
 from tillroll.sources.tables import Table
 from tillroll.streaming import features as streaming_features
@@ -44,10 +42,11 @@ _FLAGS = {
     "model_dir": ("--model-dir", {"help": "use this saved network instead of training one"}),
     "sample": ("--sample", {"action": "store_true", "help": "use a thousandth of the purchases"}),
     "seed": ("--seed", {"type": int, "help": f"fixes every random draw (default: {DEFAULT_SEED})"}),
-    "cutoff": ("--cutoff", {"type": dt.date.fromisoformat, "help": f"pivots lie before it (default: {CUTOFF})"}),
+    "cutoff": ("--cutoff", {"type": dt.date.fromisoformat, "help": "day before which the pivots lie"}),
     "split_by_customer": ("--split-by-customer", {"action": "store_true", "help": "hold out whole customers"}),
-    "source_format": ("--format", {"choices": list(READERS), "help": "of the sources (default: parquet)"}),
-    "multi_line": ("--multi-line", {"action": "store_true", "help": "allow line breaks in every source"}),
+    "pivots": ("--pivots", {"help": "table of customer_id and pivot_date, as Parquet or CSV"}),
+    "article_ids": ("--articles", {"type": int, "nargs": "+", "help": "ids of the articles to follow"}),
+    "list_prices": ("--list-prices", {"help": "table of article_id and list_cents, as Parquet or CSV"}),
     "interval": ("--every", {"help": "keep running, and look for new files this often, e.g. '5 minutes'"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "most files to read in one micro-batch"}),
 }

@@ -1,5 +1,6 @@
 """The seven article attributes that the models see, with rare categories folded into ``other``."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,20 +32,25 @@ ATTRIBUTES = (
     Attribute("product_type_name", "modified_product_type", 1320),
 )
 ARTICLE_FEATURES = tuple(attribute.feature for attribute in ATTRIBUTES)
+FOLDED_ATTRIBUTES = tuple(attribute for attribute in ATTRIBUTES if attribute.rare_limit)
 _COLUMNS = tuple(attribute.column for attribute in ATTRIBUTES)
 
 
-def fit_article_vocabulary(articles: DataFrame) -> Vocabulary:
-    """The values that the features take once rare ones are folded. It is all that folding needs to know."""
+def fit_article_vocabulary(articles: DataFrame, attributes: Sequence[Attribute] = ATTRIBUTES) -> Vocabulary:
+    """The values that the features take once rare ones are folded.
+
+    Folding needs only those of the ``FOLDED_ATTRIBUTES``, whose limits leave each fewer than 81 in any catalogue.
+    """
+    columns = [attribute.column for attribute in attributes]
     value = F.when(F.col("kept"), F.col("value")).otherwise(OTHER)
-    by_column = collect_vocabulary(_counted_values(articles).withColumn("value", value), _COLUMNS)
-    return {attribute.feature: by_column[attribute.column] for attribute in ATTRIBUTES}
+    by_column = collect_vocabulary(_counted_values(articles, columns).withColumn("value", value), columns)
+    return {attribute.feature: by_column[attribute.column] for attribute in attributes}
 
 
 def fold_articles(articles: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """``article_id`` and the seven features. Pass a stored vocabulary to treat new articles like old ones."""
     require_columns(articles, ["article_id", *_COLUMNS], "articles")
-    vocabulary = vocabulary or fit_article_vocabulary(articles)
+    vocabulary = vocabulary or fit_article_vocabulary(articles, FOLDED_ATTRIBUTES)
     features = [
         (fold_unlisted(column, vocabulary[feature]) if rare_limit else F.col(column)).alias(feature)
         for column, feature, rare_limit in ATTRIBUTES
@@ -53,7 +59,7 @@ def fold_articles(articles: DataFrame, vocabulary: Vocabulary | None = None) ->
 
 
 def code_articles(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``fold_articles`` with a code for each text: its place in the vocabulary from 1, or 0 if it has none.
+    """``fold_articles`` with codes for the vocabulary's features: a text's place from 1, or 0 if it has none.
 
     Purchases are joined to these codes, which are far cheaper to broadcast, shuffle and compare than text.
     """
@@ -81,16 +87,15 @@ def article_vectors(articles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def commonest_values(articles: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` commonest values of each attribute that is folded, and whether folding keeps them."""
-    folded = [attribute.column for attribute in ATTRIBUTES if attribute.rare_limit]
-    counts = _counted_values(articles).where(F.col("attribute").isin(folded))
+    counts = _counted_values(articles, [attribute.column for attribute in FOLDED_ATTRIBUTES])
     ranked = top_per_group(counts, ["attribute"], [F.desc("n_articles"), "value"], n)
     return ranked.select("attribute", "rank", "value", "n_articles", "kept")
 
 
-def _counted_values(articles: DataFrame) -> DataFrame:
+def _counted_values(articles: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Articles per value of each source column, and whether the value is common enough to be ``kept``."""
     require_columns(articles, _COLUMNS, "articles")
     limits = constant_array([attribute.rare_limit or 0 for attribute in ATTRIBUTES], "bigint")
     rare_limit = F.map_from_arrays(constant_array(_COLUMNS), limits)[F.col("attribute")]
     is_common = F.col("n_articles") * LIMIT_BASE > rare_limit * articles.count()
-    return value_counts(articles, _COLUMNS, "n_articles").withColumn("kept", is_common)
+    return value_counts(articles, columns, "n_articles").withColumn("kept", is_common)

@@ -1,6 +1,7 @@
 """The customer attributes that the models see: activity, age and club status."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,27 @@ from tillroll.operators.customers import NO_STATUS
 from tillroll.sources.schemas import require_columns
 
 
-def fill_customers(customers: DataFrame) -> DataFrame:
-    """``active``, ``age`` and ``status`` with their gaps filled: by 0, the mean known age and ``N/A``."""
+class Filling(NamedTuple):
+    """What is learned from the customers to fill their gaps. Without any known age, there is no mean."""
+
+    mean_age: float | None = None
+
+
+def fit_filling(customers: DataFrame) -> Filling:
+    return Filling(*customers.agg(F.avg(finite("age"))).first())
+
+
+def fill_customers(customers: DataFrame, filling: Filling | None = None) -> DataFrame:
+    """``active``, ``age`` and ``status`` with their gaps filled: by 0, the mean known age and ``N/A``.
+
+    Pass a stored ``filling`` to treat new customers like those that a model was trained on.
+    """
     require_columns(customers, ["customer_id", "active", "age", "club_member_status"], "customers")
-    mean_age = customers.agg(F.avg(finite("age"))).first()[0]
+    filling = filling or fit_filling(customers)
     return customers.select(
         "customer_id",
         F.coalesce(finite("active"), F.lit(0.0)).alias("active"),
-        F.coalesce(finite("age"), F.lit(mean_age)).alias("age"),
+        F.coalesce(finite("age"), F.lit(filling.mean_age)).alias("age"),
         _status(),
     )
 

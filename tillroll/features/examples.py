@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.features.articles import indicator_vector
 from tillroll.features.layout import TOTALS, FeatureLayout
 from tillroll.features.negatives import draw_unbought, number_catalogue
-from tillroll.features.pivots import WEEKLY, Periods
+from tillroll.features.pivots import WEEKLY, Periods, pivoted_purchases
 from tillroll.features.profiles import vectors_at_pivot
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.operators.sampling import VALIDATION_FRACTION, with_split
-from tillroll.operators.skew import fits_broadcast, join_dimension, repeat_rows
+from tillroll.operators.skew import join_dimension, repeat_rows
 from tillroll.session import concurrently, materialize
 
 # Buying an article twice gives two examples that are equal in these columns; `copy` tells them apart.
@@ -25,19 +25,18 @@ def positive_examples(pivoted: DataFrame, periods: Periods = WEEKLY) -> DataFram
 
 
 def negative_examples(
-    pivoted: DataFrame,
-    purchases: DataFrame,
-    articles: DataFrame,
-    seed: int = DEFAULT_SEED,
-    periods: Periods = WEEKLY,
+    purchases: DataFrame, pivots: DataFrame, articles: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """With label 0, as many articles absent from a customer's ``purchases`` as they have positive examples."""
-    drawn = draw_unbought(materialize(_quotas(pivoted, periods)), purchases, number_catalogue(articles), seed)
+    quotas = pivots.where("n_positive > 0")
+    theirs = join_dimension(purchases, quotas.select("customer_id"), "customer_id", "left_semi")
+    drawn = draw_unbought(quotas, theirs, number_catalogue(articles), seed)
     return drawn.select("customer_id", "slot", "pivot_date", "n_positive", "article_id", "label")
 
 
 def training_set(
-    pivoted: DataFrame,
+    purchases: DataFrame,
+    pivots: DataFrame,
     coded_articles: DataFrame,
     filled_customers: DataFrame,
     layout: FeatureLayout,
@@ -49,22 +48,19 @@ def training_set(
     """The positive and negative examples of all listed customers, with both vectors and a ``split``.
 
     A split by row puts a customer's profile on both sides, which flatters validation accuracy.
-    ``split_by_customer`` holds out whole customers instead. ``pivoted`` is read several times, so it should
-    be a stored table.
+    ``split_by_customer`` holds out whole customers instead. ``pivots`` is a pivot table for the same ``periods``.
+    Only the purchases of customers who came back go beyond the first join.
     """
-    quotas, catalogue = concurrently(
-        pivoted.sparkSession,
-        lambda: materialize(_quotas(pivoted, periods).join(filled_customers, "customer_id", "left_semi")),
+    quotas = materialize(pivots.where("n_positive > 0").join(filled_customers, "customer_id", "left_semi"))
+    returning = quotas.select("customer_id")
+    theirs, catalogue = concurrently(
+        purchases.sparkSession,
+        lambda: materialize(pivoted_purchases(purchases, coded_articles, quotas)),
         lambda: number_catalogue(coded_articles),
     )
-    returning = quotas.select("customer_id")
-    theirs = pivoted
-    if fits_broadcast(returning):
-        # Beyond that size, passing over the other customers would cost a shuffle, more than it saves.
-        theirs = pivoted.join(F.broadcast(returning), "customer_id", "left_semi")
 
     def split_examples() -> DataFrame:
-        follow_ups = join_dimension(positive_examples(pivoted, periods), returning, "customer_id", "left_semi")
+        follow_ups = positive_examples(theirs, periods)
         positives = repeat_rows(follow_ups.groupBy(EXAMPLE).count(), "count", "copy").drop("count")
         negatives = draw_unbought(quotas, theirs, catalogue, seed).select(*EXAMPLE, F.lit(1).alias("copy"))
         examples = positives.unionByName(negatives)
@@ -77,18 +73,8 @@ def training_set(
         customers = filled_customers.join(returning, "customer_id", "left_semi")
         return materialize(vectors_at_pivot(theirs, customers, layout, periods))
 
-    examples, vectors = concurrently(pivoted.sparkSession, split_examples, customer_vectors)
+    examples, vectors = concurrently(purchases.sparkSession, split_examples, customer_vectors)
     # The wide customer vectors are joined last, so that no example is shuffled with one attached.
     described = join_dimension(examples, coded_articles, "article_id")
     complete = join_dimension(described, vectors, "customer_id", probe=examples)
     return complete.select(*examples.columns, *TOTALS, "customer_features", indicator_vector(layout.targets))
-
-
-def _quotas(pivoted: DataFrame, periods: Periods) -> DataFrame:
-    """The customers with follow-up purchases, with the number of those and of all their purchases."""
-    counted = pivoted.groupBy("customer_id").agg(
-        F.min("pivot_date").alias("pivot_date"),
-        F.count_if(periods.is_follow_up).alias("n_positive"),
-        F.count("*").alias("n_bought"),
-    )
-    return counted.where("n_positive > 0")

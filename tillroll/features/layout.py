@@ -6,16 +6,18 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary
+from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary, fold_articles
+from tillroll.features.customers import Filling, fit_filling, fit_statuses
 from tillroll.features.pivots import CUTOFF, PURCHASE_FEATURES, common_pivot, pivoted_purchases
-from tillroll.features.vocabulary import Vocabulary, entries, fit_vocabulary, from_entries
+from tillroll.features.vocabulary import Vocabulary, entries, fit_vocabulary, from_entries, vocabulary_table
+from tillroll.operators.shares import value_counts
 from tillroll.session import concurrently, materialize, small_table
 
 
@@ -39,13 +41,15 @@ class FeatureLayout:
 
     ``customer_features`` consists of the blocks ``history``, ``recent`` and ``customer``, and
     ``article_features`` of the block ``target``. The mean price of the whole history is left out unless
-    ``with_avg_price`` is set.
+    ``with_avg_price`` is set. ``cutoff`` records the day before which the pivots of the training set lay.
     """
 
     shares: Vocabulary
     targets: Vocabulary
     statuses: Sequence[str] = ()
     with_avg_price: bool = False
+    filling: Filling = Filling()
+    cutoff: dt.date = CUTOFF
 
     @cached_property
     def columns(self) -> list[FeatureColumn]:
@@ -99,7 +103,19 @@ class FeatureLayout:
         return assembled.withColumn("article_features", F.col("article_features").cast("array<int>"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        return small_table(spark, self.columns, _LAYOUT_SCHEMA).coalesce(1)
+        rows = [(*column, *self.filling, self.cutoff) for column in self.columns]
+        return small_table(spark, rows, f"{_LAYOUT_SCHEMA}, mean_age double, cutoff date").coalesce(1)
+
+    def unknown_values(self, purchases: DataFrame, filled_customers: DataFrame, articles: DataFrame) -> DataFrame:
+        """Each ``feature`` and ``value`` that the sources hold but the vectors have no entry for, and its rows."""
+        known = {**self.shares, **self.targets, "status": self.statuses}
+        counts = [
+            value_counts(purchases, ["sales_channel_id"], "n_rows"),
+            value_counts(filled_customers, ["status"], "n_rows"),
+            value_counts(fold_articles(articles, self.targets), ARTICLE_FEATURES, "n_rows"),
+        ]
+        found = reduce(DataFrame.union, counts).withColumnRenamed("attribute", "feature")
+        return found.join(vocabulary_table(purchases.sparkSession, known), ["feature", "value"], "left_anti")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureLayout:
@@ -114,34 +130,34 @@ class FeatureLayout:
             targets=vocabulary("target", ARTICLE_FEATURES),
             statuses=vocabulary("customer", ["status"])["status"],
             with_avg_price=any(row.feature == "avg_price" for row in rows),
+            filling=Filling(rows[0].mean_age),
+            cutoff=rows[0].cutoff,
         )
 
 
 def fit_layout(
     purchases: DataFrame,
     articles: DataFrame,
-    statuses: Sequence[str] = (),
+    customers: DataFrame | None = None,
     targets: Vocabulary | None = None,
     cutoff: dt.date = CUTOFF,
+    pivots: DataFrame | None = None,
 ) -> FeatureLayout:
     """The layout for these sources. ``targets`` is the catalogue's vocabulary, if that is fitted already.
 
-    Shares cover the purchases of customers who get a pivot, and a catalogue purchase before the cutoff earns
-    its buyer one. So buyers need looking up only if some value first occurs after the cutoff.
+    Shares cover the purchases of customers who have a pivot: those in ``pivots``, or else all who bought a
+    catalogue article before the cutoff.
     """
     targets = targets or fit_article_vocabulary(articles)
     coded = code_articles(articles, targets)
-    sold = purchases.select("article_id", "sales_channel_id", (F.col("t_dat") < cutoff).alias("is_early"))
-    described = materialize(sold.distinct().join(coded, "article_id").drop("article_id").distinct())
-    shares, early_shares = concurrently(
-        purchases.sparkSession,
-        lambda: _share_vocabulary(described, targets),
-        lambda: _share_vocabulary(described.where("is_early"), targets),
-    )
-    if shares != early_shares:
-        pivots = common_pivot(purchases, articles, cutoff - dt.timedelta(days=1))
-        shares = _share_vocabulary(pivoted_purchases(purchases, coded, pivots), targets)
-    return FeatureLayout(shares, targets, statuses)
+    shares = _shares_seen_early(purchases, coded, targets, cutoff) if pivots is None else None
+    if shares is None:
+        pivots = common_pivot(purchases, articles, cutoff - dt.timedelta(days=1)) if pivots is None else pivots
+        described = pivoted_purchases(purchases, coded, pivots).select(*PURCHASE_FEATURES).distinct()
+        shares = _share_vocabulary(described, targets)
+    if customers is None:
+        return FeatureLayout(shares, targets, cutoff=cutoff)
+    return FeatureLayout(shares, targets, fit_statuses(customers), filling=fit_filling(customers), cutoff=cutoff)
 
 
 def safe_name(name: str) -> str:
@@ -160,6 +176,20 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return result
 
 
+def _shares_seen_early(
+    purchases: DataFrame, coded_articles: DataFrame, targets: Vocabulary, cutoff: dt.date
+) -> Vocabulary | None:
+    """The values of all purchases, if each already occurs before the cutoff. That spares looking at any buyer."""
+    sold = purchases.select("article_id", "sales_channel_id", (F.col("t_dat") < cutoff).alias("is_early"))
+    described = materialize(sold.distinct().join(coded_articles, "article_id"))
+    shares, early_shares = concurrently(
+        purchases.sparkSession,
+        lambda: _share_vocabulary(described, targets),
+        lambda: _share_vocabulary(described.where("is_early"), targets),
+    )
+    return shares if shares == early_shares else None
+
+
 def _share_vocabulary(coded_purchases: DataFrame, targets: Vocabulary) -> Vocabulary:
     """The channels and article values that occur among purchases with coded articles."""
     found = fit_vocabulary(coded_purchases, PURCHASE_FEATURES)

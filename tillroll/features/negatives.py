@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.draws import DEFAULT_SEED, position_draw, uniform_draw
 from tillroll.operators.ranking import with_drawn_rank, with_row_number
-from tillroll.operators.skew import repeat_rows
+from tillroll.operators.skew import join_dimension, repeat_rows
 from tillroll.session import materialize
 
 # From this chance of a wasted draw on, a customer goes through the whole catalogue instead of drawing.
@@ -34,7 +34,7 @@ class NumberedCatalogue(NamedTuple):
 
 def number_catalogue(articles: DataFrame) -> NumberedCatalogue:
     rows = with_row_number(articles.select("article_id"), ["article_id"], "number")
-    return NumberedCatalogue(rows, rows.count())
+    return NumberedCatalogue(rows, articles.count())
 
 
 def draw_unbought(
@@ -50,7 +50,7 @@ def draw_unbought(
     short = _fallen_short(planned.where(F.col("n_draws") < catalogue.size), found)
     if not short.isEmpty():
         exhaustive = quotas.join(short, "customer_id", "left_semi").withColumn("n_draws", F.lit(catalogue.size))
-        kept = found.join(short, "customer_id", "left_anti")
+        kept = join_dimension(found, short, "customer_id", "left_anti")
         found = kept.unionByName(_candidates(exhaustive, purchases, catalogue, seed))
     ranked = with_drawn_rank(found, "customer_id", uniform_draw(seed, "slot", *_PAIR), "n_draws", "slot")
     return ranked.where("slot <= n_positive").drop("n_draws").withColumn("label", F.lit(0))

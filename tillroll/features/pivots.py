@@ -1,4 +1,9 @@
-"""Pivot dates, the periods around them, and purchases prepared with both."""
+"""Pivot dates, the periods around them, and purchases prepared with both.
+
+A *pivot table* has a row for each customer with a pivot: the ``pivot_date``, their catalogue purchases in the
+follow-up period as ``n_positive``, and all their catalogue purchases as ``n_bought``. With those counts at hand,
+later steps can pass over the customers who did not come back before they touch a purchase.
+"""
 
 import datetime as dt
 from dataclasses import dataclass
@@ -61,38 +66,55 @@ def with_article_columns(purchases: DataFrame, articles: DataFrame) -> DataFrame
 
 def pivoted_purchases(purchases: DataFrame, articles: DataFrame, pivots: DataFrame) -> DataFrame:
     """``with_article_columns`` plus the customer's ``pivot_date``. Customers without a pivot drop out."""
-    described = with_article_columns(purchases, articles)
-    pivoted = join_dimension(described, pivots, "customer_id", probe=purchases)
-    return pivoted.select(*described.columns, "pivot_date")
+    theirs = join_dimension(purchases, pivots.select("customer_id", "pivot_date"), "customer_id")
+    described = join_dimension(theirs, articles, "article_id", probe=purchases)
+    return described.select(*purchases.columns, *articles.drop("article_id").columns, "pivot_date")
 
 
 def random_pivots(
-    purchases: DataFrame, articles: DataFrame, cutoff: dt.date = CUTOFF, seed: int = DEFAULT_SEED
+    purchases: DataFrame,
+    articles: DataFrame,
+    cutoff: dt.date = CUTOFF,
+    seed: int = DEFAULT_SEED,
+    periods: Periods = WEEKLY,
 ) -> DataFrame:
     """The date of one evenly drawn catalogue purchase per customer, so days with bigger baskets are likelier."""
-    return _pivots_at(purchases, articles, cutoff, position_draw(F.col("n_rows"), seed, "pivot", "customer_id"))
+    position = position_draw(F.col("n_rows"), seed, "pivot", "customer_id")
+    return _pivot_table(_with_pivot_at(_days(purchases, articles), cutoff, position), periods)
 
 
 def middle_pivots(purchases: DataFrame, articles: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     """The date of each customer's middle catalogue purchase, or of the earlier of the middle two."""
-    return _pivots_at(purchases, articles, cutoff, F.ceil(F.col("n_rows") / 2))
+    return _pivot_table(_with_pivot_at(_days(purchases, articles), cutoff, F.ceil(F.col("n_rows") / 2)), WEEKLY)
 
 
-def common_pivot(purchases: DataFrame, articles: DataFrame, day: dt.date) -> DataFrame:
+def common_pivot(purchases: DataFrame, articles: DataFrame, day: dt.date, periods: Periods = WEEKLY) -> DataFrame:
     """``day`` as the pivot of every customer who had bought a catalogue article by then."""
-    buyers = catalogue_purchases(purchases.where(F.col("t_dat") <= day), articles).select("customer_id").distinct()
-    return materialize(buyers.withColumn("pivot_date", F.lit(day)))
+    first_day = F.min("t_dat").over(Window.partitionBy("customer_id"))
+    return _pivot_table(_days(purchases, articles).withColumn("pivot_date", F.when(first_day <= day, day)), periods)
 
 
-def _pivots_at(purchases: DataFrame, articles: DataFrame, cutoff: dt.date, position: Column) -> DataFrame:
-    """The date at ``position``, from 1, among a customer's ``n_rows`` catalogue purchases before the cutoff.
+def given_pivots(purchases: DataFrame, articles: DataFrame, dates: DataFrame, periods: Periods = WEEKLY) -> DataFrame:
+    """The ``pivot_date`` that ``dates`` gives each buyer, or the earliest if it gives several."""
+    earliest = dates.groupBy("customer_id").agg(F.min("pivot_date").alias("pivot_date"))
+    return _pivot_table(_days(purchases, articles).join(earliest, "customer_id"), periods)
 
-    The window runs over one row per customer and day, so even a shared account stays small.
-    """
-    eligible = catalogue_purchases(purchases.where(F.col("t_dat") < cutoff), articles)
-    days = eligible.groupBy("customer_id", "t_dat").count()
+
+def _days(purchases: DataFrame, articles: DataFrame) -> DataFrame:
+    """One row per customer and day, so that even a shared account is small in a window or a join."""
+    return catalogue_purchases(purchases, articles).groupBy("customer_id", "t_dat").count()
+
+
+def _with_pivot_at(days: DataFrame, cutoff: dt.date, position: Column) -> DataFrame:
+    """Add the date at ``position``, from 1, among a customer's ``n_rows`` catalogue purchases before the cutoff."""
     so_far = Window.partitionBy("customer_id").orderBy("t_dat")
     lifetime = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = days.withColumns({"so_far": F.sum("count").over(so_far), "n_rows": F.sum("count").over(lifetime)})
-    on_this_day = position.between(F.col("so_far") - F.col("count") + 1, F.col("so_far"))
-    return materialize(counted.where(on_this_day).select("customer_id", F.col("t_dat").alias("pivot_date")))
+    eligible = F.sum(F.when(F.col("t_dat") < cutoff, F.col("count")))
+    counted = days.withColumns({"so_far": eligible.over(so_far), "n_rows": eligible.over(lifetime)})
+    return counted.withColumn("pivot_date", F.min(F.when(F.col("so_far") >= position, F.col("t_dat"))).over(lifetime))
+
+
+def _pivot_table(days: DataFrame, periods: Periods) -> DataFrame:
+    customers = days.where(F.isnotnull("pivot_date")).groupBy("customer_id", "pivot_date")
+    follow_ups = F.when(periods.is_follow_up, F.col("count")).otherwise(0)
+    return materialize(customers.agg(F.sum(follow_ups).alias("n_positive"), F.sum("count").alias("n_bought")))

@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.features.layout import TOTALS, FeatureLayout
-from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, with_article_columns
-from tillroll.features.vocabulary import entries
+from tillroll.features.pivots import CUTOFF, PURCHASE_FEATURES, WEEKLY, Periods, with_article_columns
+from tillroll.features.vocabulary import Vocabulary, entries
 from tillroll.functions import constant_array
 from tillroll.functions.categories import one_hot
 from tillroll.functions.numbers import finite, ratio_or_zero
+from tillroll.operators.shares import attribute_values
 from tillroll.operators.skew import cluster_by
 
+SUMS = ("units", "n_prices", "price_sum")
+
 
 def profile(purchases: DataFrame, layout: FeatureLayout, by: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Per customer: ``num_purchase``, ``avg_price``, and in ``shares`` the fraction of rows with each value.
@@ -31,21 +34,25 @@ def profile(purchases: DataFrame, layout: FeatureLayout, by: Sequence[str] = ("c
     )
 
 
-def profile_rows(pivoted: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """``profile`` in long form: one row per customer and feature value that occurs in their purchases."""
-    features = constant_array([feature for feature, _ in entries(layout.shares)])
-    values = constant_array([value for _, value in entries(layout.shares)])
-    profiles = profile(pivoted, layout, by=["customer_id", "pivot_date"])
+def profile_rows(pivoted: DataFrame, coded: Vocabulary) -> DataFrame:
+    """``profile`` in long form: one row per customer and feature value that occurs in their purchases.
+
+    The features of ``coded`` are counted by their codes. The others may take any number of values, and are grouped.
+    """
+    customer = ["customer_id", "pivot_date"]
+    features, values = (constant_array([entry[side] for entry in entries(coded)]) for side in (0, 1))
+    profiles = profile(pivoted, FeatureLayout(coded, coded), by=customer)
     shares = profiles.select("*", F.posexplode_outer("shares").alias("entry", "share")).where("share > 0")
-    return shares.select(
-        "customer_id",
-        features[F.col("entry")].alias("feature"),
-        values[F.col("entry")].alias("value"),
-        "pivot_date",
-        "share",
-        "num_purchase",
-        "avg_price",
-    )
+    counted = shares.withColumns({"feature": features[F.col("entry")], "value": values[F.col("entry")]})
+
+    others = [feature for feature in PURCHASE_FEATURES if feature not in coded]
+    cells = attribute_values(pivoted, others, keep=[*customer, "price"]).withColumnRenamed("attribute", "feature")
+    units, n_prices, price_sum = (F.sum(name).over(Window.partitionBy("customer_id", "feature")) for name in SUMS)
+    totals = {"share": F.col("units") / units, "num_purchase": units, "avg_price": ratio_or_zero(price_sum, n_prices)}
+    grouped = _sums(cells, [*customer, "feature", "value"]).withColumns(totals).where(F.isnotnull("value"))
+
+    columns = ["customer_id", "feature", "value", "pivot_date", "share", "num_purchase", "avg_price"]
+    return counted.select(columns).union(grouped.select(columns))
 
 
 def vectors_at_pivot(
@@ -76,10 +83,7 @@ def vectors_as_of(
 
 def daily_totals(purchases: DataFrame) -> DataFrame:
     """Units, finite prices and their sum per customer and day."""
-    price = finite("price")
-    return purchases.groupBy("customer_id", "t_dat").agg(
-        F.count("*").alias("units"), F.count(price).alias("n_prices"), F.sum(price).alias("price_sum")
-    )
+    return _sums(purchases, ["customer_id", "t_dat"])
 
 
 def totals_at_every_pivot(purchases: DataFrame, cutoff: dt.date = CUTOFF, periods: Periods = WEEKLY) -> DataFrame:
@@ -108,6 +112,11 @@ def totals_at_every_pivot(purchases: DataFrame, cutoff: dt.date = CUTOFF, period
     ).where(F.col("pivot_date") < cutoff)
 
 
+def _sums(purchases: DataFrame, by: Sequence[str]) -> DataFrame:
+    price = finite("price")
+    return purchases.groupBy(*by).agg(F.count("*"), F.count(price), F.sum(price)).toDF(*by, *SUMS)
+
+
 def _vectors(history: DataFrame, recent: DataFrame, filled_customers: DataFrame, layout: FeatureLayout) -> DataFrame:
     # Two aggregations rather than one keep each below the width at which Spark stops generating code.
     lifetime = profile(history, layout)

@@ -56,3 +56,8 @@ def scale_half_up(value: ColumnOrName, numerator: Column | int, denominator: Col
 def exact_spread(std: Column, count: ColumnOrName, lowest: ColumnOrName, highest: ColumnOrName) -> Column:
     """A sample standard deviation that is null below two values and exactly 0 when all are equal."""
     return F.when(as_column(count) > 1, F.when(as_column(lowest) == as_column(highest), 0.0).otherwise(std))
+
+
+def row_count(weight: str | None = None) -> Column:
+    """The number of rows, where each stands for as many as its column ``weight`` says, if there is one."""
+    return F.sum(weight) if weight else F.count("*")

@@ -2,47 +2,55 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.pivots import CUTOFF, WEEKLY, Periods
-from tillroll.features.vocabulary import fit_vocabulary
-from tillroll.functions import constant_array
-from tillroll.models.metrics import with_prediction
+from tillroll.models.metrics import log_loss
 from tillroll.operators.skew import join_dimension
 from tillroll.session import materialize
 
 GROUP = "index_group_name"
 
 
-def score_taste_baseline(
+def evaluate_taste_baseline(
     purchases: DataFrame, articles: DataFrame, pivot: dt.date = CUTOFF, periods: Periods = WEEKLY
 ) -> DataFrame:
-    """One scored example per index group for each customer who bought in the days after ``pivot``.
+    """Accuracy and log loss per index group, over the customers who bought in the days after ``pivot``.
 
-    The label says whether they then bought from the group. The logit is the smoothed log-odds of the group
-    among their earlier purchases.
+    A label says whether the customer then bought from the group, and the logit is the smoothed log-odds of the
+    group among their earlier purchases. Customers are not paired with all groups: those that a customer never
+    bought from are all predicted rightly and cost the same, so only the others are looked at.
     """
-    groups = fit_vocabulary(articles, [GROUP])[GROUP]
     pivoted = purchases.select("customer_id", "article_id", "t_dat", F.lit(pivot).alias("pivot_date"))
     catalogue = articles.select("article_id", GROUP)
-
     follow_ups = join_dimension(pivoted.where(periods.is_follow_up), catalogue, "article_id")
-    returning = materialize(follow_ups.groupBy("customer_id").agg(F.collect_set(GROUP).alias("bought_next")))
-    history = pivoted.where(periods.in_history)
-    theirs = join_dimension(history, returning.select("customer_id"), "customer_id", "left_semi")
-    counts = join_dimension(theirs, catalogue, "article_id", probe=purchases).groupBy("customer_id", GROUP).count()
-    entry = F.when(F.isnotnull(GROUP), F.struct(GROUP, "count"))
-    tastes = counts.groupBy("customer_id").agg(
-        F.sum("count").alias("n_rows"), F.map_from_entries(F.collect_list(entry)).alias("rows_in")
+    returning = materialize(follow_ups.select("customer_id").distinct())
+    theirs = join_dimension(pivoted, returning, "customer_id", "left_semi")
+    pairs = materialize(
+        join_dimension(theirs, catalogue, "article_id", probe=purchases)
+        .groupBy("customer_id", GROUP)
+        .agg(F.count_if(periods.in_history).alias("in_group"), F.max(periods.is_follow_up).cast("int").alias("label"))
+        .withColumn("n_rows", F.sum("in_group").over(Window.partitionBy("customer_id")))
     )
 
-    in_group = F.zeroifnull(F.try_element_at("rows_in", GROUP))
-    examples = returning.join(tastes, "customer_id", "left").withColumn(GROUP, F.explode(constant_array(groups)))
-    scored = examples.select(
-        "customer_id",
+    logit, untouched_loss = _log_odds(F.col("in_group")), log_loss(_log_odds(F.lit(0)), F.lit(0))
+    customers = pairs.select("customer_id", "n_rows").distinct()
+    n_customers, loss_if_untouched = customers.agg(F.count("*"), F.sum(untouched_loss)).first()
+    corrections = pairs.groupBy(GROUP).agg(
+        F.sum("label").alias("n_positive"),
+        F.count_if((logit > 0).cast("int") != F.col("label")).alias("n_wrong"),
+        F.sum(log_loss(logit, "label") - untouched_loss).alias("further_loss"),
+    )
+    groups = articles.select(GROUP).dropna().distinct().where(F.lit(n_customers > 0))
+    return groups.join(corrections, GROUP, "left").fillna(0).select(
         GROUP,
-        F.array_contains("bought_next", F.col(GROUP)).cast("int").alias("label"),
-        F.log((in_group + 1) / (F.zeroifnull("n_rows") - in_group + 1)).alias("logit"),
+        F.lit(n_customers).cast("bigint").alias("n_examples"),
+        "n_positive",
+        (1 - F.col("n_wrong") / n_customers).alias("accuracy"),
+        ((F.col("further_loss") + loss_if_untouched) / n_customers).alias("log_loss"),
     )
-    return with_prediction(scored, "logit", 0)
+
+
+def _log_odds(in_group: Column) -> Column:
+    return F.log((in_group + 1) / (F.col("n_rows") - in_group + 1))

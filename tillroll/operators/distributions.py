@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
-from tillroll.functions.numbers import exact_spread, is_finite, percent
+from tillroll.functions.numbers import exact_spread, is_finite, percent, row_count
 from tillroll.operators.ranking import with_running_totals
 from tillroll.session import small_table
 
@@ -28,10 +28,10 @@ NEGLIGIBLE_DENSITY = 1e-12
 _KERNEL_REACH = 39
 
 
-def tally(df: DataFrame, column: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
+def tally(df: DataFrame, column: ColumnOrName, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Count the rows of each finite value of ``column``, per group."""
-    values = df.select(*by, as_column(column).cast("double").alias("value")).where(is_finite("value"))
-    return values.groupBy(*by, "value").agg(F.count("*").alias("n"))
+    values = df.withColumn("value", as_column(column).cast("double")).where(is_finite("value"))
+    return values.groupBy(*by, "value").agg(row_count(weight).alias("n"))
 
 
 def describe(tallied: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,10 +1,10 @@
 """The real prices at which articles sell, and how far below their list price those lie.
 
-The sources carry no list price, so an article's list price is the highest at which it ever sold. Windows
-over an article see one row per price point, however many units it sold.
+``list_prices`` has an ``article_id`` and its ``list_cents``. Without it, an article's list price is the highest
+at which it ever sold. Windows and joins see one row per price point of an article, however many units it sold.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import is_finite
@@ -14,25 +14,25 @@ from tillroll.operators.shares import with_percent
 
 def price_points(purchases: DataFrame) -> DataFrame:
     """How often each article sold at each real price, with the price's ``pct`` and ``rank`` in the article."""
-    points = _sales_per_price(purchases).select("article_id", "price_cents", "n_purchases")
+    points = sales_per_price(purchases).select("article_id", "price_cents", "n_purchases")
     commonest_first = Window.partitionBy("article_id").orderBy(F.desc("n_purchases"), "price_cents")
     ranked = points.withColumn("rank", F.row_number().over(commonest_first))
     return with_percent(ranked, "n_purchases", by=["article_id"]).select(*points.columns, "pct", "rank")
 
 
-def discount_ladder(purchases: DataFrame, step: int = DISCOUNT_STEP) -> DataFrame:
+def discount_ladder(
+    purchases: DataFrame, step: int = DISCOUNT_STEP, list_prices: DataFrame | None = None
+) -> DataFrame:
     """Each article's price at every markdown step short of 100%, and the units sold at exactly that price."""
-    steps = F.sequence(F.lit(step), F.lit(99), F.lit(step))
-    # A price that lies on any step lies on its nearest one, so at most one price per step is collected.
-    nearest_step = marked_down("list_cents", discount_band("price_cents", "list_cents", step))
-    on_ladder = F.when(F.col("price_cents") == nearest_step, F.struct("price_cents", "n_purchases"))
+    # At most one price per step is collected.
+    on_ladder = F.when(_is_on_ladder(step), F.struct("price_cents", "n_purchases"))
     articles = (
-        _with_list_price(purchases)
+        _with_list_price(purchases, list_prices)
         .groupBy("article_id", "list_cents")
         .agg(F.map_from_entries(F.collect_list(on_ladder)).alias("units_at"))
     )
     ladder_cents = marked_down("list_cents", F.col("discount_pct"))
-    return articles.withColumn("discount_pct", F.explode(steps)).select(
+    return articles.withColumn("discount_pct", F.explode(_steps(step))).select(
         "article_id",
         "discount_pct",
         "list_cents",
@@ -41,11 +41,17 @@ def discount_ladder(purchases: DataFrame, step: int = DISCOUNT_STEP) -> DataFram
     )
 
 
-def discount_band_sales(purchases: DataFrame, step: int = DISCOUNT_STEP) -> DataFrame:
-    """Each article's units, their ``pct`` and the days they span, per nearest markdown step."""
-    band = discount_band("price_cents", "list_cents", step).alias("discount_pct")
+def discount_band_sales(
+    purchases: DataFrame, step: int = DISCOUNT_STEP, list_prices: DataFrame | None = None
+) -> DataFrame:
+    """Each article's units, their ``pct`` and the days they span, per nearest markdown step.
+
+    A price above the list price counts as no markdown.
+    """
+    band = discount_band(F.least("price_cents", "list_cents"), "list_cents", step).alias("discount_pct")
     bands = (
-        _with_list_price(purchases)
+        _with_list_price(purchases, list_prices)
+        .where("n_purchases > 0 AND list_cents > 0")
         .groupBy("article_id", band, "list_cents")
         .agg(
             F.sum("n_purchases").alias("n_purchases"),
@@ -58,7 +64,26 @@ def discount_band_sales(purchases: DataFrame, step: int = DISCOUNT_STEP) -> Data
     )
 
 
-def _sales_per_price(purchases: DataFrame) -> DataFrame:
+def sales_against_list(purchases: DataFrame, list_prices: DataFrame, step: int = DISCOUNT_STEP) -> DataFrame:
+    """Each listed article's units above its list price, at it, on its ladder and off it, and its mean discount."""
+    paid, listed, units = F.col("price_cents"), F.col("list_cents"), F.col("n_purchases")
+    places = {"above_list": paid > listed, "at_list": paid == listed, "on_ladder": _is_on_ladder(step)}
+    place = F.coalesce(*[F.when(applies, name) for name, applies in places.items()], F.lit("off_ladder"))
+    counts = [F.zeroifnull(F.sum(F.when(place == name, units))).alias(f"n_{name}") for name in [*places, "off_ladder"]]
+    taken_off = F.sum(units * (listed.cast("double") - paid))
+    return (
+        _with_list_price(purchases, list_prices)
+        .groupBy("article_id", "list_cents")
+        .agg(
+            F.zeroifnull(F.sum(units)).alias("n_purchases"),
+            *counts,
+            F.try_divide(100 * taken_off, F.sum(units) * listed.cast("double")).alias("mean_discount_pct"),
+        )
+    )
+
+
+def sales_per_price(purchases: DataFrame) -> DataFrame:
+    """The units of each article at each real price, and the first and last day on which that was paid."""
     return (
         purchases.where(is_finite("price"))
         .groupBy("article_id", price_cents("price").alias("price_cents"))
@@ -67,6 +92,18 @@ def _sales_per_price(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _with_list_price(purchases: DataFrame) -> DataFrame:
-    paid = _sales_per_price(purchases).where(F.col("price_cents") > 0)
-    return paid.withColumn("list_cents", F.max("price_cents").over(Window.partitionBy("article_id")))
+def _with_list_price(purchases: DataFrame, list_prices: DataFrame | None) -> DataFrame:
+    """``sales_per_price`` with ``list_cents``. A listed article that never sold has one row, without a price."""
+    paid = sales_per_price(purchases).where(F.col("price_cents") > 0)
+    if list_prices is None:
+        return paid.withColumn("list_cents", F.max("price_cents").over(Window.partitionBy("article_id")))
+    highest = list_prices.groupBy("article_id").agg(F.max("list_cents").alias("list_cents"))
+    return highest.join(paid, "article_id", "left")
+
+
+def _steps(step: int) -> Column:
+    return F.sequence(F.lit(step), F.lit(99), F.lit(step))
+
+
+def _is_on_ladder(step: int) -> Column:
+    return F.exists(_steps(step), lambda discount: marked_down("list_cents", discount) == F.col("price_cents"))

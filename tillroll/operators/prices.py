@@ -59,15 +59,31 @@ def monthly_stats(purchases: DataFrame) -> DataFrame:
     return with_std(price_moments(purchases, by)).drop("n_purchases", "squares")
 
 
+def monthly_stats_of_counts(counted: DataFrame, weight: str) -> DataFrame:
+    """``monthly_stats`` of rows that each stand for ``weight`` purchases. They are read twice."""
+    months = {"sale_year": F.year("t_dat"), "sale_month": F.month("t_dat")}
+    dated, price = counted.withColumns(months), finite("price")
+    n_prices = F.sum(F.when(price.isNotNull(), F.col(weight)).otherwise(0))
+    centres = dated.groupBy(*months).agg(
+        n_prices.alias("n_prices"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        F.try_divide(F.sum(F.col(weight) * price), n_prices).alias("mean_price"),
+    )
+    squares = F.sum(F.col(weight) * F.pow(price - F.col("mean_price"), 2)).alias("squares")
+    moments = dated.join(F.broadcast(centres), list(months)).groupBy(centres.columns).agg(squares)
+    return with_std(moments).drop("squares")
+
+
 def seasonal_stats(purchases: DataFrame) -> DataFrame:
     """The figures of ``monthly_stats`` for each month of the year, all years pooled."""
     by = [F.month("t_dat").alias("sale_month")]
     return with_std(price_moments(purchases, by)).drop("n_purchases", "squares")
 
 
-def price_tally(purchases: DataFrame) -> DataFrame:
+def price_tally(purchases: DataFrame, weight: str | None = None) -> DataFrame:
     """Rows per distinct price, computed once for the several passes that the functions below make."""
-    return materialize(distributions.tally(purchases, "price"))
+    return materialize(distributions.tally(purchases, "price", weight=weight))
 
 
 def histograms(prices: DataFrame) -> DataFrame:

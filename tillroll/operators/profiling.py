@@ -1,6 +1,7 @@
 """What a table holds: sizes, gaps, distinct values and numeric summaries."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,21 @@ def column_overview(df: DataFrame) -> DataFrame:
     return _per_column(df, counts.select("n_rows", F.posexplode("missing").alias("position", "n_missing")))
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, counted: Sequence[DataFrame] = ()) -> DataFrame:
     """``column_overview`` plus the exact number of distinct non-missing values of each column.
 
     Cells are unpivoted into one narrow column per data type and counted in a single aggregation. Several
     ``count_distinct`` calls would instead copy each row, at its full width, once per column.
+
+    ``counted`` spares reading ``df`` at all: its rows with their ``count``, grouped in several ways that together
+    use each column once.
     """
-    cells = _cells(without_nan(df))
-    is_present = reduce(operator.or_, [F.isnotnull(slot) for slot in cells.drop("position").columns])
-    values = cells.groupBy(cells.columns).count().select("position", "count", is_present.alias("present"))
+    parts = counted or [df.withColumn("count", F.lit(1))]
+    cells = reduce(DataFrame.union, [_cells(without_nan(part), df) for part in parts])
+    slots = cells.drop("count", "position").columns
+    is_present = reduce(operator.or_, map(F.isnotnull, slots)).alias("present")
+    distinct = cells.groupBy("position", *slots).agg(F.sum("count").alias("count"))
+    values = distinct.select("position", "count", is_present)
     # One weightless row per column, so that an empty table is profiled too.
     placeholders = df.sparkSession.range(0, len(df.columns), numPartitions=1).selectExpr("int(id)", "0", "false")
     counts = (
@@ -81,15 +88,16 @@ def column_footprint(purchases: DataFrame) -> DataFrame:
     return purchases.agg(F.array(sizes).alias("sizes")).select(F.inline("sizes")).withColumn("saved_pct", saved)
 
 
-def _cells(df: DataFrame) -> DataFrame:
-    """One row per cell: its column's ``position``, its value in the slot of its type, and null in the others."""
+def _cells(part: DataFrame, df: DataFrame) -> DataFrame:
+    """One row per cell: its column's ``position`` in ``df``, and its value in the one slot of its type."""
     slot_types = sorted({data_type for _, data_type in df.dtypes})
-    arguments = [str(len(df.columns))]
-    for position, (name, data_type) in enumerate(df.dtypes):
-        arguments.append(str(position))
-        arguments += [f"`{name}`" if slot == data_type else f"cast(null AS {slot})" for slot in slot_types]
+    rows = [
+        ", ".join([str(position), *[f"`{name}`" if slot == own else f"cast(null AS {slot})" for slot in slot_types]])
+        for position, (name, own) in enumerate(df.dtypes)
+        if name in part.columns
+    ]
     slots = [f"slot_{index}" for index in range(len(slot_types))]
-    return df.select(F.expr(f"stack({', '.join(arguments)})").alias("position", *slots))
+    return part.select("count", F.expr(f"stack({len(rows)}, {', '.join(rows)})").alias("position", *slots))
 
 
 def _payload_bytes(field: StructField) -> Column:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import constant_array
 from tillroll.functions.categories import AGE_GROUPS
-from tillroll.functions.numbers import percent
+from tillroll.functions.numbers import percent, row_count
 from tillroll.operators.customers import age_groups
 from tillroll.operators.ranking import top_per_group, top_rows, with_row_number
 from tillroll.operators.shares import attribute_values, with_percent
 from tillroll.operators.skew import join_dimension
-from tillroll.session import small_table
+from tillroll.session import materialize, small_table
 
 # Lengths of the long and the short best-seller list.
 LONG_LIST = 150
@@ -62,8 +62,7 @@ def age_group_mix(
 
     ``units`` counts rows, or sums the column ``weight``. Empty groups are listed with 0.
     """
-    measure = F.sum(weight) if weight else F.count("*")
-    per_buyer = purchases.groupBy("customer_id").agg(measure.alias("units"))
+    per_buyer = purchases.groupBy("customer_id").agg(row_count(weight).alias("units"))
     grouped = per_buyer.join(age_groups(customers, include_lowest), "customer_id").select("age_group", "units")
     zeros = small_table(purchases.sparkSession, [(name, 0) for name in AGE_GROUPS], "age_group string, units int")
     keys = [F.lit("age_group").alias("attribute"), F.col("age_group").alias("value")]
@@ -85,8 +84,13 @@ def age_group_best_sellers(
 
 
 def with_product_names(leaders: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add ``prod_name`` to a short list of articles; null where the catalogue lacks the id."""
-    return leaders.join(articles.select("article_id", "prod_name"), "article_id", "left")
+    """Add ``prod_name`` to a short list of articles; null where the catalogue lacks the id.
+
+    The catalogue is cut down to the list as it is scanned, and so is never shuffled.
+    """
+    listed = materialize(leaders)
+    names = articles.select("article_id", "prod_name").join(F.broadcast(listed), "article_id", "left_semi")
+    return listed.join(F.broadcast(names), "article_id", "left")
 
 
 def unbought_best_sellers(

@@ -6,11 +6,12 @@ Every unit gets a repeatable uniform draw, and the units with the lowest draws a
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.draws import DEFAULT_SEED, uniform_draw
+from tillroll.functions.draws import DEFAULT_SEED, seeded_hash, uniform_draw
 from tillroll.operators.skew import join_dimension, repeat_rows
 from tillroll.session import materialize
 
@@ -21,6 +22,7 @@ VALIDATION_FRACTION = 0.2
 TRAIN, VALIDATION = "train", "validation"
 
 _SEARCH_BINS = 1024
+_USUAL_COPIES = 16
 
 
 def sample_rows(df: DataFrame, fraction: float = TRIAL_FRACTION, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -65,15 +67,23 @@ def _units_drawing_below(df: DataFrame, ceiling: float, seed: int) -> DataFrame:
     """The rows whose draw is at most ``ceiling``, with independent draws for the copies of a row.
 
     The lowest of a row's n draws is drawn first, as ``1 - (1 - u) ** (1 / n)``, and the others lie evenly
-    above it. So only the few rows whose lowest draw passes need to be expanded into their copies.
+    above it. So only the few rows whose lowest draw passes need to be expanded into their copies. Copies are
+    counted by a 126-bit hash, so that only those few rows are ever shuffled whole.
     """
-    first, further = uniform_draw(seed, "first", *df.columns), uniform_draw(seed, "copy", *df.columns, "_copy")
-    lowest = F.col("_lowest")
-    distinct = df.groupBy(df.columns).agg(F.count("*").alias("_copies"))
-    passing = distinct.withColumn("_lowest", -F.expm1(F.log1p(-first) / F.col("_copies")))
-    units = repeat_rows(passing.where(lowest <= ceiling), "_copies", "_copy")
+    hashes = {name: seeded_hash(seed, name, *df.columns) for name in ("_hash_1", "_hash_2")}
+    first, further = uniform_draw(seed, "first", *hashes), uniform_draw(seed, "copy", *hashes, "_copy")
+    lowest, hashed = F.col("_lowest"), df.withColumns(hashes)
+    distinct = hashed.groupBy(*hashes).agg(F.count("*").alias("_copies"))
+    drawn = distinct.withColumn("_lowest", -F.expm1(F.log1p(-first) / F.col("_copies")))
+    chosen = materialize(drawn.where(lowest <= ceiling))
+    # Nearly all chosen rows have a low first draw, which the scan can test. The rest have very many copies and are few.
+    is_low = first <= _USUAL_COPIES * ceiling
+    sides = [is_low] if chosen.where(~is_low).isEmpty() else [is_low, ~is_low]
+    parts = [join_dimension(hashed.where(side), chosen.where(side), list(hashes)) for side in sides]
+    passing = reduce(DataFrame.union, parts).distinct()
     draw = F.when(F.col("_copy") == 1, lowest).otherwise(lowest + (1 - lowest) * further)
-    return materialize(units.select(*df.columns, draw.alias("_draw")).where(F.col("_draw") <= ceiling))
+    units = repeat_rows(passing, "_copies", "_copy").select(*df.columns, draw.alias("_draw"))
+    return materialize(units.where(F.col("_draw") <= ceiling))
 
 
 def _nth_lowest_draw(drawn: DataFrame, n: int) -> float:

@@ -19,12 +19,13 @@ BAND_Z = 1.96
 def price_history(purchases: DataFrame, article_ids: Sequence[int]) -> DataFrame:
     """Every dated real price of the chosen articles; ``rank`` is the article's place in ``article_ids``."""
     place = F.array_position(constant_array(article_ids, "bigint"), F.col("article_id"))
-    return purchases.where(F.col("article_id").isin(list(article_ids))).select(
-        place.cast("int").alias("rank"),
-        "article_id",
-        "t_dat",
-        epoch_seconds("t_dat").alias("epoch_seconds"),
-        real_price("price").alias("real_price"),
+    chosen = purchases.where(F.col("article_id").isin(list(article_ids)))
+    return dated_prices(chosen).select(place.cast("int").alias("rank"), "*")
+
+
+def dated_prices(purchases: DataFrame) -> DataFrame:
+    return purchases.select(
+        "article_id", "t_dat", epoch_seconds("t_dat").alias("epoch_seconds"), real_price("price").alias("real_price")
     )
 
 

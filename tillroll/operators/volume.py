@@ -1,23 +1,27 @@
-"""Purchase volume over time. All but the first two functions start from ``daily_counts``."""
+"""Purchase volume over time. All but the first two functions start from ``daily_counts``.
+
+Those two take purchases, or rows that each stand for as many purchases as their column ``weight`` says.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
+from tillroll.functions.numbers import row_count
 from tillroll.operators.distributions import QUARTILES, fences, outlier_side
 from tillroll.operators.shares import with_percent
 
 
-def channel_shares(purchases: DataFrame) -> DataFrame:
+def channel_shares(purchases: DataFrame, weight: str | None = None) -> DataFrame:
     """Purchases per sales channel, with their ``pct`` of the purchases that name one."""
     named = purchases.where(F.isnotnull("sales_channel_id"))
-    counts = named.groupBy("sales_channel_id").agg(F.count("*").alias("n_purchases"))
+    counts = named.groupBy("sales_channel_id").agg(row_count(weight).alias("n_purchases"))
     return with_percent(counts, "n_purchases", by=[])
 
 
-def daily_counts(purchases: DataFrame) -> DataFrame:
+def daily_counts(purchases: DataFrame, weight: str | None = None) -> DataFrame:
     """Purchases per day. Days without sales are absent."""
-    days = purchases.groupBy("t_dat").agg(F.count("*").alias("n_purchases"))
+    days = purchases.groupBy("t_dat").agg(row_count(weight).alias("n_purchases"))
     return days.select("t_dat", month_start("t_dat").alias("month_start"), "n_purchases")
 
 

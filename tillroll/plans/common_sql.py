@@ -21,7 +21,7 @@ RANKED_ARTICLES = """
 RANKED_BUYERS = """
     SELECT row_number() OVER (ORDER BY count(*) DESC, customer_id) AS rank, customer_id,
            count(*) AS n_purchases
-    FROM purchases GROUP BY customer_id"""
+    FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 CATALOGUE_PURCHASES = "SELECT * FROM purchases SEMI JOIN articles USING (article_id)"
 

@@ -1,4 +1,10 @@
-"""Jobs that prepare model inputs, one step each."""
+"""Jobs that prepare model inputs, one step each.
+
+Where a job takes ``pivots``, that is a table or the path of one, with a ``customer_id`` and a ``pivot_date``.
+Without it, the pivot is the day of each customer's middle purchase before ``cutoff``.
+"""
+
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.features import examples, profiles
 from tillroll.features.articles import (
     ARTICLE_FEATURES,
+    FOLDED_ATTRIBUTES,
     article_vectors,
     code_articles,
     commonest_values,
@@ -13,15 +20,23 @@ from tillroll.features.articles import (
     fold_articles,
 )
 from tillroll.features.customers import fill_customers, fit_statuses
-from tillroll.features.layout import FeatureLayout, fit_layout, safe_name, unique_names
-from tillroll.features.pivots import WEEKLY, catalogue_purchases, middle_pivots, pivoted_purchases, random_pivots
-from tillroll.features.vocabulary import fit_vocabulary, from_entries, vocabulary_table
+from tillroll.features.layout import FeatureColumn, fit_layout, safe_name, unique_names
+from tillroll.features.pivots import (
+    CUTOFF,
+    WEEKLY,
+    catalogue_purchases,
+    given_pivots,
+    middle_pivots,
+    pivoted_purchases,
+    random_pivots,
+)
+from tillroll.features.vocabulary import from_entries, vocabulary_table
 from tillroll.functions.categories import one_hot
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.operators.shares import value_shares
-from tillroll.session import concurrently, job_dir
+from tillroll.session import concurrently, job_dir, materialize
 from tillroll.sources.deliveries import newest_records
-from tillroll.sources.readers import read_articles, read_customers, read_parquet, read_purchases
+from tillroll.sources.readers import read_articles, read_as, read_customers, read_purchases, read_source
 from tillroll.sources.records import ARTICLE_RECORD, accepted_rows
 from tillroll.sources.tables import Table
 
@@ -53,22 +68,28 @@ def prepare_customers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def prepare_purchases(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    cutoff: dt.date = CUTOFF,
 ) -> DataFrame:
     """Store the purchases with the model attributes and one randomly drawn pivot date per customer."""
     purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
     folded, pivots = concurrently(
-        spark, lambda: fold_articles(articles), lambda: random_pivots(purchases, articles, seed=seed)
+        spark, lambda: fold_articles(articles), lambda: random_pivots(purchases, articles, cutoff, seed)
     )
     pivoted = pivoted_purchases(purchases, folded, pivots)
     prepared = pivoted.withColumn("sales_channel_id", F.col("sales_channel_id").cast("string"))
     return Table(spark, f"{job_dir(spark, output_dir)}/prepared_purchases").replace(prepared)
 
 
-def feature_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_vocabulary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: dt.date = CUTOFF
+) -> DataFrame:
     """Store the vocabulary that fixes the share and indicator columns of the training set, and their names."""
-    layout = fit_layout(read_purchases(spark, data_dir), read_articles(spark, data_dir))
-    categorical = layout.to_table(spark).where(F.isnotnull("value"))
+    layout = fit_layout(read_purchases(spark, data_dir), read_articles(spark, data_dir), cutoff=cutoff)
+    categorical = layout.to_table(spark).where(F.isnotnull("value")).select(*FeatureColumn._fields)
     return Table(spark, f"{job_dir(spark, output_dir)}/vocabulary").replace(categorical)
 
 
@@ -89,7 +110,7 @@ def encode_delivered_articles(spark: SparkSession, data_dir: str, output_dir: st
         saved.replace(vocabulary_table(spark, fit_article_vocabulary(articles)))
     vocabulary = from_entries(saved.read().collect(), ARTICLE_FEATURES)
 
-    accepted = accepted_rows(read_parquet(spark, data_dir, "article_csv"), ARTICLE_RECORD)
+    accepted = accepted_rows(read_source(spark, data_dir, "article_csv"), ARTICLE_RECORD)
     encoded = article_vectors(newest_records(accepted, "article_id"), vocabulary)
     listed = articles.select("article_id", F.lit(True).alias("listed"))
     return encoded.join(listed, "article_id", "left").select(
@@ -97,53 +118,74 @@ def encode_delivered_articles(spark: SparkSession, data_dir: str, output_dir: st
     )
 
 
-def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_in_time_features(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """History, last-week and follow-up figures for every day that could be drawn as a customer's pivot."""
     purchases = catalogue_purchases(read_purchases(spark, data_dir), read_articles(spark, data_dir))
-    return profiles.totals_at_every_pivot(purchases)
+    return profiles.totals_at_every_pivot(purchases, cutoff)
 
 
-def history_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's taste up to their middle purchase, as shares of channel and article attributes."""
-    return _profile_rows(spark, data_dir, WEEKLY.in_history)
+def history_profiles(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, pivots: DataFrame | str | None = None
+) -> DataFrame:
+    """Each customer's taste up to their pivot, as shares of channel and article attributes."""
+    return _profile_rows(spark, data_dir, cutoff, pivots, WEEKLY.in_history)
 
 
-def recent_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of ``history_profiles`` over only the seven days up to the middle purchase."""
-    recent = _profile_rows(spark, data_dir, WEEKLY.is_recent)
+def recent_profiles(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, pivots: DataFrame | str | None = None
+) -> DataFrame:
+    """The figures of ``history_profiles`` over only the seven days up to the pivot."""
+    recent = _profile_rows(spark, data_dir, cutoff, pivots, WEEKLY.is_recent)
     return recent.withColumnsRenamed({name: f"{name}_7d" for name in ("share", "num_purchase", "avg_price")})
 
 
-def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_feature_vectors(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Every customer's model input as of the last day of data, ready for scoring."""
     purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
     customers = read_customers(spark, data_dir)
-    layout = fit_layout(purchases, articles, fit_statuses(customers))
+    layout = fit_layout(purchases, articles, customers, cutoff=cutoff)
     coded = code_articles(articles, layout.targets)
-    vectors = profiles.vectors_as_of(purchases, coded, fill_customers(customers), layout)
+    vectors = profiles.vectors_as_of(purchases, coded, fill_customers(customers, layout.filling), layout)
     return vectors.select("customer_id", "as_of", "num_purchase", "num_purchase_7d", "customer_features")
 
 
-def positive_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The articles that each customer bought in the six days after their middle purchase."""
+def positive_examples(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF, pivots: DataFrame | str | None = None
+) -> DataFrame:
+    """The articles that each customer bought in the six days after their pivot."""
     purchases, catalogue = read_purchases(spark, data_dir), read_articles(spark, data_dir).select("article_id")
-    return examples.positive_examples(pivoted_purchases(purchases, catalogue, middle_pivots(purchases, catalogue)))
+    returning = _pivot_table(purchases, catalogue, cutoff, pivots).where("n_positive > 0")
+    return examples.positive_examples(pivoted_purchases(purchases, catalogue, returning))
 
 
-def negative_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def negative_examples(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    cutoff: dt.date = CUTOFF,
+    pivots: DataFrame | str | None = None,
+) -> DataFrame:
     """For each customer, as many never-bought articles as they have rows in ``positive_examples``."""
     purchases, catalogue = read_purchases(spark, data_dir), read_articles(spark, data_dir).select("article_id")
-    pivoted = pivoted_purchases(purchases, catalogue, middle_pivots(purchases, catalogue))
-    return examples.negative_examples(pivoted, purchases, catalogue, seed)
+    return examples.negative_examples(purchases, _pivot_table(purchases, catalogue, cutoff, pivots), catalogue, seed)
+
+
+def _pivot_table(
+    purchases: DataFrame, articles: DataFrame, cutoff: dt.date, pivots: DataFrame | str | None
+) -> DataFrame:
+    if pivots is None:
+        return middle_pivots(purchases, articles, cutoff)
+    return given_pivots(purchases, articles, read_as(purchases.sparkSession, pivots, "pivots"))
 
 
-def _profile_rows(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
+def _profile_rows(
+    spark: SparkSession, data_dir: str, cutoff: dt.date, pivots: DataFrame | str | None, period: Column
+) -> DataFrame:
     purchases, articles = read_purchases(spark, data_dir), read_articles(spark, data_dir)
-    channels, attributes, pivots = concurrently(
+    folded, pivot_table = concurrently(
         spark,
-        lambda: fit_vocabulary(purchases, ["sales_channel_id"]),
-        lambda: fit_article_vocabulary(articles),
-        lambda: middle_pivots(purchases, articles),
+        lambda: fit_article_vocabulary(articles, FOLDED_ATTRIBUTES),
+        lambda: _pivot_table(purchases, articles, cutoff, pivots),
     )
-    pivoted = pivoted_purchases(purchases, code_articles(articles, attributes), pivots)
-    return profiles.profile_rows(pivoted.where(period), FeatureLayout({**channels, **attributes}, attributes))
+    pivoted = pivoted_purchases(purchases, code_articles(articles, folded), pivot_table)
+    return profiles.profile_rows(materialize(pivoted.where(period).drop("t_dat", "article_id")), folded)

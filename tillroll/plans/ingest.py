@@ -5,56 +5,79 @@ Run again with the same ``output_dir``, these jobs carry on from what is stored
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label, month_start
 from tillroll.operators.prices import merge_moments, price_moments, with_std
+from tillroll.operators.skew import join_dimension
 from tillroll.session import concurrently, job_dir
-from tillroll.sources.deliveries import Deliveries, in_export_order, newest_records
-from tillroll.sources.readers import read_csv, read_customers, read_parquet, read_purchases, without_nan
-from tillroll.sources.records import ARTICLE_RECORD, CUSTOMER_RECORD, PURCHASE_RECORD, RECORD_AGE
-from tillroll.sources.schemas import CUSTOMERS, DELIVERED_RECORDS, SCHEMAS
+from tillroll.sources.deliveries import Deliveries, in_export_order
+from tillroll.sources.readers import MAIN_SOURCES, read_csv, read_purchases, read_source
+from tillroll.sources.records import ARTICLE_RECORD, CUSTOMER_RECORD, PURCHASE_RECORD
+from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import Table
+from tillroll.sources.updates import source_table, update_source, update_sources
 
 
-def import_csv_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, multi_line: bool | None = None
-) -> DataFrame:
-    """Store the three CSV sources as tables, purchases by month, and return control totals of each."""
+def import_csv_sources(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the three CSV sources as tables, purchases by month, and return control totals of each.
+
+    The output folder then serves as the input folder of any other batch job.
+    """
     folder = job_dir(spark, output_dir)
-    # All three headers are checked before anything is written.
-    sources = {name: read_csv(spark, data_dir, name, multi_line) for name in ("purchases", "customers", "articles")}
+    # All headers are checked before anything is written.
+    sources = concurrently(spark, *[partial(read_csv, spark, f"{data_dir}/{name}.csv", name) for name in MAIN_SOURCES])
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return _control_totals(source_table(spark, folder, name).replace(rows), name)
 
-    def store(name: str) -> DataFrame:
-        table = Table(spark, f"{folder}/{name}")
-        if name != "purchases":
-            return _control_totals(table.replace(sources[name]).withColumn("month", F.lit("all")), name)
-        # Rebalancing gives each month few files, yet splits a month that is too large for one task.
-        by_month = sources[name].withColumn("month", month_label("t_dat")).hint("rebalance", "month")
-        return _control_totals(table.replace(by_month, partition_by=["month"]), name)
+    writes = [partial(store, *source) for source in zip(MAIN_SOURCES, sources, strict=True)]
+    return reduce(DataFrame.union, concurrently(spark, *writes))
 
-    return reduce(DataFrame.union, concurrently(spark, *[partial(store, name) for name in sources]))
+
+def apply_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the stored purchases, customers and catalogue up to date from all delivered files.
+
+    Purchases are added, and the newest record of a customer or article replaces its row. The output folder then
+    serves as the input folder of the reports and of training. The result has control totals of the three tables,
+    with the purchases whose customer or article they still lack.
+    """
+    folder = job_dir(spark, output_dir)
+    current = dict(zip(MAIN_SOURCES, update_sources(spark, data_dir, folder), strict=True))
+    purchases = current["purchases"]
+    for name, key in (("articles", "article_id"), ("customers", "customer_id")):
+        listed = read_source(spark, folder, name).select(key, F.lit(True).alias(f"in_{name}"))
+        current["purchases"] = join_dimension(current["purchases"], listed, key, "left", probe=purchases)
+
+    def totals(name: str) -> DataFrame:
+        unmatched = F.isnull("in_articles") | F.isnull("in_customers") if name == "purchases" else F.lit(False)
+        changes = [F.count_if(F.col("outcome") == kind).alias(f"n_{kind}") for kind in ("inserted", "updated")]
+        return _control_totals(current[name], name, *changes, F.count_if(unmatched).alias("n_unmatched"))
+
+    return reduce(DataFrame.union, map(totals, current)).select(
+        "table_name", "period", "n_rows", "n_inserted", "n_updated", "n_nulls", "n_chars", "n_unmatched"
+    )
 
 
 def load_purchase_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate delivered purchase records, store the good ones once and quarantine the rest."""
     deliveries = Deliveries(spark, f"{job_dir(spark, output_dir)}/delivered_purchases", PURCHASE_RECORD)
-    deliveries.load(read_parquet(spark, data_dir, "purchase_csv"))
+    deliveries.load(read_source(spark, data_dir, "purchase_csv"))
     return deliveries.outcomes()
 
 
 def load_customer_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate delivered customer records, store the good ones once and quarantine the rest."""
     deliveries = Deliveries(spark, f"{job_dir(spark, output_dir)}/delivered_customers", CUSTOMER_RECORD)
-    deliveries.load(read_parquet(spark, data_dir, "customer_csv"))
+    deliveries.load(read_source(spark, data_dir, "customer_csv"))
     return deliveries.outcomes()
 
 
 def load_article_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate delivered catalogue records, store the good ones once and quarantine the rest."""
     deliveries = Deliveries(spark, f"{job_dir(spark, output_dir)}/delivered_articles", ARTICLE_RECORD)
-    deliveries.load(read_parquet(spark, data_dir, "article_csv"))
+    deliveries.load(read_source(spark, data_dir, "article_csv"))
     return deliveries.outcomes()
 
 
@@ -64,23 +87,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     A stored row remembers the record that it came from, so an older file that arrives late changes nothing.
     The result says for each customer how they now compare with the original table.
     """
-    folder = job_dir(spark, output_dir)
-    original = without_nan(read_customers(spark, data_dir))
-    table = Table(spark, f"{folder}/current_customers")
-    if not table.exists():
-        no_origin = {name: F.lit(None).cast(DELIVERED_RECORDS[name].dataType) for name in RECORD_AGE}
-        table.replace(original.withColumns(no_origin), version=0)
-    deliveries = Deliveries(spark, f"{folder}/delivered_customers", CUSTOMER_RECORD)
-    deliveries.load(read_parquet(spark, data_dir, "customer_csv"))
-
-    # The table's version is that of the last load merged into it, so a restart picks up what is missing.
-    stored = table.read()
-    delivered = newest_records(deliveries.accepted.appended_after(table.version()), "customer_id")
-    ages = stored.where(F.isnotnull("exported_at")).select("customer_id", F.struct(RECORD_AGE).alias("stored_age"))
-    is_newer = F.isnull("stored_age") | (F.struct(RECORD_AGE) > F.col("stored_age"))
-    changes = delivered.join(ages, "customer_id", "left").where(is_newer).select(stored.columns)
-    table.upsert(changes, ["customer_id"], version=deliveries.accepted.version())
-    return _with_outcome(table.read(), original)
+    return update_source(spark, data_dir, job_dir(spark, output_dir), "customers")
 
 
 def merge_monthly_price_stats(
@@ -98,7 +105,7 @@ def merge_monthly_price_stats(
         table.replace(with_std(history.withColumn("n_delivered", F.lit(0).cast("bigint"))), version=0)
 
     deliveries = Deliveries(spark, f"{folder}/delivered_purchases", PURCHASE_RECORD)
-    for batch in in_export_order(read_parquet(spark, data_dir, "purchase_csv"), n_batches):
+    for batch in in_export_order(read_source(spark, data_dir, "purchase_csv"), n_batches):
         deliveries.load(batch)
         # The table's version is that of the last load merged into it, so every load is merged exactly once.
         arrived = price_moments(deliveries.accepted.appended_after(table.version()), by_month)
@@ -108,18 +115,12 @@ def merge_monthly_price_stats(
     return table.read().drop("n_prices", "squares")
 
 
-def _control_totals(stored: DataFrame, name: str) -> DataFrame:
+def _control_totals(stored: DataFrame, name: str, *more: Column) -> DataFrame:
     """Rows, nulls and characters per month: figures that change if the import loses or mangles anything."""
     fields = SCHEMAS[name]
     nulls = sum(F.isnull(field.name).cast("bigint") for field in fields)
     lengths = [F.zeroifnull(F.length(field.name)) for field in fields if field.dataType.typeName() == "string"]
-    return stored.groupBy(F.lit(name).alias("table_name"), F.col("month").alias("period")).agg(
-        F.count("*").alias("n_rows"), F.sum(nulls).alias("n_nulls"), F.sum(sum(lengths)).alias("n_chars")
+    period = month_label("t_dat") if name == "purchases" else F.lit("all")
+    return stored.groupBy(F.lit(name).alias("table_name"), period.alias("period")).agg(
+        F.count("*").alias("n_rows"), F.sum(nulls).alias("n_nulls"), F.sum(sum(lengths)).alias("n_chars"), *more
     )
-
-
-def _with_outcome(current: DataFrame, original: DataFrame) -> DataFrame:
-    values = F.struct(CUSTOMERS.names)
-    before = original.select("customer_id", values.alias("before"))
-    outcome = F.when(F.isnull("before"), "inserted").when(values == F.col("before"), "unchanged").otherwise("updated")
-    return current.join(before, "customer_id", "left").select(*CUSTOMERS.names, outcome.alias("outcome"))

@@ -2,8 +2,9 @@
 
 from pyspark.sql.types import StructType
 
+from tillroll.plans.common_sql import union_all
 from tillroll.plans.prices_sql import PRICE_FIGURES
-from tillroll.sources.schemas import ARTICLES, CUSTOMERS, PURCHASES
+from tillroll.sources.schemas import ARTICLES, CUSTOMERS, PURCHASES, SCHEMAS
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _NUMBER = r"\d+|\d+\.\d+|"
@@ -86,3 +87,37 @@ SELECT date_trunc('month', t_dat)::DATE AS month_start, count(*) AS n_purchases,
 FROM (SELECT t_dat, price, false AS delivered FROM purchases
       UNION ALL SELECT t_dat, price, true FROM ({LOAD_PURCHASE_FILES}) WHERE fault IS NULL)
 GROUP BY month_start"""
+
+
+def _totals_after_deliveries(table: str, period: str = "'all'", unmatched: str = "false") -> str:
+    types = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
+    nulls = " + ".join(f"({name} IS NULL)::INTEGER" for name in types)
+    lengths = " + ".join(f"coalesce(length({name}), 0)" for name, kind in types.items() if kind == "string")
+    return f"""
+        SELECT '{table}' AS table_name, {period} AS period, count(*) AS n_rows,
+               count(*) FILTER (outcome = 'inserted') AS n_inserted, count(*) FILTER (outcome = 'updated') AS n_updated,
+               sum({nulls})::BIGINT AS n_nulls, sum({lengths})::BIGINT AS n_chars,
+               count(*) FILTER ({unmatched}) AS n_unmatched
+        FROM current_{table} GROUP BY 2 HAVING count(*) > 0"""
+
+
+_UNMATCHED = """customer_id NOT IN (SELECT customer_id FROM current_customers)
+    OR article_id NOT IN (SELECT article_id FROM current_articles)"""
+
+APPLY_DELIVERIES = f"""
+WITH current_customers AS MATERIALIZED ({UPSERT_CUSTOMERS}),
+changed AS MATERIALIZED (
+    FROM ({newest_accepted(LOAD_ARTICLE_FILES, "article_csv", "article_id")}) EXCEPT FROM articles),
+current_articles AS (
+    SELECT *, if(article_id IN (SELECT article_id FROM articles), 'updated', 'inserted') AS outcome FROM changed
+    UNION ALL SELECT *, 'unchanged' FROM articles ANTI JOIN changed USING (article_id)),
+current_purchases AS (
+    SELECT * REPLACE (nullif(price, 'NaN'::DOUBLE) AS price), 'unchanged' AS outcome FROM purchases
+    UNION ALL SELECT * EXCLUDE (file_name, line_no, fault), 'inserted' FROM ({LOAD_PURCHASE_FILES}) WHERE fault IS NULL)
+""" + union_all(
+    [
+        _totals_after_deliveries("purchases", "strftime(t_dat, '%Y-%m')", _UNMATCHED),
+        _totals_after_deliveries("customers"),
+        _totals_after_deliveries("articles"),
+    ]
+)

@@ -1,10 +1,18 @@
-"""Jobs on prices: their distribution, markdowns and trends."""
+"""Jobs on prices: their distribution, markdowns and trends.
+
+Where a job takes ``list_prices``, that is a table or the path of one, with an ``article_id`` and its ``list_cents``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import markdowns, prices, sketches, trends
 from tillroll.operators.sales import best_sellers
-from tillroll.sources.readers import read_articles, read_purchases
+from tillroll.operators.skew import join_dimension
+from tillroll.session import job_dir, materialize
+from tillroll.sources.readers import read_articles, read_as, read_purchases, read_source
+from tillroll.sources.tables import write_tables
 
 # How many best sellers the price charts follow.
 CHARTED_ARTICLES = 4
@@ -50,14 +58,36 @@ def article_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return markdowns.price_points(read_purchases(spark, data_dir))
 
 
-def discount_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_ladder(spark: SparkSession, data_dir: str, list_prices: DataFrame | str | None = None) -> DataFrame:
     """Each article's nineteen markdown prices, from 5% to 95% off, and the sales made at each."""
-    return markdowns.discount_ladder(read_purchases(spark, data_dir))
+    return markdowns.discount_ladder(read_purchases(spark, data_dir), list_prices=_given(spark, list_prices))
 
 
-def discount_band_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_band_sales(spark: SparkSession, data_dir: str, list_prices: DataFrame | str | None = None) -> DataFrame:
     """When and how much each article sold in each 5% discount band."""
-    return markdowns.discount_band_sales(read_purchases(spark, data_dir))
+    return markdowns.discount_band_sales(read_purchases(spark, data_dir), list_prices=_given(spark, list_prices))
+
+
+def list_price_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, list_prices: DataFrame | str | None = None
+) -> DataFrame:
+    """How chosen articles sell against their list prices, with their dated prices, trends and markdown ladders.
+
+    The articles are those of ``list_prices``, which is by default the source of that name in the input folder.
+    """
+    listed = read_source(spark, data_dir, "list_prices") if list_prices is None else _given(spark, list_prices)
+    listed = materialize(listed)
+    chosen = listed.select("article_id").distinct()
+    purchases = join_dimension(read_purchases(spark, data_dir), chosen, "article_id", "left_semi")
+    theirs = materialize(purchases.select("article_id", "t_dat", "price"))
+    report = write_tables(
+        f"{job_dir(spark, output_dir)}/list_price_report",
+        sales=markdowns.sales_against_list(theirs, listed),
+        prices=trends.dated_prices(theirs),
+        trends=trends.price_trends(theirs),
+        ladders=markdowns.discount_ladder(theirs, list_prices=listed),
+    )
+    return report["sales"].join(report["trends"].select("article_id", "slope"), "article_id", "left")
 
 
 def article_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +95,20 @@ def article_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.price_trends(read_purchases(spark, data_dir))
 
 
-def best_seller_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dated price of the four best sellers."""
+def best_seller_price_history(spark: SparkSession, data_dir: str, article_ids: Sequence[int] = ()) -> DataFrame:
+    """Every dated price of the given articles, or else of the four best sellers."""
     purchases = read_purchases(spark, data_dir)
-    return trends.price_history(purchases, _charted_articles(purchases))
+    return trends.price_history(purchases, article_ids or _charted_articles(purchases))
 
 
-def price_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price trend lines of the four best sellers, with their 95% confidence bands."""
+def price_trend_bands(spark: SparkSession, data_dir: str, article_ids: Sequence[int] = ()) -> DataFrame:
+    """The price trend lines of the given articles, or else of the four best sellers, with 95% confidence bands."""
     purchases = read_purchases(spark, data_dir)
-    return trends.trend_bands(purchases, _charted_articles(purchases))
+    return trends.trend_bands(purchases, article_ids or _charted_articles(purchases))
+
+
+def _given(spark: SparkSession, list_prices: DataFrame | str | None) -> DataFrame | None:
+    return None if list_prices is None else read_as(spark, list_prices, "list_prices")
 
 
 def _charted_articles(purchases: DataFrame) -> list[int]:

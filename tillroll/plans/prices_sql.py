@@ -117,3 +117,16 @@ bands AS (
            1.96 * s * sqrt(1 / n + pow(epoch_seconds - mean_x, 2) / sxx) AS reach
     FROM lines JOIN errors USING (article_id), range(100) AS steps(point))
 SELECT * EXCLUDE (reach), fitted_price - reach AS band_low, fitted_price + reach AS band_high FROM bands"""
+
+LIST_PRICE_REPORT = f"""
+WITH placed AS (
+    SELECT article_id, list_cents, cents,
+           CASE WHEN cents > list_cents THEN 'above' WHEN cents = list_cents THEN 'at'
+                WHEN cents IN [(list_cents * (100 - step) + 50) // 100 FOR step IN range(5, 100, 5)] THEN 'on'
+                WHEN cents > 0 THEN 'off' END AS place
+    FROM list_prices LEFT JOIN (FROM ({_IN_CENTS}) WHERE cents > 0) USING (article_id))
+SELECT article_id, list_cents, count(cents) AS n_purchases,
+       count(*) FILTER (place = 'above') AS n_above_list, count(*) FILTER (place = 'at') AS n_at_list,
+       count(*) FILTER (place = 'on') AS n_on_ladder, count(*) FILTER (place = 'off') AS n_off_ladder,
+       100 * sum(list_cents - cents) / (count(cents) * list_cents) AS mean_discount_pct, slope
+FROM placed LEFT JOIN ({ARTICLE_PRICE_TRENDS}) USING (article_id) GROUP BY article_id, list_cents, slope"""

@@ -1,20 +1,22 @@
 """Jobs that check what the sources hold, and what later steps would lose."""
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.features.audit import purchase_outcomes
+from tillroll.features.pivots import CUTOFF
 from tillroll.operators import compaction, profiling
-from tillroll.sources.readers import read_articles, read_customers, read_parquet, read_purchases
+from tillroll.sources.readers import MAIN_SOURCES, read_articles, read_customers, read_purchases, read_source
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, row count, missing values and exact distinct values of every column of the three sources."""
     profiles = [
-        profiling.column_profile(read_parquet(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("purchases", "customers", "articles")
+        profiling.column_profile(read_source(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in MAIN_SOURCES
     ]
     return reduce(DataFrame.union, profiles)
 
@@ -34,7 +36,7 @@ def compact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.key_problems(read_purchases(spark, data_dir), read_customers(spark, data_dir))
 
 
-def dropped_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def dropped_purchase_audit(spark: SparkSession, data_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     """How many purchases training preparation drops, by reason."""
     purchases, customers = read_purchases(spark, data_dir), read_customers(spark, data_dir)
-    return purchase_outcomes(purchases, customers, read_articles(spark, data_dir))
+    return purchase_outcomes(purchases, customers, read_articles(spark, data_dir), cutoff)

@@ -12,7 +12,7 @@ from tillroll.operators.customers import age_histograms, attribute_shares
 from tillroll.operators.profiling import column_overview, column_profile
 from tillroll.operators.ranking import top_rows
 from tillroll.session import concurrently, job_dir, materialize
-from tillroll.sources.readers import read_articles, read_customers, read_purchases
+from tillroll.sources.readers import read_articles, read_customers, read_main_sources, read_purchases
 from tillroll.sources.tables import write_tables
 
 BIGGEST_BUYERS = 10
@@ -20,14 +20,7 @@ BIGGEST_BUYERS = 10
 
 def article_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How the catalogue spreads over ranges, groups, types, colours and patterns."""
-    articles = read_articles(spark, data_dir)
-    report = write_tables(
-        f"{job_dir(spark, output_dir)}/article_report",
-        shares=catalogue.category_shares(articles),
-        columns=column_overview(articles),
-        index_hierarchy=catalogue.hierarchy_counts(articles),
-    )
-    return report["shares"]
+    return _report_articles(read_articles(spark, data_dir), job_dir(spark, output_dir))
 
 
 def index_hierarchy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +30,47 @@ def index_hierarchy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Customer shares by news flag, activity, club status and news frequency, and their ages."""
-    customers = read_customers(spark, data_dir)
+    return _report_customers(read_customers(spark, data_dir), job_dir(spark, output_dir))
+
+
+def purchase_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Date range, volume by year and channel, extreme days and the biggest buyers, with price figures."""
+    return _report_purchases(read_purchases(spark, data_dir), job_dir(spark, output_dir))
+
+
+def combined_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Purchases by age group, the top 15 products, and the make-up of the 150 best sellers."""
+    return _report_combined(*read_main_sources(spark, data_dir), job_dir(spark, output_dir))
+
+
+def all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all four reports from one reading of the sources, and return their main tables as one."""
+    folder = job_dir(spark, output_dir)
+    purchases, customers, articles = read_main_sources(spark, data_dir)
+    reports = {
+        "article_report": partial(_report_articles, articles, folder),
+        "customer_report": partial(_report_customers, customers, folder),
+        "purchase_report": partial(_report_purchases, purchases, folder),
+        "combined_report": partial(_report_combined, purchases, customers, articles, folder),
+    }
+    tables = zip(reports, concurrently(spark, *reports.values()), strict=True)
+    rows = [table.drop("rank").select(F.lit(name), "*") for name, table in tables]
+    return reduce(DataFrame.union, rows).toDF("report", "section", "item", "n", "pct")
+
+
+def _report_articles(articles: DataFrame, folder: str) -> DataFrame:
     report = write_tables(
-        f"{job_dir(spark, output_dir)}/customer_report",
+        f"{folder}/article_report",
+        shares=catalogue.category_shares(articles),
+        columns=column_overview(articles),
+        index_hierarchy=catalogue.hierarchy_counts(articles),
+    )
+    return report["shares"]
+
+
+def _report_customers(customers: DataFrame, folder: str) -> DataFrame:
+    report = write_tables(
+        f"{folder}/customer_report",
         shares=attribute_shares(customers),
         columns=column_overview(customers),
         ages=age_histograms(customers),
@@ -47,24 +78,24 @@ def customer_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report["shares"]
 
 
-def purchase_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Date range, volume by year and channel, extreme days and the biggest buyers, with price figures."""
-    purchases = read_purchases(spark, data_dir)
-    days, per_buyer, price_tally = concurrently(
-        spark,
-        lambda: materialize(volume.daily_counts(purchases)),
-        lambda: materialize(buyers.purchases_per_customer(purchases)),
-        lambda: prices.price_tally(purchases),
+def _report_purchases(purchases: DataFrame, folder: str) -> DataFrame:
+    """Every table follows from three counts, which between them read each column of the purchases once."""
+    spark = purchases.sparkSession
+    groupings = (["t_dat", "sales_channel_id", "price"], ["customer_id"], ["article_id"])
+    counted = concurrently(spark, *[partial(materialize, purchases.groupBy(by).count()) for by in groupings])
+    sold, per_buyer = counted[0], counted[1].dropna().withColumnRenamed("count", "n_purchases")
+    days, price_tally = concurrently(
+        spark, lambda: materialize(volume.daily_counts(sold, "count")), lambda: prices.price_tally(sold, "count")
     )
     histograms, box, density = concurrently(
         spark, *[partial(chart, price_tally) for chart in (prices.histograms, prices.box_stats, prices.density)]
     )
     report = write_tables(
-        f"{job_dir(spark, output_dir)}/purchase_report",
-        sections=_purchase_sections(days, per_buyer, volume.channel_shares(purchases)),
-        columns=column_profile(purchases),
+        f"{folder}/purchase_report",
+        sections=_purchase_sections(days, per_buyer, volume.channel_shares(sold, "count")),
+        columns=column_profile(purchases, counted),
         daily_volumes=days,
-        monthly_prices=prices.monthly_stats(purchases),
+        monthly_prices=prices.monthly_stats_of_counts(sold, "count"),
         price_histograms=histograms,
         price_box=box,
         price_density=density,
@@ -73,18 +104,15 @@ def purchase_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report["sections"]
 
 
-def combined_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Purchases by age group, the top 15 products, and the make-up of the 150 best sellers."""
-    folder = f"{job_dir(spark, output_dir)}/combined_report"
-    purchases = read_purchases(spark, data_dir)
-    details = materialize(sales.best_seller_details(purchases, read_articles(spark, data_dir)))
+def _report_combined(purchases: DataFrame, customers: DataFrame, articles: DataFrame, folder: str) -> DataFrame:
+    details = materialize(sales.best_seller_details(purchases, articles))
     sections = [
-        sales.age_group_mix(purchases, read_customers(spark, data_dir)),
+        sales.age_group_mix(purchases, customers),
         sales.attribute_mix(details.where(F.col("rank") <= sales.SHORT_LIST), ["prod_name"]),
         sales.attribute_mix(details),
     ]
     combined = reduce(DataFrame.unionByName, sections).toDF("section", "item", "units", "pct")
-    return write_tables(folder, sections=combined, best_sellers=details)["sections"]
+    return write_tables(f"{folder}/combined_report", sections=combined, best_sellers=details)["sections"]
 
 
 def _purchase_sections(days: DataFrame, per_buyer: DataFrame, channels: DataFrame) -> DataFrame:

@@ -54,3 +54,9 @@ items(section, item, units) AS (
         prod_name, product_type_name, index_name, colour_group_name, product_group_name))
     WHERE section <> 'prod_name' OR rank <= 15 GROUP BY section, item)
 SELECT *, 100 * units / nullif(sum(units) OVER (PARTITION BY section), 0) AS pct FROM items"""
+
+ALL_REPORTS = f"""
+SELECT 'article_report' AS report, attribute AS section, value AS item, n_articles AS n, pct FROM ({ARTICLE_REPORT})
+UNION ALL SELECT 'customer_report', * FROM ({CUSTOMER_REPORT})
+UNION ALL SELECT 'purchase_report', * FROM ({PURCHASE_REPORT})
+UNION ALL SELECT 'combined_report', * FROM ({COMBINED_REPORT})"""

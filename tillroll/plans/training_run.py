@@ -6,24 +6,24 @@ import datetime as dt
 import logging
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary
-from tillroll.features.customers import fill_customers, fit_statuses
+from tillroll.features.customers import fill_customers
 from tillroll.features.examples import training_set
 from tillroll.features.layout import FeatureLayout, fit_layout
-from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, pivoted_purchases, random_pivots
+from tillroll.features.pivots import CUTOFF, WEEKLY, Periods, given_pivots, random_pivots
 from tillroll.features.vocabulary import Vocabulary, from_entries, vocabulary_table
 from tillroll.functions.draws import DEFAULT_SEED
 from tillroll.models.store import Learner, Model, has_model, load_model, save_model
 from tillroll.operators.sampling import TRAIN, TRIAL_FRACTION, VALIDATION_FRACTION, sample_rows
 from tillroll.session import concurrently, job_dir, small_table
-from tillroll.sources.files import total_bytes
-from tillroll.sources.readers import READERS
+from tillroll.sources.files import fingerprint
+from tillroll.sources.readers import MAIN_SOURCES, read_as, read_csv, source_path
 from tillroll.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -33,8 +33,6 @@ logger = logging.getLogger(__name__)
 class RunSettings:
     """Everything besides the sources that decides which examples a run builds."""
 
-    # "parquet", or "csv" for header CSV files.
-    source_format: str = "parquet"
     seed: int = DEFAULT_SEED
     # Whether to use only `sample_fraction` of the purchases, for a quick trial.
     sample: bool = False
@@ -42,15 +40,13 @@ class RunSettings:
     # Pivots lie before `cutoff`; purchases after `last_day` are not seen at all.
     cutoff: dt.date = CUTOFF
     last_day: dt.date | None = None
+    # A table of `customer_id` and `pivot_date`, or the path of one, to use in place of the draw.
+    pivots: DataFrame | str | None = field(default=None, repr=False)
     periods: Periods = WEEKLY
     validation_fraction: float = VALIDATION_FRACTION
     split_by_customer: bool = False
     with_avg_price: bool = False
 
-    def __post_init__(self):
-        if self.source_format not in READERS:
-            raise ValueError(f"Unknown source format {self.source_format!r}; choose one of {', '.join(READERS)}")
-
     def for_backtest(self) -> RunSettings:
         """The same run a week earlier: it sees nothing after the cutoff day, and trains on all its examples."""
         return replace(self, last_day=self.cutoff, cutoff=self.cutoff - dt.timedelta(weeks=1), validation_fraction=0)
@@ -59,25 +55,36 @@ class RunSettings:
 DEFAULT_RUN = RunSettings()
 
 
+def describe_run(spark: SparkSession, data_dir: str, settings: RunSettings) -> str:
+    """A text that differs between any two runs whose examples may differ."""
+    files = fingerprint(spark, [source_path(spark, data_dir, name) for name in MAIN_SOURCES])
+    description = f"{data_dir.rstrip('/')} (files {files}) with {settings}"
+    if settings.pivots is None:
+        return description
+    dates = read_as(spark, settings.pivots, "pivots").distinct()
+    return f"{description} and pivots {dates.select(F.hex(F.bit_xor(F.xxhash64(*dates.columns)))).first()[0]}"
+
+
 class TrainingRun:
     """The stages of one run under ``output_dir``. Each is built when first asked for, unless it is stored.
 
-    A folder belongs to the sources and settings that it was started with. It refuses others, and sources that
-    have changed in size since, rather than serve stale stages.
+    A folder belongs to the sources and settings that it was started with. It refuses others, and sources in
+    which any file has changed since, rather than serve stale stages.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, settings: RunSettings):
         self.spark = spark
         self.settings = settings
-        read = partial(READERS[settings.source_format], spark, data_dir)
-        self.source_purchases = read("purchases")
-        self.source_customers = read("customers")
-        self.source_articles = read("articles")
         self.folder = job_dir(spark, output_dir)
         self._models: dict[Learner, Model] = {}
+        self._stages: dict[str, DataFrame] = {}
         self._locks: dict[str, threading.Lock] = {}
-        sources = f"{data_dir.rstrip('/')}/{{purchases,customers,articles}}.{settings.source_format}"
-        self._claim("settings", f"{sources} ({total_bytes(spark, sources)} bytes) with {settings}")
+        self._claims: set[tuple[str, str]] = set()
+        self._pivot_dates = None if settings.pivots is None else read_as(spark, settings.pivots, "pivots")
+        self._claim("settings", describe_run(spark, data_dir, settings))
+        self.source_purchases, self.source_customers, self.source_articles = (
+            self._source(source_path(spark, data_dir, name), name) for name in MAIN_SOURCES
+        )
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
@@ -95,7 +102,7 @@ class TrainingRun:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._stage("filled_customers", lambda: fill_customers(self.source_customers))
+        return fill_customers(self.source_customers, self.layout.filling)
 
     @cached_property
     def purchases(self) -> DataFrame:
@@ -108,23 +115,21 @@ class TrainingRun:
         return self._stage("sampled_purchases", lambda: sample_rows(purchases, settings.sample_fraction, settings.seed))
 
     @cached_property
-    def pivoted(self) -> DataFrame:
+    def pivots(self) -> DataFrame:
         def build() -> DataFrame:
-            purchases, settings = self.purchases, self.settings
-            articles, pivots = concurrently(
-                self.spark,
-                lambda: self.articles,
-                lambda: random_pivots(purchases, self.source_articles, settings.cutoff, settings.seed),
-            )
-            return pivoted_purchases(purchases, articles, pivots)
+            purchases, articles, settings = self.purchases, self.source_articles, self.settings
+            if self._pivot_dates is not None:
+                return given_pivots(purchases, articles, self._pivot_dates, settings.periods)
+            return random_pivots(purchases, articles, settings.cutoff, settings.seed, settings.periods)
 
-        return self._stage("pivoted_purchases", build)
+        return self._stage("pivots", build)
 
     @cached_property
     def layout(self) -> FeatureLayout:
         def fit() -> DataFrame:
-            statuses = fit_statuses(self.source_customers)
-            layout = fit_layout(self.purchases, self.source_articles, statuses, self.targets, self.settings.cutoff)
+            sources = self.purchases, self.source_articles, self.source_customers
+            pivots = None if self._pivot_dates is None else self.pivots
+            layout = fit_layout(*sources, self.targets, self.settings.cutoff, pivots)
             return replace(layout, with_avg_price=self.settings.with_avg_price).to_table(self.spark)
 
         return FeatureLayout.from_table(self._stage("feature_layout", fit))
@@ -134,13 +139,14 @@ class TrainingRun:
         """The training set with its split. It is stored with one column per feature, and read as vectors."""
 
         def build() -> DataFrame:
-            pivoted, customers, layout = concurrently(
-                self.spark, lambda: self.pivoted, lambda: self.customers, lambda: self.layout
+            pivots, articles, layout = concurrently(
+                self.spark, lambda: self.pivots, lambda: self.articles, lambda: self.layout
             )
             examples = training_set(
-                pivoted,
-                self.articles,
-                customers,
+                self.purchases,
+                pivots,
+                articles,
+                self.customers,
                 layout,
                 self.settings.seed,
                 self.settings.periods,
@@ -181,18 +187,27 @@ class TrainingRun:
         nothing = F.lit(None)
         return examples.withColumns({learner.score_column: nothing.cast("double"), "prediction": nothing.cast("int")})
 
+    def _source(self, path: str, name: str) -> DataFrame:
+        """CSV files are imported as the run's first stage, with every field of every record checked."""
+        if path.endswith(".csv"):
+            return self._stage(f"imported_{name}", lambda: read_csv(self.spark, path, name))
+        return read_as(self.spark, path, name)
+
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        table = self.table(name)
         # Stages run side by side, and two of them may ask for the same earlier one.
         with self._locks.setdefault(name, threading.Lock()):
-            if table.exists():
-                return table.read()
-            logger.info("Building %s", table.path)
-            return table.replace(build())
+            if name not in self._stages:
+                table = self.table(name)
+                logger.info("Preparing %s", table.path)
+                self._stages[name] = table.read() if table.exists() else table.replace(build())
+            return self._stages[name]
 
     def _claim(self, name: str, description: str) -> None:
+        if (name, description) in self._claims:
+            return
         table = self.table(name)
         if not table.exists():
             table.replace(small_table(self.spark, [(description,)], "description string"))
         elif (stored := table.read().first().description) != description:
             raise ValueError(f"{self.folder} holds a run of {stored}; use another folder for {description}")
+        self._claims.add((name, description))

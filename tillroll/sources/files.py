@@ -1,6 +1,7 @@
 """Looking at files on whichever file system Spark is set up for."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -9,11 +10,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or under the paths that match a glob pattern."""
-    file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path) or []
-    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the name, length and modification time of every file at or under the paths. No file is opened."""
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
 def _resolve(spark: SparkSession, text: str) -> tuple:

@@ -1,11 +1,19 @@
-"""Readers for the sources. Source ``name`` is the file or folder ``name.parquet`` or ``name.csv``."""
+"""Readers for the sources. Source ``name`` is ``name.parquet``, the stored table ``name``, or ``name.csv``."""
+
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillroll.functions.numbers import nan_as_null
+from tillroll.session import concurrently, job_dir, small_table
 from tillroll.sources.files import matching_paths
 from tillroll.sources.schemas import SCHEMAS, SourceError, conform
+from tillroll.sources.tables import Table
+
+MAIN_SOURCES = ("purchases", "customers", "articles")
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {
@@ -17,47 +25,79 @@ CSV_DIALECT = {
 }
 
 
-def read_parquet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source stored as Parquet, held to its declared schema."""
-    return conform(spark.read.parquet(_existing(spark, f"{data_dir}/{name}.parquet")), name)
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a source lies: the first of its three forms that exists."""
+    stem = f"{data_dir.rstrip('/')}/{name}"
+    for path in (f"{stem}.parquet", stem, f"{stem}.csv"):
+        if matching_paths(spark, path):
+            return path
+    raise SourceError(f"{stem}.parquet does not exist, nor does {name}.csv or a stored table {name}")
+
 
+def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source in whichever form it has, held to its declared schema."""
+    return read_as(spark, source_path(spark, data_dir, name), name)
 
-def read_csv(spark: SparkSession, data_dir: str, name: str, multi_line: bool | None = None) -> DataFrame:
-    """A source delivered as header CSV, held to its declared schema. Empty fields and NaN become null.
 
-    A file whose fields may hold line breaks cannot be split among tasks, so by default ``multi_line``
-    is on only for the articles, whose descriptions are free text.
+def read_as(spark: SparkSession, source: DataFrame | str, name: str) -> DataFrame:
+    """A DataFrame, or the Parquet files, stored table or CSV files at a path, held to the schema of ``name``.
+
+    CSV is parsed and checked once, into the shared folder, however many passes a job then makes.
     """
-    path, declared = _existing(spark, f"{data_dir}/{name}.csv"), SCHEMAS[name].names
-    (header,) = spark.read.text(path, lineSep="\n").first() or [""]
-    if header.rstrip("\r").replace('"', "").lower().split(",") != declared:
-        raise SourceError(f"{path} has the header {header!r}, but the columns {declared} are expected")
-    text = spark.read.options(**CSV_DIALECT).csv(
-        path,
-        schema=", ".join(f"{column} string" for column in declared),
-        multiLine=name == "articles" if multi_line is None else multi_line,
-        # Left to guess the line end, Spark also rewrites the line breaks inside quoted fields.
-        lineSep="\r\n" if header.endswith("\r") else "\n",
-        # Checks the header of every further file.
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    return without_nan(conform(text, name))
+    if isinstance(source, DataFrame):
+        return conform(source, name)
+    if source.endswith(".csv"):
+        return Table(spark, job_dir(spark, None)).replace(read_csv(spark, source, name))
+    table = Table(spark, source, SCHEMAS[name])
+    is_table = not source.endswith(".parquet") and table.exists()
+    return table.read() if is_table else conform(spark.read.parquet(source), name)
+
 
+def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Header CSV files, held to the schema of ``name``. Empty fields and NaN become null, and nothing else changes.
 
-READERS = {"parquet": read_parquet, "csv": read_csv}
+    Any field may hold a quoted line break. Only the files in which one does are kept from being split among tasks.
+    """
+    if not matching_paths(spark, path):
+        raise SourceError(f"{path} does not exist")
+    declared = SCHEMAS[name].names
+    styles = _csv_styles(spark, path, declared)
+    if not styles:
+        return small_table(spark, [], SCHEMAS[name])
+
+    def read(line_end: str, multi_line: bool) -> DataFrame:
+        records = spark.read.options(**CSV_DIALECT, columnPruning=False).csv(
+            path,
+            schema=", ".join(f"{column} string" for column in [*declared, "_misshapen"]),
+            multiLine=multi_line,
+            # Left to guess the line end, Spark also rewrites the line breaks inside quoted fields.
+            lineSep=line_end,
+            columnNameOfCorruptRecord="_misshapen",
+        )
+        is_own = F.col("_metadata.file_path").isin(styles[line_end, multi_line]) if len(styles) > 1 else F.lit(True)
+        return records.where(is_own)
+
+    complaint = F.format_string(f"{name} has a record without exactly {len(declared)} fields: '%s'", "_misshapen")
+    checked = F.when(F.isnull("_misshapen"), F.col(declared[0])).otherwise(F.raise_error(complaint))
+    text = reduce(DataFrame.union, [read(*style) for style in styles])
+    return without_nan(conform(text.withColumn(declared[0], checked), name))
+
+
+def read_main_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The purchases, the customers and the articles."""
+    return concurrently(spark, *[partial(read_source, spark, data_dir, name) for name in MAIN_SOURCES])
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, data_dir, "purchases")
+    return read_source(spark, data_dir, "purchases")
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, data_dir, "customers")
+    return read_source(spark, data_dir, "customers")
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, data_dir, "articles")
+    return read_source(spark, data_dir, "articles")
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -75,7 +115,19 @@ def without_nan(df: DataFrame) -> DataFrame:
     return df.withColumns({name: nan_as_null(name) for name in doubles})
 
 
-def _existing(spark: SparkSession, path: str) -> str:
-    if not matching_paths(spark, path):
-        raise SourceError(f"{path} does not exist")
-    return path
+def _csv_styles(spark: SparkSession, path: str, declared: list[str]) -> dict[tuple[str, bool], list[str]]:
+    """The files by their line end and by whether a quoted field spans lines. All their headers are checked."""
+    line = F.col("value")
+    is_header = line.rlike(r"(?i)\A\uFEFF?" + ",".join(f'"?{column}"?' for column in declared) + r"\r?\z")
+    leaves_a_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    files = (
+        spark.read.text(path, lineSep="\n")
+        .groupBy("_metadata.file_path")
+        .agg(F.max(F.when(is_header, line.endswith("\r"))), F.max(leaves_a_quote_open))
+    )
+    styles = defaultdict(list)
+    for file, ends_in_return, multi_line in files.collect():
+        if ends_in_return is None:
+            raise SourceError(f"{file} lacks the header {','.join(declared)}")
+        styles["\r\n" if ends_in_return else "\n", multi_line].append(file)
+    return styles

@@ -89,6 +89,8 @@ SCHEMAS = {
     "purchase_csv": DELIVERED_RECORDS,
     "customer_csv": DELIVERED_RECORDS,
     "article_csv": DELIVERED_RECORDS,
+    "pivots": _schema(customer_id=StringType(), pivot_date=DateType()),
+    "list_prices": _schema(article_id=LongType(), list_cents=LongType()),
 }
 
 

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder, ``v<version>-<kind>-<token>``, and counts only once Spark has marked it with
 ``_SUCCESS``. Nothing is overwritten or deleted. The kind is ``full`` for the whole table, ``part`` for added
-rows, and ``upsert.<key>`` for rows that replace those with the same keys. One job at a time may write a table.
+rows, and ``upsert.<key>`` for rows that replace those with the same keys. A folder ``v<first>_<last>-...`` is
+a compacted copy of those versions, and is read in their place. One job at a time may write a table.
 """
 
 import uuid
@@ -10,19 +11,20 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.session import concurrently, small_table
-from tillroll.sources.files import matching_paths
+from tillroll.sources.files import matching_paths, total_bytes
 
-# Upserts are folded into a new full version after this many, which bounds the work of reading them.
-MAX_PENDING_UPSERTS = 16
+# The newest folders are compacted when a read would need more than this many.
+MAX_LIVE_FOLDERS = 16
 
 
 class _Folder(NamedTuple):
     version: int
+    first_version: int
     kind: str
     path: str
 
@@ -33,12 +35,19 @@ class Table:
     Writes take an optional ``version``, such as the id of a streaming batch. If one version is written twice,
     only one of the two folders is read. A batch that computes its rows from ``read(before=version)`` can
     therefore be repeated after a stop and still count once.
+
+    ``partition`` is a named expression, such as a month or a bucket, by which rows are divided into subfolders.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition: Column | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition = partition
+        # The one writer knows all folders after its first write, and need not list them again.
+        self._known: list[_Folder] | None = None
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -47,72 +56,109 @@ class Table:
         """The number of the last finished write, or 0."""
         return max((folder.version for folder in self._folders()), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table had before the given version."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the table had before the given version.
+
+        With ``near``, only the partitions into which those rows would fall are listed and read.
+        """
         folders = self._live_folders(before)
-        keys = folders[-1].kind.split(".")[1:] if len(folders) > 1 else []
-        if not keys:
-            return self._load(folders)
-        oldest, *upserts = folders
-        versioned = [self._load([folder]).withColumn("_version", F.lit(folder.version)) for folder in upserts]
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"))
-        changes = reduce(DataFrame.unionByName, versioned).withColumn("_age", F.row_number().over(newest_first))
-        return _overlay(self._load([oldest]), changes.where("_age = 1").drop("_age", "_version"), keys)
+        if near is None or not folders:
+            return self._merged(folders)
+        wanted = near.select(self.partition).distinct()
+        return self._merged(folders, [f"{wanted.columns[0]}={value}" for (value,) in wanted.collect()])
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows of all writes after ``version``, for consumers that keep up incrementally."""
-        return self._load([folder for folder in self._folders() if folder.version > version])
+        return self._load([folder for folder in self._folders() if folder.first_version == folder.version > version])
 
-    def replace(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``df`` the whole table, and return the stored rows."""
-        return self._write(df, "full", version, partition_by)
+        return self._write(df, "full", version)
 
     def append(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Add the rows of ``df``, and return them as stored. A table takes appends or upserts, not both."""
-        return self._write(df, "part", version)
+        stored = self._write(df, "part", version)
+        self._compact()
+        return stored
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
-        """Insert or replace rows by key. ``changes`` must hold each key at most once."""
-        if len(self._live_folders(before=version)) > MAX_PENDING_UPSERTS:
-            self.replace(_overlay(self.read(before=version), changes, keys), version)
-        else:
-            self._write(changes, ".".join(["upsert", *keys]), version)
+        """Insert or replace rows by key. ``changes`` must hold each key once, and a key must fix its partition."""
+        self._write(changes, ".".join(["upsert", *keys]), version)
+        self._compact()
 
     def superseded_paths(self) -> list[str]:
         """The folders that neither the current nor the previous version needs, for a retention job to remove."""
-        needed = self._live_folders(before=self.version())
-        return [folder.path for folder in self._folders() if needed and folder.version < needed[0].version]
-
-    def _write(self, df: DataFrame, kind: str, version: int | None, partition_by: Sequence[str] = ()) -> DataFrame:
-        version = self.version() + 1 if version is None else version
-        path = f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
-        self.schema = df.schema
-        return self._load([_Folder(version, kind, path)])
-
-    def _load(self, folders: Sequence[_Folder]) -> DataFrame:
-        if folders:
+        current = self.version()
+        needed = self._live_folders(before=current)
+        return [folder.path for folder in self._folders() if folder.version < current and folder not in needed]
+
+    def _compact(self) -> None:
+        """Merge the newest folders, back to the oldest that is no larger than all after it.
+
+        A large folder is therefore written again only once about as much has arrived since.
+        """
+        live = self._live_folders(before=None)
+        if len(live) > MAX_LIVE_FOLDERS:
+            sizes = [total_bytes(self.spark, folder.path) for folder in live]
+            start = next((index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :])), -2)
+            kind = "full" if live[start].kind == "full" else live[-1].kind
+            self._write(self._merged(live[start:]), kind, live[-1].version, live[start].first_version)
+
+    def _write(self, df: DataFrame, kind: str, version: int | None, first_version: int | None = None) -> DataFrame:
+        known = self._folders()
+        version = max((folder.version for folder in known), default=0) + 1 if version is None else version
+        span = "_".join(f"{number:08d}" for number in (first_version, version) if number is not None)
+        folder = _parse(f"{self.path}/v{span}-{kind}-{uuid.uuid4().hex[:8]}")
+        writer = df.write
+        if self.partition is not None:
+            divided = df.select("*", self.partition)
+            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
+            writer = divided.hint("rebalance", divided.columns[-1]).write.partitionBy(divided.columns[-1])
+        # Until the write returns, it is open whether the folder counts.
+        self._known = None
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        self.schema, self._known = df.schema, _one_of_each([*known, folder])
+        return self._load([folder])
+
+    def _merged(self, folders: Sequence[_Folder], partitions: Sequence[str] | None = None) -> DataFrame:
+        keys = folders[-1].kind.split(".")[1:] if len(folders) > 1 else []
+        if not keys:
+            return self._load(folders, partitions)
+        oldest, *upserts = [self._load([folder], partitions) for folder in folders]
+        versioned = [rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(upserts)]
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_version")))
+        changes = reduce(DataFrame.unionByName, versioned)
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+        return newest.unionByName(oldest.join(changes.select(keys), keys, "left_anti"))
+
+    def _load(self, folders: Sequence[_Folder], partitions: Sequence[str] | None = None) -> DataFrame:
+        paths = [folder.path for folder in folders]
+        if partitions is not None:
+            names = "{" + ",".join(partitions) + "}"
+            paths = [found for path in paths if partitions for found in matching_paths(self.spark, f"{path}/{names}")]
+        if paths:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*[folder.path for folder in folders])
+            return reader.parquet(*paths, recursiveFileLookup=True)
         if self.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return small_table(self.spark, [], self.schema)
 
     def _live_folders(self, before: int | None) -> list[_Folder]:
-        """The last full version and those that follow it."""
-        folders = [folder for folder in self._folders() if before is None or folder.version < before]
-        start = max((index for index, folder in enumerate(folders) if folder.kind == "full"), default=0)
-        return folders[start:]
+        """The fewest folders that cover the last full version and those that follow it."""
+        live = []
+        for folder in reversed(self._folders()):
+            if before is None or folder.version < before:
+                live.insert(0, folder)
+                before = folder.first_version
+                if folder.kind == "full":
+                    break
+        return live
 
     def _folders(self) -> list[_Folder]:
-        """One finished folder per version, oldest first."""
-        finished = {}
-        for marker in matching_paths(self.spark, f"{self.path}/v[0-9]*-*-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            version, kind, _ = path.rpartition("/v")[2].split("-")
-            finished[int(version)] = _Folder(int(version), kind, path)
-        return sorted(finished.values())
+        if self._known is not None:
+            return self._known
+        markers = matching_paths(self.spark, f"{self.path}/v[0-9]*-*-*/_SUCCESS")
+        return _one_of_each([_parse(marker.removesuffix("/_SUCCESS")) for marker in markers])
 
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -122,5 +168,14 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, concurrently(spark, *writes), strict=True))
 
 
-def _overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return changes.unionByName(stored.join(changes.select(*keys), list(keys), "left_anti"))
+def _parse(path: str) -> _Folder:
+    span, kind, _ = path.rpartition("/v")[2].split("-")
+    versions = [int(number) for number in span.split("_")]
+    return _Folder(versions[-1], versions[0], kind, path)
+
+
+def _one_of_each(folders: Sequence[_Folder]) -> list[_Folder]:
+    """One folder per span of versions, oldest first, and a compacted one after the last that it holds."""
+    by_name = sorted(folders, key=lambda folder: folder.path.rpartition("/")[2])
+    by_span = {(folder.version, -folder.first_version): folder for folder in by_name}
+    return [by_span[span] for span in sorted(by_span)]

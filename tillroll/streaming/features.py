@@ -1,10 +1,11 @@
 """Model inputs and training labels kept current as purchases arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.pivots import WEEKLY, catalogue_purchases
-from tillroll.features.profiles import daily_totals
+from tillroll.features.profiles import SUMS, daily_totals
+from tillroll.functions.dates import month_label
 from tillroll.functions.numbers import ratio_or_zero
 from tillroll.operators.skew import join_dimension
 from tillroll.session import job_dir, materialize
@@ -12,7 +13,6 @@ from tillroll.sources.readers import read_articles, read_stream
 from tillroll.sources.tables import Table
 from tillroll.streaming.runner import CATCH_UP, Pace, run_stream
 
-_SUMS = ("units", "n_prices", "price_sum")
 _PROFILES = """
     customer_id string, last_day date,
     num_purchase bigint, avg_price double, num_purchase_7d bigint, avg_price_7d double,
@@ -21,6 +21,8 @@ _PROFILES = """
 _UNITS = "customer_id string, t_dat date, article_id bigint, n_units bigint"
 _LABELS = "customer_id string, pivot_date date, article_id bigint, n_units bigint"
 _LABEL_KEY = ["customer_id", "pivot_date", "article_id"]
+# Part of how the profile table is stored, so it must not change once one exists.
+_PROFILE_BUCKETS = 32
 
 
 def stream_customer_profiles(
@@ -29,16 +31,18 @@ def stream_customer_profiles(
     """Keep each customer's lifetime and last-week purchase figures, upserting only those who bought.
 
     A stored profile carries the totals of each of its recent days, and one undated total of all older ones.
-    The last day only moves forward, so that is enough to place any late row.
+    The last day only moves forward, so that is enough to place any late row. Profiles are divided into buckets,
+    and a batch reads only those of its customers.
     """
-    table = Table(spark, f"{job_dir(spark, output_dir)}/customer_profiles", _PROFILES)
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(_PROFILE_BUCKETS)).alias("bucket")
+    table = Table(spark, f"{job_dir(spark, output_dir)}/customer_profiles", _PROFILES, bucket)
     articles = read_articles(spark, data_dir)
 
     def update_profiles(purchases: DataFrame, batch_id: int) -> None:
         days = daily_totals(catalogue_purchases(purchases, articles))
         if table.exists():
             days = materialize(days)
-            affected = table.read(before=batch_id).join(days, "customer_id", "left_semi")
+            affected = _of_same_customers(table.read(before=batch_id, near=days), days)
             days = days.unionByName(affected.select("customer_id", F.inline("days")))
         table.upsert(_profiles(days), ["customer_id"], batch_id)
 
@@ -53,20 +57,22 @@ def stream_follow_up_labels(
     """Keep the positive labels of every purchase day: what the customer bought in the six days after it.
 
     A batch adds labels in two ways: its units follow pivots, old or new, and its new pivots are followed by
-    units that came before. Only stored units within six days of the batch's dates are read for that.
+    units that came before. Both tables are divided by month. A batch reads the months within six days of its
+    own dates, and shuffles only the rows of its own customers.
     """
     folder = f"{job_dir(spark, output_dir)}/follow_up_labels"
-    units = Table(spark, f"{folder}/units", _UNITS)
-    labels = Table(spark, f"{folder}/labels", _LABELS)
+    units = Table(spark, f"{folder}/units", _UNITS, month_label("t_dat").alias("month"))
+    labels = Table(spark, f"{folder}/labels", _LABELS, month_label("pivot_date").alias("month"))
     articles = read_articles(spark, data_dir)
 
     def update_labels(purchases: DataFrame, batch_id: int) -> None:
         counted = catalogue_purchases(purchases, articles).groupBy("customer_id", "t_dat", "article_id")
-        arrived = units.append(counted.agg(F.count("*").alias("n_units")).sortWithinPartitions("t_dat"), batch_id)
-        changed = _added_labels(arrived, units.read(before=batch_id).where(_within_reach_of(arrived)))
+        arrived = units.append(counted.agg(F.count("*").alias("n_units")), batch_id)
+        changed = _added_labels(arrived, _earlier_units_around(arrived, units, batch_id))
         if labels.exists():
             changed = materialize(changed)
-            affected = labels.read(before=batch_id).join(changed, _LABEL_KEY, "left_semi")
+            theirs = _of_same_customers(labels.read(before=batch_id, near=changed), changed)
+            affected = theirs.join(changed, _LABEL_KEY, "left_semi")
             changed = _sum_units(changed.unionByName(affected))
         labels.upsert(changed, _LABEL_KEY, batch_id)
 
@@ -79,22 +85,29 @@ def _profiles(days: DataFrame) -> DataFrame:
     """Profiles from rows of ``daily_totals``, where a day may come more than once or be undated."""
     dated = days.withColumn("pivot_date", F.max("t_dat").over(Window.partitionBy("customer_id")))
     recent_day = F.when(WEEKLY.is_recent, F.col("t_dat")).alias("t_dat")
-    folded = dated.groupBy("customer_id", "pivot_date", recent_day).agg(*[F.sum(name).alias(name) for name in _SUMS])
-    recent = {name: F.sum(F.when(F.isnotnull("t_dat"), F.col(name))) for name in _SUMS}
+    folded = dated.groupBy("customer_id", "pivot_date", recent_day).agg(*[F.sum(name).alias(name) for name in SUMS])
+    recent = {name: F.sum(F.when(F.isnotnull("t_dat"), F.col(name))) for name in SUMS}
     return folded.groupBy("customer_id", F.col("pivot_date").alias("last_day")).agg(
         F.sum("units").alias("num_purchase"),
         ratio_or_zero(F.sum("price_sum"), F.sum("n_prices")).alias("avg_price"),
         recent["units"].alias("num_purchase_7d"),
         ratio_or_zero(recent["price_sum"], recent["n_prices"]).alias("avg_price_7d"),
-        F.collect_list(F.struct("t_dat", *_SUMS)).alias("days"),
+        F.collect_list(F.struct("t_dat", *SUMS)).alias("days"),
     )
 
 
-def _within_reach_of(arrived: DataFrame) -> Column:
-    """The days near enough to ``arrived`` to share a label with it, as a range that a scan can apply."""
-    day, reach = F.unix_date("t_dat"), WEEKLY.follow_up_days
-    bounds = arrived.agg(F.min(day) - reach, F.max(day) + reach).first()
-    return F.col("t_dat").between(*[F.date_from_unix_date(F.lit(bound)) for bound in bounds])
+def _of_same_customers(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return join_dimension(stored, batch.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
+def _earlier_units_around(arrived: DataFrame, units: Table, batch_id: int) -> DataFrame:
+    """The units of earlier batches that lie near enough to their customer's days in ``arrived`` to share a label."""
+    if batch_id == 0:
+        return arrived.limit(0)
+    reach = F.sequence(F.lit(-WEEKLY.follow_up_days), F.lit(WEEKLY.follow_up_days))
+    shifted = arrived.select("customer_id", "t_dat").distinct().withColumn("shift", F.explode(reach))
+    days = materialize(shifted.select("customer_id", F.date_add("t_dat", "shift").alias("t_dat")).distinct())
+    return join_dimension(units.read(before=batch_id, near=days), days, days.columns, "left_semi")
 
 
 def _added_labels(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
