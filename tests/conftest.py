@@ -52,14 +52,20 @@ def as_if_large(configure: Callable[[str, str], None]) -> None:
         configure(key, value)
 
 
+def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -57,7 +57,7 @@ def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
 
 
 def write(folder: Path, shop: Shop) -> str:
-    """Write all six sources; those that ``shop`` lacks are empty."""
+    """Write all sources; those that ``shop`` lacks are empty."""
     for name in SCHEMAS:
         write_table(folder / f"{name}.parquet", name, shop.get(name, []))
     return str(folder)

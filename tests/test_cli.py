@@ -33,6 +33,10 @@ def test_flags_become_job_arguments():
     }
     assert arguments_of("sample_purchases --input in --output out --seed 3") == {"data_dir": "in", "seed": 3}
     assert arguments_of("stream_daily_counts --input in --every '1 hour'")["pace"] == Pace(interval="1 hour")
+    assert arguments_of("price_trend_bands --input in --articles 5 6")["article_ids"] == [5, 6]
+    assert arguments_of("discount_ladder --input in --list-prices list.csv")["list_prices"] == "list.csv"
+    given = {"data_dir": "in", "cutoff": day("2024-05-01"), "pivots": "days.csv"}
+    assert arguments_of("history_profiles --input in --cutoff 2024-05-01 --pivots days.csv") == given
 
 
 def test_help_describes_the_jobs():
@@ -58,9 +62,16 @@ def test_missing_source_ends_with_a_plain_message(spark, tmp_path, capsys):
     assert "purchases.parquet does not exist" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", ["import_csv_sources", "train_and_evaluate --format csv"])
+@pytest.mark.parametrize("command", ["import_csv_sources", "train_and_evaluate"])
 def test_unreadable_date_ends_with_a_plain_message(spark, tmp_path, capsys, command):
     csv_dir = write_csv(tmp_path, {"purchases": [("22/09/2020", "c", 1, 0.5, 1)], "articles": [article(1)]})
     with pytest.raises(SystemExit):
         cli.main([*command.split(), "--input", csv_dir])
     assert "purchases has an unreadable t_dat: '22/09/2020'" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("record", [("2020-09-22", "c", 1, 0.5), ("2020-09-22", "c", 1, 0.5, 1, "more")])
+def test_misshapen_record_ends_with_a_plain_message_whatever_columns_are_used(spark, tmp_path, capsys, record):
+    with pytest.raises(SystemExit):
+        cli.main(["daily_purchase_counts", "--input", write_csv(tmp_path, {"purchases": [record]})])
+    assert "purchases has a record without exactly 5 fields: '2020-09-22,c,1,0.5" in capsys.readouterr().err

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tillroll.cli import JOBS
+from tillroll.features import examples
 
 
 @pytest.fixture
@@ -55,3 +56,54 @@ def test_article_lookup_reaches_the_scan(plan_of):
 @pytest.mark.parametrize("job", ["top_customers", "positive_examples", "dropped_purchase_audit"])
 def test_tables_that_grow_are_not_forced_into_a_broadcast(plan_of, job):
     assert "Broadcast" not in plan_of(job)
+
+
+@pytest.fixture
+def plans_run_by(spark, sample_dir, as_if_large, configure):
+    """The plan of every query that a job runs, with its scans and shuffles each listed once."""
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.maxMetadataStringLength", "1000")
+
+    def run(job):
+        spark.sparkContext.setJobDescription(job)
+        JOBS[job](spark, sample_dir).collect()
+        spark.sparkContext.setJobDescription(None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        history = spark._jsparkSession.sharedState().statusStore().executionsList()
+        queries = [history.apply(index) for index in range(history.size())]
+        return [query.physicalPlanDescription() for query in queries if query.description() == job]
+
+    return run
+
+
+def shuffled_columns(plans):
+    return [set(re.findall(r"(\w+)#", listed)) for listed in re.findall(r"\) Exchange\nInput .*", "\n".join(plans))]
+
+
+def test_purchase_report_scans_three_times_and_reads_each_column_once(plans_run_by):
+    scans = re.findall(r"purchases\.parquet\]\n(?:.+\n)*?ReadSchema: (.*)", "\n".join(plans_run_by("purchase_report")))
+    assert len(scans) == 3 and "".join(scans).count(":") == 5
+
+
+def test_sample_counts_copies_by_their_hash_alone(plans_run_by):
+    counting, *others = [plan for plan in plans_run_by("sample_purchases") if "_copies" in plan]
+    assert shuffled_columns([counting]) == [{"_hash_1", "_hash_2", "count"}]
+    (fetching,) = [plan for plan in others if "purchases.parquet" in plan]
+    assert re.search(r"Filter \(\d+\)\n.*ColumnarToRow \(\d+\)\n.*Scan parquet", fetching)
+
+
+def test_product_names_are_never_shuffled(plans_run_by):
+    assert not any("prod_name" in columns for columns in shuffled_columns(plans_run_by("age_group_best_sellers")))
+
+
+def test_only_returning_customers_reach_profiles_and_negatives_without_broadcasts(plans_run_by, monkeypatch):
+    buyers_seen, profile, draw = [], examples.vectors_at_pivot, examples.draw_unbought
+
+    def noted(rows):
+        buyers_seen.append({row.customer_id for row in rows.collect()})
+        return rows
+
+    monkeypatch.setattr(examples, "vectors_at_pivot", lambda rows, *more: profile(noted(rows), *more))
+    monkeypatch.setattr(examples, "draw_unbought", lambda quotas, rows, *more: draw(noted(quotas), noted(rows), *more))
+    assert "GreaterThan(n_positive,0)" in "\n".join(plans_run_by("build_training_set"))
+    assert buyers_seen[0] and buyers_seen == [buyers_seen[0]] * 3

@@ -36,6 +36,8 @@ SQL_MODULES = [
     training_sql,
 ]
 SQL = {job: vars(module)[job.upper()] for job in JOBS for module in SQL_MODULES if job.upper() in vars(module)}
+# This job needs list prices, which the sample tables lack. It is compared where its arguments are tested.
+del SQL["list_price_report"]
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])

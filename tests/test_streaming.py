@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 
 import pytest
@@ -77,3 +78,39 @@ def test_only_customers_who_bought_are_rewritten(spark, tmp_path, feed):
     assert profiles[0] == ("a", shops.day("2020-01-10"), 3, 0.5, 2, 0.5)
     rewritten = Table(spark, f"{tmp_path}/out/customer_profiles").appended_after(0)
     assert [row.customer_id for row in rewritten.collect()] == ["a"]
+
+
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions of earlier versions that micro-batches have read so far."""
+    seen, read = set(), Table.read
+
+    def watched(table, before=None, near=None):
+        rows = read(table, before, near)
+        if before is not None:
+            seen.update(re.search(r"/(\w+=[^/]+)/", path)[1] for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", watched)
+    return seen
+
+
+def test_a_very_late_row_of_one_customer_reads_only_its_own_partitions(feed, partitions_read):
+    history = [(f"c{n}", f"2020-{month:02d}-12", 1) for n in range(40) for month in range(1, 13)]
+    feed(stream_follow_up_labels, *history)
+    feed(stream_customer_profiles)
+    labels = feed(stream_follow_up_labels, ("c1", "2020-02-10", 2), ("c1", "2020-12-15", 2))
+    assert labels == [("c1", shops.day("2020-02-10"), 1, 1), ("c1", shops.day("2020-12-12"), 2, 1)]
+    assert partitions_read == {"month=2020-02", "month=2020-12"}
+    partitions_read.clear()
+    assert feed(stream_customer_profiles)[1][:3] == ("c1", shops.day("2020-12-15"), 14)
+    assert len(partitions_read) == 1
+
+
+def test_copies_of_records_are_sought_only_in_their_week_of_export(spark, tmp_path, partitions_read):
+    record = f"2020-10-01,{shops.customer_id(1)},1,0.5,1"
+    files = [shops.delivery(f"file {week}", [record], days_late=7 * week) for week in range(6)]
+    for number, rows in enumerate([sum(files, []), files[0] + files[5]]):
+        shops.write_table(tmp_path / "purchase_csv.parquet" / f"{number}.parquet", "purchase_csv", rows)
+        tallies = JOBS["stream_purchase_files"](spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert [row.n_accepted for row in tallies] == [1] * 6 and len(partitions_read) == 2

@@ -1,3 +1,4 @@
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -62,15 +63,44 @@ def test_version_written_twice_counts_once(spark, tmp_path, rows):
     assert content(table.appended_after(0)) == [(1, "row")]
 
 
-def test_upserts_are_folded_into_a_full_version(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def folders_read(df):
+    return {re.search("/(v[0-9_]+)-", path)[1] for path in df.inputFiles()}
+
+
+def test_upserts_are_compacted(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 2)
     table, expected = Table(spark, str(tmp_path), SCHEMA), {}
     for step in range(5):
         changes = {step % 3: f"step {step}", 9: f"step {step}"}
         table.upsert(rows(*changes.items()), ["key"])
+        assert content(table.read(before=step + 1)) == sorted(expected.items())
         expected |= changes
         assert content(Table(spark, str(tmp_path)).read()) == sorted(expected.items())
-    assert len(list(tmp_path.glob("*-full-*"))) == 1
+        assert len(folders_read(table.read())) <= 2
+
+
+def test_many_small_appends_leave_few_live_folders_and_the_large_one_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_FOLDERS", 4)
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.replace(spark.range(-50_000, 0).selectExpr("int(id) AS key", "md5(string(id)) AS value"), version=0)
+    for version in range(1, 21):
+        table.append(rows((version, "row")), version)
+        live = folders_read(table.read())
+        assert len(live) <= 4 and "v00000000" in live
+    table.append(rows((20, "row")), 20)
+    reopened = Table(spark, str(tmp_path))
+    assert content(reopened.read().where("key > 0")) == [(version, "row") for version in range(1, 21)]
+    assert content(reopened.appended_after(17)) == [(18, "row"), (19, "row"), (20, "row")]
+    assert not any(f"/{folder}-" in path for folder in live for path in reopened.superseded_paths())
+
+
+def test_only_the_partitions_near_given_rows_are_read(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA, (F.col("key") % 3).alias("bucket"))
+    table.upsert(rows(*[(key, "old") for key in range(6)]), ["key"])
+    table.upsert(rows((1, "new"), (2, "new")), ["key"])
+    assert content(table.read(near=rows((7, "")))) == [(1, "new"), (4, "old")]
+    assert content(table.read(near=rows((9, "")))) == [(0, "old"), (3, "old")]
+    assert content(table.read(near=rows())) == []
 
 
 def test_checkpoints_and_default_output_go_to_the_shared_folder(spark):

@@ -1,5 +1,6 @@
 """The training and serving jobs from end to end, on a shop with a planted taste."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
@@ -12,6 +13,8 @@ from tillroll.features.pivots import CUTOFF
 from tillroll.models.store import load_model
 from tillroll.plans import serving, training
 from tillroll.plans.training_run import RunSettings, TrainingRun
+from tillroll.session import small_table
+from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import Table
 
 
@@ -90,6 +93,59 @@ def test_saved_network_serves_later_data_with_new_categories(run, tmp_path):
     assert lists.count() == 10 * len(shop["customers"])
 
 
+def shop_with_deliveries():
+    """The planted shop, then sixty more days of it, an old newcomer, one of unknown age and a new range."""
+    shop = shops.planted_shop()
+    later = [(row[0] + dt.timedelta(days=60), *row[1:]) for row in shop["purchases"]]
+    newcomers = [(shops.customer_id(n), None, None, "TRIAL", None, age, None) for n, age in ((900, 9000), (901, None))]
+    delivered = {
+        "purchase_csv": [*later, (shops.LAST_DAY, shops.customer_id(900), 999, 0.02, 2)],
+        "customer_csv": newcomers,
+        "article_csv": [shops.article(999, index_group_name="a new range")],
+    }
+    return shop | {name: shops.delivery(name, list(map(shops.csv_record, rows))) for name, rows in delivered.items()}
+
+
+def test_retraining_moves_the_cutoff_and_keeps_earlier_models(spark, tmp_path):
+    data_dir, folder = shops.write(tmp_path, shop_with_deliveries()), f"{tmp_path}/out"
+    rows = training.retrain_after_deliveries(spark, data_dir, folder).collect()
+    cutoff = shops.LAST_DAY + dt.timedelta(days=53)
+    assert {row.cutoff_date for row in rows} == {cutoff} == {load_model(spark, f"{folder}/model")[1].cutoff}
+    assert shops.LAST_DAY < max(row.pivot_date for row in rows) < cutoff
+    assert accuracy(row for row in rows if row.split == "validation") > 0.75
+    (audit,) = tmp_path.glob("out/runs/*/dropped_purchases")
+    assert Table(spark, str(audit)).read().where("outcome = 'kept'").first().n_purchases == 29_401
+
+    pivots = small_table(spark, [(shops.customer_id(n), CUTOFF) for n in range(50)], SCHEMAS["pivots"])
+    again = training.retrain_after_deliveries(spark, data_dir, folder, pivots=pivots).collect()
+    assert {row.pivot_date for row in again} == {CUTOFF} and len({row.customer_id for row in again}) <= 50
+    assert len(list(tmp_path.glob("out/model/model-*"))) == 2
+
+
+def test_saved_model_serves_the_deliveries_and_fits_nothing(run, tmp_path):
+    spark, _, folder = run
+    training.train_and_evaluate(*run)
+    shop = shop_with_deliveries()
+    shop["customers"].append(("of the old mean age", None, None, "TRIAL", None, 44.5, None))
+    arguments = spark, shops.write(tmp_path, shop), f"{tmp_path}/out"
+    lists = defaultdict(list)
+    for row in sorted(serving.serve_saved_model(*arguments, model_dir=f"{folder}/models/nn").collect()):
+        lists[row.customer_id].append(row[1:])
+    assert len(lists) == 503 and all([row[0] for row in rows] == list(range(1, 11)) for rows in lists.values())
+    assert lists[shops.customer_id(900)][0][1:4] == (shops.LAST_DAY + dt.timedelta(days=60), 1, 0)
+    assert lists[shops.customer_id(901)] == lists["of the old mean age"]
+    unknown = [("index_group_name", "a new range", 1), ("sales_channel_id", "2", 1), ("status", "TRIAL", 3)]
+    assert sorted(Table(spark, f"{tmp_path}/out/unknown_values").read().collect()) == unknown
+    assert not (tmp_path / "out" / "training").exists()
+
+
+def test_every_model_reaches_its_floor_on_the_larger_tables(spark, larger_dir, tmp_path):
+    arguments = spark, larger_dir, str(tmp_path)
+    assert min(row.validation_accuracy for row in training.compare_models(*arguments).collect()) > 0.7
+    curve = {(row.round_no, row.split): row for row in training.boosting_learning_curve(*arguments).collect()}
+    assert curve[1000, "train"].log_loss < curve[1, "train"].log_loss and curve[1000, "validation"].error_rate < 0.25
+
+
 def test_network_lists_beat_best_sellers_where_taste_decides(spark, planted_dir):
     best_sellers, network = sorted(serving.recommendation_backtest(spark, planted_dir).collect())
     shoppers = {row[1] for row in shops.planted_shop()["purchases"] if row[0] > CUTOFF}
@@ -120,10 +176,12 @@ def test_folder_refuses_other_settings_and_unknown_models(run):
         training.train_and_evaluate(*run, model="svm")
 
 
-def test_folder_refuses_sources_that_have_grown(spark, tmp_path):
-    data_dir, output_dir = shops.write(tmp_path, {}), str(tmp_path / "out")
+def test_folder_refuses_a_source_that_changed_but_kept_its_size(spark, tmp_path):
+    data_dir, output_dir = shops.write(tmp_path, {"articles": [shops.article(1)]}), str(tmp_path / "out")
     TrainingRun(spark, data_dir, output_dir, RunSettings())
-    shops.write(tmp_path, {"articles": [shops.article(1)]})
+    size = (tmp_path / "articles.parquet").stat().st_size
+    shops.write_table(tmp_path / "articles.parquet", "articles", [shops.article(2)])
+    assert (tmp_path / "articles.parquet").stat().st_size == size
     with pytest.raises(ValueError, match="use another folder"):
         TrainingRun(spark, data_dir, output_dir, RunSettings())
 
@@ -157,8 +215,10 @@ def test_trial_run_fits_on_its_sample(spark, tmp_path):
 
 
 def test_csv_sources_give_the_same_examples(run, tmp_path):
-    spark, csv_dir = run[0], shops.write_csv(tmp_path, shops.planted_shop())
-    from_csv = training.train_and_evaluate(spark, csv_dir, settings=RunSettings(source_format="csv")).collect()
+    spark, shop = run[0], shops.planted_shop()
+    shop["customers"][:9] = [(*row[:-1], "two\nlines") for row in shop["customers"][:9]]
+    from_csv = training.train_and_evaluate(spark, shops.write_csv(tmp_path, shop), f"{tmp_path}/out").collect()
+    assert sorted(Table(spark, f"{tmp_path}/out/imported_customers").read().collect()) == sorted(shop["customers"])
     from_parquet = training.train_and_evaluate(*run).collect()
     assert sorted(row[:4] for row in from_csv) == sorted(row[:4] for row in from_parquet)
 
@@ -176,6 +236,8 @@ def test_jobs_succeed_without_training_rows(spark, empty_dir, tmp_path):
         training.two_tower_epoch_losses,
         serving.two_tower_embeddings,
         serving.next_week_recommendations,
+        serving.serve_saved_model,
+        training.retrain_after_deliveries,
     ):
         assert job(*run).collect() == []
 
