@@ -10,6 +10,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, text: str) -> str:
+    """The URI that Spark takes a path to mean, for libraries that do not know its default file system."""
+    file_system, path = _resolve(spark, text)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def total_bytes(spark: SparkSession, folder: str) -> int:
     file_system, path = _resolve(spark, folder)
     return file_system.getContentSummary(path).getLength()
