@@ -101,7 +101,7 @@ def shop_with_deliveries():
     delivered = {
         "purchase_csv": [*later, (shops.LAST_DAY, shops.customer_id(900), 999, 0.02, 2)],
         "customer_csv": newcomers,
-        "article_csv": [shops.article(999, index_group_name="a new range")],
+        "article_csv": [shops.article(999, index_group_name="a new range", perceived_colour_value_name="tone 0")],
     }
     return shop | {name: shops.delivery(name, list(map(shops.csv_record, rows))) for name, rows in delivered.items()}
 
@@ -216,7 +216,7 @@ def test_trial_run_fits_on_its_sample(spark, tmp_path):
 
 def test_csv_sources_give_the_same_examples(run, tmp_path):
     spark, shop = run[0], shops.planted_shop()
-    shop["customers"][:9] = [(*row[:-1], "two\nlines") for row in shop["customers"][:9]]
+    shop["customers"] = [(*row[:-1], "two\nlines" if n < 9 else "one") for n, row in enumerate(shop["customers"])]
     from_csv = training.train_and_evaluate(spark, shops.write_csv(tmp_path, shop), f"{tmp_path}/out").collect()
     assert sorted(Table(spark, f"{tmp_path}/out/imported_customers").read().collect()) == sorted(shop["customers"])
     from_parquet = training.train_and_evaluate(*run).collect()

@@ -51,8 +51,8 @@ def training_set(
     ``split_by_customer`` holds out whole customers instead. ``pivots`` is a pivot table for the same ``periods``.
     Only the purchases of customers who came back go beyond the first join.
     """
-    quotas = materialize(pivots.where("n_positive > 0").join(filled_customers, "customer_id", "left_semi"))
-    returning = quotas.select("customer_id")
+    customers = materialize(pivots.where("n_positive > 0").join(filled_customers, "customer_id"))
+    quotas, returning = customers.select(pivots.columns), customers.select("customer_id")
     theirs, catalogue = concurrently(
         purchases.sparkSession,
         lambda: materialize(pivoted_purchases(purchases, coded_articles, quotas)),
@@ -70,7 +70,6 @@ def training_set(
         return join_dimension(materialize(examples), sides, "customer_id")
 
     def customer_vectors() -> DataFrame:
-        customers = filled_customers.join(returning, "customer_id", "left_semi")
         return materialize(vectors_at_pivot(theirs, customers, layout, periods))
 
     examples, vectors = concurrently(purchases.sparkSession, split_examples, customer_vectors)

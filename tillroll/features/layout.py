@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from tillroll.features.articles import ARTICLE_FEATURES, code_articles, fit_article_vocabulary, fold_articles
 from tillroll.features.customers import Filling, fit_filling, fit_statuses
 from tillroll.features.pivots import CUTOFF, PURCHASE_FEATURES, common_pivot, pivoted_purchases
-from tillroll.features.vocabulary import Vocabulary, entries, fit_vocabulary, from_entries, vocabulary_table
-from tillroll.operators.shares import value_counts
-from tillroll.session import concurrently, materialize, small_table
+from tillroll.features.vocabulary import (
+    Vocabulary,
+    entries,
+    fit_vocabulary,
+    from_entries,
+    take_entries,
+    vocabulary_table,
+)
+from tillroll.operators.shares import attribute_values, value_counts
+from tillroll.session import small_table
 
 
 class FeatureColumn(NamedTuple):
@@ -153,8 +160,8 @@ def fit_layout(
     shares = _shares_seen_early(purchases, coded, targets, cutoff) if pivots is None else None
     if shares is None:
         pivots = common_pivot(purchases, articles, cutoff - dt.timedelta(days=1)) if pivots is None else pivots
-        described = pivoted_purchases(purchases, coded, pivots).select(*PURCHASE_FEATURES).distinct()
-        shares = _share_vocabulary(described, targets)
+        kinds = pivoted_purchases(purchases, coded, pivots).select(*PURCHASE_FEATURES).distinct()
+        shares = _decoded(fit_vocabulary(kinds, PURCHASE_FEATURES), targets)
     if customers is None:
         return FeatureLayout(shares, targets, cutoff=cutoff)
     return FeatureLayout(shares, targets, fit_statuses(customers), filling=fit_filling(customers), cutoff=cutoff)
@@ -181,18 +188,15 @@ def _shares_seen_early(
 ) -> Vocabulary | None:
     """The values of all purchases, if each already occurs before the cutoff. That spares looking at any buyer."""
     sold = purchases.select("article_id", "sales_channel_id", (F.col("t_dat") < cutoff).alias("is_early"))
-    described = materialize(sold.distinct().join(coded_articles, "article_id"))
-    shares, early_shares = concurrently(
-        purchases.sparkSession,
-        lambda: _share_vocabulary(described, targets),
-        lambda: _share_vocabulary(described.where("is_early"), targets),
-    )
-    return shares if shares == early_shares else None
-
-
-def _share_vocabulary(coded_purchases: DataFrame, targets: Vocabulary) -> Vocabulary:
-    """The channels and article values that occur among purchases with coded articles."""
-    found = fit_vocabulary(coded_purchases, PURCHASE_FEATURES)
+    cells = attribute_values(sold.distinct().join(coded_articles, "article_id"), PURCHASE_FEATURES, keep=["is_early"])
+    found = take_entries(cells.dropna().groupBy("attribute", "value").agg(F.max("is_early").alias("is_early")))
+    if all(row.is_early for row in found):
+        return _decoded(from_entries([row[:2] for row in found], PURCHASE_FEATURES), targets)
+    return None
+
+
+def _decoded(found: Vocabulary, targets: Vocabulary) -> Vocabulary:
+    """The channels and article values behind those found among purchases with coded articles."""
     decoded = {feature: sorted(targets[feature][int(code) - 1] for code in found[feature]) for feature in targets}
     return {**found, **decoded}
 

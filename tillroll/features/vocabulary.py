@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillroll.operators.shares import attribute_values
 from tillroll.session import small_table
@@ -21,10 +21,15 @@ def fit_vocabulary(df: DataFrame, features: Sequence[str]) -> Vocabulary:
 
 def collect_vocabulary(pairs: DataFrame, features: Sequence[str]) -> Vocabulary:
     """The vocabulary made of the ``(attribute, value)`` rows of ``pairs``."""
-    found = pairs.select("attribute", "value").dropna().distinct().take(MAX_VALUES + 1)
+    return from_entries(take_entries(pairs.select("attribute", "value").dropna().distinct()), features)
+
+
+def take_entries(distinct: DataFrame) -> list[Row]:
+    """Collect rows that each stand for one value of an ``attribute``, unless there are too many."""
+    found = distinct.limit(MAX_VALUES + 1).collect()
     if len(found) > MAX_VALUES:
-        raise ValueError(f"The features {list(features)} take more than {MAX_VALUES} distinct values")
-    return from_entries(found, features)
+        raise ValueError(f"The features {sorted({row.attribute for row in found})} take more than {MAX_VALUES} values")
+    return found
 
 
 def vocabulary_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:

@@ -23,7 +23,7 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the name, length and modification time of every file at or under the paths. No file is opened."""
-    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True).coalesce(1)
     return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 

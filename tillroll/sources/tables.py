@@ -117,6 +117,9 @@ class Table:
         # Until the write returns, it is open whether the folder counts.
         self._known = None
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        if self.partition is not None and not matching_paths(self.spark, f"{folder.path}/*=*"):
+            # Without rows there is no partition, and so no file that would tell a reader the columns.
+            df.limit(0).write.parquet(folder.path, mode="append")
         self.schema, self._known = df.schema, _one_of_each([*known, folder])
         return self._load([folder])
 
