@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences, in five stages that are each stored as Parquet.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return those documents' columns.
+All but the last return those documents' columns. Run it as ``spark-submit corpus_pipeline.py INPUT OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillroll.llm.language_id import LanguageLearner
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.queries import read_documents
 from tillroll.llm.secret_scan import mask_secrets
-from tillroll.session import job_dir
+from tillroll.session import build_session, job_dir
 from tillroll.sources.tables import Table
 
 
@@ -57,3 +59,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = Table(spark, f"{folder}/{name}").replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="INPUT", help="folder that holds documents.parquet")
+    parser.add_argument("output_dir", metavar="OUTPUT", help="folder for the table of each stage")
+    run(build_session(), **vars(parser.parse_args())).show()
