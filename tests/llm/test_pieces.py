@@ -37,9 +37,9 @@ def assert_encodes_like_the_library(content, texts):
         assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text), text
 
 
-@pytest.mark.parametrize("max_states", [50, 100_000])
-def test_shortest_paths_are_the_merges_of_the_library(model_file, monkeypatch, max_states):
-    monkeypatch.setattr(transducer, "_MAX_STATES", max_states)
+@pytest.mark.parametrize("remembered_arcs", [50, 1_000_000])
+def test_shortest_paths_are_the_merges_of_the_library(model_file, monkeypatch, remembered_arcs):
+    monkeypatch.setattr(transducer, "_REMEMBERED_ARCS", remembered_arcs)
     rng = random.Random(1)
     parts = [piece.text.replace("▁", " ") for piece in PieceModel.parse(model_file).pieces]
     parts += [" ", "   ", " " * 19, "\n", "\t", "▁", "\U0001f9ff", "\0", "aa", "--", "="] * 800

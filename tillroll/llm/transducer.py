@@ -10,11 +10,13 @@ For a unigram model the weight is the negated score. BPE has no such additive ob
 sequence in which each two neighbours, merged on their own, give just those two pieces (Berglund and van der Merwe,
 2023). Such neighbours weigh 0 and all others infinity, so the shortest path is exactly what merging would give.
 
-The composition is determinised lazily: an arc is worked out when a text first takes it, and later costs a lookup.
+Normaliser and lexicon are compiled into one deterministic machine, whose arcs list the pieces that end there. Both
+it and the grammar are expanded lazily: an arc is worked out when a text first takes it, and later costs a lookup.
 """
 
 import math
 import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,20 @@ from tillroll.llm.texts import Memo
 SPACE_MARK = "\u2581"
 _UNKNOWN_SURFACE = " \u2047 "
 _AT_START, _IN_TEXT, _AFTER_SPACE = range(3)
-_MAX_STATES, _REMEMBERED_PAIRS, _REMEMBERED_WORDS = 150_000, 300_000, 400_000
+_REMEMBERED_ARCS, _REMEMBERED_WORDS = 600_000, 1_000_000
 
-# The paths that are still open: the last whole piece, the characters since, and the weight beyond the best path's.
-_Paths = tuple[tuple[str, str, float], ...]
-_NO_PIECE_YET: _Paths = (("", "", 0.0),)
+# The normaliser's mode, and the longest end of the text so far with which some piece begins.
+_State = tuple[int, str]
+
+
+@dataclass(slots=True, eq=False)
+class _Piece:
+    text: str
+    # From where the piece ends to where it starts.
+    back: int
+    ids: bytes
+    # The grammar's arcs into this piece, by the piece before it.
+    weights: dict
 
 
 class Encoder:
@@ -40,43 +51,52 @@ class Encoder:
         self._prefixes = {text[:length] for text in self._scores for length in range(1, len(text))}
         self._ids = {piece.text: number for number, piece in enumerate(model.pieces)}
         self._fallback_weight = 10 - min(self._scores.values(), default=0)
-        self._labels = Memo(self._label, _REMEMBERED_PAIRS)
-        self._weights = Memo(self._weight, _REMEMBERED_PAIRS)
         self._later_words = Memo(self._shortest_path, _REMEMBERED_WORDS)
         # Where no piece can span the start of a word, all paths meet, and each word can be solved alone.
         spans_words = any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in self._scores)
         gap = f" {SPACE_MARK}"
         self._words = re.compile("(?s).+" if spans_words else f"[{gap}]*+[^{gap}]+|[{gap}]+").findall
-        self._states, self._numbers, self._arcs = [], {}, []
-        self._forget_states()
+        self._forget_arcs()
 
     def encode(self, text: str) -> bytes:
         """The ids of the pieces, as 32-bit integers."""
         first, *others = self._words(text) or [""]
         return self._shortest_path(first, _AT_START) + b"".join(map(self._later_words.__getitem__, others))
 
-    def _shortest_path(self, text: str, state: int = _IN_TEXT) -> bytes:
-        arcs, best_ending_here = self._arcs, []
+    def _shortest_path(self, text: str, mode: int = _IN_TEXT) -> bytes:
+        """Only the lightest path to each position is kept: in BPE there is no other, and a unigram has no memory."""
+        distances, last_pieces, state = [0.0], [self._no_piece], self._starts[mode]
         for character in text:
-            state, labels = arcs[state].get(character) or self._new_arc(state, character)
-            best_ending_here += labels
-        output, position = [], len(best_ending_here) - 1
-        while position >= 0:
-            length, ids = best_ending_here[position]
-            output.append(ids)
-            position -= length
+            state, steps = state.get(character) or self._new_arc(state, character)
+            for endings in steps:
+                lightest = math.inf
+                for piece in endings:
+                    previous = last_pieces[piece.back]
+                    weight = piece.weights.get(previous)
+                    total = distances[piece.back] + (self._weigh(previous, piece) if weight is None else weight)
+                    if total < lightest:
+                        lightest, best = total, piece
+                        if not total:
+                            break
+                distances.append(lightest)
+                last_pieces.append(best)
+        output, position = [], len(last_pieces) - 1
+        while position:
+            output.append(last_pieces[position].ids)
+            position += last_pieces[position].back
         output.reverse()
         return b"".join(output)
 
-    def _new_arc(self, state: int, character: str) -> tuple[int, tuple]:
-        (mode, paths), arcs_from_here, labels = self._states[state], self._arcs[state], []
+    def _new_arc(self, arcs: dict, character: str) -> tuple[dict, list[list[_Piece]]]:
+        """The next state and, for each normalised symbol, the pieces that end with it, longest first."""
+        (mode, spelt), steps = arcs[None], []
         mode, normalised = self._normalise(mode, character)
         for symbol in normalised:
-            paths, piece = self._advance(paths, symbol)
-            labels.append(self._labels[piece])
-        if len(self._states) >= _MAX_STATES:
-            self._forget_states()
-        arc = arcs_from_here[character] = self._number((mode, paths)), tuple(labels)
+            ends = [spelt[start:] + symbol for start in range(len(spelt) + 1)]
+            steps.append([self._piece(end) for end in ends if end in self._scores or end == symbol])
+            spelt = next((end for end in ends if end in self._prefixes), "")
+        arcs[character] = arc = self._arcs_of((mode, spelt)), steps
+        self._count_arc()
         return arc
 
     def _normalise(self, mode: int, character: str) -> tuple[int, str]:
@@ -85,22 +105,15 @@ class Encoder:
         owes_mark = mode == _AFTER_SPACE or (mode == _AT_START and self._model.adds_prefix)
         return _IN_TEXT, SPACE_MARK * owes_mark + character.replace(" ", SPACE_MARK)
 
-    def _advance(self, paths: _Paths, symbol: str) -> tuple[_Paths, str]:
-        """Take all paths over one symbol. Of those that can end a piece there, only the lightest does."""
-        lightest, best, unfinished = math.inf, symbol, []
-        for previous, spelt, weight in paths:
-            text = spelt + symbol
-            if (text in self._scores or not spelt) and (total := weight + self._weights[previous, text]) < lightest:
-                lightest, best = total, text
-            if text in self._prefixes:
-                unfinished.append((previous, text, weight))
-        rebased = [(previous, text, weight - lightest) for previous, text, weight in unfinished]
-        return (*rebased, (best if self._model.is_bpe else "", "", 0.0)), best
-
-    def _weight(self, neighbours: tuple[str, str]) -> float:
-        if not self._model.is_bpe:
-            return -self._scores.get(neighbours[1], -self._fallback_weight)
-        return 0.0 if self._merged("".join(neighbours)) == list(filter(None, neighbours)) else math.inf
+    def _weigh(self, previous: _Piece, piece: _Piece) -> float:
+        if self._model.is_bpe:
+            neighbours = [previous.text, piece.text] if previous.text else [piece.text]
+            weight = 0.0 if self._merged(previous.text + piece.text) == neighbours else math.inf
+        else:
+            weight = -self._scores.get(piece.text, -self._fallback_weight)
+        piece.weights[previous] = weight
+        self._count_arc()
+        return weight
 
     def _merged(self, text: str) -> list[str]:
         """Merge the two neighbours that form the best piece, leftmost first, while any form one."""
@@ -112,23 +125,26 @@ class Encoder:
             symbols[at] += symbols.pop(at + 1)
         return symbols
 
-    def _label(self, piece: str) -> tuple[int, bytes]:
-        names = [piece] if piece in self._scores else [f"<0x{byte:02X}>" for byte in piece.encode()]
-        return len(piece), np.array([self._ids[name] for name in names], np.int32).tobytes()
-
-    def _number(self, state: tuple[int, _Paths]) -> int:
-        number = self._numbers.setdefault(state, len(self._states))
-        if number == len(self._states):
-            self._states.append(state)
-            self._arcs.append({})
-        return number
-
-    def _forget_states(self) -> None:
-        """Keep only the two states that a word can start from, which are numbered like their modes."""
-        for table in (self._states, self._numbers, self._arcs):
-            table.clear()
-        for mode in (_AT_START, _IN_TEXT):
-            self._number((mode, _NO_PIECE_YET))
+    def _piece(self, text: str) -> _Piece:
+        if text not in self._pieces:
+            names = [text] if text in self._scores else [f"<0x{byte:02X}>" for byte in text.encode()]
+            ids = np.array([self._ids[name] for name in names], np.int32).tobytes()
+            self._pieces[text] = _Piece(text, -len(text), ids, {})
+        return self._pieces[text]
+
+    def _arcs_of(self, state: _State) -> dict:
+        """The arcs that leave a state, by character. The state itself is filed under ``None``."""
+        return self._states.setdefault(state, {None: state})
+
+    def _count_arc(self) -> None:
+        self._n_arcs += 1
+        if self._n_arcs > _REMEMBERED_ARCS:
+            self._forget_arcs()
+
+    def _forget_arcs(self) -> None:
+        self._states, self._pieces, self._n_arcs = {}, {}, 0
+        self._starts = {mode: self._arcs_of((mode, "")) for mode in (_AT_START, _IN_TEXT)}
+        self._no_piece = self._piece("")
 
 
 class Decoder:
