@@ -34,7 +34,7 @@ def find_copies(docs: DataFrame, rows_per_salt: int = 64, digest_bytes: int = 8)
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``row_hash``.
 
     Of equal texts, the row with the largest ``doc_id`` is kept, and a null id is the smallest. Null and empty
-    texts form one group. Rows with the same id and the same text all count, and share their verdict.
+    texts form one group. Rows with the same id and the same text all count, and share their decision.
 
     A digest with ``n`` rows after the first stage gets ``n / rows_per_salt`` salts, but no more than the root
     of ``n``, which balances the other two stages. Neither argument changes the result.
