@@ -9,9 +9,11 @@ before they ask anything, since answers refer to them by position.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -20,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import row_hash
-from tillroll.llm.runs import offsets_of, run_lengths, run_starts
+from tillroll.llm.runs import offsets_of, run_lengths, run_starts, run_sums
 from tillroll.llm.texts import in_batches, whole_text
 from tillroll.session import shuffle_partitions
 
 HASH_BITS = 62
 BLOCKS = "block long, documents binary, n_words long, payload binary"
 PARCELS = "block long, bucket long, payload binary"
+_BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 Columns = Sequence[np.ndarray]
 
@@ -67,14 +70,26 @@ def split_words(texts: pa.Array) -> Columns:
     Returns the number of words of each text, a code for each word, and the ascending hashes that the codes index.
     """
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = lists.flatten()
-    is_word = pc.not_equal(pc.binary_length(words), 0)
-    encoded = words.filter(is_word).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) >> (64 - HASH_BITS)
-    ascending, ranks = np.unique(hashes.view(np.int64), return_inverse=True)
-    lengths = np.bincount(pc.list_parent_indices(lists).filter(is_word).to_numpy(), minlength=len(texts))
-    return lengths, ranks[encoded.indices.to_numpy()], ascending
+    words = lists.flatten().cast(pa.large_binary())
+    is_word = pc.binary_length(words).to_numpy() > 0
+    codes, hashes = pd.factorize((_word_hashes(words)[is_word] >> (64 - HASH_BITS)).view(np.int64))
+    ascending, ranks = np.unique(hashes, return_inverse=True)
+    return run_sums(is_word.astype(np.int64), pc.list_value_length(lists).to_numpy()), ranks.take(codes), ascending
+
+
+def _word_hashes(words: pa.LargeBinaryArray) -> np.ndarray:
+    """Words of up to 16 bytes are hashed all at once, as two integers each, and the few others one by one."""
+    offsets = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, 8 * words.offset)
+    starts, lengths, content = offsets[:-1], np.diff(offsets), bytes(words.buffers()[2] or b"") + bytes(16)
+    eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=[1])
+    hashes = scramble(np.arange(17)).take(lengths, mode="clip")
+    for skipped in (0, 8):
+        own_bytes = _BYTE_MASKS.take(lengths - skipped, mode="clip")
+        hashes = scramble(hashes ^ (eight_bytes_at[starts + skipped] & own_bytes))
+    longer = np.flatnonzero(lengths > 16)
+    bounds = zip(offsets[longer].tolist(), offsets[longer + 1].tolist(), strict=True)
+    hashes[longer] = [xxhash.xxh3_64_intdigest(content[start:end]) for start, end in bounds]
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -104,9 +119,9 @@ def send(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, Columns
 
 def to_parcels(sender: int, buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
     order = _by_bucket(buckets)
-    bounds = offsets_of(run_lengths(run_starts(buckets[order])))
-    parts = [order[start:end] for start, end in zip(bounds, bounds[1:], strict=False)]
-    return _parcel_rows([(sender, buckets[part[0]], [column[part] for column in columns]) for part in parts])
+    buckets, *columns = (column.take(order) for column in (buckets, *columns))
+    parts = starmap(slice, pairwise(offsets_of(run_lengths(run_starts(buckets)))))
+    return _parcel_rows([(sender, buckets[part.start], [column[part] for column in columns]) for part in parts])
 
 
 def per_bucket(
@@ -150,11 +165,11 @@ def stacked(parcels: Iterable[Parcel], n_columns: int) -> Columns:
     return [np.concatenate(part) for part in parts]
 
 
-def in_asked_order(buckets: np.ndarray, answers: Columns) -> Columns:
-    """Stacked answers, put back in the order of the keys that had these buckets."""
-    places = np.empty(len(buckets), np.intp)
-    places[_by_bucket(buckets)] = np.arange(len(buckets))
-    return [column[places] for column in answers]
+def answer_rows(buckets: np.ndarray) -> np.ndarray:
+    """For each of the keys that were sent to these buckets, its row among the stacked answers."""
+    rows = np.empty(len(buckets), np.intp)
+    rows[_by_bucket(buckets)] = np.arange(len(buckets))
+    return rows
 
 
 def _by_bucket(buckets: np.ndarray) -> np.ndarray:

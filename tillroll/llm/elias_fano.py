@@ -2,30 +2,27 @@
 
 import numpy as np
 
-from tillroll.llm.runs import offsets_of
-
-# Any value of this width lies within the eight bytes that start at its first byte.
-_MAX_WIDTH = 56
+from tillroll.llm.runs import offsets_of, run_lengths, run_starts
 
 
 class PackedInts:
     """Non-negative integers, each in as many bits as the largest one needs."""
 
     def __init__(self, buffer: bytes | memoryview):
-        self._width = int(np.frombuffer(buffer, np.uint8, 1)[0])
-        self._words = np.ndarray(len(buffer) - 8, "<i8", buffer, offset=1, strides=[1])
+        words = np.frombuffer(buffer, "<u8")
+        self._width, self._words, self._next_words = int(words[0]), words[1:], words[2:]
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
         width = int(values.max(initial=0)).bit_length()
-        if width > _MAX_WIDTH:
-            raise ValueError(f"Values may have {_MAX_WIDTH} bits, but one has {width}")
         bits = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(-1, 8), 1, width, bitorder="little")
-        return bytes([width]) + np.packbits(bits, bitorder="little").tobytes() + bytes(8)
+        return width.to_bytes(8, "little") + _in_whole_words(bits) + bytes(16)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         first_bits = positions * self._width
-        return (self._words[first_bits >> 3] >> (first_bits & 7)) & ((1 << self._width) - 1)
+        words, shifts = first_bits >> 6, (first_bits & 63).view(np.uint64)
+        values = (self._words.take(words) >> shifts) | (self._next_words.take(words) << (64 - shifts))
+        return values.view(np.int64) & ((1 << self._width) - 1)
 
 
 class EliasFano:
@@ -37,7 +34,7 @@ class EliasFano:
 
     def __init__(self, buffer: bytes | memoryview):
         self._least, self._n_low, n_bytes = np.frombuffer(buffer, "<i8", 3).tolist()
-        bits = np.unpackbits(np.frombuffer(buffer, np.uint8, n_bytes, 24)).view(bool)
+        bits = np.unpackbits(np.frombuffer(buffer, np.uint8, n_bytes, 24), bitorder="little").view(bool)
         self._high = _others_before(bits)
         self._first_with_high = np.concatenate([[0], _others_before(~bits)])
         self._low = PackedInts(memoryview(buffer)[24 + n_bytes :])
@@ -46,11 +43,11 @@ class EliasFano:
     def encode(values: np.ndarray) -> bytes:
         least = int(values[0]) if len(values) else 0
         above = values - least
-        n_low = min(max((int(above.max(initial=0)) // max(len(values), 1)).bit_length() - 1, 0), _MAX_WIDTH)
+        n_low = max((int(above.max(initial=0)) // max(len(values), 1)).bit_length() - 1, 0)
         set_bits = (above >> n_low) + np.arange(len(values))
         bits = np.zeros(set_bits.max(initial=0) + 3, bool)
         bits[set_bits] = True
-        high = np.packbits(bits).tobytes()
+        high = _in_whole_words(bits)
         header = np.array([least, n_low, len(high)], "<i8").tobytes()
         return header + high + PackedInts.encode(above & ((1 << n_low) - 1))
 
@@ -58,29 +55,32 @@ class EliasFano:
         return len(self._high)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._least + (self._high[positions] << self._n_low | self._low[positions])
+        return self._least + (self._high.take(positions) << self._n_low | self._low[positions])
 
     def successors(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is at least each target, or the length if there is none."""
         above = np.maximum(targets - self._least, 0)
         high = np.minimum(above >> self._n_low, len(self._first_with_high) - 2)
         low = above & ((1 << self._n_low) - 1)
-        begins, ends = self._first_with_high[high], self._first_with_high[high + 1]
-        searching = np.flatnonzero(begins < ends)
-        while len(searching):
-            middles = (begins[searching] + ends[searching]) >> 1
-            too_small = self._low[middles] < low[searching]
-            begins[searching[too_small]] = middles[too_small] + 1
-            ends[searching[~too_small]] = middles[~too_small]
-            searching = searching[begins[searching] < ends[searching]]
-        return begins
+        positions = self._first_with_high.take(high)
+        # Bisect among the values with the same high part, and let each search leave as soon as it is done.
+        sizes = self._first_with_high.take(high + 1) - positions
+        searching, begins = np.arange(len(targets)), positions
+        while len(going := np.flatnonzero(sizes > 0)):
+            searching, begins, sizes, low = (column.take(going) for column in (searching, begins, sizes, low))
+            halves = sizes >> 1
+            too_small = self._low[begins + halves] < low
+            begins += too_small * (halves + 1)
+            sizes = (sizes - too_small) >> 1
+            positions[searching] = begins
+        return positions
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The position of each target, or -1."""
-        positions = self.successors(targets)
-        found = positions < len(self)
-        found[found] = self[positions[found]] == targets[found]
-        return np.where(found, positions, -1)
+        if not len(self):
+            return np.full(len(targets), -1)
+        positions = np.minimum(self.successors(targets), len(self) - 1)
+        return np.where(self[positions] == targets, positions, -1)
 
 
 class TrieLevel:
@@ -104,14 +104,21 @@ class TrieLevel:
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The position in this level of each parent's child with that word, or -1. The parent -1 has no children."""
         asked = np.flatnonzero((parents >= 0) & (words > 0))
+        new_context = run_starts(parents.take(asked))
+        contexts, repeats = parents[asked[new_context]], run_lengths(new_context)
         # The words begin with a 0, so a parent's base lies at its pointer, and its children follow.
-        places = self._words.find(self._words[self._pointers[parents[asked]]] + words[asked])
-        own = (places > 0) & (places <= self._pointers[parents[asked] + 1])
+        places = self._words.find(self._words[self._pointers[contexts]].repeat(repeats) + words.take(asked))
+        own = (places > 0) & (places <= self._pointers[contexts + 1].repeat(repeats))
         positions = np.full(len(words), -1)
         positions[asked[own]] = places[own] - 1
         return positions
 
 
+def _in_whole_words(bits: np.ndarray) -> bytes:
+    packed = np.packbits(bits, bitorder="little").tobytes()
+    return packed + bytes(-len(packed) % 8)
+
+
 def _others_before(bits: np.ndarray) -> np.ndarray:
     """For each set bit, the number of clear bits before it."""
     places = np.flatnonzero(bits)

@@ -13,7 +13,7 @@ spreads even the commonest word over all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import blocks
-from tillroll.llm.blocks import Block, Columns, Parcel, in_asked_order, scramble, stacked, to_parcels
+from tillroll.llm.blocks import Block, Columns, Parcel, answer_rows, scramble, stacked, to_parcels
 from tillroll.llm.ngram_shards import NO_WORD, ShardFiles, combined, dequantise
 from tillroll.llm.rows import scratch, settle
-from tillroll.llm.runs import run_lengths, run_starts, run_sums
+from tillroll.llm.runs import run_starts, run_sums
 from tillroll.session import job_dir, small_table
+from tillroll.sources.files import qualified
 
 _END_HASH = 0
 _HASH_RANGE = 1 << blocks.HASH_BITS
@@ -51,16 +52,16 @@ class TrigramLearner:
             raise ValueError("discount must lie between 0 and min_count")
 
     def fit(self, docs: DataFrame, model_dir: str | None = None) -> TrigramModel:
-        """Write the model to ``model_dir``: a new folder, given by an absolute path or URI that executors share."""
-        spark = docs.sparkSession
+        """Write the model to ``model_dir``: a new folder that all executors share, by default under the shared one."""
+        spark, folder = docs.sparkSession, job_dir(docs.sparkSession, model_dir)
         with scratch(blocks.word_blocks(docs)) as words:
-            files = ShardFiles(job_dir(spark, model_dir), blocks.bucket_count(words, self.shard_words))
+            files = ShardFiles(qualified(spark, folder), blocks.bucket_count(words, self.shard_words))
             n_tokens, n_types = _write_vocabulary(words, files)
             with scratch(_numbered(words, files, with_backoffs=False)) as tokens:
                 self._write_ngrams(tokens, files)
         summary = small_table(spark, [(files.n_shards, n_tokens, n_types, self.pseudo_count)], _SUMMARY)
-        summary.write.parquet(f"{files.folder}/summary")
-        return TrigramModel(n_tokens=n_tokens, n_types=n_types, pseudo_count=self.pseudo_count, **asdict(files))
+        summary.write.parquet(f"{folder}/summary")
+        return TrigramModel(folder, files.n_shards, n_tokens, n_types, self.pseudo_count)
 
     def _write_ngrams(self, tokens: DataFrame, files: ShardFiles) -> None:
         discount, min_count = self.discount, self.min_count
@@ -96,7 +97,7 @@ class TrigramModel:
         ``score`` is the log10 probability of the text, and ``base_score`` that under the unigram model alone.
         A null or empty text is its end token. A model of no documents knows no token and gives every text 0.
         """
-        files = ShardFiles(self.folder, self.n_shards)
+        files = ShardFiles(qualified(docs.sparkSession, self.folder), self.n_shards)
 
         def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
             trie = files.trie(shard)
@@ -163,29 +164,35 @@ class _Triples:
         _, codes, ids, counts = block.columns[:4]
         self._ids, firsts, ranks = np.unique(np.append(ids, NO_WORD), return_index=True, return_inverse=True)
         self._counts = np.append(counts, 0)[firsts]
-        tokens = ranks[codes]
-        self.keys = combined(len(self._ids), np.roll(tokens, 1), tokens, np.roll(tokens, -1) * (codes > 0))
+        self._bits, tokens = len(self._ids).bit_length(), ranks.take(codes)
+        self.keys = combined(1 << self._bits, np.roll(tokens, 1), tokens, np.roll(tokens, -1) * (codes > 0))
 
-    def describe(self, keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, Columns, np.ndarray]:
-        """The shard of each key, its three word ids, and the count of its first word."""
-        base = len(self._ids)
-        ranks = [(keys // base**power % base).astype(np.intp) for power in (2, 1, 0)]
-        ids = [self._ids[rank] for rank in ranks]
-        shards = scramble((ids[0] << 32) + ids[1]) % np.uint64(n_shards)
-        return shards, ids, self._counts[ranks[0]]
+    def ids(self, keys: np.ndarray) -> Columns:
+        return [self._ids.take(self._ranks(keys, place)) for place in range(3)]
+
+    def first_counts(self, keys: np.ndarray) -> np.ndarray:
+        return self._counts.take(self._ranks(keys, 0))
+
+    def shards(self, keys: np.ndarray, n_shards: int) -> np.ndarray:
+        """Each of the first two words draws a number, by a hash of its id, and the two are added."""
+        draws = [(scramble(2 * self._ids + place) >> 32).astype(np.uint32) for place in range(2)]
+        return (draws[0].take(self._ranks(keys, 0)) + draws[1].take(self._ranks(keys, 1))) * np.int64(n_shards) >> 32
+
+    def _ranks(self, keys: np.ndarray, place: int) -> np.ndarray:
+        return ((keys >> (self._bits * (2 - place))) & ((1 << self._bits) - 1)).astype(np.intp, copy=False)
 
 
 def _count_triples(n_shards: int, block: Block) -> tuple[np.ndarray, Columns]:
     triples = _Triples(block)
-    keys = np.sort(triples.keys)
-    firsts = run_starts(keys)
-    shards, ids, first_counts = triples.describe(keys[firsts], n_shards)
-    return shards, [*ids, run_lengths(firsts), first_counts]
+    keys, counts = np.unique(triples.keys, return_counts=True)
+    return triples.shards(keys, n_shards), [*triples.ids(keys), counts, triples.first_counts(keys)]
 
 
 def _ask_triples(n_shards: int, block: Block) -> tuple[np.ndarray, Columns]:
-    shards, columns = _count_triples(n_shards, block)
-    return shards, columns[:3]
+    triples = _Triples(block)
+    keys = np.sort(triples.keys)
+    keys = keys[run_starts(keys)]
+    return triples.shards(keys, n_shards), triples.ids(keys)
 
 
 def _add_up(
@@ -194,12 +201,13 @@ def _add_up(
     lengths, codes, _, counts, word_backoffs = block.columns
     triples = _Triples(block)
     keys, of_token = np.unique(triples.keys, return_inverse=True)
-    found = in_asked_order(triples.describe(keys, n_shards)[0], stacked(answers, 3))
-    bigram, backoff, trigram = (dequantise(*level)[of_token] for level in zip(found, (0, 1, 0), strict=True))
+    rows = answer_rows(triples.shards(keys, n_shards)).take(of_token)
+    found = [column.astype(np.uint16).take(rows) for column in stacked(answers, 3)]
+    bigram, backoff, trigram = map(dequantise, found, (0, 1, 0))
 
-    alone = ((counts + pseudo_count) / smoothed_total)[codes]
-    after_one = bigram + np.roll(dequantise(word_backoffs, 1)[codes], 1) * alone
+    unigram = (counts + pseudo_count) / smoothed_total
+    after_one = bigram + np.roll(dequantise(word_backoffs, 1).take(codes), 1) * unigram.take(codes)
     after_two = np.roll(trigram, 1) + np.roll(backoff, 1) * after_one
-    per_token = [(counts > 0).astype(np.int64)[codes], np.log10(alone), np.log10(after_two)]
+    per_token = [np.sign(counts).take(codes), np.log10(unigram).take(codes), np.log10(after_two)]
     names = [*block.documents.column_names, "n_tokens", "n_known", "base_score", "score"]
     return pa.record_batch([*block.documents.columns, lengths, *[run_sums(v, lengths) for v in per_token]], names)

@@ -26,7 +26,7 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 def dequantise(codes: np.ndarray, absent: float) -> np.ndarray:
     """The code 0 stands for an n-gram that the model lacks."""
-    return np.append(absent, 10 ** (-np.arange(codes.max(initial=0)) / _STEPS_PER_DECADE))[codes]
+    return np.append(absent, 10 ** (-np.arange(int(codes.max(initial=0))) / _STEPS_PER_DECADE)).take(codes)
 
 
 def combined(base: int, *digits: np.ndarray) -> np.ndarray:
