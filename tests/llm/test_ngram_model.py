@@ -89,6 +89,19 @@ def test_matches_brute_force_after_saving_and_loading(spark, tmp_path, learner):
         expected.assert_agrees(row, text)
 
 
+def test_a_hot_pair_is_spread_over_shards_and_scored_as_one(spark, tmp_path):
+    rng, learner = random.Random(2), TrigramLearner(shard_words=4000)
+    texts = [" ".join(f"hot pair w{rng.randrange(4000)}" for _ in range(100)) for _ in range(200)]
+    texts += ["pair hot x", "pair hot y", "pair pair z"]
+    model = learner.fit(documents(spark, list(enumerate(texts))), f"{tmp_path}/a model")
+    scored, expected = [*texts, "hot pair unseen pair hot"], BruteForce(texts, learner)
+    for row, text in zip(sorted(model.score(documents(spark, list(enumerate(scored)))).collect()), scored, strict=True):
+        expected.assert_agrees(row, text)
+    sizes = [file.stat().st_size for file in tmp_path.glob("a model/trie/*")]
+    # In one shard, the pair's trigrams would make that four times as large as the others.
+    assert len(sizes) == 16 and max(sizes) < 2 * min(sizes)
+
+
 def test_empty_tables(spark):
     model = TrigramLearner().fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []

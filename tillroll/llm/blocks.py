@@ -29,6 +29,7 @@ from tillroll.session import shuffle_partitions
 HASH_BITS = 62
 BLOCKS = "block long, documents binary, n_words long, payload binary"
 PARCELS = "block long, bucket long, payload binary"
+_LEAST_WORDS = 20_000
 _BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 Columns = Sequence[np.ndarray]
@@ -102,9 +103,9 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def bucket_count(blocks: DataFrame, bucket_words: int) -> int:
-    """Enough buckets for each to get about ``bucket_words`` words at most, and for every shuffle task to get one."""
+    """Enough buckets for each to get about ``bucket_words`` words at most, and to keep the shuffle tasks busy."""
     n_words = blocks.select(F.sum("n_words")).first()[0] or 0
-    return max(math.ceil(n_words / bucket_words), shuffle_partitions(blocks))
+    return max(math.ceil(n_words / bucket_words), min(shuffle_partitions(blocks), n_words // _LEAST_WORDS + 1))
 
 
 def send(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, Columns]]) -> DataFrame:
@@ -112,18 +113,11 @@ def send(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, Columns
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            yield to_parcels(row["block"], *keys_of(_block(row)))
+            yield _to_parcels(row["block"], *keys_of(_block(row)))
 
     return blocks.mapInArrow(post, PARCELS)
 
 
-def to_parcels(sender: int, buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
-    order = _by_bucket(buckets)
-    buckets, *columns = (column.take(order) for column in (buckets, *columns))
-    parts = starmap(slice, pairwise(offsets_of(run_lengths(run_starts(buckets)))))
-    return _parcel_rows([(sender, buckets[part.start], [column[part] for column in columns]) for part in parts])
-
-
 def per_bucket(
     parcels: DataFrame, reduce: Callable[[int, Iterator[Parcel]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
@@ -137,6 +131,17 @@ def per_bucket(
     return numbered.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
+def relay(
+    parcels: DataFrame, n_columns: int, forward: Callable[[int, Columns], tuple[np.ndarray, Columns]]
+) -> DataFrame:
+    """The parcels that each bucket sends on. ``forward`` gets its number and its stacked rows."""
+
+    def post(bucket: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        yield _to_parcels(bucket, *forward(bucket, stacked(arrived, n_columns)))
+
+    return per_bucket(parcels, post, PARCELS)
+
+
 def answer(parcels: DataFrame, reply: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]) -> DataFrame:
     """The parcels that ``reply`` returns: one for each that it gets, with a row for each of its keys."""
 
@@ -172,6 +177,13 @@ def answer_rows(buckets: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _to_parcels(sender: int, buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
+    order = _by_bucket(buckets)
+    buckets, *columns = (column.take(order) for column in (buckets, *columns))
+    parts = starmap(slice, pairwise(offsets_of(run_lengths(run_starts(buckets)))))
+    return _parcel_rows([(sender, buckets[part.start], [column[part] for column in columns]) for part in parts])
+
+
 def _by_bucket(buckets: np.ndarray) -> np.ndarray:
     return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
 

@@ -7,7 +7,7 @@ interpolated by absolute discounting, down to a unigram model with additive smoo
 
 The model grows with the corpus, so it is never broadcast or collected. Each block of documents sends its distinct
 words, and then its distinct trigrams, to the shards that hold them. Trie shards go by a hash of two words, which
-spreads even the commonest word over all of them.
+spreads even the commonest word over all of them; the commonest pairs are split further by their third word.
 """
 
 from __future__ import annotations
@@ -21,10 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import blocks
-from tillroll.llm.blocks import Block, Columns, Parcel, answer_rows, scramble, stacked, to_parcels
-from tillroll.llm.ngram_shards import NO_WORD, ShardFiles, combined, dequantise
+from tillroll.llm.blocks import Block, Columns, Parcel, answer_rows, stacked
+from tillroll.llm.ngram_shards import (
+    NO_WORD,
+    NGrams,
+    ShardFiles,
+    combined,
+    dequantise,
+    draw_below,
+    home_shards,
+    join_parts,
+    tally_part,
+)
 from tillroll.llm.rows import scratch, settle
-from tillroll.llm.runs import run_starts, run_sums
+from tillroll.llm.runs import run_sums
 from tillroll.session import job_dir, small_table
 from tillroll.sources.files import qualified
 
@@ -58,25 +68,22 @@ class TrigramLearner:
             files = ShardFiles(qualified(spark, folder), blocks.bucket_count(words, self.shard_words))
             n_tokens, n_types = _write_vocabulary(words, files)
             with scratch(_numbered(words, files, with_backoffs=False)) as tokens:
-                self._write_ngrams(tokens, files)
+                self._write_ngrams(tokens, files, _Router(files.n_shards, n_tokens))
         summary = small_table(spark, [(files.n_shards, n_tokens, n_types, self.pseudo_count)], _SUMMARY)
         summary.write.parquet(f"{folder}/summary")
         return TrigramModel(folder, files.n_shards, n_tokens, n_types, self.pseudo_count)
 
-    def _write_ngrams(self, tokens: DataFrame, files: ShardFiles) -> None:
-        discount, min_count = self.discount, self.min_count
-
-        def write_trie(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-            kept_bigrams = files.write_trie(shard, stacked(parcels, 5), discount, min_count)
-            yield to_parcels(shard, (kept_bigrams[0] - 1) % files.n_shards, kept_bigrams)
+    def _write_ngrams(self, tokens: DataFrame, files: ShardFiles, router: _Router) -> None:
+        discount, width = self.discount, len(NGrams._fields)
 
         def write_backoffs(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
             files.write_backoffs(shard, stacked(parcels, 3), discount)
             yield pa.record_batch({"shard": [shard]})
 
-        counts = _to_every_shard(blocks.send(tokens, partial(_count_triples, files.n_shards)), files)
-        kept = _to_every_shard(blocks.per_bucket(counts, write_trie, blocks.PARCELS), files)
-        settle(blocks.per_bucket(kept, write_backoffs, "shard long"))
+        parts = blocks.relay(blocks.send(tokens, router.count), 6, partial(tally_part, files.n_shards, self.min_count))
+        ngrams = blocks.relay(parts, width, partial(join_parts, files.n_shards, self.min_count))
+        kept = blocks.relay(_to_every_shard(ngrams, files), width, partial(files.write_trie, discount))
+        settle(blocks.per_bucket(_to_every_shard(kept, files), write_backoffs, "shard long"))
 
 
 @dataclass(frozen=True)
@@ -105,9 +112,10 @@ class TrigramModel:
 
         with scratch(blocks.word_blocks(docs)) as words:
             tokens = settle(_numbered(words, files, with_backoffs=True))
-        answers = blocks.answer(blocks.send(tokens, partial(_ask_triples, self.n_shards)), look_up)
+        router = _Router(self.n_shards, self.n_tokens)
+        answers = blocks.answer(blocks.send(tokens, router.ask), look_up)
         smoothed_total = self.n_tokens + self.pseudo_count * (self.n_types + 1)
-        add_up = partial(_add_up, self.n_shards, self.pseudo_count, smoothed_total)
+        add_up = partial(_add_up, router, self.pseudo_count, smoothed_total)
         return blocks.receive(tokens, answers, add_up, _SCORES)
 
 
@@ -167,41 +175,48 @@ class _Triples:
         self._bits, tokens = len(self._ids).bit_length(), ranks.take(codes)
         self.keys = combined(1 << self._bits, np.roll(tokens, 1), tokens, np.roll(tokens, -1) * (codes > 0))
 
-    def ids(self, keys: np.ndarray) -> Columns:
-        return [self._ids.take(self._ranks(keys, place)) for place in range(3)]
-
-    def first_counts(self, keys: np.ndarray) -> np.ndarray:
-        return self._counts.take(self._ranks(keys, 0))
+    def words_at(self, place: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The id and the count of each key's first, second or third word."""
+        ranks = ((keys >> (self._bits * (2 - place))) & ((1 << self._bits) - 1)).astype(np.intp, copy=False)
+        return self._ids.take(ranks), self._counts.take(ranks)
 
-    def shards(self, keys: np.ndarray, n_shards: int) -> np.ndarray:
-        """Each of the first two words draws a number, by a hash of its id, and the two are added."""
-        draws = [(scramble(2 * self._ids + place) >> 32).astype(np.uint32) for place in range(2)]
-        return (draws[0].take(self._ranks(keys, 0)) + draws[1].take(self._ranks(keys, 1))) * np.int64(n_shards) >> 32
 
-    def _ranks(self, keys: np.ndarray, place: int) -> np.ndarray:
-        return ((keys >> (self._bits * (2 - place))) & ((1 << self._bits) - 1)).astype(np.intp, copy=False)
+@dataclass(frozen=True)
+class _Router:
+    n_shards: int
+    n_tokens: int
 
+    def count(self, block: Block) -> tuple[np.ndarray, Columns]:
+        triples = _Triples(block)
+        keys, counts = np.unique(triples.keys, return_counts=True)
+        shards, columns = self.route(triples, keys)
+        return shards, [*columns[:3], counts, *columns[3:]]
 
-def _count_triples(n_shards: int, block: Block) -> tuple[np.ndarray, Columns]:
-    triples = _Triples(block)
-    keys, counts = np.unique(triples.keys, return_counts=True)
-    return triples.shards(keys, n_shards), [*triples.ids(keys), counts, triples.first_counts(keys)]
+    def ask(self, block: Block) -> tuple[np.ndarray, Columns]:
+        shards, columns = self.count(block)
+        return shards, columns[:3]
 
+    def route(self, triples: _Triples, keys: np.ndarray) -> tuple[np.ndarray, Columns]:
+        """The shard of each key; and its three ids, the count of its first word and the spread of its bigram.
 
-def _ask_triples(n_shards: int, block: Block) -> tuple[np.ndarray, Columns]:
-    triples = _Triples(block)
-    keys = np.sort(triples.keys)
-    keys = keys[run_starts(keys)]
-    return triples.shards(keys, n_shards), triples.ids(keys)
+        A bigram is no commoner than its rarer word, so that word's count says how many shards it may need.
+        """
+        (first, first_counts), (second, second_counts), (third, _) = (triples.words_at(at, keys) for at in range(3))
+        most, shard_tokens = np.minimum(first_counts, second_counts), self.n_tokens // self.n_shards + 1
+        shards, spreads = home_shards(first, second, self.n_shards), np.ones(len(keys), np.int64)
+        hot = np.flatnonzero(most >= shard_tokens)
+        spreads[hot] += most[hot] // shard_tokens
+        shards[hot] = (shards[hot] + draw_below(spreads[hot], third[hot])) % self.n_shards
+        return shards, [first, second, third, first_counts, spreads]
 
 
 def _add_up(
-    n_shards: int, pseudo_count: float, smoothed_total: float, block: Block, answers: list[Parcel]
+    router: _Router, pseudo_count: float, smoothed_total: float, block: Block, answers: list[Parcel]
 ) -> pa.RecordBatch:
     lengths, codes, _, counts, word_backoffs = block.columns
     triples = _Triples(block)
     keys, of_token = np.unique(triples.keys, return_inverse=True)
-    rows = answer_rows(triples.shards(keys, n_shards)).take(of_token)
+    rows = answer_rows(router.route(triples, keys)[0]).take(of_token)
     found = [column.astype(np.uint16).take(rows) for column in stacked(answers, 3)]
     bigram, backoff, trigram = map(dequantise, found, (0, 1, 0))
 

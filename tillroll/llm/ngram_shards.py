@@ -1,19 +1,22 @@
 """The files of a trigram model. Each is built by one task, and memory-mapped by the tasks that query it.
 
 A *vocabulary* shard holds a range of word hashes with their ids and counts, and a *backoff* shard the weights
-of the same words. A *trie* shard holds some of the bigrams, each with all trigrams that continue it.
+of the same words. A *trie* shard holds some of the bigrams, each with the trigrams that continue it.
+A bigram of two very common words is *spread* over several trie shards, which share out its trigrams.
 """
 
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from tillroll.llm.blocks import Columns, scramble
 from tillroll.llm.elias_fano import EliasFano, PackedInts, TrieLevel
-from tillroll.llm.runs import run_starts
+from tillroll.llm.runs import ranges, run_starts
 
 NO_WORD = 0
 # A probability is stored as its number of such steps below 1, which keeps it within 0.5%.
@@ -38,6 +41,60 @@ def combined(base: int, *digits: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def draw_below(limits: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
+    return (scramble(keys) >> 32).view(np.int64) * limits >> 32
+
+
+def home_shards(first: np.ndarray, second: np.ndarray, n_shards: int) -> np.ndarray:
+    """A bigram's trie shard. If it is spread, it also has those that follow."""
+    return draw_below(n_shards, (first << 32) + second)
+
+
+class NGrams(NamedTuple):
+    """Counts on their way into the tries. A row whose ``third`` word is ``NO_WORD`` is a bigram."""
+
+    first: np.ndarray
+    second: np.ndarray
+    third: np.ndarray
+    counts: np.ndarray
+    # Of a bigram only: the count of its first word, its spread, and the number and total count of its kept trigrams.
+    first_counts: np.ndarray
+    spreads: np.ndarray
+    n_continued: np.ndarray
+    continued_counts: np.ndarray
+
+
+def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> tuple[np.ndarray, Columns]:
+    """Count the tokens that fell to one shard. Its kept trigrams stay there, and its bigrams go to their homes."""
+    first, second, third, counts, first_counts, spreads = triples
+    rows, bigram_of_row, bigram_counts = _tally(_paired(first, second), counts)
+    continued = np.flatnonzero((bigram_counts >= min_count)[bigram_of_row] & (third != NO_WORD))
+    leaves, _, trigram_counts = _tally(_paired(bigram_of_row[continued], third[continued]), counts[continued])
+    leaves, trigram_counts = continued[leaves[trigram_counts >= min_count]], trigram_counts[trigram_counts >= min_count]
+
+    # A spread bigram may yet reach the least count together with its other parts.
+    kept = (bigram_counts >= min_count) | (spreads[rows] > 1)
+    sums = [_sums(bigram_of_row[leaves], weights, len(rows))[kept] for weights in (None, trigram_counts)]
+    rows = rows[kept]
+    bigrams = [first[rows], second[rows], 0 * rows, bigram_counts[kept], first_counts[rows], spreads[rows], *sums]
+    trigrams = [first[leaves], second[leaves], third[leaves], trigram_counts, *[0 * leaves] * 4]
+    return _addressed(home_shards(*bigrams[:2], n_shards), bigrams, shard, trigrams)
+
+
+def join_parts(n_shards: int, min_count: int, shard: int, ngrams: Columns) -> tuple[np.ndarray, Columns]:
+    """Add up the parts of the bigrams that are at home in one shard, and give the kept ones to all their shards."""
+    parts, trigrams = _by_order(ngrams)
+    rows, groups, counts = _tally(_paired(parts.first, parts.second), parts.counts)
+    bigrams = NGrams(*[column[rows] for column in parts])._replace(
+        counts=counts,
+        n_continued=_sums(groups, parts.n_continued),
+        continued_counts=_sums(groups, parts.continued_counts),
+    )
+    copies = bigrams.spreads * (counts >= min_count)
+    shards = ranges(np.full(len(copies), shard), copies) % n_shards
+    return _addressed(shards, [column.repeat(copies) for column in bigrams], shard, trigrams)
+
+
 @dataclass(frozen=True)
 class ShardFiles:
     """The shards in ``folder``. A word's id is one more than its shard's number, modulo ``n_shards``."""
@@ -53,39 +110,29 @@ class ShardFiles:
         self._write("vocabulary", shard, [EliasFano.encode(hashes[firsts]), *map(_values, (ranks + 1, totals))])
         return int(totals.sum()), len(totals)
 
-    def write_trie(
-        self, shard: int, triples: Sequence[np.ndarray], discount: float, min_count: int
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """From three word ids, their count and that of the first word; the third id may be ``NO_WORD``.
-
-        Returns each first word with the number and the total count of its bigrams that were kept.
-        """
-        first, second, third, counts, first_counts = triples
-        base = int(max(second.max(initial=0), third.max(initial=0))) + 1
-        rows, bigram_of_row, bigram_counts = _tally(combined(base, first, second), counts)
-        kept = bigram_counts >= min_count
-        continued = np.flatnonzero(kept[bigram_of_row] & (third != NO_WORD))
-        contexts, third = (kept.cumsum() - 1)[bigram_of_row[continued]], third[continued]
-        rows, bigram_counts = rows[kept], bigram_counts[kept]
-        leaves, _, trigram_counts = _tally(combined(base, contexts, third), counts[continued])
-        leaves, trigram_counts = leaves[trigram_counts >= min_count], trigram_counts[trigram_counts >= min_count]
-
-        roots, parents = np.unique(first[rows], return_inverse=True)
-        claimed = np.bincount(contexts[leaves], trigram_counts - discount, len(rows))
+    def write_trie(self, discount: float, shard: int, ngrams: Columns) -> tuple[np.ndarray, Columns]:
+        """Returns, for the shard of each first word, the number and total count of its bigrams at home here."""
+        bigrams, trigrams = _by_order(ngrams)
+        base = int(bigrams.second.max(initial=0)) + 1
+        keys, order = np.unique(combined(base, bigrams.first, bigrams.second), return_index=True)
+        bigrams = NGrams(*[column[order] for column in bigrams])
+        contexts = np.searchsorted(keys, combined(base, trigrams.first, trigrams.second))
+        roots, parents = np.unique(bigrams.first, return_inverse=True)
         levels = [
             EliasFano.encode(roots),
-            *TrieLevel.encode(len(roots), parents, second[rows]),
-            *TrieLevel.encode(len(rows), contexts[leaves], third[leaves]),
+            *TrieLevel.encode(len(roots), parents, bigrams.second),
+            *TrieLevel.encode(len(keys), contexts, trigrams.third),
         ]
         probabilities = [
-            (bigram_counts - discount) / first_counts[rows],
-            1 - claimed / bigram_counts,
-            (trigram_counts - discount) / bigram_counts[contexts[leaves]],
+            (bigrams.counts - discount) / bigrams.first_counts,
+            1 - (bigrams.continued_counts - discount * bigrams.n_continued) / bigrams.counts,
+            (trigrams.counts - discount) / bigrams.counts[contexts],
         ]
         self._write("trie", shard, levels + [_values(quantise(level)) for level in probabilities])
-        return roots, np.bincount(parents), np.bincount(parents, bigram_counts).astype(np.int64)
+        at_home = home_shards(bigrams.first, bigrams.second, self.n_shards) == shard
+        return (roots - 1) % self.n_shards, [roots, _sums(parents, at_home), _sums(parents, at_home * bigrams.counts)]
 
-    def write_backoffs(self, shard: int, kept_bigrams: Sequence[np.ndarray], discount: float) -> None:
+    def write_backoffs(self, shard: int, kept_bigrams: Columns, discount: float) -> None:
         """From what ``write_trie`` returned for this shard's words: the probability that their bigrams leave."""
         ids, n_kept, kept_counts = kept_bigrams
         hashes, *values = self._read("vocabulary", shard)
@@ -156,4 +203,22 @@ def _values(values: np.ndarray) -> bytes:
 def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A row for each distinct key in ascending order, the number of each row's key, and each key's total."""
     _, rows, groups = np.unique(keys, return_index=True, return_inverse=True)
-    return rows, groups, np.bincount(groups, counts).astype(np.int64)
+    return rows, groups, _sums(groups, counts)
+
+
+def _sums(groups: np.ndarray, weights: np.ndarray | None, n_groups: int = 0) -> np.ndarray:
+    return np.bincount(groups, weights, n_groups).astype(np.int64)
+
+
+def _paired(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    return combined(int(minor.max(initial=0)) + 1, major, minor)
+
+
+def _by_order(ngrams: Columns) -> list[NGrams]:
+    """The bigrams and the trigrams, each in the order in which they came."""
+    is_bigram = NGrams(*ngrams).third == NO_WORD
+    return [NGrams(*[column[chosen] for column in ngrams]) for chosen in (is_bigram, ~is_bigram)]
+
+
+def _addressed(shards: np.ndarray, bigrams: Columns, own_shard: int, trigrams: Columns) -> tuple[np.ndarray, Columns]:
+    return np.append(shards, np.full(len(trigrams[0]), own_shard)), list(map(np.append, bigrams, trigrams))
