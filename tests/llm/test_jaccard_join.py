@@ -60,6 +60,22 @@ def test_matches_brute_force_with_small_tiles_and_several_rounds(spark, as_if_la
     assert_matches_brute_force(spark, JaccardJoin(fragments=7, tile_members=8, bucket_words=9000), tangled_corpus(2))
 
 
+def test_neither_a_hot_group_nor_a_hot_passage_is_screened_pair_by_pair(spark, monkeypatch):
+    rng, n_tiles, tiles = random.Random(4), [], jaccard_join._tiles
+    original, passage = prose(rng, 300), prose(rng, 88)
+    texts = [mutated(rng, original, 1) for _ in range(2000)]
+    texts += [f"{passage} {prose(rng, 18, 'bb')}" for _ in range(2000)]
+
+    def counted(*tables):
+        n_tiles.append((result := tiles(*tables)).count())
+        return result
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    found = JaccardJoin(tile_members=16).components(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted(row.component_id for row in found) == [0] * 2000 + list(range(2000, 4000))
+    assert n_tiles == [0]
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     words = [f"w{n}" for n in range(20)]
     rows = [(3, " ".join(words)), (2, " ".join(words[:17])), (1, " ".join(words[4:])), (4, None), (5, None)]

@@ -7,7 +7,7 @@ before the shuffle, and joins them back with hot nodes salted, so no task ever g
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import store
+from tillroll.llm.rows import restart_from
 from tillroll.operators.skew import join_dimension
 
 
@@ -16,9 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each component has one root, which is an arbitrary one of its nodes.
     """
-    edges = store(links.toDF("node", "root").where("node != root").distinct())
+    edges = restart_from(links.toDF("node", "root").where("node != root").distinct())
     while not _only_stars(edges):
-        edges = store(_small_star(store(_large_star(edges))))
+        edges = restart_from(_small_star(_large_star(edges)))
     return edges
 
 
@@ -31,12 +31,12 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at the smallest of it and its neighbours."""
     around = edges.toDF("centre", "node").union(edges.select("root", "node"))
-    smallest = store(around.groupBy("centre").agg(F.least("centre", F.min("node")).alias("root")))
+    smallest = restart_from(around.groupBy("centre").agg(F.least("centre", F.min("node")).alias("root")))
     return join_dimension(around.where("node > centre"), smallest, "centre").select("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and the smaller nodes that it points at, at the smallest of those."""
-    smallest = store(edges.groupBy("node").agg(F.min("root").alias("smallest")))
+    smallest = restart_from(edges.groupBy("node").agg(F.min("root").alias("smallest")))
     others = join_dimension(edges, smallest, "node").where("root != smallest").select("root", "smallest")
     return smallest.union(others).toDF("node", "root").distinct()

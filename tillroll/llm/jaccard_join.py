@@ -7,6 +7,8 @@ counted in each fragment separately, and the parts are summed. Only pairs that m
 - Two similar sets share a shingle among the first few of each, so pairs come from the lists of those *prefixes*.
 - Each member of a list is first tried against the list's hub alone. That joins a group of near copies in linear
   time, and pairs within a component need no further look.
+- The smaller of two similar sets has their first common shingle in a prefix half as long: it is a *core* member of
+  that list. So texts that merely share a long passage are never paired with each other.
 - What lies outside a list's largest component is screened against the list in tiles, by length, position and
   a bitmap. A member's few best partners are tried, and then ever more of them until none is left.
 """
@@ -15,7 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.rows import retain, settle, store
+from tillroll.llm.rows import restart_from, retain
 from tillroll.llm.runs import offsets_of, places_in_runs, ranges, run_lengths, run_starts
 from tillroll.llm.shingles import KEY_HASH_BITS, shingle_sets
-from tillroll.operators.skew import join_dimension
+from tillroll.operators.skew import join_dimension, salted_join
+from tillroll.session import concurrently
 
 _BITMAP_BITS = 1024
 _PARTNER_GROWTH = 16
@@ -57,24 +60,24 @@ class JaccardJoin:
         """A row for each document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``row_hash``.
 
         ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` marks the row that has it.
-        A null id counts as the largest. Rows with the same id and the same text share their verdict.
+        A null id counts as the largest. Rows with the same id and the same text share their decision.
         """
         sets = shingle_sets(docs, self.n, self.threshold_pct, self.bucket_words)
-        members = store(sets.withColumn("linkable", F.size("shared") > 0).drop("shared"))
-        distinct = store(members.where("linkable").groupBy("set_hash").agg(F.min("node").alias("representative")))
-        nodes = join_dimension(sets, distinct.select(F.col("representative").alias("node")), "node", "left_semi")
-        roots = self._connect(nodes.select("node", "size", "shared"))
-
-        represented = join_dimension(members, distinct, "set_hash", "left")
-        labelled = store(_with_root(represented.withColumn("node", F.coalesce("representative", "node")), roots))
         row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_hash")
-        firsts = store(labelled.where("linkable").groupBy("root").agg(F.min(row).alias("first")))
-        first = F.coalesce("first", row)
-        return join_dimension(labelled, firsts, "root", "left").select(
+        copies = sets.where(F.size("shared") > 0).groupBy("set_hash")
+        distinct = restart_from(copies.agg(F.min("node").alias("node"), F.min(row).alias("first")))
+        nodes = join_dimension(sets.select("node", "size", "shared"), distinct.select("node"), "node", "left_semi")
+        rooted = _with_root(distinct, self._connect(restart_from(nodes)))
+
+        firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+        named = restart_from(firsts.selectExpr("root", "first.doc_id AS first_id", "first.row_hash AS first_hash"))
+        labels = restart_from(join_dimension(rooted.select("root", "set_hash"), named, "root"))
+        is_alone = F.isnull("root")
+        return join_dimension(sets.drop("shared"), labels, "set_hash", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
-            first.doc_id.alias("component_id"),
-            (first == row).alias("kept"),
+            F.when(is_alone, F.col("doc_id")).otherwise(F.col("first_id")).alias("component_id"),
+            (is_alone | F.expr("doc_id <=> first_id AND row_hash = first_hash")).alias("kept"),
             "row_hash",
         )
 
@@ -83,18 +86,20 @@ class JaccardJoin:
         return retain(docs, self.components(docs))
 
     def _connect(self, nodes: DataFrame) -> DataFrame:
-        postings = self._prefix_postings(nodes)
-        segments = self._segments(nodes)
-        roots = connected_components(self._links(self._hub_pairs(postings), segments))
+        postings, segments = concurrently(
+            nodes.sparkSession, partial(self._prefix_postings, nodes), partial(self._cut_into_fragments, nodes)
+        )
+        roots = connected_components(self._links(self._hub_pairs(postings), nodes, segments))
         n_partners, unfinished = 1, True
         while unfinished:
             n_partners *= _PARTNER_GROWTH
             postings = self._open_lists(postings, roots)
+            nodes = join_dimension(nodes, restart_from(postings.select("node").distinct()), "node", "left_semi")
             screen = partial(_screen, self.threshold_pct, n_partners)
-            pairs = settle(_tiles(postings, nodes).mapInArrow(screen, "left long, right long, has_more boolean"))
+            pairs = restart_from(_tiles(postings, nodes).mapInArrow(screen, "left long, right long, has_more boolean"))
             unfinished = pairs.select(F.max("has_more")).first()[0]
             if unfinished is not None:
-                roots = connected_components(roots.union(self._links(pairs.drop("has_more"), segments)))
+                roots = connected_components(roots.union(self._links(pairs.drop("has_more"), nodes, segments)))
         return roots
 
     def _prefix_postings(self, nodes: DataFrame) -> DataFrame:
@@ -109,15 +114,16 @@ class JaccardJoin:
         )
         postings = exploded.select("shingle", "node", "size", (F.col("n_shared") - F.col("place")).alias("rest"))
         hub = F.max(F.struct(F.col("rest") / F.col("size"), "node", "size", "rest")).alias("hub")
-        hubs = postings.groupBy("shingle").agg(hub, F.count("*").alias("n")).where("n > 1").drop("n")
-        return settle(join_dimension(postings, settle(hubs), "shingle"))
+        lists = postings.groupBy("shingle").agg(hub, F.count("*").alias("n")).where("n > 1")
+        hubs = lists.selectExpr("shingle", "hub.node AS hub", "hub.size AS hub_size", "hub.rest AS hub_rest")
+        return restart_from(salted_join(postings, hubs, ["shingle"]))
 
     def _hub_pairs(self, postings: DataFrame) -> DataFrame:
-        possible = _reaches(self.threshold_pct, F.least("rest", "hub.rest"), F.col("size") + F.col("hub.size"))
-        return postings.where(possible).where("node != hub.node").select("node", "hub.node").toDF("left", "right")
+        possible = _reaches(self.threshold_pct, F.least("rest", "hub_rest"), F.col("size") + F.col("hub_size"))
+        return postings.where(possible).where("node != hub").select("node", "hub").toDF("left", "right")
 
-    def _segments(self, nodes: DataFrame) -> DataFrame:
-        """Each set cut into its ``segments``, at pivots that give all fragments about as many shingles."""
+    def _cut_into_fragments(self, nodes: DataFrame) -> Column:
+        """The segments of a set, cut at pivots that give all fragments about as many shingles."""
         cell_bits = KEY_HASH_BITS - 4
         cells = nodes.select(F.explode("shared").alias("key")).groupBy(F.shiftright("key", cell_bits)).count()
         cell_numbers, weights = np.array(sorted([(0, 0), *cells.collect()])).T
@@ -127,51 +133,60 @@ class JaccardJoin:
         def between(low: int, high: int) -> Column:
             return F.filter("shared", lambda key: (key >= low) & (key < high))
 
-        return nodes.select("node", "size", F.array(*[between(*ends) for ends in pairwise(pivots)]).alias("segments"))
+        return F.array(*[between(*ends) for ends in pairwise(pivots)])
 
-    def _links(self, candidates: DataFrame, segments: DataFrame) -> DataFrame:
+    def _links(self, candidates: DataFrame, nodes: DataFrame, segments: Column) -> DataFrame:
         """The candidates whose overlaps within the fragments sum to enough."""
-        pairs = store(candidates.distinct())
-        parts = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1))))
+        fragment = F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1)))
+        pairs = parts = restart_from(candidates.distinct()).withColumn("fragment", fragment)
+        cut = nodes.select("node", "size", F.posexplode(segments))
         for side in ("right", "left"):
-            # A set that very many others are tried against is copied to as many tasks as that takes.
-            n_salts = F.ceil(F.count("*") / self.tile_members).alias("n_salts")
-            needed = store(pairs.groupBy(side).agg(n_salts))
-            own = join_dimension(segments.withColumnsRenamed({"node": side, "size": f"{side}_size"}), needed, side)
-            salted = own.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
-            cut = salted.select(side, "salt", f"{side}_size", F.posexplode("segments").alias("fragment", f"{side}_keys"))
-            salt = F.pmod(F.xxhash64("left", "right"), F.col("n_salts"))
-            parts = join_dimension(parts, needed, side, probe=pairs).withColumn("salt", salt).drop("n_salts")
-            parts = parts.join(cut.hint("merge"), [side, "salt", "fragment"]).drop("salt")
+            own = cut.toDF(side, f"{side}_size", "fragment", f"{side}_keys")
+            parts = salted_join(parts, own, [side, "fragment"], probe=pairs)
         totals = parts.groupBy("left", "right", (F.col("left_size") + F.col("right_size")).alias("sizes")).agg(
             F.sum(F.size(F.array_intersect("left_keys", "right_keys"))).alias("overlap")
         )
         linked = _reaches(self.threshold_pct, F.col("overlap"), F.col("sizes"))
-        return settle(totals.where(linked).select("left", "right"))
+        return restart_from(totals.where(linked).select("left", "right"))
 
     def _open_lists(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
-        """The lists that span several components, cut into ``strip``s: negative ones outside the largest component.
+        """The lists that have a core member and span several components, with their members dealt into strips.
 
         Of lists with the same members only the first is kept, since its bounds are the loosest.
         """
-        rooted = _with_root(postings.select("shingle", "node", "size", "rest"), roots)
-        fingerprints = {f"members_{seed}": F.xxhash64("node", F.lit(seed)) for seed in range(2)}
+        is_core = _reaches(self.threshold_pct, F.col("rest"), 2 * F.col("size")).alias("is_core")
+        rooted = _with_root(postings.select("shingle", "node", "size", "rest", is_core), roots)
+        fingerprints = {f"members_{seed}": F.xxhash64(F.lit(seed), "node") for seed in range(2)}
         parts = rooted.groupBy("shingle", "root").agg(
-            F.count("*").alias("n"), *[F.bit_xor(value).alias(name) for name, value in fingerprints.items()]
+            F.count("*").alias("n"),
+            F.count_if("is_core").alias("n_core"),
+            *[F.bit_xor(value).alias(name) for name, value in fingerprints.items()],
         )
         lists = parts.groupBy("shingle").agg(
-            F.max(F.struct("n", "root")).alias("largest"),
-            (F.sum("n") - F.max("n")).alias("n_outside"),
+            F.max(F.struct("n", "n_core", "root")).alias("largest"),
+            *[F.sum(name).alias(name) for name in ("n", "n_core")],
             *[F.bit_xor(name).alias(name) for name in fingerprints],
         )
-        first = F.min(F.struct("shingle", "n_outside", "largest.n", F.col("largest.root").alias("main"))).alias("first")
-        opened = store(lists.where("n_outside > 0").groupBy(*fingerprints).agg(first).select("first.*"))
+        alike = lists.where("n > largest.n AND n_core > 0").groupBy(*fingerprints)
+        opened = alike.agg(F.min(F.struct("shingle", "n", "n_core", "largest")).alias("first")).select("first.*")
+        strips = self._strips()
+        members = join_dimension(rooted, restart_from(opened), "shingle").withColumns(strips)
+        return restart_from(members.select(*rooted.columns, *strips))
 
-        def strip_among(n_members: str) -> Column:
-            return F.pmod(F.xxhash64("node"), F.ceil(F.col(n_members) / self.tile_members))
+    def _strips(self) -> dict[str, Column]:
+        """A member's ``strip``, and the range of strips that it has to be screened against.
 
-        strip = F.when(F.col("root") == F.col("main"), strip_among("n")).otherwise(-1 - strip_among("n_outside"))
-        return settle(join_dimension(rooted, opened, "shingle").select(*rooted.columns, strip.alias("strip")))
+        Strips are numbered through four kinds of members: core and others outside the list's largest component,
+        then others and core inside it. The first kind meets all that follows it, and the second only the last.
+        """
+        inside, is_core = F.col("root") == F.col("largest.root"), F.col("is_core")
+        kind = F.when(~inside & is_core, 0).when(~inside, 1).when(~is_core, 2).otherwise(3)
+        inner_core, inner_others = F.col("largest.n_core"), F.expr("largest.n - largest.n_core")
+        counts = [F.col("n_core") - inner_core, F.expr("n - n_core") - inner_others, inner_others, inner_core]
+        starts = F.array(*accumulate((F.ceil(count / self.tile_members) for count in counts), initial=F.lit(0)))
+        strip = starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])
+        first = F.when(kind == 0, strip).when(kind == 1, starts[3])
+        return {"strip": strip, "first_strip": first, "last_strip": starts[4] - 1}
 
 
 def _reaches(threshold_pct: int, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
@@ -184,17 +199,14 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _tiles(postings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each strip outside a list's largest component, beside itself and each later strip of the list."""
-    listed = join_dimension(nodes, store(postings.select("node").distinct()), "node", "left_semi")
+    """Each strip, as ``askers``, beside the ``members`` of each strip that it has to be screened against."""
     bitmap = F.arrow_udf(_bitmaps, "array<long>")("shared").alias("bitmap")
-    described = postings.join(listed.select("node", F.size("shared").alias("n_shared"), bitmap).hint("merge"), "node")
-    member = F.struct("node", "root", "size", "rest", "n_shared", "bitmap")
-    strips = settle(described.groupBy("shingle", "strip").agg(F.collect_list(member).alias("members")))
-    last = store(strips.groupBy("shingle").agg(F.max("strip").alias("last")))
-    outside = join_dimension(strips.where("strip < 0"), last, "shingle")
-    dealt = outside.select("shingle", F.explode(F.sequence("strip", "last")).alias("strip"), "members")
-    tiles = dealt.withColumnRenamed("members", "askers").join(strips.hint("merge"), ["shingle", "strip"])
-    return tiles.select("askers", "members")
+    described = postings.join(nodes.select("node", F.size("shared").alias("n_shared"), bitmap), "node")
+    members = F.collect_list(F.struct("node", "root", "size", "rest", "n_shared", "bitmap")).alias("members")
+    strips = restart_from(described.groupBy("shingle", "strip", "first_strip", "last_strip").agg(members))
+    met = F.explode(F.sequence("first_strip", "last_strip")).alias("strip")
+    asking = strips.where("first_strip <= last_strip").select("shingle", met, F.col("members").alias("askers"))
+    return asking.join(strips, ["shingle", "strip"]).select("askers", "members")
 
 
 def _bitmaps(sets: pa.Array) -> pa.Array:

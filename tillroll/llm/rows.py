@@ -1,5 +1,6 @@
 """Storing intermediate rows, and carrying decisions made on narrow rows back to the documents."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.skew import join_dimension
 from tillroll.session import job_dir, materialize
+from tillroll.sources.files import total_bytes
 
 ROW_KEY = ["id_or_zero", "row_hash"]
+_BYTES_PER_READ = 4 * 1024 * 1024
 
 
 def row_hash() -> Column:
@@ -26,12 +29,12 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.select(id_or_zero(), row_hash(), F.struct("*").alias("row"))
 
 
-def retain(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict (``doc_id``, ``row_hash``, ``kept``) is to keep them, each once.
+def retain(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents whose decision (``doc_id``, ``row_hash``, ``kept``) is to keep them, each once.
 
     Only the exceptions are joined, so texts are not shuffled as long as those fit a broadcast.
     """
-    tallies = verdicts.groupBy(id_or_zero(), "row_hash").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+    tallies = decisions.groupBy(id_or_zero(), "row_hash").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
     exceptions = store(tallies.where("n > 1 OR NOT kept"))
     keyed = with_row_key(docs)
     single = join_dimension(keyed, exceptions.select(ROW_KEY), ROW_KEY, "left_anti")
@@ -40,10 +43,7 @@ def retain(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def store(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Unlike a checkpoint, this tells the planner the true size, where estimates would multiply round after round.
-    """
+    """Write ``df`` to the shared folder and read it back, so that the planner knows its size and prunes columns."""
     path = job_dir(df.sparkSession, None)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -56,6 +56,17 @@ def settle(df: DataFrame) -> DataFrame:
     return stored
 
 
+def restart_from(df: DataFrame) -> DataFrame:
+    """``settle`` for one step of an iteration, whose tables shrink while the planner's estimates would multiply.
+
+    The result has no estimate, and is read by only as many tasks as its bytes call for.
+    """
+    spark, stored = df.sparkSession, settle(df)._jdf
+    n_bytes = total_bytes(spark, stored.queryExecution().logical().rdd().getCheckpointFile().get())
+    unestimated = DataFrame(spark._jsparkSession.createDataFrame(stored.rdd(), stored.schema()), spark)
+    return unestimated.coalesce(max(math.ceil(n_bytes / _BYTES_PER_READ), spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def scratch(df: DataFrame) -> Iterator[DataFrame]:
     """``settle`` for the length of a block, after which the checkpoint that was made here is removed."""
