@@ -19,6 +19,8 @@ from tillroll.llm.gru import PADDING, Network, train
 from tillroll.llm.runs import offsets_of, places_in_runs
 from tillroll.llm.texts import in_batches, whole_text
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.skew import join_dimension
+from tillroll.session import materialize
 
 UNDETERMINED = "und"
 
@@ -62,7 +64,11 @@ class LanguageLearner:
             draw.alias("draw"),
             F.substring(F.col("text").cast("binary"), start.cast("int"), _EXCERPT_BYTES).alias("excerpt"),
         )
-        drawn = top_per_group(excerpts, ["lang"], ["draw"], self.docs_per_language)
+        # Each language is first thinned to about twice its quota, so that no task gathers more than that.
+        n_texts = F.approx_count_distinct("draw").alias("n_texts")
+        sized = join_dimension(excerpts, materialize(excerpts.groupBy("lang").agg(n_texts)), "lang")
+        thinned = sized.where((F.col("draw") / 2.0**64 + 0.5) * F.col("n_texts") <= 2 * self.docs_per_language + 50)
+        drawn = top_per_group(thinned.distinct(), ["lang"], ["draw"], self.docs_per_language)
         return drawn.orderBy("rank", "lang").limit(self.max_docs).toArrow()
 
 
