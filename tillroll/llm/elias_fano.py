@@ -4,6 +4,8 @@ import numpy as np
 
 from tillroll.llm.runs import offsets_of, run_lengths, run_starts
 
+_SKIP = 8
+
 
 class PackedInts:
     """Non-negative integers, each in as many bits as the largest one needs."""
@@ -29,15 +31,16 @@ class EliasFano:
     """An ascending sequence in about ``2 + log2(range / length)`` bits per value.
 
     The low bits of each value are packed. The high bits are in unary: the i-th set bit has as many clear bits
-    before it as the i-th value's high part says. Opening a sequence indexes that bit vector, and nothing else.
+    before it as the i-th value's high part says. Opening a sequence indexes that bit vector, and samples every
+    few values as skip pointers, which keep a search short however the values cluster.
     """
 
     def __init__(self, buffer: bytes | memoryview):
         self._least, self._n_low, n_bytes = np.frombuffer(buffer, "<i8", 3).tolist()
         bits = np.unpackbits(np.frombuffer(buffer, np.uint8, n_bytes, 24), bitorder="little").view(bool)
-        self._high = _others_before(bits)
-        self._first_with_high = np.concatenate([[0], _others_before(~bits)])
+        self._high = np.flatnonzero(bits) - np.arange(np.count_nonzero(bits))
         self._low = PackedInts(memoryview(buffer)[24 + n_bytes :])
+        self._skips = self[np.arange(_SKIP - 1, len(self), _SKIP)]
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
@@ -45,7 +48,7 @@ class EliasFano:
         above = values - least
         n_low = max((int(above.max(initial=0)) // max(len(values), 1)).bit_length() - 1, 0)
         set_bits = (above >> n_low) + np.arange(len(values))
-        bits = np.zeros(set_bits.max(initial=0) + 3, bool)
+        bits = np.zeros(set_bits.max(initial=0) + 1, bool)
         bits[set_bits] = True
         high = _in_whole_words(bits)
         header = np.array([least, n_low, len(high)], "<i8").tobytes()
@@ -59,21 +62,10 @@ class EliasFano:
 
     def successors(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is at least each target, or the length if there is none."""
-        above = np.maximum(targets - self._least, 0)
-        high = np.minimum(above >> self._n_low, len(self._first_with_high) - 2)
-        low = above & ((1 << self._n_low) - 1)
-        positions = self._first_with_high.take(high)
-        # Bisect among the values with the same high part, and let each search leave as soon as it is done.
-        sizes = self._first_with_high.take(high + 1) - positions
-        searching, begins = np.arange(len(targets)), positions
-        while len(going := np.flatnonzero(sizes > 0)):
-            searching, begins, sizes, low = (column.take(going) for column in (searching, begins, sizes, low))
-            halves = sizes >> 1
-            too_small = self._low[begins + halves] < low
-            begins += too_small * (halves + 1)
-            sizes = (sizes - too_small) >> 1
-            positions[searching] = begins
-        return positions
+        positions, step = _SKIP * np.searchsorted(self._skips, targets), _SKIP if len(self) else 0
+        while step := step // 2:
+            positions += step * (self[np.minimum(positions + (step - 1), len(self) - 1)] < targets)
+        return np.minimum(positions, len(self))
 
     def find(self, targets: np.ndarray) -> np.ndarray:
         """The position of each target, or -1."""
@@ -117,9 +109,3 @@ class TrieLevel:
 def _in_whole_words(bits: np.ndarray) -> bytes:
     packed = np.packbits(bits, bitorder="little").tobytes()
     return packed + bytes(-len(packed) % 8)
-
-
-def _others_before(bits: np.ndarray) -> np.ndarray:
-    """For each set bit, the number of clear bits before it."""
-    places = np.flatnonzero(bits)
-    return places - np.arange(len(places))
