@@ -65,9 +65,14 @@ class DualTreeSearch:
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _forest(self, rows: DataFrame, trees_per_part: int) -> tuple[DataFrame, int]:
-        """Stored trees of all rows, each with a ``number`` and a ``part``; and the number of parts."""
-        n_trees = max(math.ceil(rows.count() / self.tree_rows), 1)
-        n_parts = math.ceil(n_trees / trees_per_part)
+        """Stored trees of all rows, each with a ``number`` and a ``part``; and the number of parts.
+
+        A small side is cut finer than its size demands, so that the pairs of parts still fill the shuffle tasks.
+        """
+        n_rows = rows.count()
+        least_parts = min(math.ceil(math.sqrt(shuffle_partitions(rows))), n_rows // self.leaf_size + 1)
+        n_trees = max(math.ceil(n_rows / self.tree_rows), least_parts)
+        n_parts = max(math.ceil(n_trees / trees_per_part), least_parts)
         trees = rows.repartition(n_trees).mapInArrow(partial(_build, self.leaf_size), "tree binary")
         numbered = trees.withColumn("number", F.spark_partition_id())
         return materialize(numbered.withColumn("part", F.col("number") % n_parts)), n_parts
