@@ -48,9 +48,9 @@ def read_as(spark: SparkSession, source: DataFrame | str, name: str) -> DataFram
         return conform(source, name)
     if source.endswith(".csv"):
         return Table(spark, job_dir(spark, None)).replace(read_csv(spark, source, name))
-    table = Table(spark, source, SCHEMAS[name])
+    table = Table(spark, source)
     is_table = not source.endswith(".parquet") and table.exists()
-    return table.read() if is_table else conform(spark.read.parquet(source), name)
+    return conform(table.read() if is_table else spark.read.parquet(source), name)
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
