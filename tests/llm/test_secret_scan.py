@@ -27,7 +27,7 @@ def test_fixed_shapes_and_their_least_lengths(spark):
         "api_key:abcdef passwd=abcde": [("assign", "api_key:abcdef")],
         f"{ACCESS} {ACCESS[:-1]}": [("access", ACCESS)],
         f"{HEX[:24]} {HEX[:23]} {HEX.upper()}": [("hex", HEX[:24])],
-        "toKen=abcdefg ſecret=abcdefg": [],
+        "to\u212aen=abcdefg \u017fecret=abcdefg": [],
         "token=token :abcdefg": [],
     }
     assert spans(spark, list(expected)) == list(expected.values())
