@@ -4,12 +4,17 @@ A row for each word would make a shuffle ten times the size of the text. Instead
 of a few megabytes of documents. It sends one *parcel* of distinct keys to each *bucket* of keys, and may get a
 parcel of answers back. A key therefore travels once per block, however hot it is. Blocks must be checkpointed
 before they ask anything, since answers refer to them by position.
+
+Buckets grow in number with the corpus, which would leave a parcel ever fewer keys. So beyond a few thousand buckets,
+a block sends one parcel per range of them, to a *stop* in that range, which merges the parcels of many blocks and cuts
+them anew. There are as many stops as buckets, each with a bucket's load. Answers go back the way their keys came.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise, starmap
+from functools import partial
+from itertools import count, pairwise, starmap, tee
 from typing import NamedTuple
 
 import numpy as np
@@ -30,9 +35,13 @@ HASH_BITS = 62
 BLOCKS = "block long, documents binary, n_words long, payload binary"
 PARCELS = "block long, bucket long, payload binary"
 _LEAST_WORDS = 20_000
+# The most parcels that keys are cut into at once. One stop on the way then serves some 100 TB of text.
+_FAN_OUT = 4096
 _BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
 Columns = Sequence[np.ndarray]
+# A bucket for each key, and columns that describe the keys.
+Keys = tuple[np.ndarray, Columns]
 
 
 class Block(NamedTuple):
@@ -48,7 +57,7 @@ class Block(NamedTuple):
 
 
 class Parcel(NamedTuple):
-    block: int
+    sender: int
     columns: Columns
 
 
@@ -108,14 +117,15 @@ def bucket_count(blocks: DataFrame, bucket_words: int) -> int:
     return max(math.ceil(n_words / bucket_words), min(shuffle_partitions(blocks), n_words // _LEAST_WORDS + 1))
 
 
-def send(blocks: DataFrame, keys_of: Callable[[Block], tuple[np.ndarray, Columns]]) -> DataFrame:
-    """The parcels of all blocks. ``keys_of`` returns a bucket for each key, and columns that describe the keys."""
+def send(blocks: DataFrame, n_buckets: int, keys_of: Callable[[Block], Keys], traced: bool = False) -> DataFrame:
+    """The parcels that reach the buckets. If they are ``traced``, each stop adds a column of who sent it each key."""
+    first, *later = _strides(n_buckets)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            yield _to_parcels(row["block"], *keys_of(_block(row)))
+            yield _dispatch(row["block"], first, *keys_of(_block(row)))
 
-    return blocks.mapInArrow(post, PARCELS)
+    return _through_stops(blocks.mapInArrow(post, PARCELS), later, traced)
 
 
 def per_bucket(
@@ -131,24 +141,41 @@ def per_bucket(
     return numbered.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
 
 
-def relay(
-    parcels: DataFrame, n_columns: int, forward: Callable[[int, Columns], tuple[np.ndarray, Columns]]
-) -> DataFrame:
+def relay(parcels: DataFrame, n_buckets: int, n_columns: int, forward: Callable[[int, Columns], Keys]) -> DataFrame:
     """The parcels that each bucket sends on. ``forward`` gets its number and its stacked rows."""
+    first, *later = _strides(n_buckets)
 
     def post(bucket: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        yield _to_parcels(bucket, *forward(bucket, stacked(arrived, n_columns)))
+        yield _dispatch(bucket, first, *forward(bucket, stacked(arrived, n_columns)))
 
-    return per_bucket(parcels, post, PARCELS)
+    return _through_stops(per_bucket(parcels, post, PARCELS), later, traced=False)
 
 
-def answer(parcels: DataFrame, reply: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]) -> DataFrame:
-    """The parcels that ``reply`` returns: one for each that it gets, with a row for each of its keys."""
+def ask(
+    blocks: DataFrame,
+    n_buckets: int,
+    keys_of: Callable[[Block], Keys],
+    reply: Callable[[int, Iterator[Parcel]], Iterable[Columns]],
+) -> DataFrame:
+    """The answers that reach the blocks. For each parcel in turn, ``reply`` returns a row for each of its keys."""
+    n_stops = len(_strides(n_buckets)) - 1
 
-    def post(bucket: int, questions: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        return (_parcel_rows([(block, bucket, columns)]) for block, columns in reply(bucket, questions))
+    def post(bucket: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        asked, waiting = tee(arrived)
+        questions = (Parcel(sender, columns[: len(columns) - n_stops]) for sender, columns in asked)
+        for answers, (sender, columns) in zip(reply(bucket, questions), waiting, strict=True):
+            yield _parcel_rows([(sender, bucket, [*answers, *columns[len(columns) - n_stops :]])])
 
-    return per_bucket(parcels, post, PARCELS)
+    def hand_back(group: pa.Table) -> pa.Table:
+        payloads = group.sort_by("bucket")["payload"].to_pylist()
+        *columns, senders = map(np.concatenate, zip(*map(_unpack, payloads), strict=True))
+        stops, receivers, parts = _to_parcels(group["block"][0].as_py(), senders, columns).columns
+        return pa.table({"block": receivers, "bucket": stops, "payload": parts})
+
+    answers = per_bucket(send(blocks, n_buckets, keys_of, traced=True), post, PARCELS)
+    for _ in range(n_stops):
+        answers = answers.groupBy("block").applyInArrow(hand_back, PARCELS)
+    return answers
 
 
 def receive(
@@ -177,6 +204,35 @@ def answer_rows(buckets: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _strides(n_buckets: int) -> list[int]:
+    """For each leg of the way, how many buckets share a parcel. On the last leg each has its own."""
+    n_legs = next(legs for legs in count(1) if _FAN_OUT**legs >= n_buckets)
+    fan_out = math.ceil(n_buckets ** (1 / n_legs))
+    return [fan_out**remaining for remaining in reversed(range(n_legs))]
+
+
+def _through_stops(parcels: DataFrame, strides: Sequence[int], traced: bool) -> DataFrame:
+    for stride in strides:
+        parcels = per_bucket(parcels, partial(_cut_anew, stride, traced), PARCELS)
+    return parcels
+
+
+def _cut_anew(stride: int, traced: bool, stop: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    senders, parts = zip(*arrived, strict=True)
+    *columns, buckets = map(np.concatenate, zip(*parts, strict=True))
+    if traced:
+        columns.append(np.repeat(senders, [len(part[0]) for part in parts]))
+    yield _dispatch(stop, stride, buckets, columns)
+
+
+def _dispatch(sender: int, stride: int, buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
+    """Parcels for one leg. Keys that are bound for a stop take their bucket along as a last column."""
+    if stride == 1:
+        return _to_parcels(sender, buckets, columns)
+    lane = int(scramble(np.array([sender]))[0]) % stride
+    return _to_parcels(sender, buckets - buckets % stride + lane, [*columns, buckets])
+
+
 def _to_parcels(sender: int, buckets: np.ndarray, columns: Columns) -> pa.RecordBatch:
     order = _by_bucket(buckets)
     buckets, *columns = (column.take(order) for column in (buckets, *columns))

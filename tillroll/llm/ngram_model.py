@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import blocks
-from tillroll.llm.blocks import Block, Columns, Parcel, answer_rows, stacked
+from tillroll.llm.blocks import Block, Columns, Keys, Parcel, answer_rows, stacked
 from tillroll.llm.ngram_shards import (
     NO_WORD,
     NGrams,
@@ -74,15 +74,16 @@ class TrigramLearner:
         return TrigramModel(folder, files.n_shards, n_tokens, n_types, self.pseudo_count)
 
     def _write_ngrams(self, tokens: DataFrame, files: ShardFiles, router: _Router) -> None:
-        discount, width = self.discount, len(NGrams._fields)
+        discount, n_shards, width = self.discount, files.n_shards, len(NGrams._fields)
 
         def write_backoffs(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
             files.write_backoffs(shard, stacked(parcels, 3), discount)
             yield pa.record_batch({"shard": [shard]})
 
-        parts = blocks.relay(blocks.send(tokens, router.count), 6, partial(tally_part, files.n_shards, self.min_count))
-        ngrams = blocks.relay(parts, width, partial(join_parts, files.n_shards, self.min_count))
-        kept = blocks.relay(_to_every_shard(ngrams, files), width, partial(files.write_trie, discount))
+        counted = blocks.send(tokens, n_shards, router.count)
+        parts = blocks.relay(counted, n_shards, 6, partial(tally_part, n_shards, self.min_count))
+        ngrams = blocks.relay(parts, n_shards, width, partial(join_parts, n_shards, self.min_count))
+        kept = blocks.relay(_to_every_shard(ngrams, files), n_shards, width, partial(files.write_trie, discount))
         settle(blocks.per_bucket(_to_every_shard(kept, files), write_backoffs, "shard long"))
 
 
@@ -106,21 +107,21 @@ class TrigramModel:
         """
         files = ShardFiles(qualified(docs.sparkSession, self.folder), self.n_shards)
 
-        def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
             trie = files.trie(shard)
-            return (Parcel(block, trie.look_up(*triples)) for block, triples in parcels)
+            return (trie.look_up(*parcel.columns) for parcel in parcels)
 
         with scratch(blocks.word_blocks(docs)) as words:
             tokens = settle(_numbered(words, files, with_backoffs=True))
         router = _Router(self.n_shards, self.n_tokens)
-        answers = blocks.answer(blocks.send(tokens, router.ask), look_up)
+        answers = blocks.ask(tokens, self.n_shards, router.ask, look_up)
         smoothed_total = self.n_tokens + self.pseudo_count * (self.n_types + 1)
         add_up = partial(_add_up, router, self.pseudo_count, smoothed_total)
         return blocks.receive(tokens, answers, add_up, _SCORES)
 
 
 def _write_vocabulary(words: DataFrame, files: ShardFiles) -> tuple[int, int]:
-    def count(block: Block) -> tuple[np.ndarray, Columns]:
+    def count(block: Block) -> Keys:
         _, codes, hashes = _with_ends(block)
         return _word_shards(hashes, files.n_shards), [hashes, np.bincount(codes)]
 
@@ -128,26 +129,27 @@ def _write_vocabulary(words: DataFrame, files: ShardFiles) -> tuple[int, int]:
         n_tokens, n_types = files.write_vocabulary(shard, *stacked(parcels, 2))
         yield pa.record_batch({"n_tokens": [n_tokens], "n_types": [n_types]})
 
-    sizes = blocks.per_bucket(_to_every_shard(blocks.send(words, count), files), write, "n_tokens long, n_types long")
+    counted = _to_every_shard(blocks.send(words, files.n_shards, count), files)
+    sizes = blocks.per_bucket(counted, write, "n_tokens long, n_types long")
     return tuple(settle(sizes).groupBy().sum().first())
 
 
 def _numbered(words: DataFrame, files: ShardFiles, with_backoffs: bool) -> DataFrame:
     """Blocks of tokens: their number per text, their codes, and what ``Vocabulary.look_up`` says of each code."""
 
-    def ask(block: Block) -> tuple[np.ndarray, Columns]:
+    def ask(block: Block) -> Keys:
         hashes = np.append(_END_HASH, block.columns[2])
         return _word_shards(hashes, files.n_shards), [hashes]
 
-    def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+    def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
         vocabulary = files.vocabulary(shard, with_backoffs)
-        return (Parcel(block, vocabulary.look_up(*hashes)) for block, hashes in parcels)
+        return (vocabulary.look_up(*parcel.columns) for parcel in parcels)
 
     def attach(block: Block, answers: list[Parcel]) -> pa.RecordBatch:
         lengths, codes, _ = _with_ends(block)
         return block._replace(columns=[lengths, codes, *stacked(answers, 2 + with_backoffs)]).as_row(len(codes))
 
-    return blocks.receive(words, blocks.answer(blocks.send(words, ask), look_up), attach, blocks.BLOCKS)
+    return blocks.receive(words, blocks.ask(words, files.n_shards, ask, look_up), attach, blocks.BLOCKS)
 
 
 def _to_every_shard(parcels: DataFrame, files: ShardFiles) -> DataFrame:
@@ -186,17 +188,17 @@ class _Router:
     n_shards: int
     n_tokens: int
 
-    def count(self, block: Block) -> tuple[np.ndarray, Columns]:
+    def count(self, block: Block) -> Keys:
         triples = _Triples(block)
         keys, counts = np.unique(triples.keys, return_counts=True)
         shards, columns = self.route(triples, keys)
         return shards, [*columns[:3], counts, *columns[3:]]
 
-    def ask(self, block: Block) -> tuple[np.ndarray, Columns]:
+    def ask(self, block: Block) -> Keys:
         shards, columns = self.count(block)
         return shards, columns[:3]
 
-    def route(self, triples: _Triples, keys: np.ndarray) -> tuple[np.ndarray, Columns]:
+    def route(self, triples: _Triples, keys: np.ndarray) -> Keys:
         """The shard of each key; and its three ids, the count of its first word and the spread of its bigram.
 
         A bigram is no commoner than its rarer word, so that word's count says how many shards it may need.

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tillroll.llm.blocks import Columns, scramble
+from tillroll.llm.blocks import Columns, Keys, scramble
 from tillroll.llm.elias_fano import EliasFano, PackedInts, TrieLevel
 from tillroll.llm.runs import ranges, run_starts
 
@@ -64,7 +64,7 @@ class NGrams(NamedTuple):
     continued_counts: np.ndarray
 
 
-def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> tuple[np.ndarray, Columns]:
+def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> Keys:
     """Count the tokens that fell to one shard. Its kept trigrams stay there, and its bigrams go to their homes."""
     first, second, third, counts, first_counts, spreads = triples
     rows, bigram_of_row, bigram_counts = _tally(_paired(first, second), counts)
@@ -81,7 +81,7 @@ def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> t
     return _addressed(home_shards(*bigrams[:2], n_shards), bigrams, shard, trigrams)
 
 
-def join_parts(n_shards: int, min_count: int, shard: int, ngrams: Columns) -> tuple[np.ndarray, Columns]:
+def join_parts(n_shards: int, min_count: int, shard: int, ngrams: Columns) -> Keys:
     """Add up the parts of the bigrams that are at home in one shard, and give the kept ones to all their shards."""
     parts, trigrams = _by_order(ngrams)
     rows, groups, counts = _tally(_paired(parts.first, parts.second), parts.counts)
@@ -110,7 +110,7 @@ class ShardFiles:
         self._write("vocabulary", shard, [EliasFano.encode(hashes[firsts]), *map(_values, (ranks + 1, totals))])
         return int(totals.sum()), len(totals)
 
-    def write_trie(self, discount: float, shard: int, ngrams: Columns) -> tuple[np.ndarray, Columns]:
+    def write_trie(self, discount: float, shard: int, ngrams: Columns) -> Keys:
         """Returns, for the shard of each first word, the number and total count of its bigrams at home here."""
         bigrams, trigrams = _by_order(ngrams)
         base = int(bigrams.second.max(initial=0)) + 1
@@ -220,5 +220,5 @@ def _by_order(ngrams: Columns) -> list[NGrams]:
     return [NGrams(*[column[chosen] for column in ngrams]) for chosen in (is_bigram, ~is_bigram)]
 
 
-def _addressed(shards: np.ndarray, bigrams: Columns, own_shard: int, trigrams: Columns) -> tuple[np.ndarray, Columns]:
+def _addressed(shards: np.ndarray, bigrams: Columns, own_shard: int, trigrams: Columns) -> Keys:
     return np.append(shards, np.full(len(trigrams[0]), own_shard)), list(map(np.append, bigrams, trigrams))

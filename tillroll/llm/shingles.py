@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import blocks
-from tillroll.llm.blocks import Block, Columns, Parcel, scramble, stacked
+from tillroll.llm.blocks import Block, Columns, Keys, Parcel, scramble, stacked
 from tillroll.llm.rows import scratch, settle
 from tillroll.llm.runs import offsets_of, ranges, run_lengths, run_starts, run_sums
 
@@ -34,7 +34,7 @@ def shingle_sets(docs: DataFrame, n: int, min_shared_pct: int, bucket_words: int
     with scratch(blocks.word_blocks(docs)) as words:
         n_buckets = blocks.bucket_count(words, bucket_words)
         shingler = _Shingler(n, min_shared_pct, n_buckets, (n_buckets * bucket_words).bit_length() + _SPARE_BITS)
-        frequencies = blocks.answer(blocks.send(words, shingler.count), _frequency_classes)
+        frequencies = blocks.ask(words, n_buckets, shingler.count, _frequency_classes)
         sets = blocks.receive(words, frequencies, shingler.order, _SETS)
         return settle(sets.withColumn("node", F.monotonically_increasing_id()))
 
@@ -46,7 +46,7 @@ class _Shingler:
     n_buckets: int
     count_bits: int
 
-    def count(self, block: Block) -> tuple[np.ndarray, Columns]:
+    def count(self, block: Block) -> Keys:
         """The block's shortened hashes and how many of its documents hold each. Buckets are ranges of hashes."""
         hashes = np.sort(self._shortened(self._sets(block)[1]))
         firsts = run_starts(hashes)
@@ -87,13 +87,13 @@ class _Shingler:
         return hashes >> max(KEY_HASH_BITS - self.count_bits, 0)
 
 
-def _frequency_classes(bucket: int, questions: Iterator[Parcel]) -> Iterator[Parcel]:
+def _frequency_classes(bucket: int, questions: Iterator[Parcel]) -> Iterator[Columns]:
     parcels = list(questions)
     hashes, counts = stacked(parcels, 2)
     groups = np.unique(hashes, return_inverse=True)[1]
     classes = np.frexp(np.bincount(groups, counts))[1][groups]
     parts = _runs(classes, np.array([len(parcel.columns[0]) for parcel in parcels]))
-    return (Parcel(parcel.block, [part]) for parcel, part in zip(parcels, parts, strict=True))
+    return ([part] for part in parts)
 
 
 def _runs(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
