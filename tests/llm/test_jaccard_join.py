@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -20,11 +21,16 @@ def groups_of(nodes, links):
     return group
 
 
-def brute_force(rows, n, pct):
+def sets_and_links(rows, n, pct):
     split = [words_of(text) for _, text in rows]
     sets = [{tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, 1)) if words} for words in split]
     pairs = combinations(range(len(rows)), 2)
     links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= pct * len(sets[a] | sets[b])]
+    return sets, links
+
+
+def brute_force(rows, n, pct):
+    sets, links = sets_and_links(rows, n, pct)
     return [
         (rows[place][0], len(sets[place]), min({rows[member][0] for member in group} - {None}, default=None))
         for place, group in groups_of(range(len(rows)), links).items()
@@ -60,6 +66,23 @@ def test_matches_brute_force_with_small_tiles_and_several_rounds(spark, as_if_la
     assert_matches_brute_force(spark, JaccardJoin(fragments=7, tile_members=8, bucket_words=9000), tangled_corpus(2))
 
 
+@pytest.mark.parametrize("rows", [tangled_corpus(5), []], ids=["tangled", "empty"])
+def test_every_link_between_different_sets_is_listed_and_every_link_counted(spark, rows):
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0]))
+    sets, links = sets_and_links(rows, 5, 80)
+    firsts = [sets.index(own) if own else place for place, own in enumerate(sets)]
+    degrees = Counter(place for link in links for place in link)
+    between_classes = {tuple(sorted([firsts[a], firsts[b]])) for a, b in links if firsts[a] != firsts[b]}
+
+    found = JaccardJoin(tile_members=16).similar_pairs(with_clashes(documents(spark, rows, 3)))
+    assert unordered(found.pairs) == unordered(
+        [(rows[a][0], rows[b][0], len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in between_classes]
+    )
+    assert unordered(found.members) == unordered(
+        [(doc_id, rows[firsts[place]][0], degrees[place]) for place, (doc_id, _) in enumerate(rows)]
+    )
+
+
 def test_neither_a_hot_group_nor_a_hot_passage_is_screened_pair_by_pair(spark, monkeypatch):
     rng, n_tiles, tiles = random.Random(4), [], jaccard_join._tiles
     original, passage = prose(rng, 300), prose(rng, 88)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,23 @@ from tillroll.llm.shingles import KEY_HASH_BITS, shingle_sets
 from tillroll.operators.skew import join_dimension, salted_join
 from tillroll.session import concurrently
 
+_PAIR = ["left", "right"]
 _BITMAP_BITS = 1024
 _PARTNER_GROWTH = 16
 _PAIRS_PER_SCREEN = 200_000
 
 
+class SimilarPairs(NamedTuple):
+    """The whole result of a join. Documents with equal sets form a *class*, named by its smallest ``doc_id``.
+
+    ``pairs`` has a row for every two linked classes: ``left_id`` before ``right_id``, ``n_common`` and ``n_union``.
+    ``members`` has a row for each document: ``doc_id``, ``class_id`` and ``n_links``, the documents it links with.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``n``-word shingles have a Jaccard similarity of ``threshold_pct`` or more.
@@ -62,12 +75,8 @@ class JaccardJoin:
         ``component_id`` is the smallest ``doc_id`` that links lead to, and ``kept`` marks the row that has it.
         A null id counts as the largest. Rows with the same id and the same text share their decision.
         """
-        sets = shingle_sets(docs, self.n, self.threshold_pct, self.bucket_words)
-        row = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_hash")
-        copies = sets.where(F.size("shared") > 0).groupBy("set_hash")
-        distinct = restart_from(copies.agg(F.min("node").alias("node"), F.min(row).alias("first")))
-        nodes = join_dimension(sets.select("node", "size", "shared"), distinct.select("node"), "node", "left_semi")
-        rooted = _with_root(distinct, self._connect(restart_from(nodes)))
+        sets, classes, nodes = self._classes(docs)
+        rooted = _with_root(classes, self._connect(nodes))
 
         firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
         named = restart_from(firsts.selectExpr("root", "first.doc_id AS first_id", "first.row_hash AS first_hash"))
@@ -85,23 +94,71 @@ class JaccardJoin:
         """Exactly one row of each component, unchanged: that with the smallest ``doc_id``."""
         return retain(docs, self.components(docs))
 
-    def _connect(self, nodes: DataFrame) -> DataFrame:
-        postings, segments = concurrently(
-            nodes.sparkSession, partial(self._prefix_postings, nodes), partial(self._cut_into_fragments, nodes)
+    def similar_pairs(self, docs: DataFrame) -> SimilarPairs:
+        """Every link, with exact copies named once. Ids are ordered as in ``components``; repeated rows all count.
+
+        The work follows the size of the answer, which is quadratic in a group of near copies that all differ.
+        ``components`` finds the groups without that cost.
+        """
+        sets, classes, nodes = self._classes(docs)
+        postings, segments = self._index(nodes)
+        lists = self._open_lists(postings, roots=nodes.selectExpr("node", "node AS root").limit(0))
+        links = self._links(self._screened(lists, nodes, n_partners=math.inf), nodes, segments)
+        named = links
+        for side in ("left", "right"):
+            own = classes.select("node", "first", "n_rows").toDF(side, f"{side}_first", f"{side}_rows")
+            named = salted_join(named, own, [side], probe=links)
+        named = restart_from(named)
+
+        ends = named.selectExpr("left AS node", "right_rows AS n_rows").union(named.select("right", "left_rows"))
+        degrees = ends.groupBy("node").agg(F.sum("n_rows").alias("n_partners"))
+        labels = classes.join(degrees, "node", "left").selectExpr(
+            "set_hash", "first.doc_id AS first_id", "n_rows - 1 + zeroifnull(n_partners) AS n_links"
+        )
+        members = join_dimension(sets.select("doc_id", "set_hash"), restart_from(labels), "set_hash", "left")
+        return SimilarPairs(
+            named.selectExpr(
+                "least(left_first, right_first).doc_id AS left_id",
+                "greatest(left_first, right_first).doc_id AS right_id",
+                "overlap AS n_common",
+                "sizes - overlap AS n_union",
+            ),
+            members.selectExpr(
+                "doc_id", "if(n_links IS NULL, doc_id, first_id) AS class_id", "zeroifnull(n_links) AS n_links"
+            ),
         )
-        roots = connected_components(self._links(self._hub_pairs(postings), nodes, segments))
+
+    def _classes(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The set of each document, the classes of equal sets that may have partners, and one set of each class."""
+        sets = shingle_sets(docs, self.n, self.threshold_pct, self.bucket_words)
+        first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_hash")).alias("first")
+        copies = sets.where(F.size("shared") > 0).groupBy("set_hash")
+        classes = restart_from(copies.agg(F.min("node").alias("node"), first, F.count("*").alias("n_rows")))
+        nodes = join_dimension(sets.select("node", "size", "shared"), classes.select("node"), "node", "left_semi")
+        return sets, classes, restart_from(nodes)
+
+    def _index(self, nodes: DataFrame) -> tuple[DataFrame, Column]:
+        steps = partial(self._prefix_postings, nodes), partial(self._cut_into_fragments, nodes)
+        return tuple(concurrently(nodes.sparkSession, *steps))
+
+    def _connect(self, nodes: DataFrame) -> DataFrame:
+        postings, segments = self._index(nodes)
+        roots = connected_components(self._links(self._hub_pairs(postings), nodes, segments).select(_PAIR))
         n_partners, unfinished = 1, True
         while unfinished:
             n_partners *= _PARTNER_GROWTH
             postings = self._open_lists(postings, roots)
             nodes = join_dimension(nodes, restart_from(postings.select("node").distinct()), "node", "left_semi")
-            screen = partial(_screen, self.threshold_pct, n_partners)
-            pairs = restart_from(_tiles(postings, nodes).mapInArrow(screen, "left long, right long, has_more boolean"))
+            pairs = self._screened(postings, nodes, n_partners)
             unfinished = pairs.select(F.max("has_more")).first()[0]
             if unfinished is not None:
-                roots = connected_components(roots.union(self._links(pairs.drop("has_more"), nodes, segments)))
+                roots = connected_components(roots.union(self._links(pairs, nodes, segments).select(_PAIR)))
         return roots
 
+    def _screened(self, lists: DataFrame, nodes: DataFrame, n_partners: float) -> DataFrame:
+        screen = partial(_screen, self.threshold_pct, n_partners)
+        return restart_from(_tiles(lists, nodes).mapInArrow(screen, "left long, right long, has_more boolean"))
+
     def _prefix_postings(self, nodes: DataFrame) -> DataFrame:
         """The lists of two or more sets that have a ``shingle`` in their prefix, with the ``rest`` from there on.
 
@@ -136,9 +193,9 @@ class JaccardJoin:
         return F.array(*[between(*ends) for ends in pairwise(pivots)])
 
     def _links(self, candidates: DataFrame, nodes: DataFrame, segments: Column) -> DataFrame:
-        """The candidates whose overlaps within the fragments sum to enough."""
+        """The candidates whose overlaps within the fragments sum to enough, with that ``overlap`` and ``sizes``."""
         fragment = F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1)))
-        pairs = parts = restart_from(candidates.distinct()).withColumn("fragment", fragment)
+        pairs = parts = restart_from(candidates.select(_PAIR).distinct()).withColumn("fragment", fragment)
         cut = nodes.select("node", "size", F.posexplode(segments))
         for side in ("right", "left"):
             own = cut.toDF(side, f"{side}_size", "fragment", f"{side}_keys")
@@ -147,7 +204,7 @@ class JaccardJoin:
             F.sum(F.size(F.array_intersect("left_keys", "right_keys"))).alias("overlap")
         )
         linked = _reaches(self.threshold_pct, F.col("overlap"), F.col("sizes"))
-        return restart_from(totals.where(linked).select("left", "right"))
+        return restart_from(totals.where(linked))
 
     def _open_lists(self, postings: DataFrame, roots: DataFrame) -> DataFrame:
         """The lists that have a core member and span several components, with their members dealt into strips.
