@@ -5,7 +5,8 @@ import re
 
 from tests.llm.corpora import ODD_TEXTS, documents, unordered, with_clashes
 from tillroll.llm import queries
-from tillroll.llm.personal_data import find_mentions, with_personal_data
+from tillroll.llm.edits import masks, splice
+from tillroll.llm.personal_data import PLACEHOLDER, find_mentions, mask_personal_data, with_personal_data
 
 
 def digits(value):
@@ -76,9 +77,24 @@ def test_patterns_discover_identifiers_and_those_teach_further_patterns(spark):
     assert discovered(2) == ["0117 496 0001"] * 2 + first_round
 
 
+def test_masking_merges_overlaps_and_changes_nothing_else(spark):
+    rng = random.Random(2)
+    parts = ["a@b.c", "é", "\U0001f600", "\n", " ", " word ", "10.0.0.1", "4111111111111111", "+49301234567"]
+    rows = ODD_TEXTS + [(n, "".join(rng.choices(parts, k=n))) for n in range(0, 600, 7)]
+    rows += [(1000, "a@b.c"), (1001, f"{' ' * 507}a@b.c"), (1002, "1.1.1.1 é " * 30_000)]
+    docs = with_clashes(documents(spark, rows))
+    masked = mask_personal_data(docs, rounds=0)
+    assert masked.dtypes == docs.dtypes
+    expected = [
+        (doc_id, text and splice(text, masks([span[1:] for span in brute_force(text)], PLACEHOLDER)), "extra")
+        for doc_id, text in rows
+    ]
+    assert unordered(masked.select("doc_id", "text", "personal_data")) == unordered(expected)
+
+
 def test_empty_table_and_no_python_in_the_plans(spark):
     docs = documents(spark, [])
-    assert with_personal_data(docs).collect() == []
+    assert with_personal_data(docs).collect() == [] == mask_personal_data(docs).collect()
     plan = find_mentions(documents(spark, ODD_TEXTS))._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
 

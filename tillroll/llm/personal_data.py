@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import ROW_KEY, id_or_zero, row_hash, store, with_row_key
-from tillroll.operators.skew import join_dimension
+from tillroll.operators.skew import join_dimension, salted_join
+
+PLACEHOLDER = "[PERSONAL]"
 
 # Possessive repeats and look-behinds change no match, but keep time linear and the stack flat on very long runs.
 SEED_SHAPES = {
@@ -30,7 +32,7 @@ _CANDIDATE_SHAPE = (
     r"(?<![\w@.+-])(?:\+?\(?\d++(?:[\x20().-]{1,2}\d++(?![\w@]))++"
     r"|(?=[A-Za-z.+-]*+[\d@_])\+?[\w@]++(?:[.+-][\w@]++)*+)"
 )
-_CONTEXT_CHARS = 48
+_CONTEXT_CHARS, _PAGE_CHARS = 48, 512
 # Every pattern is scored as if it also surrounded this many strings that are not personal.
 _PRIOR_STRINGS = 2
 
@@ -53,7 +55,19 @@ def with_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float =
     found = seeds.unionByName(added).groupBy(ROW_KEY).agg(ordered.alias("spans"))
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "personal_data"]
     spans = F.coalesce("spans", F.array()).alias("personal_data")
-    return with_row_key(docs).join(found, ROW_KEY, "left").select(*others, spans)
+    return salted_join(with_row_key(docs), found, ROW_KEY, "left").select(*others, spans)
+
+
+def mask_personal_data(docs: DataFrame, rounds: int = 3, min_confidence: float = 0.7) -> DataFrame:
+    """Replace all that ``with_personal_data`` finds in ``text`` by ``PLACEHOLDER``, and change nothing else.
+
+    Spans that overlap or touch share one placeholder. A null text stays null.
+    """
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    found = with_personal_data(docs.select("doc_id", "text", F.struct(others).alias("others")), rounds, min_confidence)
+    masked = F.array_join(_cut_out(_gaps(F.col("personal_data"))), PLACEHOLDER)
+    text = F.when(F.size("personal_data") > 0, masked).otherwise(F.col("text"))
+    return found.select([(text if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns])
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -142,3 +156,23 @@ def _patterns() -> Column:
     slot, space = F.lit(" _ "), F.lit(" ")
     frames = [(last, slot), (second_last, space, last, slot), (slot, first, space, second), (last, slot, first)]
     return F.array_compact(F.array(*[F.concat(*frame) for frame in frames]))
+
+
+def _gaps(spans: Column) -> Column:
+    """The stretches of the text around the spans. Where the n-th end comes before the next start, no span is open."""
+    starts = F.array_prepend(F.sort_array(spans["end"]), 0)
+    ends = F.array_append(spans["start"], F.length("text"))
+    gaps = F.arrays_zip(starts.alias("start"), ends.alias("end"))
+    return F.filter(gaps, lambda gap, number: (gap.start < gap.end) | number.isin(0, F.size(spans)))
+
+
+def _cut_out(stretches: Column) -> Column:
+    """The text of each stretch. Finding an offset takes a scan, so it is looked for only within its page."""
+
+    def cut(pages: Column, stretch: Column) -> Column:
+        first, last = (F.floor(offset / _PAGE_CHARS) for offset in (stretch.start, stretch.end))
+        around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return F.substring(around, stretch.start % _PAGE_CHARS + 1, stretch.end - stretch.start)
+
+    paged = F.array(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+    return F.transform(paged, lambda pages: F.transform(stretches, lambda stretch: cut(pages, stretch)))[0]
