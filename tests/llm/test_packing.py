@@ -5,10 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, unordered, with_clashes, words_of
-from tillroll.llm.packing import OpenBins, pack, pack_documents
+from tillroll.llm.packing import OpenBins, pack, pack_documents, training_sequences
 from tillroll.session import small_table
 
 ITEMS = "doc_id long, n_tokens long, source string, cluster string"
+ENCODED = "doc_id long, text string, source string, ids array<int>"
 
 
 def brute_force_room(bins, piece, capacity, max_per_source):
@@ -72,5 +73,26 @@ def test_odd_documents_are_all_placed_and_copies_are_parted(spark):
     assert len({row.bin_id for row in placed if row.doc_id in (4, 5)}) == 3
 
 
+def test_given_clusters_are_parted(spark):
+    docs = documents(spark, [(n, f"text {n}") for n in range(12)]).selectExpr("*", "doc_id % 4 AS component_id")
+    assert assert_valid(pack_documents(docs, cluster="component_id").collect(), 2048, 4) == 3
+
+
+def test_sequences_hold_every_token_once_and_say_where_it_came_from(spark, as_if_large):
+    rng = random.Random(3)
+    rows = [(n, f"t{n % 150}", rng.choice("aab"), rng.choices(range(1, 99), k=rng.randrange(70))) for n in range(200)]
+    rows += [(None, None, None, None), (None, "", "a", [5]), (7, "x", "b", [9] * 31), (8, "y", "b", [3] * 5000)]
+    rows += [rows[0]] * 30
+    sequences = training_sequences(with_clashes(small_table(spark, rows, ENCODED)), "ids", 0, capacity=32).collect()
+    found = []
+    for _, input_ids, segments in sequences:
+        assert len(input_ids) == sum(segment.n_tokens for segment in segments) <= 32
+        found += [(doc_id, start, input_ids[offset : offset + length]) for offset, length, doc_id, start in segments]
+    ended = [(doc_id, [*(ids or []), 0]) for doc_id, _, _, ids in rows]
+    expected = [(doc_id, start, ids[start : start + 32]) for doc_id, ids in ended for start in range(0, len(ids), 32)]
+    assert unordered(found) == unordered(expected)
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, [])).collect() == []
+    assert training_sequences(small_table(spark, [], ENCODED), "ids", 0).collect() == []

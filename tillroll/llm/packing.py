@@ -11,39 +11,83 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import ColumnOrName, as_column
+from tillroll.llm.rows import id_or_zero, store
 from tillroll.llm.texts import whole_text
-from tillroll.operators.skew import repeat_rows
+from tillroll.operators.skew import repeat_rows, salted_join
 from tillroll.session import materialize
 
 _ITEM = {"doc_id": "long", "n_tokens": "long", "source": "string", "cluster": "string"}
-_PLACED = "doc_id long, token_start long, n_tokens long, source string, cluster string, bin_id long, bin_offset long"
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, max_per_source: int = 4) -> DataFrame:
-    """``pack`` texts by their words and one end token each. Texts equal but for case are a duplicate cluster."""
+def pack_documents(
+    docs: DataFrame, capacity: int = 2048, max_per_source: int = 4, cluster: ColumnOrName | None = None
+) -> DataFrame:
+    """``pack`` texts by their words and one end token each.
+
+    ``cluster`` names each text's duplicate cluster, such as its component of near copies. Without it, texts that
+    are equal but for case form one.
+    """
     n_tokens = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")) + 1
-    cluster = F.hex(F.xxhash64(F.lower(whole_text())))
-    items = docs.select("doc_id", n_tokens.alias("n_tokens"), "source", cluster.alias("cluster"))
+    items = docs.select("doc_id", n_tokens.alias("n_tokens"), "source", _cluster(cluster))
     return pack(items, capacity, max_per_source)
 
 
-def pack(items: DataFrame, capacity: int = 2048, max_per_source: int = 4, shard_pieces: int = 20_000) -> DataFrame:
+def training_sequences(
+    encoded: DataFrame,
+    token_ids: ColumnOrName,
+    end_id: int,
+    capacity: int = 2048,
+    max_per_source: int = 4,
+    cluster: ColumnOrName | None = None,
+) -> DataFrame:
+    """Pack tokenised documents as ``pack_documents`` does, and fill the bins: a row for each, ready for training.
+
+    A row has its ``bin_id``, up to ``capacity`` ``input_ids`` without padding, and ``segments``: the ``bin_offset``,
+    ``n_tokens``, ``doc_id`` and ``token_start`` of each piece in turn, from which attention masks follow.
+    Every document ends in ``end_id``, which is all there is of one whose ``token_ids`` are null or empty.
+    """
+    ids = F.array_append(F.coalesce(token_ids, F.array()), end_id).alias("ids")
+    docs = encoded.select("doc_id", "source", _cluster(cluster), ids).withColumn("ids_hash", F.xxhash64("ids"))
+    # Stored, so that the tokenizer runs once although lengths and ids are read separately.
+    docs = store(docs.select("*", id_or_zero(), F.size("ids").alias("n_tokens")))
+    key = ["id_or_zero", "ids_hash"]
+    placed = materialize(pack(docs, capacity, max_per_source, carried=key))
+
+    def piece_at(start: Column) -> Column:
+        return F.struct(start.cast("long").alias("token_start"), F.slice("ids", start + 1, capacity).alias("ids"))
+
+    pieces = docs.select(*key, F.inline(F.transform(_piece_starts(capacity), piece_at)))
+    filled = salted_join(placed, pieces.distinct(), [*key, "token_start"])
+    segment = F.struct("bin_offset", "n_tokens", "doc_id", "token_start").alias("segment")
+    bins = filled.groupBy("bin_id").agg(F.sort_array(F.collect_list(F.struct(segment, "ids"))).alias("held"))
+    return bins.select("bin_id", F.flatten("held.ids").alias("input_ids"), F.col("held.segment").alias("segments"))
+
+
+def pack(
+    items: DataFrame,
+    capacity: int = 2048,
+    max_per_source: int = 4,
+    shard_pieces: int = 20_000,
+    carried: Sequence[str] = (),
+) -> DataFrame:
     """Place items (``doc_id``, ``n_tokens``, ``source``, ``cluster``) into bins of ``capacity`` tokens.
 
     Only an item longer than a bin is cut: into full pieces and a rest. The result has a row for each piece, with
-    its ``token_start`` in the document, its own ``n_tokens``, its ``bin_id`` and its ``bin_offset``.
+    its ``token_start`` in the document, its own ``n_tokens``, its ``bin_id`` and its ``bin_offset``. It also
+    has the item's ``carried`` columns.
 
     A null source or cluster conflicts with nothing. An item without a positive length is one piece of length 0.
     Repeated rows are all placed. Ties are broken by the rows' values, so their order does not matter.
     """
     if min(capacity, max_per_source) < 1:
         raise ValueError("capacity and max_per_source must be positive")
-    typed = items.select([F.col(name).cast(kind).alias(name) for name, kind in _ITEM.items()])
-    counted = materialize(typed.withColumn("n_tokens", F.greatest("n_tokens", F.lit(0))).groupBy(*_ITEM).count())
-    starts = F.sequence(F.lit(0), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(capacity))
+    typed = items.select([F.col(name).cast(kind).alias(name) for name, kind in _ITEM.items()] + list(carried))
+    counted = materialize(typed.withColumn("n_tokens", F.greatest("n_tokens", F.lit(0))).groupBy(typed.columns).count())
+    starts = _piece_starts(capacity)
     n_pieces = counted.select(F.sum(F.col("count") * F.size(starts))).first()[0] or 1
 
     cut = repeat_rows(counted, "count", "copy").withColumn("token_start", F.explode(starts))
@@ -53,11 +97,12 @@ def pack(items: DataFrame, capacity: int = 2048, max_per_source: int = 4, shard_
         F.least(F.col("n_tokens") - F.col("token_start"), F.lit(capacity)).alias("n_tokens"),
         "source",
         "cluster",
-        F.pmod(F.xxhash64(*_ITEM, "copy", "token_start"), F.lit(math.ceil(n_pieces / shard_pieces))).alias("shard"),
+        *carried,
+        F.pmod(F.xxhash64(*cut.drop("count").columns), F.lit(math.ceil(n_pieces / shard_pieces))).alias("shard"),
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("cluster", "doc_id", "source", "token_start")]
+        ties = [(name, "ascending") for name in ("cluster", "doc_id", "source", "token_start", *carried)]
         ordered = shard.sort_by([("n_tokens", "descending"), *ties]).drop_columns("shard")
         sources, clusters = _bits(ordered["source"].to_pylist()), _bits(ordered["cluster"].to_pylist())
         bins = OpenBins(capacity, max_per_source)
@@ -66,7 +111,16 @@ def pack(items: DataFrame, capacity: int = 2048, max_per_source: int = 4, shard_
         placed = ordered.append_column("bin_id", pa.array([first_id + number for number in numbers]))
         return placed.append_column("bin_offset", pa.array(offsets))
 
-    return pieces.groupBy("shard").applyInArrow(pack_shard, _PLACED)
+    columns = [*pieces.drop("shard").dtypes, ("bin_id", "long"), ("bin_offset", "long")]
+    return pieces.groupBy("shard").applyInArrow(pack_shard, ", ".join(f"`{name}` {kind}" for name, kind in columns))
+
+
+def _cluster(given: ColumnOrName | None) -> Column:
+    return (F.hex(F.xxhash64(F.lower(whole_text()))) if given is None else as_column(given)).alias("cluster")
+
+
+def _piece_starts(capacity: int) -> Column:
+    return F.sequence(F.lit(0), F.greatest(F.col("n_tokens") - 1, F.lit(0)), F.lit(capacity))
 
 
 @dataclass
