@@ -5,7 +5,7 @@ import numpy as np
 
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import unordered, with_clashes
-from tillroll.llm import queries, queries_sql
+from tillroll.llm import queries, queries_sql, vector_search
 from tillroll.llm.cover_tree import HIGHEST, LOWEST, CoverTree, Search
 from tillroll.llm.vector_search import DualTreeSearch, quantise
 from tillroll.session import small_table
@@ -62,6 +62,23 @@ def test_matches_brute_force_across_trees_with_ties_and_odd_rows(spark):
     assert unordered(search.top_k(vectors.where("vec_id % 5 = 0"), vectors)) == unordered(expected)
 
 
+def test_most_pairs_of_trees_never_meet_if_vectors_cluster(spark, monkeypatch):
+    n_pairs, search = [], DualTreeSearch._search
+
+    def counted(self, pairs, asking, asked):
+        n_pairs.append(pairs.count() / (asking.n_trees * asked.n_trees))
+        return search(self, pairs, asking, asked)
+
+    monkeypatch.setattr(DualTreeSearch, "_search", counted)
+    monkeypatch.setattr(vector_search, "_OUTLINES_PER_BLOCK", 7)
+    points = clustered(np.random.default_rng(4), 20_000)
+    data = small_table(spark, enumerate(points.tolist()), "vec_id long, vector array<long>")
+    found = DualTreeSearch(5, False, leaf_size=8, tree_rows=200).top_k(data.where("vec_id < 2000"), data)
+    expected = np.argsort(-(points[:2000] * 1.0 @ points.T), kind="stable")[:, :5]
+    assert [row.vec_id for row in sorted(found.collect())] == expected.ravel().tolist()
+    assert sum(n_pairs) < 0.4
+
+
 def test_fewer_rows_than_k_and_empty_sides(spark):
     vectors = quantise(small_table(spark, [(1, [1.0]), (2, [-0.01])], EMBEDDINGS))
     assert unordered(DualTreeSearch().top_k(vectors, vectors)) == [(1, 1, 2, -64), (2, 1, 1, -64)]

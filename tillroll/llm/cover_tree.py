@@ -22,6 +22,18 @@ _SLACK = 1e-9
 _FIRST_STEP_POINTS, _MAX_STEP_SCORES = 256, 1_000_000
 
 
+class Balls(NamedTuple):
+    centres: np.ndarray
+    radii: np.ndarray
+
+    def bounds(self, data: Balls) -> np.ndarray:
+        """For each of these balls of queries and each ball of data, a score that no pair of their points exceeds."""
+        lengths, data_lengths = np.linalg.norm(self.centres, axis=1), np.linalg.norm(data.centres, axis=1)
+        widest = np.outer(lengths + self.radii, data_lengths + data.radii)
+        leeway = widest * (1 + _SLACK) - np.outer(lengths, data_lengths)
+        return np.maximum(products(self.centres, data.centres) + leeway, LOWEST)
+
+
 class CoverTree(NamedTuple):
     """Points in an order in which each node's own lie together, and the nodes, with siblings together."""
 
@@ -57,6 +69,34 @@ class CoverTree(NamedTuple):
     def members(self, nodes: np.ndarray) -> np.ndarray:
         return ranges(self.starts[nodes], self.sizes[nodes])
 
+    def balls(self, nodes: np.ndarray) -> Balls:
+        return Balls(self.centres[nodes], self.radii[nodes])
+
+    def outline(self, least_nodes: int) -> np.ndarray:
+        """Nodes that share out all points. The widest is opened until there are ``least_nodes``, or only leaves."""
+        nodes = np.array([0])
+        while len(nodes) < least_nodes and self.n_children[nodes].any():
+            widest = np.argmax(self.radii[nodes] * (self.n_children[nodes] > 0))
+            nodes = np.append(np.delete(nodes, widest), self.children(nodes[[widest]]))
+        return nodes
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """Where the leaf starts that each point reaches by the nearest centres. Close points get close numbers."""
+        places, pending = np.zeros(len(points), np.int64), [(0, np.arange(len(points)))]
+        for node, rows in pending:
+            places[rows] = self.starts[node]
+            if len(children := self.children(np.array([node]))):
+                centres = self.centres[children]
+                nearest = (np.square(centres).sum(axis=1) - 2 * products(points[rows], centres)).argmin(axis=1)
+                pending += [(children[index], rows[nearest == index]) for index in np.unique(nearest)]
+        return places
+
+
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of all rows in doubles, with the narrower side padded by zeros."""
+    width = min(left.shape[1], right.shape[1])
+    return left[:, :width].astype(np.float64, copy=False) @ right[:, :width].astype(np.float64, copy=False).T
+
 
 def _cover(offsets: np.ndarray, scale: float, leaf_size: int) -> tuple[list[int], np.ndarray]:
     """Pick centres more than ``scale`` apart, farthest first, until each cell is that narrow or can be a leaf.
@@ -86,11 +126,15 @@ class Search:
         self.filled = np.zeros((len(queries.ids), k), bool)
         self.n_scored = 0
 
+    def require(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Before any visit: have these queries pass over all that ranks behind a k-th hit found elsewhere."""
+        self.scores[rows], self.ids[rows] = scores[:, None], ids[:, None]
+
     def visit(self, data: CoverTree) -> None:
         queries, pending = self._queries, [(0, np.array([0]))]
         while pending:
             group, nodes = pending.pop()
-            nodes = nodes[self._bounds(group, data, nodes) >= self._worst(group)]
+            nodes = nodes[self._bounds(group, data, nodes) >= self.worst(group)]
             is_leaf = queries.n_children[group] == 0
             # The side with the larger radius descends first.
             opening = (data.n_children[nodes] > 0) & (is_leaf | (data.radii[nodes] > queries.radii[group]))
@@ -101,22 +145,19 @@ class Search:
             elif len(nodes):
                 pending += [(child, nodes) for child in queries.children(np.array([group]))]
 
-    def _worst(self, group: int) -> float:
+    def worst(self, group: int) -> float:
+        """The lowest k-th score among the queries of a node."""
         start = self._queries.starts[group]
         return float(self.scores[start : start + self._queries.sizes[group], -1].min())
 
     def _bounds(self, group: int, data: CoverTree, nodes: np.ndarray) -> np.ndarray:
-        centre, radius, centres = self._queries.centres[group], self._queries.radii[group], data.centres[nodes]
-        length, lengths = np.linalg.norm(centre), np.linalg.norm(centres, axis=1)
-        widest = (length + radius) * (lengths + data.radii[nodes])
-        width = min(len(centre), centres.shape[1])
-        return np.maximum(centres[:, :width] @ centre[:width] + widest * (1 + _SLACK) - length * lengths, LOWEST)
+        return self._queries.balls(np.array([group])).bounds(data.balls(nodes))[0]
 
     def _scan(self, group: int, data: CoverTree, leaves: np.ndarray) -> None:
         """Score leaves, the most promising first and ever more at a time, and prune again after each step."""
         rows, bounds = self._queries.members(np.array([group])), self._bounds(group, data, leaves)
         waiting, n_points = np.argsort(-bounds), _FIRST_STEP_POINTS
-        while len(waiting := waiting[bounds[waiting] >= self._worst(group)]):
+        while len(waiting := waiting[bounds[waiting] >= self.worst(group)]):
             n_leaves = np.searchsorted(data.sizes[leaves[waiting]].cumsum(), n_points) + 1
             columns = data.members(leaves[waiting[:n_leaves]])
             for part in np.array_split(columns, 1 + len(rows) * (len(columns) - 1) // _MAX_STEP_SCORES):
@@ -145,5 +186,5 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left, right = left[:, :width], right[:, :width]
     largest = [max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (left, right)]
     if width * largest[0] * largest[1] < 2**53:
-        return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
+        return products(left, right).astype(np.int64)
     return np.clip(left.astype(object) @ right.astype(object).T, LOWEST, HIGHEST).astype(np.int64)

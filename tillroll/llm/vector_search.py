@@ -1,8 +1,13 @@
 """Exact top-k search by inner product, with queries and data both indexed by cover trees.
 
-Each side is cut into trees of bounded size, which are built once and stored. A task takes one tree of queries
-through a *lane* of data trees. The scores found in one tree prune the next, and only ``k`` rows per query and
-lane are shuffled to the final merge.
+Each side is cut into regions of bounded size, and a tree of each region is built once and stored. The descent through
+both indexes begins before any tree travels, on their *outlines*, which are a few dozen of their upper nodes:
+
+1. Each node of a query outline picks the data tree that promises it most. Searching those gives first k-th scores.
+2. Another pair of trees meets only if the bound of two of their nodes reaches that query node's worst k-th score.
+
+A task takes one tree of queries through a *lane* of data trees. The scores found in one tree prune the next, and
+only ``k`` rows per query and lane are shuffled to the merge.
 """
 
 import math
@@ -10,6 +15,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +23,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.cover_tree import HIGHEST, LOWEST, CoverTree, Search
-from tillroll.llm.runs import places_in_runs
+from tillroll.functions import constant_array
+from tillroll.llm.cover_tree import HIGHEST, LOWEST, Balls, CoverTree, Search, products
+from tillroll.llm.runs import offsets_of, places_in_runs
 from tillroll.operators.ranking import top_per_group
-from tillroll.session import materialize, shuffle_partitions
+from tillroll.operators.skew import salted_join
+from tillroll.session import concurrently, materialize, shuffle_partitions
 
-_HITS = "query_tree long, query_place long, query_id long, vec_id long, score long"
+_PAIR = ["query_tree", "data_tree"]
+_HITS = ["query_tree", "query_place", "query_id", "vec_id", "score"]
+_OUTLINE_NODES, _OUTLINES_PER_BLOCK = 64, 128
+_GUIDE_ROWS_PER_TREE, _GUIDE_LEAF_SIZE = 32, 2
 
 
 def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
@@ -36,9 +47,25 @@ def quantise(embeddings: DataFrame, scale: float = 64) -> DataFrame:
     return embeddings.where(finite).select("vec_id", vector.alias("vector"))
 
 
+class _Forest(NamedTuple):
+    """Rows of a ``number`` and a ``tree``. Those of queries may also have ``last_hits``, the k-th hits so far."""
+
+    trees: DataFrame
+    n_trees: int
+
+
+class _Outline(NamedTuple):
+    number: int
+    balls: Balls
+    worst_scores: np.ndarray
+
+
 @dataclass(frozen=True)
 class DualTreeSearch:
-    """The settings besides ``k`` and ``exclude_own_id`` divide the work, and change no result."""
+    """The settings besides ``k`` and ``exclude_own_id`` divide the work, and change no result.
+
+    A tree holds about ``tree_rows`` rows. The regions are drawn on a sample of at most as many.
+    """
 
     k: int = 20
     exclude_own_id: bool = True
@@ -53,29 +80,67 @@ class DualTreeSearch:
         to the smaller id. A shorter vector is padded with zeros, and a score beyond a long is clipped. A repeated
         query is answered once, whereas a repeated row of data can be listed as often as it occurs.
         """
-        query_trees, n_groups = self._forest(_usable(queries).distinct(), 1)
-        data_trees, n_lanes = self._forest(_usable(data), self.trees_per_lane)
-        asking = query_trees.withColumnRenamed("part", "group").withColumn("lane", _each_of(n_lanes))
-        asked = data_trees.withColumnRenamed("part", "lane").withColumn("group", _each_of(n_groups))
-        # Trees are small for the work that they cause, so Spark is kept from merging their partitions.
-        n_tasks = min(n_groups * n_lanes, shuffle_partitions(data))
-        left, right = (side.repartition(n_tasks, "group", "lane").groupBy("group", "lane") for side in (asking, asked))
-        hits = left.cogroup(right).applyInArrow(_searcher(self.k, self.exclude_own_id), _HITS)
-        best = top_per_group(hits, ["query_tree", "query_place"], [F.desc("score"), "vec_id"], self.k)
-        return best.select("query_id", "rank", "vec_id", "score")
-
-    def _forest(self, rows: DataFrame, trees_per_part: int) -> tuple[DataFrame, int]:
-        """Stored trees of all rows, each with a ``number`` and a ``part``; and the number of parts.
-
-        A small side is cut finer than its size demands, so that the pairs of parts still fill the shuffle tasks.
+        sides = _usable(queries).distinct(), _usable(data)
+        asking, asked = concurrently(data.sparkSession, *[partial(self._forest, side) for side in sides])
+        offers = _compare_outlines(asking, asked, _offers, "query_tree long, node long, data_tree long, promise double")
+        picks = offers.groupBy("query_tree", "node").agg(F.max_by("data_tree", "promise").alias("data_tree"))
+        promising = materialize(picks.select(_PAIR).distinct())
+        first_hits = materialize(self._best(self._search(promising, asking, asked)))
+
+        last_hits = F.collect_list(F.struct("query_place", "score", "vec_id")).alias("last_hits")
+        reached = first_hits.where(F.col("rank") == self.k).groupBy(F.col("query_tree").alias("number")).agg(last_hits)
+        asking = asking._replace(trees=materialize(asking.trees.join(reached, "number", "left")))
+        unpruned = _compare_outlines(asking, asked, _unpruned, "query_tree long, data_tree long")
+        more_hits = self._search(materialize(unpruned.join(promising, _PAIR, "left_anti")), asking, asked)
+        return self._best(first_hits.select(_HITS).union(more_hits)).select("query_id", "rank", "vec_id", "score")
+
+    def _forest(self, rows: DataFrame) -> _Forest:
+        """Lay the cells of a tree of sampled rows end to end, and cut that line evenly, even through a hot cell.
+
+        A small side is cut finer than its size demands, so that the pairs of trees still fill the shuffle tasks.
         """
-        n_rows = rows.count()
-        least_parts = min(math.ceil(math.sqrt(shuffle_partitions(rows))), n_rows // self.leaf_size + 1)
-        n_trees = max(math.ceil(n_rows / self.tree_rows), least_parts)
-        n_parts = max(math.ceil(n_trees / trees_per_part), least_parts)
-        trees = rows.repartition(n_trees).mapInArrow(partial(_build, self.leaf_size), "tree binary")
-        numbered = trees.withColumn("number", F.spark_partition_id())
-        return materialize(numbered.withColumn("part", F.col("number") % n_parts)), n_parts
+        n_rows, leaf_size = max(rows.count(), 1), self.leaf_size
+        n_trees = max(math.ceil(n_rows / self.tree_rows), min(_least_parts(rows), n_rows // leaf_size + 1))
+        n_cells = min(_GUIDE_ROWS_PER_TREE * n_trees, self.tree_rows)
+        sample = rows.sample(min(n_cells / n_rows, 1.0), seed=0).limit(n_cells).toArrow()
+        located = materialize(rows.withColumn("cell", _cell(sample)))
+
+        counts = dict(located.groupBy("cell").count().collect())
+        starts = constant_array(offsets_of([counts.get(cell, 0) for cell in range(n_cells)]).tolist(), "bigint")
+        start, end = starts[F.col("cell")], starts[F.col("cell") + 1]
+        place = start + F.pmod(F.xxhash64(F.monotonically_increasing_id()), end - start)
+        numbered = located.select("vec_id", "vector", F.floor(place / n_rows * n_trees).alias("number"))
+
+        def build(region: pa.Table) -> pa.Table:
+            return pa.table({"number": region["number"][:1], "tree": [pickle.dumps(tuple(_build(region, leaf_size)))]})
+
+        regions = numbered.repartition(min(n_trees, shuffle_partitions(rows)), "number").groupBy("number")
+        return _Forest(materialize(regions.applyInArrow(build, "number long, tree binary")), n_trees)
+
+    def _search(self, pairs: DataFrame, asking: _Forest, asked: _Forest) -> DataFrame:
+        k, exclude_own_id = self.k, self.exclude_own_id
+
+        def search_lane(queries: pa.Table, lane: pa.Table) -> pa.Table:
+            (row,) = queries.to_pylist()
+            query_tree, search = _resume(row, k, exclude_own_id)
+            for data_tree in lane["tree"]:
+                search.visit(CoverTree(*pickle.loads(data_tree.as_buffer())))
+            places = np.nonzero(search.filled)[0]
+            found = [query_tree.ids[places], search.ids[search.filled], search.scores[search.filled]]
+            return pa.table([np.full(len(places), row["query_tree"]), places, *found], _HITS)
+
+        lane_trees = min(self.trees_per_lane, math.ceil(asked.n_trees / _least_parts(pairs)))
+        visits = pairs.withColumn("lane", F.floor(F.col("data_tree") / lane_trees))
+        tasks = visits.select("query_tree", "lane").distinct()
+        # A tree's row is far larger than the planner assumes, so neither side may be broadcast.
+        queries = tasks.join(asking.trees.withColumnRenamed("number", "query_tree").hint("merge"), "query_tree")
+        lanes = salted_join(visits, asked.trees.withColumnRenamed("number", "data_tree").hint("merge"), ["data_tree"])
+        n_tasks = asking.n_trees * math.ceil(asked.n_trees / lane_trees)
+        schema = ", ".join(f"{name} long" for name in _HITS)
+        return _side_by_side(queries, lanes, tasks.columns, n_tasks, search_lane, schema)
+
+    def _best(self, hits: DataFrame) -> DataFrame:
+        return top_per_group(hits, ["query_tree", "query_place"], [F.desc("score"), "vec_id"], self.k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -83,33 +148,96 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _least_parts(rows: DataFrame) -> int:
+    return math.ceil(math.sqrt(shuffle_partitions(rows)))
 
 
-def _build(leaf_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if arrived := list(batches):
-        ids, vectors = pa.concat_batches(arrived).columns
-        lengths = pc.list_value_length(vectors).to_numpy()
-        points = np.zeros((len(ids), lengths.max()), np.int64)
-        points[np.repeat(np.arange(len(ids)), lengths), places_in_runs(lengths)] = vectors.flatten().to_numpy()
-        yield pa.record_batch({"tree": [pickle.dumps(tuple(CoverTree.build(ids.to_numpy(), points, leaf_size)))]})
+def _points(vectors: pa.Array) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    points = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+    points[np.repeat(np.arange(len(lengths)), lengths), places_in_runs(lengths)] = vectors.flatten().to_numpy()
+    return points
 
 
-def _searcher(k: int, exclude_own_id: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def search_lane(queries: pa.Table, lane: pa.Table) -> pa.Table:
-        hits = [np.zeros((5, 0), np.int64)]
-        for number, query_tree in zip(queries["number"].to_pylist(), _trees(queries), strict=True):
-            search = Search(query_tree, k, exclude_own_id)
-            for data_tree in _trees(lane):
-                search.visit(data_tree)
-            places = np.nonzero(search.filled)[0]
-            found = [query_tree.ids[places], search.ids[search.filled], search.scores[search.filled]]
-            hits.append([np.full(len(places), number), places, *found])
-        return pa.table(list(np.hstack(hits)), ["query_tree", "query_place", "query_id", "vec_id", "score"])
+def _build(rows: pa.Table, leaf_size: int) -> CoverTree:
+    return CoverTree.build(rows["vec_id"].to_numpy(), _points(rows["vector"].combine_chunks()), leaf_size)
+
+
+def _cell(sample: pa.Table) -> Column:
+    """Where a row's vector falls in a tree of the sample: a number below the sample's size, or 0 if it is empty."""
+    if not len(sample):
+        return F.lit(0)
+    guide = _build(sample, _GUIDE_LEAF_SIZE)
+
+    @F.arrow_udf("long")
+    def locate(vectors: pa.Array) -> pa.Array:
+        return pa.array(guide.locate(_points(vectors)))
+
+    return locate("vector")
+
+
+def _resume(row: dict, k: int, exclude_own_id: bool) -> tuple[CoverTree, Search]:
+    tree = CoverTree(*pickle.loads(row["tree"]))
+    search = Search(tree, k, exclude_own_id)
+    if last_hits := row.get("last_hits"):
+        search.require(*np.array([list(hit.values()) for hit in last_hits]).T)
+    return tree, search
+
+
+def _side_by_side(
+    left: DataFrame, right: DataFrame, keys: list[str], n_groups: int, combine: Callable, schema: str
+) -> DataFrame:
+    """Trees are small for the work that they cause, so Spark is kept from merging their partitions."""
+    n_tasks = min(n_groups, shuffle_partitions(left))
+    # Naming the columns anew keeps the keys unambiguous where both sides take them from one table.
+    sides = left, right.toDF(*right.columns)
+    left_groups, right_groups = (side.repartition(n_tasks, *keys).groupBy(keys) for side in sides)
+    return left_groups.cogroup(right_groups).applyInArrow(combine, schema)
+
+
+def _compare_outlines(
+    asking: _Forest, asked: _Forest, compare: Callable[[_Outline, list[_Outline]], pa.Table], schema: str
+) -> DataFrame:
+    """The rows that ``compare`` makes of each outline of queries and each block of outlines of data."""
+
+    def in_blocks(forest: _Forest, own: str, other: str) -> DataFrame:
+        outlines = forest.trees.mapInArrow(_draw_outlines, "number long, outline binary")
+        others = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
+        return outlines.select("*", (F.col("number") % n_blocks[own]).cast("int").alias(own), others.alias(other))
+
+    def compare_blocks(queries: pa.Table, data: pa.Table) -> pa.Table:
+        block = list(_outlines(data))
+        results = [compare(outline, block) for outline in _outlines(queries) if block]
+        return pa.concat_tables(results) if results else pa.table({})
+
+    sides = {"query_block": asking, "data_block": asked}
+    n_blocks = {name: math.ceil(forest.n_trees / _OUTLINES_PER_BLOCK) for name, forest in sides.items()}
+    left, right = in_blocks(asking, "query_block", "data_block"), in_blocks(asked, "data_block", "query_block")
+    return _side_by_side(left, right, list(sides), math.prod(n_blocks.values()), compare_blocks, schema)
+
+
+def _draw_outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        tree, search = _resume(row, k=1, exclude_own_id=False)
+        nodes = tree.outline(_OUTLINE_NODES)
+        outline = pickle.dumps((*tree.balls(nodes), np.array([search.worst(node) for node in nodes])))
+        yield pa.record_batch({"number": [row["number"]], "outline": [outline]})
+
+
+def _outlines(rows: pa.Table) -> Iterator[_Outline]:
+    for row in rows.to_pylist():
+        *balls, worst_scores = pickle.loads(row["outline"])
+        yield _Outline(row["number"], Balls(*balls), worst_scores)
+
 
-    return search_lane
+def _offers(queries: _Outline, block: list[_Outline]) -> pa.Table:
+    """For each node of the queries, the data tree with the centre that scores highest against its own."""
+    promises = np.array([products(queries.balls.centres, data.balls.centres).max(axis=1) for data in block])
+    picks = np.array([data.number for data in block])[promises.argmax(axis=0)]
+    columns = [np.full(len(picks), queries.number), np.arange(len(picks)), picks, promises.max(axis=0)]
+    return pa.table(columns, ["query_tree", "node", "data_tree", "promise"])
 
 
-def _trees(rows: pa.Table) -> Iterator[CoverTree]:
-    return (CoverTree(*pickle.loads(tree.as_buffer())) for tree in rows["tree"])
+def _unpruned(queries: _Outline, block: list[_Outline]) -> pa.Table:
+    kept = [data.number for data in block if (queries.balls.bounds(data.balls).T >= queries.worst_scores).any()]
+    return pa.table([np.full(len(kept), queries.number), np.array(kept, np.int64)], _PAIR)
