@@ -2,8 +2,9 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, unordered, with_clashes
 from tillroll.llm import queries, transducer
@@ -27,7 +28,8 @@ def made_up_model(rng, is_bpe, adds_prefix, squeezes_spaces, n_bytes=256):
     pieces = [("<unk>", 0, UNKNOWN), *[(f"<0x{byte:02X}>", 0, BYTE) for byte in range(n_bytes)]]
     pieces += [(text, -rng.randint(1, 20 if is_bpe else 20_000) / 1024, NORMAL) for text in texts]
     encoded = [field(1, text.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for text, score, kind in pieces]
-    trainer, normaliser = bytes([24, 1 + is_bpe, 0x98, 2, 1]), bytes([24, adds_prefix, 32, squeezes_spaces])
+    trainer = bytes([24, 1 + is_bpe, 0x98, 2, n_bytes > 0])
+    normaliser = bytes([24, adds_prefix, 32, squeezes_spaces])
     return b"".join([*[field(1, piece) for piece in encoded], field(2, trainer), field(3, normaliser)])
 
 
@@ -54,9 +56,36 @@ def test_other_models_and_normalisers(is_bpe, adds_prefix, squeezes_spaces):
     assert_encodes_like_the_library(made_up_model(rng, is_bpe, adds_prefix, squeezes_spaces), texts)
 
 
-def test_a_model_without_byte_fallback_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        PieceModel.parse(made_up_model(random.Random(3), True, True, True, n_bytes=0))
+@pytest.mark.parametrize("is_bpe", [False, True])
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(is_bpe):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("aabbc  éü▁", k=n % 25)) for n in range(500)]
+    assert_encodes_like_the_library(made_up_model(rng, is_bpe, True, True, n_bytes=0), texts)
+
+
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+def test_characters_are_rewritten_as_the_model_says(model_file, rules, squeezes_spaces):
+    normaliser = SentencePieceNormalizer(
+        rule_name=rules, add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=squeezes_spaces
+    )
+    rng = random.Random(6)
+    parts = [*"  eAßﬁ①㍿Ａｶﾞ▁´\u0301\u0323\u1100\u1161\u11a8\xa0\u3000\u200b\ufdfa\t\n\0\1\U0001d400", "The", " word"]
+    texts = parts + ["".join(rng.choices(parts, k=n % 12)) for n in range(1500)]
+    assert_encodes_like_the_library(model_file + normaliser.serialized_model_proto(), texts)
+
+
+def test_any_ids_decode_as_in_the_library(model_file):
+    rng = random.Random(7)
+    ids = [0, 1, 2, 3 + ord(" "), 3 + ord("a")] * 10 + rng.sample(range(259, 32_000), 100)
+    lists = [rng.choices(ids, k=n % 6) for n in range(1000)]
+    decoded = transducer.Decoder(PieceModel.parse(model_file)).decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == list(map(SentencePieceProcessor(model_proto=model_file).decode, lists))
+
+
+def test_a_model_with_only_some_byte_pieces_is_refused():
+    with pytest.raises(ValueError, match="incomplete byte fallback"):
+        PieceModel.parse(made_up_model(random.Random(3), True, True, True, n_bytes=100))
 
 
 def test_odd_and_long_texts_encode_and_come_back(spark, model_file):
@@ -72,7 +101,7 @@ def test_odd_and_long_texts_encode_and_come_back(spark, model_file):
 def test_odd_ids_decode(spark, model_file):
     lists = [None, [], [1, 2], [0], [None, -4, 10**6], [3 + 0xFF]]
     decoded = PieceTokenizer(spark).with_text(small_table(spark, enumerate(lists), "n int, piece_ids array<int>"))
-    expected = [None, "", "", "⁇ ", "⁇  ⁇  ⁇ ", "�"]
+    expected = [None, "", "", " ⁇ ", " ⁇  ⁇  ⁇ ", "�"]
     assert [row.text for row in decoded.orderBy("n").collect()] == expected
 
 

@@ -22,26 +22,35 @@ class PieceModel(NamedTuple):
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    has_bytes: bool
+    rewrites: bytes
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Read a unigram or BPE model with byte fallback. One that needs more than that is refused."""
+        """Read a unigram or BPE model. One whose ids could not be reproduced exactly is refused."""
         model = _fields(content)
         trainer, normaliser = (_last_values(b"".join(model[number])) for number in (2, 3))
         pieces = [
             Piece(own[1].decode(), *struct.unpack("<f", own.get(2, bytes(4))), own.get(3, NORMAL))
             for own in map(_last_values, model[1])
         ]
+        n_byte_pieces = sum(piece.kind == BYTE for piece in pieces)
         unsupported = {
             "a word or character model": trainer.get(3, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "no byte fallback": sum(piece.kind == BYTE for piece in pieces) != 256,
+            "incomplete byte fallback": n_byte_pieces != 256 * trainer.get(35, False),
             "user-defined or unused pieces": any(p.kind not in (NORMAL, UNKNOWN, CONTROL, BYTE) for p in pieces),
-            "a table of character rewrites": normaliser.get(2),
             "unescaped or trailing space marks": trainer.get(24) or not normaliser.get(5, True),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"The model is not supported: {', '.join(reasons)}")
-        return cls(pieces, trainer.get(3) == _BPE, bool(normaliser.get(3, True)), bool(normaliser.get(4, True)))
+        return cls(
+            pieces,
+            is_bpe=trainer.get(3) == _BPE,
+            adds_prefix=bool(normaliser.get(3, True)),
+            squeezes_spaces=bool(normaliser.get(4, True)),
+            has_bytes=n_byte_pieces > 0,
+            rewrites=normaliser.get(2, b""),
+        )
 
 
 def _last_values(message: bytes) -> dict[int, int | bytes]:

@@ -24,8 +24,9 @@ class PieceTokenizer:
     def with_piece_ids(self, docs: DataFrame) -> DataFrame:
         """Add ``piece_ids``, and ``round_trip``, which says whether decoding them gives ``text`` back.
 
-        It does unless the model drops spaces, or the text holds the space mark U+2581, which comes back as a
-        space. A null or empty text has no ids. The names of control pieces are ordinary text.
+        It does unless the model rewrites characters, drops spaces or lacks byte fallback, or the text holds the
+        space mark U+2581, which comes back as a space. A null or empty text has no ids. The names of control pieces
+        are ordinary text.
         """
         machines = self._machines
 

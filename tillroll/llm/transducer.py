@@ -2,15 +2,15 @@
 
 Three machines are composed with the text, and the encoding is the output along the shortest path:
 
-- the *normaliser* marks spaces, adds the leading mark and, if the model says so, drops surplus spaces;
-- the *lexicon* spells pieces out character by character, and falls back to bytes for a character without one;
+- the *normaliser* follows the model's ``rewrites``, marks spaces, adds the leading mark and may drop surplus spaces;
+- the *lexicon* spells pieces out, and falls back to bytes, or else to the unknown piece, for a character without one;
 - the *grammar* weighs each piece, given the one before it.
 
 For a unigram model the weight is the negated score. BPE has no such additive objective, but its output is the one
 sequence in which each two neighbours, merged on their own, give just those two pieces (Berglund and van der Merwe,
 2023). Such neighbours weigh 0 and all others infinity, so the shortest path is exactly what merging would give.
 
-Normaliser and lexicon are compiled into one deterministic machine, whose arcs list the pieces that end there. Both
+Space rules and lexicon are compiled into one deterministic machine, whose arcs list the pieces that end there. Both
 it and the grammar are expanded lazily: an arc is worked out when a text first takes it, and later costs a lookup.
 """
 
@@ -22,7 +22,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from tillroll.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
+from tillroll.llm.rewrites import Rewriter
+from tillroll.llm.runs import offsets_of
 from tillroll.llm.texts import Memo
 
 SPACE_MARK = "\u2581"
@@ -50,6 +52,8 @@ class Encoder:
         self._scores = {piece.text: piece.score for piece in model.pieces if piece.kind == NORMAL}
         self._prefixes = {text[:length] for text in self._scores for length in range(1, len(text))}
         self._ids = {piece.text: number for number, piece in enumerate(model.pieces)}
+        self._unknown = next(piece.text for piece in model.pieces if piece.kind == UNKNOWN)
+        self._rewrite = Rewriter(model.rewrites).rewrite if model.rewrites else str
         self._fallback_weight = 10 - min(self._scores.values(), default=0)
         self._later_words = Memo(self._shortest_path, _REMEMBERED_WORDS)
         # Where no piece can span the start of a word, all paths meet, and each word can be solved alone.
@@ -60,8 +64,17 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of the pieces, as 32-bit integers."""
-        first, *others = self._words(text) or [""]
-        return self._shortest_path(first, _AT_START) + b"".join(map(self._later_words.__getitem__, others))
+        model, rewritten = self._model, self._rewrite(text)
+        if model.squeezes_spaces:
+            rewritten = rewritten.rstrip(f" {SPACE_MARK}")
+        elif model.adds_prefix and text and not rewritten:
+            return self._shortest_path(" ")
+        first, *others = self._words(rewritten) or [""]
+        ids = self._shortest_path(first, _AT_START) + b"".join(map(self._later_words.__getitem__, others))
+        return ids if model.has_bytes else self._with_unknown_runs_joined(np.frombuffer(ids, np.int32))
+
+    def _with_unknown_runs_joined(self, ids: np.ndarray) -> bytes:
+        return ids[(ids != self._ids[self._unknown]) | (np.diff(ids, prepend=-1) != 0)].tobytes()
 
     def _shortest_path(self, text: str, mode: int = _IN_TEXT) -> bytes:
         """Only the lightest path to each position is kept: in BPE there is no other, and a unigram has no memory."""
@@ -127,11 +140,14 @@ class Encoder:
 
     def _piece(self, text: str) -> _Piece:
         if text not in self._pieces:
-            names = [text] if text in self._scores else [f"<0x{byte:02X}>" for byte in text.encode()]
+            names = [text] if text in self._scores else self._fallback(text)
             ids = np.array([self._ids[name] for name in names], np.int32).tobytes()
             self._pieces[text] = _Piece(text, -len(text), ids, {})
         return self._pieces[text]
 
+    def _fallback(self, character: str) -> list[str]:
+        return [f"<0x{byte:02X}>" for byte in character.encode()] if self._model.has_bytes else [self._unknown]
+
     def _arcs_of(self, state: _State) -> dict:
         """The arcs that leave a state, by character. The state itself is filed under ``None``."""
         return self._states.setdefault(state, {None: state})
@@ -157,14 +173,21 @@ class Decoder:
             UNKNOWN: lambda text: _UNKNOWN_SURFACE.encode(),
             CONTROL: lambda text: b"",
         }
-        surfaces = [spellings[piece.kind](piece.text) for piece in model.pieces]
-        self._surfaces = pa.array([*surfaces, _UNKNOWN_SURFACE.encode()])
-        self._prefix = " " if model.adds_prefix or model.squeezes_spaces else ""
+        pieces = [*model.pieces, Piece("", 0, UNKNOWN)]
+        prefix = SPACE_MARK if model.adds_prefix or model.squeezes_spaces else ""
+        # Each piece as it is spelt within a text, and then as it is spelt at the start of one.
+        self._surfaces = pa.array(
+            [spellings[piece.kind](piece.text.removeprefix(mark)) for mark in ("", prefix) for piece in pieces]
+        )
+        self._is_spelt = np.array([piece.kind != CONTROL for piece in pieces])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
-        ids, stray = id_lists.flatten().fill_null(-1).to_numpy(), len(self._surfaces) - 1
-        surfaces = self._surfaces.take(np.where((ids < 0) | (ids > stray), stray, ids))
-        ends = pc.list_value_length(id_lists).fill_null(0).to_numpy().cumsum()
-        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), surfaces), b"")
-        texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined.to_pylist()]
+        ids, stray = id_lists.flatten().fill_null(-1).to_numpy(), len(self._is_spelt) - 1
+        ids = np.where((ids < 0) | (ids > stray), stray, ids)
+        offsets = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
+        spelt = np.append(np.flatnonzero(self._is_spelt.take(ids)), len(ids))
+        firsts = spelt[np.searchsorted(spelt, offsets[:-1])]
+        ids[firsts[firsts < offsets[1:]]] += len(self._is_spelt)
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
+        texts = [text.decode(errors="replace") for text in joined.to_pylist()]
         return pc.if_else(id_lists.is_valid(), pa.array(texts, pa.string()), None)
