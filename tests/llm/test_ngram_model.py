@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tillroll.llm import queries
 from tillroll.llm.elias_fano import EliasFano, TrieLevel
 from tillroll.llm.ngram_model import TrigramLearner, TrigramModel
-from tillroll.llm.ngram_shards import combined
+from tillroll.llm.ngram_shards import ShardFiles, combined
 
 END = "end"
 VALUES = st.integers(0, 50) | st.integers(0, 2**62 - 1)
@@ -97,7 +98,7 @@ def test_a_hot_pair_is_spread_over_shards_and_scored_as_one(spark, tmp_path):
     scored, expected = [*texts, "hot pair unseen pair hot"], BruteForce(texts, learner)
     for row, text in zip(sorted(model.score(documents(spark, list(enumerate(scored)))).collect()), scored, strict=True):
         expected.assert_agrees(row, text)
-    sizes = [file.stat().st_size for file in tmp_path.glob("a model/trie/*")]
+    sizes = [file.stat().st_size for file in tmp_path.glob("a model/shards-*/trie/*")]
     # In one shard, the pair's trigrams would make that four times as large as the others.
     assert len(sizes) == 16 and max(sizes) < 2 * min(sizes)
 
@@ -118,3 +119,26 @@ def test_query_learns_only_from_its_fold_and_beats_unigrams_on_the_rest(spark, s
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, expected.n_tokens)
         expected.assert_agrees(row, texts[row.doc_id])
     assert len(rows) == len(texts) and sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_a_second_fit_in_a_folder_leaves_the_first_model_whole(spark, tmp_path):
+    docs = documents(spark, [(1, "a b a b"), (2, "a b c")])
+    first = TrigramLearner().fit(docs, str(tmp_path))
+    second = TrigramLearner().fit(documents(spark, [(3, "x y")]), str(tmp_path))
+    assert TrigramModel.load(spark, str(tmp_path)) == second
+    assert sorted(row.n_known for row in first.score(docs).collect()) == [4, 5]
+
+
+def test_a_retried_task_finishes_where_a_move_cannot_replace_a_file(tmp_path, monkeypatch):
+    class NeverReplacing(fs.LocalFileSystem):
+        def move(self, source, target):
+            if self.get_file_info(target).is_file:
+                raise FileExistsError(target)
+            super().move(source, target)
+
+    monkeypatch.setattr(ShardFiles, "_locate", lambda *_: (NeverReplacing(), f"{tmp_path}/0.arrow"))
+    files = ShardFiles(str(tmp_path), 1)
+    for _ in range(2):
+        files.write_vocabulary(0, np.array([5, 9]), np.array([2, 3]))
+    assert [path.name for path in tmp_path.iterdir()] == ["0.arrow"]
+    assert files.vocabulary(0, with_backoffs=False).look_up(np.array([5, 7, 9]))[1].tolist() == [2, 0, 3]

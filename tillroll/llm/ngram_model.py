@@ -12,6 +12,7 @@ spreads even the commonest word over all of them; the commonest pairs are split
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -37,11 +38,12 @@ from tillroll.llm.rows import scratch, settle
 from tillroll.llm.runs import run_sums
 from tillroll.session import job_dir, small_table
 from tillroll.sources.files import qualified
+from tillroll.sources.tables import Table
 
 _END_HASH = 0
 _HASH_RANGE = 1 << blocks.HASH_BITS
 _SCORES = "doc_id long, row_hash long, n_tokens long, n_known long, base_score double, score double"
-_SUMMARY = "n_shards int, n_tokens long, n_types long, pseudo_count double"
+_SUMMARY = "subfolder string, n_shards int, n_tokens long, n_types long, pseudo_count double"
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,21 @@ class TrigramLearner:
             raise ValueError("discount must lie between 0 and min_count")
 
     def fit(self, docs: DataFrame, model_dir: str | None = None) -> TrigramModel:
-        """Write the model to ``model_dir``: a new folder that all executors share, by default under the shared one."""
-        spark, folder = docs.sparkSession, job_dir(docs.sparkSession, model_dir)
+        """Write the model to ``model_dir``: a folder that all executors share, by default under the shared one.
+
+        Each fit has a subfolder of its own, so an earlier model there stays whole, and is loaded until this one is.
+        """
+        spark, subfolder = docs.sparkSession, f"shards-{uuid.uuid4().hex[:12]}"
+        model_dir = job_dir(spark, model_dir)
+        folder = f"{model_dir}/{subfolder}"
         with scratch(blocks.word_blocks(docs)) as words:
             files = ShardFiles(qualified(spark, folder), blocks.bucket_count(words, self.shard_words))
             n_tokens, n_types = _write_vocabulary(words, files)
             with scratch(_numbered(words, files, with_backoffs=False)) as tokens:
                 self._write_ngrams(tokens, files, _Router(files.n_shards, n_tokens))
-        summary = small_table(spark, [(files.n_shards, n_tokens, n_types, self.pseudo_count)], _SUMMARY)
-        summary.write.parquet(f"{folder}/summary")
-        return TrigramModel(folder, files.n_shards, n_tokens, n_types, self.pseudo_count)
+        figures = files.n_shards, n_tokens, n_types, self.pseudo_count
+        Table(spark, f"{model_dir}/summary").replace(small_table(spark, [(subfolder, *figures)], _SUMMARY))
+        return TrigramModel(folder, *figures)
 
     def _write_ngrams(self, tokens: DataFrame, files: ShardFiles, router: _Router) -> None:
         discount, n_shards, width = self.discount, files.n_shards, len(NGrams._fields)
@@ -97,7 +104,9 @@ class TrigramModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> TrigramModel:
-        return cls(model_dir, **spark.read.parquet(f"{model_dir}/summary").first().asDict())
+        """The model whose fit in ``model_dir`` was finished last."""
+        subfolder, *figures = Table(spark, f"{model_dir}/summary").read().first()
+        return cls(f"{model_dir}/{subfolder}", *figures)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """A row for each document: ``doc_id``, ``row_hash``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.

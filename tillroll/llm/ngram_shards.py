@@ -155,7 +155,13 @@ class ShardFiles:
         unfinished, table = f"{path}.{uuid.uuid4().hex}", pa.table({"buffer": pa.array(buffers, pa.large_binary())})
         with file_system.open_output_stream(unfinished) as stream, pa.ipc.new_file(stream, table.schema) as writer:
             writer.write(table)
-        file_system.move(unfinished, path)
+        try:
+            file_system.move(unfinished, path)
+        except OSError:
+            # HDFS moves nothing onto a file, such as the one that an earlier attempt finished.
+            if not file_system.get_file_info(path).is_file:
+                raise
+            file_system.delete_file(unfinished)
 
     def _read(self, kind: str, shard: int) -> list[memoryview]:
         """Map the file if its folder is mounted. A remote store cannot be mapped, so there it is read."""
