@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -25,7 +25,7 @@ from tillroll.features.vocabulary import (
     vocabulary_table,
 )
 from tillroll.operators.shares import attribute_values, value_counts
-from tillroll.session import small_table
+from tillroll.session import concurrently, small_table
 
 
 class FeatureColumn(NamedTuple):
@@ -156,15 +156,13 @@ def fit_layout(
     catalogue article before the cutoff.
     """
     targets = targets or fit_article_vocabulary(articles)
-    coded = code_articles(articles, targets)
-    shares = _shares_seen_early(purchases, coded, targets, cutoff) if pivots is None else None
-    if shares is None:
-        pivots = common_pivot(purchases, articles, cutoff - dt.timedelta(days=1)) if pivots is None else pivots
-        kinds = pivoted_purchases(purchases, coded, pivots).select(*PURCHASE_FEATURES).distinct()
-        shares = _decoded(fit_vocabulary(kinds, PURCHASE_FEATURES), targets)
+    fit_shares = partial(_fit_shares, purchases, articles, targets, cutoff, pivots)
     if customers is None:
-        return FeatureLayout(shares, targets, cutoff=cutoff)
-    return FeatureLayout(shares, targets, fit_statuses(customers), filling=fit_filling(customers), cutoff=cutoff)
+        return FeatureLayout(fit_shares(), targets, cutoff=cutoff)
+    shares, statuses, filling = concurrently(
+        purchases.sparkSession, fit_shares, partial(fit_statuses, customers), partial(fit_filling, customers)
+    )
+    return FeatureLayout(shares, targets, statuses, filling=filling, cutoff=cutoff)
 
 
 def safe_name(name: str) -> str:
@@ -183,6 +181,18 @@ def unique_names(names: Sequence[str]) -> list[str]:
     return result
 
 
+def _fit_shares(
+    purchases: DataFrame, articles: DataFrame, targets: Vocabulary, cutoff: dt.date, pivots: DataFrame | None
+) -> Vocabulary:
+    coded = code_articles(articles, targets)
+    if pivots is None:
+        if shares := _shares_seen_early(purchases, coded, targets, cutoff):
+            return shares
+        pivots = common_pivot(purchases, articles, cutoff - dt.timedelta(days=1))
+    kinds = pivoted_purchases(purchases, coded, pivots).select(*PURCHASE_FEATURES).distinct()
+    return _decoded(fit_vocabulary(kinds, PURCHASE_FEATURES), targets)
+
+
 def _shares_seen_early(
     purchases: DataFrame, coded_articles: DataFrame, targets: Vocabulary, cutoff: dt.date
 ) -> Vocabulary | None:
