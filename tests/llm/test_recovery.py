@@ -10,12 +10,22 @@ from tillroll.llm.exact_dedup import find_copies
 from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.llm.ngram_model import TrigramLearner
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.personal_data import mask_personal_data
+from tillroll.llm.vector_search import DualTreeSearch
+
+
+def nearest_neighbours(docs):
+    vectors = docs.selectExpr("doc_id AS vec_id", "array(doc_id % 7 - 3, n_chars % 11 - 5) AS vector")
+    return DualTreeSearch(k=1, leaf_size=8, tree_rows=40).top_k(vectors, vectors)
+
 
 OPERATORS = {
     "exact_dedup": find_copies,
     "jaccard_join": JaccardJoin().components,
     "packing": pack_documents,
+    "personal_data": lambda docs: mask_personal_data(docs.selectExpr("doc_id", "text || ' 10.0.0.' || doc_id AS text")),
     "scoring": lambda docs: TrigramLearner().fit(docs).score(docs),
+    "vector_search": nearest_neighbours,
 }
 
 
