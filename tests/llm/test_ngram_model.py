@@ -77,7 +77,10 @@ def test_keys_too_wide_for_a_long_stay_exact():
     assert list(combined(2**40, np.array([2**39, 1]), np.array([5, 6]))) == [2**79 + 5, 2**40 + 6]
 
 
-@pytest.mark.parametrize("learner", [TrigramLearner(), TrigramLearner(discount=0.5, min_count=1, shard_words=4000)])
+@pytest.mark.parametrize(
+    "learner",
+    [TrigramLearner(), TrigramLearner(min_count=2), TrigramLearner(discount=0.5, min_count=1, shard_words=4000)],
+)
 def test_matches_brute_force_after_saving_and_loading(spark, tmp_path, learner):
     rng = random.Random(1)
     texts = [f"{prose(rng, rng.randrange(6))} a hot pair {' '.join(rng.choices('abc', k=n % 9))}" for n in range(400)]
@@ -121,6 +124,15 @@ def test_query_learns_only_from_its_fold_and_beats_unigrams_on_the_rest(spark, s
     assert len(rows) == len(texts) and sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
+def test_query_learns_from_ngrams_that_it_saw_only_once(spark, tmp_path):
+    documents(spark, [(1, "a b c")]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = queries.language_model_scores(spark, str(tmp_path)).collect()
+    after_one = 0.1 + 0.9 * 1.1 / 4.5
+    after_two = 0.1 + 0.9 * after_one
+    assert not row.held_out
+    assert row.score == pytest.approx(math.log10(after_one * after_two**3), abs=4 / 256)
+
+
 def test_a_second_fit_in_a_folder_leaves_the_first_model_whole(spark, tmp_path):
     docs = documents(spark, [(1, "a b a b"), (2, "a b c")])
     first = TrigramLearner().fit(docs, str(tmp_path))

@@ -35,7 +35,7 @@ from tillroll.llm.ngram_shards import (
     tally_part,
 )
 from tillroll.llm.rows import scratch, settle
-from tillroll.llm.runs import run_sums
+from tillroll.llm.runs import run_starts, run_sums
 from tillroll.session import job_dir, small_table
 from tillroll.sources.files import qualified
 from tillroll.sources.tables import Table
@@ -48,14 +48,14 @@ _SUMMARY = "subfolder string, n_shards int, n_tokens long, n_types long, pseudo_
 
 @dataclass(frozen=True)
 class TrigramLearner:
-    """Counts every n-gram of every text. One seen less than ``min_count`` times leaves its share to the backoff.
+    """Keeps every n-gram of every text, unless ``min_count`` is raised: rarer ones then leave their share to backoff.
 
     Words are split as in ``blocks.split_words``, and told apart by 62-bit hashes. ``shard_words`` sets how much
     of the corpus one task builds a shard from; it changes no probability.
     """
 
     discount: float = 0.9
-    min_count: int = 2
+    min_count: int = 1
     pseudo_count: float = 0.1
     shard_words: int = 1_500_000
 
@@ -87,10 +87,12 @@ class TrigramLearner:
             files.write_backoffs(shard, stacked(parcels, 3), discount)
             yield pa.record_batch({"shard": [shard]})
 
-        counted = blocks.send(tokens, n_shards, router.count)
-        parts = blocks.relay(counted, n_shards, 6, partial(tally_part, n_shards, self.min_count))
-        ngrams = blocks.relay(parts, n_shards, width, partial(join_parts, n_shards, self.min_count))
-        kept = blocks.relay(_to_every_shard(ngrams, files), n_shards, width, partial(files.write_trie, discount))
+        # Only spread bigrams need the counts of other shards. All other n-grams go straight to their trie.
+        spread, whole = (blocks.send(tokens, n_shards, partial(router.count, chosen)) for chosen in (True, False))
+        parts = blocks.relay(spread, n_shards, width, partial(tally_part, n_shards, self.min_count))
+        joined = blocks.relay(parts, n_shards, width, partial(join_parts, n_shards, self.min_count))
+        ngrams = _to_every_shard(whole.unionByName(joined), files)
+        kept = blocks.relay(ngrams, n_shards, width, partial(files.write_trie, discount, self.min_count))
         settle(blocks.per_bucket(_to_every_shard(kept, files), write_backoffs, "shard long"))
 
 
@@ -123,7 +125,7 @@ class TrigramModel:
         with scratch(blocks.word_blocks(docs)) as words:
             tokens = settle(_numbered(words, files, with_backoffs=True))
         router = _Router(self.n_shards, self.n_tokens)
-        answers = blocks.ask(tokens, self.n_shards, router.ask, look_up)
+        answers = settle(blocks.ask(tokens, self.n_shards, router.ask, look_up))
         smoothed_total = self.n_tokens + self.pseudo_count * (self.n_types + 1)
         add_up = partial(_add_up, router, self.pseudo_count, smoothed_total)
         return blocks.receive(tokens, answers, add_up, _SCORES)
@@ -197,14 +199,22 @@ class _Router:
     n_shards: int
     n_tokens: int
 
-    def count(self, block: Block) -> Keys:
-        triples = _Triples(block)
-        keys, counts = np.unique(triples.keys, return_counts=True)
+    @property
+    def shard_tokens(self) -> int:
+        return self.n_tokens // self.n_shards + 1
+
+    def count(self, spread: bool, block: Block) -> Keys:
+        """The triples whose bigram is spread, or else all others, in the columns of ``NGrams``."""
+        _, codes, _, word_counts = block.columns
+        triples, common = _Triples(block), (word_counts >= self.shard_tokens).take(codes)
+        keys, counts = np.unique(triples.keys[(common & np.roll(common, 1)) == spread], return_counts=True)
         shards, columns = self.route(triples, keys)
-        return shards, [*columns[:3], counts, *columns[3:]]
+        return shards, [*columns[:3], counts, *columns[3:], *[0 * counts] * 2]
 
     def ask(self, block: Block) -> Keys:
-        shards, columns = self.count(block)
+        triples = _Triples(block)
+        keys = np.sort(triples.keys)
+        shards, columns = self.route(triples, keys[run_starts(keys)])
         return shards, columns[:3]
 
     def route(self, triples: _Triples, keys: np.ndarray) -> Keys:
@@ -213,7 +223,7 @@ class _Router:
         A bigram is no commoner than its rarer word, so that word's count says how many shards it may need.
         """
         (first, first_counts), (second, second_counts), (third, _) = (triples.words_at(at, keys) for at in range(3))
-        most, shard_tokens = np.minimum(first_counts, second_counts), self.n_tokens // self.n_shards + 1
+        most, shard_tokens = np.minimum(first_counts, second_counts), self.shard_tokens
         shards, spreads = home_shards(first, second, self.n_shards), np.ones(len(keys), np.int64)
         hot = np.flatnonzero(most >= shard_tokens)
         spreads[hot] += most[hot] // shard_tokens

@@ -65,8 +65,14 @@ class NGrams(NamedTuple):
 
 
 def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> Keys:
-    """Count the tokens that fell to one shard. Its kept trigrams stay there, and its bigrams go to their homes."""
-    first, second, third, counts, first_counts, spreads = triples
+    """Count one shard's part of the spread bigrams. Its kept trigrams stay there, and the bigrams go to their homes."""
+    bigrams, trigrams = _tally_triples(min_count, triples)
+    return _addressed(home_shards(*bigrams[:2], n_shards), bigrams, shard, trigrams)
+
+
+def _tally_triples(min_count: int, triples: Columns) -> tuple[Columns, Columns]:
+    """The kept bigrams and trigrams of the tokens that fell to one shard, each in the order of their words."""
+    first, second, third, counts, first_counts, spreads = triples[:6]
     rows, bigram_of_row, bigram_counts = _tally(_paired(first, second), counts)
     continued = np.flatnonzero((bigram_counts >= min_count)[bigram_of_row] & (third != NO_WORD))
     leaves, _, trigram_counts = _tally(_paired(bigram_of_row[continued], third[continued]), counts[continued])
@@ -78,7 +84,7 @@ def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> K
     rows = rows[kept]
     bigrams = [first[rows], second[rows], 0 * rows, bigram_counts[kept], first_counts[rows], spreads[rows], *sums]
     trigrams = [first[leaves], second[leaves], third[leaves], trigram_counts, *[0 * leaves] * 4]
-    return _addressed(home_shards(*bigrams[:2], n_shards), bigrams, shard, trigrams)
+    return bigrams, trigrams
 
 
 def join_parts(n_shards: int, min_count: int, shard: int, ngrams: Columns) -> Keys:
@@ -110,23 +116,25 @@ class ShardFiles:
         self._write("vocabulary", shard, [EliasFano.encode(hashes[firsts]), *map(_values, (ranks + 1, totals))])
         return int(totals.sum()), len(totals)
 
-    def write_trie(self, discount: float, shard: int, ngrams: Columns) -> Keys:
+    def write_trie(self, discount: float, min_count: int, shard: int, ngrams: Columns) -> Keys:
         """Returns, for the shard of each first word, the number and total count of its bigrams at home here."""
-        bigrams, trigrams = _by_order(ngrams)
+        bigrams, trigrams = _completed(min_count, ngrams)
         base = int(bigrams.second.max(initial=0)) + 1
         keys, order = np.unique(combined(base, bigrams.first, bigrams.second), return_index=True)
         bigrams = NGrams(*[column[order] for column in bigrams])
         contexts = np.searchsorted(keys, combined(base, trigrams.first, trigrams.second))
+        order = np.argsort(contexts, kind="stable")
+        contexts, thirds, trigram_counts = contexts[order], trigrams.third[order], trigrams.counts[order]
         roots, parents = np.unique(bigrams.first, return_inverse=True)
         levels = [
             EliasFano.encode(roots),
             *TrieLevel.encode(len(roots), parents, bigrams.second),
-            *TrieLevel.encode(len(keys), contexts, trigrams.third),
+            *TrieLevel.encode(len(keys), contexts, thirds),
         ]
         probabilities = [
             (bigrams.counts - discount) / bigrams.first_counts,
             1 - (bigrams.continued_counts - discount * bigrams.n_continued) / bigrams.counts,
-            (trigrams.counts - discount) / bigrams.counts[contexts],
+            (trigram_counts - discount) / bigrams.counts[contexts],
         ]
         self._write("trie", shard, levels + [_values(quantise(level)) for level in probabilities])
         at_home = home_shards(bigrams.first, bigrams.second, self.n_shards) == shard
@@ -226,5 +234,13 @@ def _by_order(ngrams: Columns) -> list[NGrams]:
     return [NGrams(*[column[chosen] for column in ngrams]) for chosen in (is_bigram, ~is_bigram)]
 
 
+def _completed(min_count: int, rows: Columns) -> list[NGrams]:
+    """A shard's bigrams and trigrams: from the triples of spread 1, which come uncounted, and from ``join_parts``."""
+    whole = NGrams(*rows).spreads == 1
+    own = _tally_triples(min_count, [column[whole] for column in rows[:6]])
+    joined = _by_order([column[~whole] for column in rows])
+    return [NGrams(*map(np.append, *of_order)) for of_order in zip(own, joined, strict=True)]
+
+
 def _addressed(shards: np.ndarray, bigrams: Columns, own_shard: int, trigrams: Columns) -> Keys:
     return np.append(shards, np.full(len(trigrams[0]), own_shard)), list(map(np.append, bigrams, trigrams))
