@@ -43,6 +43,32 @@ def test_random_strings_are_reported_only_in_a_sensitive_context(spark):
     assert found[60] == [] and found[61] == [("novel", f"ghp_{keys[1]}")] and ("novel", keys[2]) in found[62]
 
 
+def test_a_context_reaches_over_line_breaks_and_through_adjoining_parts(spark):
+    # The keys and tokens are made up for the test.
+    rng = random.Random(6)
+    lines, key = [random_key(rng, 64) for _ in range(30)], random_key(rng, 43)
+    segments = [f"eyJ{random_key(rng, 33)}", f"eyJ{random_key(rng, 90)}", key]
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    expected = {
+        "\n".join([begin, *lines, "q7Zw==", end]): [*lines[:-1], f"{lines[-1]}\nq7Zw=="],
+        "\r\n".join([begin, "Proc-Type: 4,ENCRYPTED", "Comment: made up", "", *lines, end]): lines,
+        f"api_key:\n\n  '{key}'": [key],
+        f"- name: API_KEY\n  value: {key}": [key],
+        f"Bearer {'.'.join(segments)}": segments,
+        f"see {segments[0]}.e30.{key}": [segments[0], key],
+        f"the password {prose(rng, 200)} is {key}": [key],
+        f"postgres://{'u' * 60}:{key}@db.example": [key],
+        f"api_key:\n{key}\nfixed in commit {lines[0]}": [key],
+    }
+    assert spans(spark, list(expected)) == [[("novel", part) for part in parts] for parts in expected.values()]
+
+
+def test_the_lines_of_a_key_do_not_teach_each_other(spark):
+    # The key is made up for the test.
+    docs = documents(spark, [(1, "key:\nx7Qzmwvplkd9R2t\nx7Hjqxbnrsy4T8w")])
+    assert identifier_dictionary(docs) == identifier_dictionary(docs.limit(0))
+
+
 def test_names_and_placeholders_compress(spark):
     texts = [
         "auth = getDefaultCredentialsProvider()",

@@ -3,9 +3,14 @@
 A key is random, so nothing predicts it, whereas a variable name or a placeholder repeats words from the code
 around it or from code in general. The compressor is primed with a dictionary of identifiers and with the
 candidate's surroundings. The candidate's *novelty* is then the number of bytes per character that it costs.
+
+A sensitive word's context is the rest of its line, however long, and the value that opens the next line with any text,
+behind a label or the headers of an armoured key if there are some. A token prefix and the user name of a URL open one
+too. A context goes on from one candidate to the next for as long as only white space and punctuation part them.
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -42,11 +47,16 @@ _COMMON_IDENTIFIERS = """
 """.split()
 
 _MAY_HOLD_SECRETS = f"(?i:{_SENSITIVE_WORDS})|{_TOKEN_PREFIXES}|://|AKIA|[0-9a-f]{{24}}"
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}=*")
+# The last line of an armoured key may be too short to judge alone, and then counts with the one before it.
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}=*(?:(?:\s|\\[nr])++[A-Za-z0-9+/]{1,11}=*(?=(?:\s|\\[nr])++-----END))?")
 _UNLIKE_A_WORD = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]")
-# A sensitive word earlier in the line, or the user name of a URL.
-_ANNOUNCEMENT = re.compile(rf"(?ai)(?:(?:{_SENSITIVE_WORDS}).*|://[^\s/:]+:)\Z")
-_ANNOUNCEMENT_CHARS, _CONTEXT_CHARS = 48, 512
+_ARMOUR_HEADERS = r"(?<=-----)(?:\s++[\w-]+: [^\r\n]*+(?<!-----))+"
+_LABEL = r"""\W*+[\w-]++["']? *[:=]"""
+_ANNOUNCEMENT = re.compile(rf"(?ai)({_SENSITIVE_WORDS})(?:[^\r\n]++|\r(?!\n))*+(?=({_ARMOUR_HEADERS}|{_LABEL}|))")
+_URL_USER = re.compile(r"(?a)://[^\s/:]+:")
+# What may part the pieces of one secret: escaped line breaks, short segments between dots, white space and punctuation.
+_JOINT = re.compile(r"(?:\\[nr]|\.[\w-]{1,11}(?=\.)|\W)*+")
+_CONTEXT_CHARS = 512
 # A stretch this short is not entropy coded, so a small alphabet such as hex does not pass for repetition.
 _STRETCH_CHARS = 32
 # A frame that does not shrink is stored as it is, which would hide what a short candidate saves. This always shrinks.
@@ -69,7 +79,7 @@ def identifier_dictionary(docs: DataFrame, size: int = 2000) -> bytes:
 
     @F.arrow_udf("array<string>")
     def nearby_words(texts: pa.Array) -> pa.Array:
-        contexts = (" ".join(_surroundings(match) for match in _candidates(text)) for text in _suspects(texts))
+        contexts = map(_around_candidates, _suspects(texts))
         return pa.array([list(set(re.findall("[A-Z]?[a-z]{4,24}", text))) for text in contexts], pa.list_(pa.string()))
 
     words = in_batches(docs).select(F.explode_outer(nearby_words(whole_text())).alias("word")).dropna()
@@ -126,7 +136,7 @@ class Scanner:
             covered[secret.start : secret.end] = b"\1" * (secret.end - secret.start)
         for match in _candidates(text):
             if covered.find(0, *match.span()) >= 0:
-                novelty = self.novelty(match[0], _surroundings(match))
+                novelty = self.novelty(match[0], _surroundings(text, match))
                 if novelty >= self._min_novelty:
                     found.append(Secret("novel", *match.span(), novelty))
         return sorted(found, key=lambda secret: secret.start)
@@ -148,16 +158,38 @@ def _suspects(texts: pa.Array) -> list[str]:
 
 
 def _candidates(text: str) -> Iterator[re.Match]:
-    for match in _CANDIDATE.finditer(text):
-        if _UNLIKE_A_WORD.search(match[0]):
-            announced = _ANNOUNCEMENT.search(text, max(match.start() - _ANNOUNCEMENT_CHARS, 0), match.start())
-            if announced or re.match(_TOKEN_PREFIXES, match[0]):
+    """The strings in a sensitive context that do not look like words."""
+    matches = list(_CANDIDATE.finditer(text))
+    if not any(_UNLIKE_A_WORD.search(match[0]) for match in matches):
+        return
+    after_user = {user.end() for user in _URL_USER.finditer(text)}
+    contexts, reach = deque((found.end(1), found.end(2)) for found in _ANNOUNCEMENT.finditer(text)), -1
+    for match in matches:
+        while contexts and contexts[0][0] <= match.start():
+            reach = _extended(text, reach, contexts.popleft()[1])
+        unlike_a_word = _UNLIKE_A_WORD.search(match[0])
+        announced = match.start() <= reach or match.start() in after_user
+        if announced or (unlike_a_word and re.match(_TOKEN_PREFIXES, match[0])):
+            reach = _extended(text, reach, match.end())
+            if unlike_a_word:
                 yield match
 
 
-def _surroundings(match: re.Match) -> str:
+def _extended(text: str, reach: int, end: int) -> int:
+    """The last place at which a candidate is in context, once the context has come to ``end``."""
+    return _JOINT.match(text, end).end() if end > reach else reach
+
+
+def _around_candidates(text: str) -> str:
+    """The surroundings of all candidates, in which the other lines and segments of a key are blank too."""
+    matches = list(_candidates(text))
+    blanked = splice(text, [(*match.span(), " " * len(match[0])) for match in matches])
+    return " ".join(_surroundings(blanked, match) for match in matches)
+
+
+def _surroundings(text: str, match: re.Match) -> str:
     """The text on both sides, without further copies of the candidate, whole or cut off."""
-    text, reach = match.string, _CONTEXT_CHARS + len(match[0])
+    reach = _CONTEXT_CHARS + len(match[0])
     blank = " " * len(match[0])
     before = text[max(match.start() - reach, 0) : match.start()].replace(match[0], blank)
     after = text[match.end() : match.end() + reach].replace(match[0], blank)
