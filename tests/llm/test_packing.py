@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, unordered, with_clashes, words_of
+from tillroll.llm import queries
 from tillroll.llm.packing import OpenBins, pack, pack_documents, training_sequences
 from tillroll.session import small_table
 
@@ -78,6 +79,16 @@ def test_given_clusters_are_parted(spark):
     assert assert_valid(pack_documents(docs, cluster="component_id").collect(), 2048, 4) == 3
 
 
+def test_query_parts_near_copies_as_well_as_exact_ones(spark, tmp_path):
+    text = prose(random.Random(4), 100, "cc")
+    near = [(doc_id, f"{text} ending{n}") for n, doc_id in enumerate([1, 2, 2, None])]
+    rows = [*near, (3, near[1][1].upper()), (4, f"{text} other".upper()), (5, ""), (6, None), (None, "a"), (None, "b")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(placed) == len(rows) and assert_valid(placed, 2048, 4) == 6
+    assert sorted(Counter(row.cluster for row in placed).values()) == [1, 1, 2, 6]
+
+
 def test_sequences_hold_every_token_once_and_say_where_it_came_from(spark, as_if_large):
     rng = random.Random(3)
     rows = [(n, f"t{n % 150}", rng.choice("aab"), rng.choices(range(1, 99), k=rng.randrange(70))) for n in range(200)]

@@ -15,24 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
+from tillroll.llm.components import connected_components
+from tillroll.llm.jaccard_join import JaccardJoin
 from tillroll.llm.rows import id_or_zero, store
 from tillroll.llm.texts import whole_text
-from tillroll.operators.skew import repeat_rows, salted_join
+from tillroll.operators.skew import join_dimension, repeat_rows, salted_join
 from tillroll.session import materialize
 
 _ITEM = {"doc_id": "long", "n_tokens": "long", "source": "string", "cluster": "string"}
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, max_per_source: int = 4, cluster: ColumnOrName | None = None
+    docs: DataFrame,
+    capacity: int = 2048,
+    max_per_source: int = 4,
+    cluster: ColumnOrName | None = None,
+    near_copies: JaccardJoin | None = None,
 ) -> DataFrame:
     """``pack`` texts by their words and one end token each.
 
     ``cluster`` names each text's duplicate cluster, such as its component of near copies. Without it, texts that
-    are equal but for case form one.
+    are equal but for case form one, together with all that ``near_copies`` links them to.
     """
+    if cluster is not None and near_copies is not None:
+        raise ValueError("give either cluster or near_copies")
     n_tokens = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")) + 1
     items = docs.select("doc_id", n_tokens.alias("n_tokens"), "source", _cluster(cluster))
+    if near_copies is not None:
+        linked = join_dimension(items, _merged_clusters(docs, near_copies), "cluster", "left")
+        items = linked.withColumn("cluster", F.coalesce("merged", "cluster"))
     return pack(items, capacity, max_per_source)
 
 
@@ -116,7 +127,22 @@ def pack(
 
 
 def _cluster(given: ColumnOrName | None) -> Column:
-    return (F.hex(F.xxhash64(F.lower(whole_text()))) if given is None else as_column(given)).alias("cluster")
+    return (F.hex(_text_hash()) if given is None else as_column(given)).alias("cluster")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.lower(whole_text()))
+
+
+def _merged_clusters(docs: DataFrame, near_copies: JaccardJoin) -> DataFrame:
+    """For each ``cluster`` of equal texts that has near copies, the one that it is ``merged`` into.
+
+    Texts go by their hashes, since ids may be null or repeated. The join folds only the case of A to Z, so one
+    cluster may lie in several of its components, and then ties them together.
+    """
+    components = near_copies.components(docs.select(_text_hash().alias("doc_id"), "text"))
+    roots = connected_components(components.select("doc_id", "component_id"))
+    return store(roots.select(F.hex("node").alias("cluster"), F.hex("root").alias("merged")))
 
 
 def _piece_starts(capacity: int) -> Column:

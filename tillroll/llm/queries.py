@@ -17,6 +17,8 @@ from tillroll.llm.secret_scan import PLACEHOLDER, SHAPES, with_secrets
 from tillroll.llm.token_counts import TokenCounter
 from tillroll.llm.vector_search import DualTreeSearch, quantise
 
+_NEAR_COPIES = JaccardJoin(n=4, threshold_pct=85)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -39,12 +41,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if they share 85% of their four-word shingles."""
-    return JaccardJoin(n=4, threshold_pct=85).components(read_documents(spark, data_dir)).drop("row_hash")
+    return _NEAR_COPIES.components(read_documents(spark, data_dir)).drop("row_hash")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 words that mix sources and part copies."""
-    return pack_documents(read_documents(spark, data_dir))
+    """The place of every document's pieces in 2,048-word sequences that mix sources and part exact and near copies."""
+    return pack_documents(read_documents(spark, data_dir), near_copies=_NEAR_COPIES)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
