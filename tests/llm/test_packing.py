@@ -66,6 +66,13 @@ def test_shards_place_every_token_tightly_whatever_the_order(spark):
     assert unordered(pack(small_table(spark, rows[::-1], ITEMS).repartition(3), 128, 2, 1000)) == unordered(placed)
 
 
+def test_part_filled_bins_of_different_shards_are_merged(spark):
+    items = small_table(spark, [(n, 1, None, None) for n in range(1600)], ITEMS)
+    placed = pack(items, capacity=16, shard_pieces=50).collect()
+    assert sorted(row.doc_id for row in placed) == list(range(1600))
+    assert assert_valid(placed, 16, 4) == 100
+
+
 def test_odd_documents_are_all_placed_and_copies_are_parted(spark):
     rows = [*ODD_TEXTS, (9, prose(random.Random(2), 50_000))]
     placed = pack_documents(with_clashes(documents(spark, rows)), capacity=64).collect()

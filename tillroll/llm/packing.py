@@ -3,13 +3,18 @@
 Two documents of one duplicate cluster never share a bin, and a bin takes only so many pieces from one source.
 Pieces are dealt into random shards of bounded size, each of which mirrors the whole corpus however hot a source
 or a cluster is. A shard is packed longest piece first, each into the tightest bin that may take it.
+
+The part-filled bins of all shards are then dealt into new shards, and their pieces packed afresh unless that takes more
+bins. This is repeated until they meet in one shard, or the number of shards no longer halves.
 """
 
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +28,7 @@ from tillroll.operators.skew import join_dimension, repeat_rows, salted_join
 from tillroll.session import materialize
 
 _ITEM = {"doc_id": "long", "n_tokens": "long", "source": "string", "cluster": "string"}
+_PLACE = {"bin_id": "long", "bin_offset": "long", "bin_is_full": "boolean"}
 
 
 def pack_documents(
@@ -100,6 +106,7 @@ def pack(
     counted = materialize(typed.withColumn("n_tokens", F.greatest("n_tokens", F.lit(0))).groupBy(typed.columns).count())
     starts = _piece_starts(capacity)
     n_pieces = counted.select(F.sum(F.col("count") * F.size(starts))).first()[0] or 1
+    n_shards = math.ceil(n_pieces / shard_pieces)
 
     cut = repeat_rows(counted, "count", "copy").withColumn("token_start", F.explode(starts))
     pieces = cut.select(
@@ -109,7 +116,7 @@ def pack(
         "source",
         "cluster",
         *carried,
-        F.pmod(F.xxhash64(*cut.drop("count").columns), F.lit(math.ceil(n_pieces / shard_pieces))).alias("shard"),
+        F.pmod(F.xxhash64(*cut.drop("count").columns), F.lit(n_shards)).alias("shard"),
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
@@ -118,12 +125,28 @@ def pack(
         sources, clusters = _bits(ordered["source"].to_pylist()), _bits(ordered["cluster"].to_pylist())
         bins = OpenBins(capacity, max_per_source)
         numbers, offsets = zip(*map(bins.place, ordered["n_tokens"].to_pylist(), sources, clusters), strict=True)
-        first_id = shard["shard"][0].as_py() << 32
-        placed = ordered.append_column("bin_id", pa.array([first_id + number for number in numbers]))
-        return placed.append_column("bin_offset", pa.array(offsets))
-
-    columns = [*pieces.drop("shard").dtypes, ("bin_id", "long"), ("bin_offset", "long")]
-    return pieces.groupBy("shard").applyInArrow(pack_shard, ", ".join(f"`{name}` {kind}" for name, kind in columns))
+        numbers = np.array(numbers)
+        if "bin_id" in ordered.column_names:
+            ids = np.unique(ordered["bin_id"])
+            if numbers.max() >= len(ids):
+                return ordered
+            ordered = ordered.drop_columns(list(_PLACE))
+        else:
+            ids = (shard["shard"][0].as_py() << 32) + np.arange(numbers.max() + 1)
+        full = np.bincount(numbers, ordered["n_tokens"].to_numpy()) == capacity
+        places = [ids[numbers], np.array(offsets), full[numbers]]
+        return pa.table([*ordered.columns, *places], [*ordered.column_names, *_PLACE])
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in [*pieces.drop("shard").dtypes, *_PLACE.items()])
+    placed, finished, again = pieces.groupBy("shard").applyInArrow(pack_shard, schema), [], n_shards > 1
+    while again:
+        placed = materialize(placed)
+        finished.append(placed.where("bin_is_full"))
+        loose = placed.where("NOT bin_is_full")
+        n_before, n_shards = n_shards, max(math.ceil(loose.count() / shard_pieces), 1)
+        dealt = loose.withColumn("shard", F.pmod(F.xxhash64("bin_id"), F.lit(n_shards)))
+        placed, again = dealt.groupBy("shard").applyInArrow(pack_shard, schema), 1 < n_shards <= n_before / 2
+    return reduce(DataFrame.unionByName, finished, placed).drop("bin_is_full")
 
 
 def _cluster(given: ColumnOrName | None) -> Column:
