@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.features.articles import ARTICLE_FEATURES
 from tillroll.functions.draws import DEFAULT_SEED, position_draw
-from tillroll.operators.skew import join_dimension
+from tillroll.operators.skew import fits_broadcast, join_dimension, salted_join
 from tillroll.session import materialize
 
 # Pivots lie before this day, which leaves a week of follow-up in a history that ends on 2020-09-22.
@@ -54,8 +54,15 @@ WEEKLY = Periods()
 
 
 def catalogue_purchases(purchases: DataFrame, articles: DataFrame) -> DataFrame:
-    """The purchases whose article the catalogue lists."""
-    return join_dimension(purchases, articles.select("article_id"), "article_id", "left_semi")
+    """The purchases whose article the catalogue lists.
+
+    Of a catalogue that is too large to broadcast, the sold ids that it lacks are joined instead. They are usually few.
+    """
+    listed = articles.select("article_id")
+    if fits_broadcast(listed):
+        return purchases.join(F.broadcast(listed), "article_id", "left_semi")
+    unlisted = materialize(purchases.select("article_id").distinct().exceptAll(listed))
+    return join_dimension(purchases.where(F.isnotnull("article_id")), unlisted, "article_id", "left_anti")
 
 
 def with_article_columns(purchases: DataFrame, articles: DataFrame) -> DataFrame:
@@ -66,8 +73,13 @@ def with_article_columns(purchases: DataFrame, articles: DataFrame) -> DataFrame
 
 def pivoted_purchases(purchases: DataFrame, articles: DataFrame, pivots: DataFrame) -> DataFrame:
     """``with_article_columns`` plus the customer's ``pivot_date``. Customers without a pivot drop out."""
-    theirs = join_dimension(purchases, pivots.select("customer_id", "pivot_date"), "customer_id")
-    described = join_dimension(theirs, articles, "article_id", probe=purchases)
+    dates = pivots.select("customer_id", "pivot_date")
+    if lookups := _broadcast_lookups(articles):
+        described = join_dimension(purchases, dates, "customer_id")
+        for key, lookup in lookups.items():
+            described = described.join(F.broadcast(lookup), key)
+    else:
+        described = _joined_by_short_key(purchases, articles, dates)
     return described.select(*purchases.columns, *articles.drop("article_id").columns, "pivot_date")
 
 
@@ -100,6 +112,47 @@ def given_pivots(purchases: DataFrame, articles: DataFrame, dates: DataFrame, pe
     return _pivot_table(_days(purchases, articles).join(earliest, "customer_id"), periods)
 
 
+def _broadcast_lookups(articles: DataFrame) -> dict[str, DataFrame]:
+    """The catalogue as tables that are small enough to broadcast, by their join keys in turn, or none if it is not.
+
+    Many articles share one *look*, or combination of attributes, so a large catalogue lists each look only once.
+    """
+    if fits_broadcast(articles):
+        return {"article_id": articles}
+    if not fits_broadcast(articles.select("article_id", F.lit(0).alias("_look"))):
+        return {}
+    packed = articles.select("article_id", F.struct(*articles.drop("article_id").columns).alias("_attributes"))
+    numbered = materialize(packed.select("_attributes").distinct().withColumn("_look", F.monotonically_increasing_id()))
+    looks = numbered.select("_look", "_attributes.*")
+    if not fits_broadcast(looks):
+        return {}
+    return {"article_id": packed.join(F.broadcast(numbered), "_attributes").drop("_attributes"), "_look": looks}
+
+
+def _joined_by_short_key(purchases: DataFrame, articles: DataFrame, dates: DataFrame) -> DataFrame:
+    """Both joins as shuffles in which a short key stands in for the customer's id, the bulk of a purchase.
+
+    The customer is joined last, so that their rows end up together and their id takes little room when it is stored.
+    """
+    if fits_broadcast(dates):
+        purchases = purchases.join(F.broadcast(dates), "customer_id", "left_semi")
+    key = _short_key(purchases.select("customer_id").union(dates.select("customer_id")))
+    keyed = purchases.withColumn("_customer", key).drop("customer_id")
+    described = salted_join(keyed, articles, ["article_id"])
+    return salted_join(described, dates.withColumn("_customer", key), ["_customer"], probe=keyed)
+
+
+def _short_key(customer_ids: DataFrame) -> Column:
+    """The hash of ``customer_id`` if that tells all these ids apart, and otherwise the id itself."""
+    hashed = F.when(F.isnotnull("customer_id"), _id_hash())
+    clashes = customer_ids.distinct().groupBy(hashed).count().where("count > 1")
+    return hashed if clashes.isEmpty() else F.col("customer_id")
+
+
+def _id_hash() -> Column:
+    return F.xxhash64("customer_id")
+
+
 def _days(purchases: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per customer and day, so that even a shared account is small in a window or a join."""
     return catalogue_purchases(purchases, articles).groupBy("customer_id", "t_dat").count()
