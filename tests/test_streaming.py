@@ -10,9 +10,10 @@ import pytest
 from tests import shops
 from tests.comparison import assert_matches_sql
 from tests.interruptions import stopped_at
+from tests.shuffles import bytes_shuffled
 from tillroll.cli import JOBS
 from tillroll.sources.tables import Table
-from tillroll.streaming import results_sql
+from tillroll.streaming import features, results_sql
 from tillroll.streaming.features import stream_customer_profiles, stream_follow_up_labels
 from tillroll.streaming.runner import Pace
 
@@ -72,6 +73,19 @@ def test_late_row_opens_a_pivot_for_purchases_that_came_first(feed):
     assert feed(stream_follow_up_labels, ("a", "2020-01-01", 1)) == [("a", shops.day("2020-01-01"), 2, 2)]
 
 
+def test_labels_are_counted_with_little_shuffling(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", "32")
+    # Each customer buys five articles on every fourth day, from before 1970 until after it.
+    sold_on = "date_from_unix_date(id DIV 5 % 40 * 4 - id DIV 200) AS t_dat"
+    customer = "sha2(string(id DIV 200), 256) AS customer_id"
+    units, found = spark.range(20_000).selectExpr(customer, sold_on, "id % 7 AS article_id", "1L AS n_units"), []
+    n_bytes = bytes_shuffled(spark, lambda: found.extend(features._added_labels(units, units.limit(0)).collect()))
+    pivots = units.selectExpr("customer_id", "t_dat AS pivot_date").distinct()
+    pairs = units.join(pivots, "customer_id").where("datediff(t_dat, pivot_date) BETWEEN 1 AND 6")
+    assert sorted(found) == sorted(pairs.groupBy("customer_id", "pivot_date", "article_id").count().collect())
+    assert 0 < n_bytes < 50 * 20_000
+
+
 def test_only_customers_who_bought_are_rewritten(spark, tmp_path, feed):
     feed(stream_customer_profiles, ("a", "2020-01-10", 1), ("b", "2020-01-10", 1))
     profiles = feed(stream_customer_profiles, ("a", "2020-01-03", 1), ("a", "2020-01-04", 1))

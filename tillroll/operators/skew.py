@@ -67,6 +67,19 @@ def cluster_by(df: DataFrame, key: str, probe: DataFrame | None = None) -> DataF
     return df.withColumn("_salt", _salt(pieces)).repartition(key, "_salt").drop("_salt")
 
 
+def sum_clustered(
+    df: DataFrame, keys: Sequence[str], details: Sequence[str], measure: str, probe: DataFrame
+) -> DataFrame:
+    """The sum of ``measure`` per ``keys`` and ``details``, for rows that a map-side sum would hardly make fewer.
+
+    Rows with the same keys travel and stay together, so that long keys compress. Hot keys are spread by ``details``.
+    """
+    pieces = _pieces_per_key(probe, keys)
+    if pieces is not None:
+        df, keys = df.withColumn("_salt", F.pmod(F.xxhash64(*details), pieces)), [*keys, "_salt"]
+    return df.repartition(*keys).groupBy(*keys, *details).agg(F.sum(measure).alias(measure)).drop("_salt")
+
+
 def repeat_rows(df: DataFrame, times: str, counter: str) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, numbering the copies from 1 in ``counter``.
 

@@ -1,13 +1,13 @@
 """Model inputs and training labels kept current as purchases arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.features.pivots import WEEKLY, catalogue_purchases
 from tillroll.features.profiles import SUMS, daily_totals
 from tillroll.functions.dates import month_label
 from tillroll.functions.numbers import ratio_or_zero
-from tillroll.operators.skew import join_dimension
+from tillroll.operators.skew import join_dimension, salted_join, sum_clustered
 from tillroll.session import job_dir, materialize
 from tillroll.sources.readers import read_articles, read_stream
 from tillroll.sources.tables import Table
@@ -21,6 +21,8 @@ _PROFILES = """
 _UNITS = "customer_id string, t_dat date, article_id bigint, n_units bigint"
 _LABELS = "customer_id string, pivot_date date, article_id bigint, n_units bigint"
 _LABEL_KEY = ["customer_id", "pivot_date", "article_id"]
+# The days of a span, and those that they can follow, each have a bit in one long integer.
+_SPAN_DAYS = 63 - WEEKLY.follow_up_days
 # Part of how the profile table is stored, so it must not change once one exists.
 _PROFILE_BUCKETS = 32
 
@@ -66,8 +68,9 @@ def stream_follow_up_labels(
     articles = read_articles(spark, data_dir)
 
     def update_labels(purchases: DataFrame, batch_id: int) -> None:
-        counted = catalogue_purchases(purchases, articles).groupBy("customer_id", "t_dat", "article_id")
-        arrived = units.append(counted.agg(F.count("*").alias("n_units")), batch_id)
+        # Equal units are added up with their labels. Counting them here too would cost a shuffle of every row.
+        sold = catalogue_purchases(purchases, articles).select("customer_id", "t_dat", "article_id")
+        arrived = units.append(sold.withColumn("n_units", F.lit(1).cast("bigint")), batch_id)
         changed = _added_labels(arrived, _earlier_units_around(arrived, units, batch_id))
         if labels.exists():
             changed = materialize(changed)
@@ -113,25 +116,27 @@ def _earlier_units_around(arrived: DataFrame, units: Table, batch_id: int) -> Da
 def _added_labels(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The units that ``arrived`` adds to each label, given the ``earlier`` units around it.
 
-    A window over each customer's days lists the at most six pivots that a day follows. That turns the range
-    condition into a join on customer and day that holds each key once.
+    The calendar is cut into spans, and the pivots that a customer's days in a span can follow are marked as bits.
+    That turns the range condition into a join on customer and span that holds each key once.
     """
-    day = ["customer_id", "t_dat"]
+    reach, day, keys = WEEKLY.follow_up_days, F.unix_date("t_dat"), ["customer_id", "span"]
     units = arrived.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    timeline = Window.partitionBy("customer_id").orderBy(F.unix_date("t_dat"))
-    days_before = timeline.rangeBetween(-WEEKLY.follow_up_days, -1)
-    pivots_of_day = (
-        units.groupBy(day)
-        .agg(F.every("is_new").alias("is_new"))
-        .select(
-            *day,
-            F.collect_list("t_dat").over(days_before).alias("pivots"),
-            F.collect_list(F.when(F.col("is_new"), F.col("t_dat"))).over(days_before).alias("new_pivots"),
-        )
+    place = (day - F.col("span") * _SPAN_DAYS + reach).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    followed_in = units.withColumn("span", F.explode(F.array(_span(day + 1), _span(day + reach))))
+    marks = followed_in.groupBy(keys).agg(
+        F.bit_or(bit).alias("pivots"), F.bit_or(F.when(F.col("is_new"), 0).otherwise(bit)).alias("old_pivots")
     )
-    matched = join_dimension(units, materialize(pivots_of_day.where(F.size("pivots") > 0)), day)
-    uncounted = F.when(F.col("is_new"), F.col("pivots")).otherwise(F.col("new_pivots"))
-    return _sum_units(matched.withColumn("pivot_date", F.explode(uncounted)))
+    spanned = units.withColumn("span", _span(day))
+    uncounted = F.col("pivots").bitwiseXOR(F.when(F.col("is_new"), 0).otherwise(F.col("old_pivots")))
+    lagged = salted_join(spanned, marks, keys).withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+    matched = lagged.where(F.getbit(uncounted, place - F.col("lag")) == 1)
+    labels = matched.withColumns({"pivot_date": F.date_sub("t_dat", "lag"), "span": _span(day - F.col("lag"))})
+    return sum_clustered(labels, keys, ["pivot_date", "article_id"], "n_units", probe=spanned).drop("span")
+
+
+def _span(day_number: Column) -> Column:
+    return F.floor(day_number / _SPAN_DAYS)
 
 
 def _sum_units(labels: DataFrame) -> DataFrame:
