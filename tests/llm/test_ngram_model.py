@@ -2,6 +2,8 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -106,6 +108,17 @@ def test_a_hot_pair_is_spread_over_shards_and_scored_as_one(spark, tmp_path):
     assert len(sizes) == 16 and max(sizes) < 2 * min(sizes)
 
 
+def test_scoring_leaves_only_the_scores_on_disk(spark):
+    rng = random.Random(5)
+    docs = documents(spark, [(n, " ".join(f"w{rng.randrange(4000)}" for _ in range(2000))) for n in range(20)])
+    model = TrigramLearner().fit(docs)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(checkpoints.glob("*/part-*"))
+    scores = model.score(docs)
+    assert sum(file.stat().st_size for file in set(checkpoints.glob("*/part-*")) - earlier) < 10_000
+    assert sorted(scores.select("doc_id", "n_known").collect()) == [(n, 2001) for n in range(20)]
+
+
 def test_empty_tables(spark):
     model = TrigramLearner().fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []

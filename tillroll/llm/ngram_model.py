@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import blocks
 from tillroll.llm.blocks import Block, Columns, Keys, Parcel, answer_rows, stacked
@@ -44,6 +46,8 @@ _END_HASH = 0
 _HASH_RANGE = 1 << blocks.HASH_BITS
 _SCORES = "doc_id long, row_hash long, n_tokens long, n_known long, base_score double, score double"
 _SUMMARY = "subfolder string, n_shards int, n_tokens long, n_types long, pseudo_count double"
+# Blocks are scored in this many parts, so that the questions and answers of only one lie on disk at a time.
+_SCORING_PARTS = 2
 
 
 @dataclass(frozen=True)
@@ -71,11 +75,12 @@ class TrigramLearner:
         spark, subfolder = docs.sparkSession, f"shards-{uuid.uuid4().hex[:12]}"
         model_dir = job_dir(spark, model_dir)
         folder = f"{model_dir}/{subfolder}"
-        with scratch(blocks.word_blocks(docs)) as words:
-            files = ShardFiles(qualified(spark, folder), blocks.bucket_count(words, self.shard_words))
-            n_tokens, n_types = _write_vocabulary(words, files)
-            with scratch(_numbered(words, files, with_backoffs=False)) as tokens:
-                self._write_ngrams(tokens, files, _Router(files.n_shards, n_tokens))
+        with ExitStack() as held:
+            with scratch(blocks.word_blocks(docs)) as words:
+                files = ShardFiles(qualified(spark, folder), blocks.bucket_count(words, self.shard_words))
+                n_tokens, n_types = _write_vocabulary(words, files)
+                tokens = held.enter_context(scratch(_numbered(words, files, with_backoffs=False)))
+            self._write_ngrams(tokens, files, _Router(files.n_shards, n_tokens))
         figures = files.n_shards, n_tokens, n_types, self.pseudo_count
         Table(spark, f"{model_dir}/summary").replace(small_table(spark, [(subfolder, *figures)], _SUMMARY))
         return TrigramModel(folder, *figures)
@@ -122,13 +127,19 @@ class TrigramModel:
             trie = files.trie(shard)
             return (trie.look_up(*parcel.columns) for parcel in parcels)
 
-        with scratch(blocks.word_blocks(docs)) as words:
-            tokens = settle(_numbered(words, files, with_backoffs=True))
         router = _Router(self.n_shards, self.n_tokens)
-        answers = settle(blocks.ask(tokens, self.n_shards, router.ask, look_up))
         smoothed_total = self.n_tokens + self.pseudo_count * (self.n_types + 1)
         add_up = partial(_add_up, router, self.pseudo_count, smoothed_total)
-        return blocks.receive(tokens, answers, add_up, _SCORES)
+
+        def scored(tokens: DataFrame, number: int) -> DataFrame:
+            part = tokens.where(F.pmod(F.xxhash64("block"), F.lit(_SCORING_PARTS)) == number)
+            with scratch(blocks.ask(part, self.n_shards, router.ask, look_up)) as answers:
+                return settle(blocks.receive(part, answers, add_up, _SCORES))
+
+        with ExitStack() as held:
+            with scratch(blocks.word_blocks(docs)) as words:
+                tokens = held.enter_context(scratch(_numbered(words, files, with_backoffs=True)))
+            return reduce(DataFrame.union, [scored(tokens, number) for number in range(_SCORING_PARTS)])
 
 
 def _write_vocabulary(words: DataFrame, files: ShardFiles) -> tuple[int, int]:
