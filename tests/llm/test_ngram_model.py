@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyarrow import fs
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
+from tests.shuffles import bytes_shuffled
 from tillroll.llm import queries
 from tillroll.llm.elias_fano import EliasFano, TrieLevel
 from tillroll.llm.ngram_model import TrigramLearner, TrigramModel
@@ -119,6 +120,24 @@ def test_scoring_leaves_only_the_scores_on_disk(spark):
     assert sorted(scores.select("doc_id", "n_known").collect()) == [(n, 2001) for n in range(20)]
 
 
+def test_scoring_never_holds_the_word_lookups_of_all_blocks_at_once(spark, monkeypatch):
+    words = "transform(sequence(1, 300), k -> pmod(hash(id, k), 20000))"
+    docs = spark.range(400, numPartitions=24).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    model = TrigramLearner().fit(docs)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier, on_disk = set(checkpoints.glob("*/part-*")), []
+
+    def measured(df):
+        stored = []
+        shuffled = bytes_shuffled(spark, lambda: stored.append(df.checkpoint()))
+        on_disk.append(shuffled + sum(file.stat().st_size for file in set(checkpoints.glob("*/part-*")) - earlier))
+        return stored[0]
+
+    monkeypatch.setattr("tillroll.llm.rows.materialize", measured)
+    assert sorted(model.score(docs).select("doc_id", "n_known").collect()) == [(n, 301) for n in range(400)]
+    assert max(on_disk) < 3 * on_disk[0]
+
+
 def test_empty_tables(spark):
     model = TrigramLearner().fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []

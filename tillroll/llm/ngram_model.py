@@ -46,7 +46,7 @@ _END_HASH = 0
 _HASH_RANGE = 1 << blocks.HASH_BITS
 _SCORES = "doc_id long, row_hash long, n_tokens long, n_known long, base_score double, score double"
 _SUMMARY = "subfolder string, n_shards int, n_tokens long, n_types long, pseudo_count double"
-# Blocks are scored in this many parts, so that the questions and answers of only one lie on disk at a time.
+# Words and trigrams are looked up for one of this many parts of the blocks at a time, which bounds the disk in use.
 _SCORING_PARTS = 2
 
 
@@ -131,15 +131,18 @@ class TrigramModel:
         smoothed_total = self.n_tokens + self.pseudo_count * (self.n_types + 1)
         add_up = partial(_add_up, router, self.pseudo_count, smoothed_total)
 
-        def scored(tokens: DataFrame, number: int) -> DataFrame:
-            part = tokens.where(F.pmod(F.xxhash64("block"), F.lit(_SCORING_PARTS)) == number)
-            with scratch(blocks.ask(part, self.n_shards, router.ask, look_up)) as answers:
-                return settle(blocks.receive(part, answers, add_up, _SCORES))
+        def scored(part: DataFrame, holding_part: ExitStack) -> DataFrame:
+            with scratch(_numbered(part, files, with_backoffs=True)) as tokens:
+                holding_part.close()
+                with scratch(blocks.ask(tokens, self.n_shards, router.ask, look_up)) as answers:
+                    return settle(blocks.receive(tokens, answers, add_up, _SCORES))
 
         with ExitStack() as held:
+            holders = [held.enter_context(ExitStack()) for _ in range(_SCORING_PARTS)]
             with scratch(blocks.word_blocks(docs)) as words:
-                tokens = held.enter_context(scratch(_numbered(words, files, with_backoffs=True)))
-            return reduce(DataFrame.union, [scored(tokens, number) for number in range(_SCORING_PARTS)])
+                number = F.pmod(F.xxhash64("block"), F.lit(_SCORING_PARTS))
+                parts = [holder.enter_context(scratch(words.where(number == n))) for n, holder in enumerate(holders)]
+            return reduce(DataFrame.union, map(scored, parts, holders))
 
 
 def _write_vocabulary(words: DataFrame, files: ShardFiles) -> tuple[int, int]:
