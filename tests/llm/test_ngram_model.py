@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import fs
 
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, unordered, with_clashes, words_of
 from tests.shuffles import bytes_shuffled
-from tillroll.llm import queries
+from tillroll.llm import blocks, queries
 from tillroll.llm.elias_fano import EliasFano, TrieLevel
 from tillroll.llm.ngram_model import TrigramLearner, TrigramModel
 from tillroll.llm.ngram_shards import ShardFiles, combined
@@ -138,6 +138,34 @@ def test_scoring_never_holds_the_word_lookups_of_all_blocks_at_once(spark, monke
     assert max(on_disk) < 3 * on_disk[0]
 
 
+@pytest.mark.parametrize(("min_count", "fan_out"), [(1, 4096), (2, 4)], ids=["direct", "pruned and by way of stops"])
+def test_training_scores_equal_those_of_a_later_scoring(spark, monkeypatch, min_count, fan_out):
+    monkeypatch.setattr(blocks, "_FAN_OUT", fan_out)
+    rng = random.Random(3)
+    texts = [prose(rng, 30) + "".join(f" hot pair w{rng.randrange(500)}" for _ in range(40)) for _ in range(100)]
+    docs = documents(spark, ODD_TEXTS * 2 + list(enumerate(texts, 100)), 3)
+    model = TrigramLearner(min_count=min_count, shard_words=2000).fit(docs, with_scores=True)
+    assert model.n_shards > 4 and unordered(model.training_scores) == unordered(model.score(docs))
+
+
+@pytest.mark.parametrize("ids", [[], [None], [None, None, 1, 1, *range(30)]], ids=["no rows", "no id", "repeated ids"])
+def test_query_scores_each_row_once_whatever_its_id_and_text(spark, tmp_path, ids):
+    docs = documents(spark, [(doc_id, text) for doc_id in ids for text in (None, "", f"a b {doc_id} a b")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    model = TrigramLearner().fit(docs.where("crc32(string(doc_id)) % 10 != 0"))
+    expected = model.score(docs).drop("row_hash")
+    found = queries.language_model_scores(spark, str(tmp_path))
+    assert unordered(found.select(expected.columns)) == unordered(expected)
+
+
+def test_query_does_not_send_the_words_and_trigrams_of_its_training_texts_again(spark, tmp_path):
+    words = "transform(sequence(1, 500), k -> pmod(hash(id, k), 20000))"
+    docs = spark.range(600, numPartitions=4).selectExpr("id AS doc_id", f"concat_ws(' ', {words}) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    fit_alone = bytes_shuffled(spark, lambda: TrigramLearner().fit(queries.read_documents(spark, str(tmp_path))))
+    assert bytes_shuffled(spark, lambda: queries.language_model_scores(spark, str(tmp_path))) < 1.5 * fit_alone
+
+
 def test_empty_tables(spark):
     model = TrigramLearner().fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []

language_model_scores: send the training texts to the shards once

Symptom: Fitting and scoring 0.51 GB of documents shuffled 3,544 MB, seven times the input.
Evidence: Word hashes went through five shuffles and trigrams through two; scoring took 2,064 MB, nine tenths of it for texts that the fit had just sent.
Fix: The task that builds a vocabulary or trie shard also answers the blocks that fed it, so fit(with_scores=True) scores the training texts. Blocks drop their hashes before they are shuffled and list their words in id order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1310 -> 991 s, shuffle 4.10 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 13494 -> 11819 s, shuffle 47.07 -> 27.64 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 16 -> 33 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 621 -> 679 s, shuffle 1.15 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,6 +13,7 @@ them anew. There are as many stops as buckets, each with a bucket's load. Answer
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import count, pairwise, starmap, tee
 from typing import NamedTuple
@@ -26,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.rows import row_hash
+from tillroll.llm.rows import row_hash, scratch
 from tillroll.llm.runs import offsets_of, run_lengths, run_starts, run_sums
 from tillroll.llm.texts import in_batches, whole_text
 from tillroll.session import shuffle_partitions
@@ -117,6 +118,17 @@ def bucket_count(blocks: DataFrame, bucket_words: int) -> int:
     return max(math.ceil(n_words / bucket_words), min(shuffle_partitions(blocks), n_words // _LEAST_WORDS + 1))
 
 
+def with_columns(blocks: DataFrame, columns_of: Callable[[Block], Columns]) -> DataFrame:
+    """The same blocks with other columns, such as only those that are still needed after a shuffle."""
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            block = _block(row)
+            yield block._replace(columns=columns_of(block)).as_row(row["n_words"])
+
+    return blocks.mapInArrow(rewrite, BLOCKS)
+
+
 def send(blocks: DataFrame, n_buckets: int, keys_of: Callable[[Block], Keys], traced: bool = False) -> DataFrame:
     """The parcels that reach the buckets. If they are ``traced``, each stop adds a column of who sent it each key."""
     first, *later = _strides(n_buckets)
@@ -132,13 +144,7 @@ def per_bucket(
     parcels: DataFrame, reduce: Callable[[int, Iterator[Parcel]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that ``reduce`` makes of each bucket's number and the stream of its parcels."""
-
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = (Parcel(row["block"], _unpack(row["payload"])) for row in _rows(batches) if row["payload"])
-        yield from reduce(key[0].as_py(), arrived)
-
-    numbered = parcels.withColumn("bucket", F.col("bucket").cast("int"))
-    return numbered.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
+    return _per_bucket_packed(parcels, lambda bucket, rows: reduce(bucket, map(_parcel, rows)), schema)
 
 
 def relay(parcels: DataFrame, n_buckets: int, n_columns: int, forward: Callable[[int, Columns], Keys]) -> DataFrame:
@@ -159,23 +165,41 @@ def ask(
 ) -> DataFrame:
     """The answers that reach the blocks. For each parcel in turn, ``reply`` returns a row for each of its keys."""
     n_stops = len(_strides(n_buckets)) - 1
+    asked = send(blocks, n_buckets, keys_of, traced=True)
+    return _back_through_stops(per_bucket(asked, partial(_replies, reply, n_stops), PARCELS), n_stops)
 
-    def post(bucket: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        asked, waiting = tee(arrived)
-        questions = (Parcel(sender, columns[: len(columns) - n_stops]) for sender, columns in asked)
-        for answers, (sender, columns) in zip(reply(bucket, questions), waiting, strict=True):
-            yield _parcel_rows([(sender, bucket, [*answers, *columns[len(columns) - n_stops :]])])
 
-    def hand_back(group: pa.Table) -> pa.Table:
-        payloads = group.sort_by("bucket")["payload"].to_pylist()
-        *columns, senders = map(np.concatenate, zip(*map(_unpack, payloads), strict=True))
-        stops, receivers, parts = _to_parcels(group["block"][0].as_py(), senders, columns).columns
-        return pa.table({"block": receivers, "bucket": stops, "payload": parts})
+@contextmanager
+def tell_and_ask(
+    blocks: DataFrame,
+    n_buckets: int,
+    keys_of: Callable[[Block], Keys],
+    others: DataFrame,
+    learn: Callable[[int, Iterator[Parcel], Iterator[Parcel]], Keys],
+    reply: Callable[[int, Iterator[Parcel]], Iterable[Columns]] | None,
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``relay`` and ``ask`` in one shuffle. Gives the parcels that the buckets send on, and the answers.
+
+    ``learn`` gets a bucket's parcels from the blocks and those among ``others``. Then ``reply``, if there is one,
+    answers the former, which wait for it in their compressed form. The results last as long as the context.
+    """
+    first, *later = _strides(n_buckets)
 
-    answers = per_bucket(send(blocks, n_buckets, keys_of, traced=True), post, PARCELS)
-    for _ in range(n_stops):
-        answers = answers.groupBy("block").applyInArrow(hand_back, PARCELS)
-    return answers
+    def post(bucket: int, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        asked, told = [], []
+        for row in rows:
+            (told if row["block"] is None else asked).append(row)
+        keys = learn(bucket, _untraced(map(_parcel, asked), len(later)), map(_parcel, told))
+        sent_on = _dispatch(bucket, first, *keys)
+        yield sent_on.set_column(0, "block", pa.nulls(len(sent_on), pa.int64()))
+        if reply:
+            yield from _replies(reply, len(later), bucket, map(_parcel, asked))
+
+    # Only questions and their answers name a block.
+    parcels = send(blocks, n_buckets, keys_of, traced=True).unionByName(others.drop("block"), allowMissingColumns=True)
+    with scratch(_per_bucket_packed(parcels, post, PARCELS)) as posted:
+        relayed, answers = posted.where(F.isnull("block")), posted.where(F.isnotnull("block"))
+        yield _through_stops(relayed, later, traced=False), _back_through_stops(answers, len(later))
 
 
 def receive(
@@ -204,6 +228,38 @@ def answer_rows(buckets: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _per_bucket_packed(
+    parcels: DataFrame, reduce: Callable[[int, Iterator[dict]], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from reduce(key[0].as_py(), (row for row in _rows(batches) if row["payload"]))
+
+    numbered = parcels.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(shuffle_partitions(parcels), "bucket").groupBy("bucket").applyInArrow(run, schema)
+
+
+def _replies(reply: Callable, n_stops: int, bucket: int, arrived: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+    asked, waiting = tee(arrived)
+    for answers, (sender, columns) in zip(reply(bucket, _untraced(asked, n_stops)), waiting, strict=True):
+        yield _parcel_rows([(sender, bucket, [*answers, *columns[len(columns) - n_stops :]])])
+
+
+def _untraced(parcels: Iterator[Parcel], n_stops: int) -> Iterator[Parcel]:
+    return (Parcel(sender, columns[: len(columns) - n_stops]) for sender, columns in parcels)
+
+
+def _back_through_stops(answers: DataFrame, n_stops: int) -> DataFrame:
+    def hand_back(group: pa.Table) -> pa.Table:
+        payloads = group.sort_by("bucket")["payload"].to_pylist()
+        *columns, senders = map(np.concatenate, zip(*map(_unpack, payloads), strict=True))
+        stops, receivers, parts = _to_parcels(group["block"][0].as_py(), senders, columns).columns
+        return pa.table({"block": receivers, "bucket": stops, "payload": parts})
+
+    for _ in range(n_stops):
+        answers = answers.groupBy("block").applyInArrow(hand_back, PARCELS)
+    return answers
+
+
 def _strides(n_buckets: int) -> list[int]:
     """For each leg of the way, how many buckets share a parcel. On the last leg each has its own."""
     n_legs = next(legs for legs in count(1) if _FAN_OUT**legs >= n_buckets)
@@ -252,6 +308,10 @@ def _block(row: dict) -> Block:
     return Block(row["block"], pickle.loads(row["documents"]), _unpack(row["payload"]))
 
 
+def _parcel(row: dict) -> Parcel:
+    return Parcel(row["block"], _unpack(row["payload"]))
+
+
 def _parcel_rows(parcels: Sequence[tuple[int, int, Columns]]) -> pa.RecordBatch:
     rows = [{"block": block, "bucket": int(bucket), "payload": _pack(columns)} for block, bucket, columns in parcels]
     schema = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "payload": pa.binary()})

@@ -8,14 +8,15 @@ interpolated by absolute discounting, down to a unigram model with additive smoo
 The model grows with the corpus, so it is never broadcast or collected. Each block of documents sends its distinct
 words, and then its distinct trigrams, to the shards that hold them. Trie shards go by a hash of two words, which
 spreads even the commonest word over all of them; the commonest pairs are split further by their third word.
+A task that has built a shard answers the blocks that it was built from, so they need not send their keys again.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -27,6 +28,7 @@ from tillroll.llm import blocks
 from tillroll.llm.blocks import Block, Columns, Keys, Parcel, answer_rows, stacked
 from tillroll.llm.ngram_shards import (
     NO_WORD,
+    TRIPLE_COLUMNS,
     NGrams,
     ShardFiles,
     combined,
@@ -67,10 +69,11 @@ class TrigramLearner:
         if not 0 < self.discount < self.min_count:
             raise ValueError("discount must lie between 0 and min_count")
 
-    def fit(self, docs: DataFrame, model_dir: str | None = None) -> TrigramModel:
+    def fit(self, docs: DataFrame, model_dir: str | None = None, with_scores: bool = False) -> TrigramModel:
         """Write the model to ``model_dir``: a folder that all executors share, by default under the shared one.
 
         Each fit has a subfolder of its own, so an earlier model there stays whole, and is loaded until this one is.
+        ``with_scores`` also gives the model ``training_scores``: the rows of ``score(docs)``, for far less shuffling.
         """
         spark, subfolder = docs.sparkSession, f"shards-{uuid.uuid4().hex[:12]}"
         model_dir = job_dir(spark, model_dir)
@@ -78,14 +81,21 @@ class TrigramLearner:
         with ExitStack() as held:
             with scratch(blocks.word_blocks(docs)) as words:
                 files = ShardFiles(qualified(spark, folder), blocks.bucket_count(words, self.shard_words))
-                n_tokens, n_types = _write_vocabulary(words, files)
-                tokens = held.enter_context(scratch(_numbered(words, files, with_backoffs=False)))
-            self._write_ngrams(tokens, files, _Router(files.n_shards, n_tokens))
-        figures = files.n_shards, n_tokens, n_types, self.pseudo_count
-        Table(spark, f"{model_dir}/summary").replace(small_table(spark, [(subfolder, *figures)], _SUMMARY))
-        return TrigramModel(folder, *figures)
-
-    def _write_ngrams(self, tokens: DataFrame, files: ShardFiles, router: _Router) -> None:
+                with _write_vocabulary(words, files) as (n_tokens, n_types, found):
+                    tokens = held.enter_context(scratch(_numbered(words, found, with_backoffs=False)))
+            figures = files.n_shards, n_tokens, n_types, self.pseudo_count
+            model = TrigramModel(folder, *figures)
+            with self._write_ngrams(tokens, files, _Router(files.n_shards, n_tokens), with_scores) as answers:
+                Table(spark, f"{model_dir}/summary").replace(small_table(spark, [(subfolder, *figures)], _SUMMARY))
+                if with_scores:
+                    model = replace(model, training_scores=_score_training(model, files, tokens, answers))
+        return model
+
+    @contextmanager
+    def _write_ngrams(
+        self, tokens: DataFrame, files: ShardFiles, router: _Router, with_answers: bool
+    ) -> Iterator[DataFrame]:
+        """Write the tries and backoffs. Gives what ``Trie.look_up`` says of the blocks' triples, if that is wanted."""
         discount, n_shards, width = self.discount, files.n_shards, len(NGrams._fields)
 
         def write_backoffs(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +103,16 @@ class TrigramLearner:
             yield pa.record_batch({"shard": [shard]})
 
         # Only spread bigrams need the counts of other shards. All other n-grams go straight to their trie.
-        spread, whole = (blocks.send(tokens, n_shards, partial(router.count, chosen)) for chosen in (True, False))
-        parts = blocks.relay(spread, n_shards, width, partial(tally_part, n_shards, self.min_count))
+        spread = blocks.send(tokens, n_shards, partial(router.count, True))
+        parts = blocks.relay(spread, n_shards, TRIPLE_COLUMNS, partial(tally_part, n_shards, self.min_count))
         joined = blocks.relay(parts, n_shards, width, partial(join_parts, n_shards, self.min_count))
-        ngrams = _to_every_shard(whole.unionByName(joined), files)
-        kept = blocks.relay(ngrams, n_shards, width, partial(files.write_trie, discount, self.min_count))
-        settle(blocks.per_bucket(_to_every_shard(kept, files), write_backoffs, "shard long"))
+        count = partial(router.count, None if with_answers else False)
+        write = partial(files.write_trie, discount, self.min_count)
+        look_up = partial(_look_up_triples, files) if with_answers else None
+        others = _to_every_shard(joined, files)
+        with blocks.tell_and_ask(tokens, n_shards, count, others, write, look_up) as (kept, answers):
+            settle(blocks.per_bucket(_to_every_shard(kept, files), write_backoffs, "shard long"))
+            yield answers
 
 
 @dataclass(frozen=True)
@@ -108,6 +122,7 @@ class TrigramModel:
     n_tokens: int
     n_types: int
     pseudo_count: float
+    training_scores: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> TrigramModel:
@@ -115,6 +130,10 @@ class TrigramModel:
         subfolder, *figures = Table(spark, f"{model_dir}/summary").read().first()
         return cls(f"{model_dir}/{subfolder}", *figures)
 
+    @property
+    def smoothed_total(self) -> float:
+        return self.n_tokens + self.pseudo_count * (self.n_types + 1)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """A row for each document: ``doc_id``, ``row_hash``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
@@ -122,17 +141,17 @@ class TrigramModel:
         A null or empty text is its end token. A model of no documents knows no token and gives every text 0.
         """
         files = ShardFiles(qualified(docs.sparkSession, self.folder), self.n_shards)
-
-        def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
-            trie = files.trie(shard)
-            return (trie.look_up(*parcel.columns) for parcel in parcels)
-
         router = _Router(self.n_shards, self.n_tokens)
-        smoothed_total = self.n_tokens + self.pseudo_count * (self.n_types + 1)
-        add_up = partial(_add_up, router, self.pseudo_count, smoothed_total)
+        look_up_words, look_up = partial(_look_up_words, files, True), partial(_look_up_triples, files)
+        add_up = partial(_add_up, router, self.pseudo_count, self.smoothed_total)
+
+        def ask_words(block: Block) -> Keys:
+            hashes = np.append(_END_HASH, block.columns[2])
+            return _word_shards(hashes, files.n_shards), [hashes]
 
         def scored(part: DataFrame, holding_part: ExitStack) -> DataFrame:
-            with scratch(_numbered(part, files, with_backoffs=True)) as tokens:
+            found = blocks.ask(part, self.n_shards, ask_words, look_up_words)
+            with scratch(_numbered(part, found, with_backoffs=True)) as tokens:
                 holding_part.close()
                 with scratch(blocks.ask(tokens, self.n_shards, router.ask, look_up)) as answers:
                     return settle(blocks.receive(tokens, answers, add_up, _SCORES))
@@ -140,41 +159,87 @@ class TrigramModel:
         with ExitStack() as held:
             holders = [held.enter_context(ExitStack()) for _ in range(_SCORING_PARTS)]
             with scratch(blocks.word_blocks(docs)) as words:
-                number = F.pmod(F.xxhash64("block"), F.lit(_SCORING_PARTS))
-                parts = [holder.enter_context(scratch(words.where(number == n))) for n, holder in enumerate(holders)]
+                parts = [holder.enter_context(scratch(_part(words, n))) for n, holder in enumerate(holders)]
             return reduce(DataFrame.union, map(scored, parts, holders))
 
 
-def _write_vocabulary(words: DataFrame, files: ShardFiles) -> tuple[int, int]:
+@contextmanager
+def _write_vocabulary(words: DataFrame, files: ShardFiles) -> Iterator[tuple[int, int, DataFrame]]:
+    """Gives the numbers of tokens and of distinct words, and what ``Vocabulary.look_up`` says of the blocks' words."""
+
     def count(block: Block) -> Keys:
         _, codes, hashes = _with_ends(block)
         return _word_shards(hashes, files.n_shards), [hashes, np.bincount(codes)]
 
-    def write(shard: int, parcels: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
-        n_tokens, n_types = files.write_vocabulary(shard, *stacked(parcels, 2))
-        yield pa.record_batch({"n_tokens": [n_tokens], "n_types": [n_types]})
+    def write(shard: int, parcels: Iterator[Parcel], _: Iterator[Parcel]) -> Keys:
+        sizes = files.write_vocabulary(shard, *stacked(parcels, 2))
+        return np.array([0]), [np.array([size]) for size in sizes]
+
+    def total(_: int, sizes: Iterator[Parcel]) -> Iterator[pa.RecordBatch]:
+        n_tokens, n_types = stacked(sizes, 2)
+        yield pa.record_batch({"n_tokens": [n_tokens.sum()], "n_types": [n_types.sum()]})
+
+    empty = _to_every_shard(small_table(words.sparkSession, [], blocks.PARCELS), files)
+    look_up = partial(_look_up_words, files, False)
+    with blocks.tell_and_ask(words, files.n_shards, count, empty, write, look_up) as (sizes, found):
+        [(n_tokens, n_types)] = blocks.per_bucket(sizes, total, "n_tokens long, n_types long").collect()
+        yield n_tokens, n_types, found
+
+
+def _numbered(words: DataFrame, found: DataFrame, with_backoffs: bool) -> DataFrame:
+    """Blocks of tokens: their number per text, their codes, and what ``Vocabulary.look_up`` found for each code.
+
+    The hashes have served their purpose, and are not shuffled. Codes follow the order of the ids, in which common
+    words come first, so that all columns compress well.
+    """
+
+    def attach(block: Block, answers: list[Parcel]) -> pa.RecordBatch:
+        (lengths, codes), entries = block.columns, stacked(answers, 2 + with_backoffs)
+        _, firsts, ranks = np.unique(entries[0], return_index=True, return_inverse=True)
+        columns = [lengths, ranks.take(codes), *[column.take(firsts) for column in entries]]
+        return block._replace(columns=columns).as_row(len(codes))
 
-    counted = _to_every_shard(blocks.send(words, files.n_shards, count), files)
-    sizes = blocks.per_bucket(counted, write, "n_tokens long, n_types long")
-    return tuple(settle(sizes).groupBy().sum().first())
+    return blocks.receive(blocks.with_columns(words, lambda block: _with_ends(block)[:2]), found, attach, blocks.BLOCKS)
 
 
-def _numbered(words: DataFrame, files: ShardFiles, with_backoffs: bool) -> DataFrame:
-    """Blocks of tokens: their number per text, their codes, and what ``Vocabulary.look_up`` says of each code."""
+def _score_training(model: TrigramModel, files: ShardFiles, tokens: DataFrame, answers: DataFrame) -> DataFrame:
+    """Score the blocks of a fit from the tries' ``answers``. They lack only the words' backoffs, which came last."""
+    add_up = partial(_add_up, _Router(model.n_shards, model.n_tokens), model.pseudo_count, model.smoothed_total)
 
     def ask(block: Block) -> Keys:
-        hashes = np.append(_END_HASH, block.columns[2])
-        return _word_shards(hashes, files.n_shards), [hashes]
+        ranks, shards = np.divmod(block.columns[2] - 1, files.n_shards)
+        return shards, [ranks]
 
     def look_up(shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
-        vocabulary = files.vocabulary(shard, with_backoffs)
-        return (vocabulary.look_up(*parcel.columns) for parcel in parcels)
+        backoffs = files.backoffs_by_rank(shard)
+        return ([backoffs.take(*parcel.columns)] for parcel in parcels)
+
+    def conclude(block: Block, arrived: list[Parcel]) -> pa.RecordBatch:
+        # The answer for a word has one column, and that for a triple three.
+        of_words, of_triples = ([parcel for parcel in arrived if len(parcel.columns) == width] for width in (1, 3))
+        backoffs = stacked(of_words, 1)[0].take(answer_rows(ask(block)[0]))
+        return add_up(block._replace(columns=[*block.columns, backoffs]), of_triples)
+
+    def scored(number: int) -> DataFrame:
+        part = _part(tokens, number)
+        arrived = blocks.ask(part, files.n_shards, ask, look_up).union(_part(answers, number))
+        return settle(blocks.receive(part, arrived, conclude, _SCORES))
+
+    return reduce(DataFrame.union, map(scored, range(_SCORING_PARTS)))
+
+
+def _look_up_words(files: ShardFiles, with_backoffs: bool, shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+    vocabulary = files.vocabulary(shard, with_backoffs)
+    return (vocabulary.look_up(parcel.columns[0]) for parcel in parcels)
+
+
+def _look_up_triples(files: ShardFiles, shard: int, parcels: Iterator[Parcel]) -> Iterator[Columns]:
+    trie = files.trie(shard)
+    return (trie.look_up(*parcel.columns[:3]) for parcel in parcels)
 
-    def attach(block: Block, answers: list[Parcel]) -> pa.RecordBatch:
-        lengths, codes, _ = _with_ends(block)
-        return block._replace(columns=[lengths, codes, *stacked(answers, 2 + with_backoffs)]).as_row(len(codes))
 
-    return blocks.receive(words, blocks.ask(words, files.n_shards, ask, look_up), attach, blocks.BLOCKS)
+def _part(rows: DataFrame, number: int) -> DataFrame:
+    return rows.where(F.pmod(F.xxhash64("block"), F.lit(_SCORING_PARTS)) == number)
 
 
 def _to_every_shard(parcels: DataFrame, files: ShardFiles) -> DataFrame:
@@ -196,11 +261,13 @@ class _Triples:
     """Each token of a block between the one before it and the one after it, which an end token does not have."""
 
     def __init__(self, block: Block):
-        _, codes, ids, counts = block.columns[:4]
+        lengths, codes, ids, counts = block.columns[:4]
         self._ids, firsts, ranks = np.unique(np.append(ids, NO_WORD), return_index=True, return_inverse=True)
         self._counts = np.append(counts, 0)[firsts]
         self._bits, tokens = len(self._ids).bit_length(), ranks.take(codes)
-        self.keys = combined(1 << self._bits, np.roll(tokens, 1), tokens, np.roll(tokens, -1) * (codes > 0))
+        following = np.roll(tokens, -1)
+        following[lengths.cumsum() - 1] = NO_WORD
+        self.keys = combined(1 << self._bits, np.roll(tokens, 1), tokens, following)
 
     def words_at(self, place: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the count of each key's first, second or third word."""
@@ -217,13 +284,14 @@ class _Router:
     def shard_tokens(self) -> int:
         return self.n_tokens // self.n_shards + 1
 
-    def count(self, spread: bool, block: Block) -> Keys:
-        """The triples whose bigram is spread, or else all others, in the columns of ``NGrams``."""
+    def count(self, spread: bool | None, block: Block) -> Keys:
+        """The triples whose bigram is spread, or is not, or with None all, in the first columns of ``NGrams``."""
         _, codes, _, word_counts = block.columns
         triples, common = _Triples(block), (word_counts >= self.shard_tokens).take(codes)
-        keys, counts = np.unique(triples.keys[(common & np.roll(common, 1)) == spread], return_counts=True)
+        chosen = triples.keys if spread is None else triples.keys[(common & np.roll(common, 1)) == spread]
+        keys, counts = np.unique(chosen, return_counts=True)
         shards, columns = self.route(triples, keys)
-        return shards, [*columns[:3], counts, *columns[3:], *[0 * counts] * 2]
+        return shards, [*columns[:3], counts, *columns[3:]]
 
     def ask(self, block: Block) -> Keys:
         triples = _Triples(block)

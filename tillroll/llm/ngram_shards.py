@@ -6,7 +6,7 @@ A bigram of two very common words is *spread* over several trie shards, which sh
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tillroll.llm.blocks import Columns, Keys, scramble
+from tillroll.llm.blocks import Columns, Keys, Parcel, scramble, stacked
 from tillroll.llm.elias_fano import EliasFano, PackedInts, TrieLevel
 from tillroll.llm.runs import ranges, run_starts
 
 NO_WORD = 0
+# A block's counted triples have only this many of the columns of ``NGrams``.
+TRIPLE_COLUMNS = 6
 # A probability is stored as its number of such steps below 1, which keeps it within 0.5%.
 _STEPS_PER_DECADE = 256
 
@@ -72,7 +74,7 @@ def tally_part(n_shards: int, min_count: int, shard: int, triples: Columns) -> K
 
 def _tally_triples(min_count: int, triples: Columns) -> tuple[Columns, Columns]:
     """The kept bigrams and trigrams of the tokens that fell to one shard, each in the order of their words."""
-    first, second, third, counts, first_counts, spreads = triples[:6]
+    first, second, third, counts, first_counts, spreads = triples
     rows, bigram_of_row, bigram_counts = _tally(_paired(first, second), counts)
     continued = np.flatnonzero((bigram_counts >= min_count)[bigram_of_row] & (third != NO_WORD))
     leaves, _, trigram_counts = _tally(_paired(bigram_of_row[continued], third[continued]), counts[continued])
@@ -116,9 +118,11 @@ class ShardFiles:
         self._write("vocabulary", shard, [EliasFano.encode(hashes[firsts]), *map(_values, (ranks + 1, totals))])
         return int(totals.sum()), len(totals)
 
-    def write_trie(self, discount: float, min_count: int, shard: int, ngrams: Columns) -> Keys:
+    def write_trie(
+        self, discount: float, min_count: int, shard: int, triples: Iterator[Parcel], joined: Iterator[Parcel]
+    ) -> Keys:
         """Returns, for the shard of each first word, the number and total count of its bigrams at home here."""
-        bigrams, trigrams = _completed(min_count, ngrams)
+        bigrams, trigrams = _completed(min_count, triples, joined)
         base = int(bigrams.second.max(initial=0)) + 1
         keys, order = np.unique(combined(base, bigrams.first, bigrams.second), return_index=True)
         bigrams = NGrams(*[column[order] for column in bigrams])
@@ -153,6 +157,12 @@ class ShardFiles:
         backoffs = self._read("backoff", shard) if with_backoffs else []
         return Vocabulary(shard, self.n_shards, self._read("vocabulary", shard) + backoffs)
 
+    def backoffs_by_rank(self, shard: int) -> np.ndarray:
+        """The backoff codes of a shard's words, in the order of their ids."""
+        hashes, ranks, _, backoffs = self._read("vocabulary", shard) + self._read("backoff", shard)
+        places = 1 + np.arange(len(EliasFano(hashes)))
+        return PackedInts(backoffs)[places[np.argsort(PackedInts(ranks)[places])]]
+
     def trie(self, shard: int) -> "Trie":
         return Trie(self._read("trie", shard))
 
@@ -234,12 +244,17 @@ def _by_order(ngrams: Columns) -> list[NGrams]:
     return [NGrams(*[column[chosen] for column in ngrams]) for chosen in (is_bigram, ~is_bigram)]
 
 
-def _completed(min_count: int, rows: Columns) -> list[NGrams]:
+def _completed(min_count: int, triples: Iterator[Parcel], joined: Iterator[Parcel]) -> list[NGrams]:
     """A shard's bigrams and trigrams: from the triples of spread 1, which come uncounted, and from ``join_parts``."""
-    whole = NGrams(*rows).spreads == 1
-    own = _tally_triples(min_count, [column[whole] for column in rows[:6]])
-    joined = _by_order([column[~whole] for column in rows])
-    return [NGrams(*map(np.append, *of_order)) for of_order in zip(own, joined, strict=True)]
+    own = _tally_triples(min_count, stacked(map(_unspread, triples), TRIPLE_COLUMNS))
+    spread = _by_order(stacked(joined, len(NGrams._fields)))
+    return [NGrams(*map(np.append, *of_order)) for of_order in zip(own, spread, strict=True)]
+
+
+def _unspread(triples: Parcel) -> Parcel:
+    *_, spreads = triples.columns
+    whole = spreads == 1
+    return triples._replace(columns=[column[whole] for column in triples.columns])
 
 
 def _addressed(shards: np.ndarray, bigrams: Columns, own_shard: int, trigrams: Columns) -> Keys:

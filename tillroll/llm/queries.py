@@ -72,9 +72,10 @@ def token_counts(spark: SparkSession, data_dir: str, ranks_path: str | None = No
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under a trigram model of nine tenths of them."""
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
-    model = TrigramLearner().fit(docs.where(~held_out))
+    model = TrigramLearner().fit(docs.where(~held_out), with_scores=True)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scored = model.score(docs).withColumn("held_out", held_out)
+    unseen = model.score(docs.where(held_out | held_out.isNull()))
+    scored = model.training_scores.union(unseen).withColumn("held_out", held_out)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
