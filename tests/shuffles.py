@@ -1,4 +1,4 @@
-"""Measuring how much a piece of work shuffles."""
+"""Measuring how much a piece of work shuffles and reads."""
 
 import uuid
 from collections.abc import Callable
@@ -7,6 +7,14 @@ from pyspark.sql import SparkSession
 
 
 def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -16,4 +24,4 @@ def bytes_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -115,3 +115,11 @@ def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_dir(cluster)
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_an_empty_append_brings_no_rows(spark, tmp_path, divided):
+    table = Table(spark, str(tmp_path), partition=F.lit(None).cast("int").alias("bucket") if divided else None)
+    table.append(spark.range(3))
+    table.append(spark.range(0))
+    assert [table.has_rows_after(version) for version in range(3)] == [True, False, False]

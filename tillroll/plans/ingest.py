@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label, month_start
 from tillroll.operators.prices import merge_moments, price_moments, with_std
 from tillroll.operators.skew import join_dimension
-from tillroll.session import concurrently, job_dir
+from tillroll.session import concurrently, job_dir, materialize
 from tillroll.sources.deliveries import Deliveries, in_export_order
 from tillroll.sources.readers import MAIN_SOURCES, read_csv, read_purchases, read_source
 from tillroll.sources.records import ARTICLE_RECORD, CUSTOMER_RECORD, PURCHASE_RECORD
@@ -30,7 +30,7 @@ def import_csv_sources(spark: SparkSession, data_dir: str, output_dir: str | Non
     sources = concurrently(spark, *[partial(read_csv, spark, f"{data_dir}/{name}.csv", name) for name in MAIN_SOURCES])
 
     def store(name: str, rows: DataFrame) -> DataFrame:
-        return _control_totals(source_table(spark, folder, name).replace(rows), name)
+        return _control_totals(_with_sizes(source_table(spark, folder, name).replace(rows), name), name)
 
     writes = [partial(store, *source) for source in zip(MAIN_SOURCES, sources, strict=True)]
     return reduce(DataFrame.union, concurrently(spark, *writes))
@@ -44,10 +44,13 @@ def apply_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     with the purchases whose customer or article they still lack.
     """
     folder = job_dir(spark, output_dir)
-    current = dict(zip(MAIN_SOURCES, update_sources(spark, data_dir, folder), strict=True))
+    updated = update_sources(spark, data_dir, folder)
+    current = {name: _with_sizes(rows, name) for name, rows in zip(MAIN_SOURCES, updated, strict=True)}
     purchases = current["purchases"]
     for name, key in (("articles", "article_id"), ("customers", "customer_id")):
-        listed = read_source(spark, folder, name).select(key, F.lit(True).alias(f"in_{name}"))
+        # Merging a table's versions is costly, so one pass serves both its totals and the lookup of its ids.
+        current[name] = materialize(current[name].select(key, "outcome", "is_repeat", "n_nulls", "n_chars"))
+        listed = current[name].where("NOT is_repeat").select(key, F.lit(True).alias(f"in_{name}"))
         current["purchases"] = join_dimension(current["purchases"], listed, key, "left", probe=purchases)
 
     def totals(name: str) -> DataFrame:
@@ -87,7 +90,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, output_dir: str | None
     A stored row remembers the record that it came from, so an older file that arrives late changes nothing.
     The result says for each customer how they now compare with the original table.
     """
-    return update_source(spark, data_dir, job_dir(spark, output_dir), "customers")
+    return update_source(spark, data_dir, job_dir(spark, output_dir), "customers").drop("is_repeat")
 
 
 def merge_monthly_price_stats(
@@ -115,12 +118,17 @@ def merge_monthly_price_stats(
     return table.read().drop("n_prices", "squares")
 
 
-def _control_totals(stored: DataFrame, name: str, *more: Column) -> DataFrame:
-    """Rows, nulls and characters per month: figures that change if the import loses or mangles anything."""
+def _with_sizes(stored: DataFrame, name: str) -> DataFrame:
+    """Add the numbers of nulls and of characters in each row's declared columns."""
     fields = SCHEMAS[name]
     nulls = sum(F.isnull(field.name).cast("bigint") for field in fields)
     lengths = [F.zeroifnull(F.length(field.name)) for field in fields if field.dataType.typeName() == "string"]
+    return stored.withColumns({"n_nulls": nulls, "n_chars": sum(lengths)})
+
+
+def _control_totals(sized: DataFrame, name: str, *more: Column) -> DataFrame:
+    """Rows, nulls and characters per month: figures that change if the import loses or mangles anything."""
     period = month_label("t_dat") if name == "purchases" else F.lit("all")
-    return stored.groupBy(F.lit(name).alias("table_name"), period.alias("period")).agg(
-        F.count("*").alias("n_rows"), F.sum(nulls).alias("n_nulls"), F.sum(sum(lengths)).alias("n_chars"), *more
+    return sized.groupBy(F.lit(name).alias("table_name"), period.alias("period")).agg(
+        F.count("*").alias("n_rows"), F.sum("n_nulls").alias("n_nulls"), F.sum("n_chars").alias("n_chars"), *more
     )
